@@ -5,13 +5,14 @@ pass through the session's zone and would move the hour that summer time skips,
 uses them.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import ColumnOrName, as_column
 
 HOURS_PER_DAY = 24
-HOURS_PER_WEEK = 168
 SATURDAY = 5
 
 
@@ -75,6 +76,11 @@ def timestamp_text(timestamp: ColumnOrName) -> Column:
     return F.substring_index(as_column(timestamp).cast("string"), ".", 1)
 
 
+def midnight(day: date) -> Column:
+    """The start of a date, as a constant that Parquet can compare timestamps with."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def whole_second(timestamp: ColumnOrName) -> Column:
     """The timestamp with fractions of a second cut off."""
     fraction = F.extract(F.lit("SECOND"), timestamp) % 1

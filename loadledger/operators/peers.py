@@ -34,19 +34,31 @@ def top_consumers(readings: DataFrame, devices: DataFrame, count: int = 10) -> D
     )
 
 
+def with_peer_group(meters: DataFrame, devices: DataFrame) -> DataFrame:
+    """Keep the registered meters, and add ``peers``: their property type and occupants.
+
+    Inside a struct, an unknown number of occupants joins like any other value.
+    """
+    peers = F.struct("property_type", "occupants").alias("peers")
+    return meters.join(meter_types(devices).select("device_id", peers), "device_id")
+
+
+def peer_medians(meters: DataFrame) -> DataFrame:
+    """Per group of ``peers``, its ``peer_count`` and the median of its ``avg_wattage_w``."""
+    medians = exact_quantiles(
+        meters, ["peers"], "avg_wattage_w", {"peer_median_w": 0.5}, _PEER_BIN_WIDTH
+    )
+    return medians.withColumnRenamed("value_count", "peer_count")
+
+
 def peer_benchmark(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Each meter's mean power among the meters of the same type with as many occupants."""
-    # Inside a struct, unknown numbers of occupants join each other like any other value.
-    meters = cut_lineage(
+    means = (
         clean_readings(readings)
         .groupBy("device_id")
         .agg(round_report(exact_mean("wattage"), 1).alias("avg_wattage_w"))
-        .join(meter_types(devices), "device_id")
-        .select("device_id", F.struct("property_type", "occupants").alias("peers"), "avg_wattage_w")
-    )
-    medians = exact_quantiles(
-        meters, ["peers"], "avg_wattage_w", {"peer_median_w": 0.5}, _PEER_BIN_WIDTH
     )
+    meters = cut_lineage(with_peer_group(means, devices))
     levels = with_running_total(
         meters.groupBy("peers", "avg_wattage_w")
         .count()
@@ -57,13 +69,14 @@ def peer_benchmark(readings: DataFrame, devices: DataFrame) -> DataFrame:
         segment="bin",
         order=["avg_wattage_w"],
     )
-    return meters.join(levels.join(medians, "peers"), ["peers", "avg_wattage_w"]).select(
+    standings = levels.join(peer_medians(meters), "peers")
+    return meters.join(standings, ["peers", "avg_wattage_w"]).select(
         "device_id",
         "peers.*",
         "avg_wattage_w",
-        F.col("value_count").alias("peer_count"),
+        "peer_count",
         "peer_median_w",
-        ((F.col("at_or_below") - F.col("count")) / F.col("value_count")).alias("share_below"),
+        ((F.col("at_or_below") - F.col("count")) / F.col("peer_count")).alias("share_below"),
     )
 
 

@@ -1,5 +1,6 @@
 """The standard reports, the dashboard's datasets, and ad-hoc SQL over the three tables."""
 
+import threading
 from collections.abc import Mapping
 from functools import partial
 
@@ -25,6 +26,9 @@ CONTROL_COLUMNS = {
     "device_comparison": ["total_kwh"],
 }
 
+# View names are shared by the whole session, so only one statement at a time may bind them.
+_VIEW_NAMES = threading.Lock()
+
 
 def analytics_reports(tables: MeterTables) -> dict[str, DataFrame]:
     """The four standard reports by name. Nothing runs until one is used."""
@@ -69,6 +73,7 @@ def run_sql(tables: MeterTables, statement: str, parameters: dict | None = None)
 
     ``parameters`` fills the statement's ``:name`` markers. The views stay in the session.
     """
-    for name, rows in tables._asdict().items():
-        rows.createOrReplaceTempView(name)
-    return tables.readings.sparkSession.sql(statement, args=parameters)
+    with _VIEW_NAMES:
+        for name, rows in tables._asdict().items():
+            rows.createOrReplaceTempView(name)
+        return tables.readings.sparkSession.sql(statement, args=parameters)

@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -20,6 +21,18 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -47,9 +60,12 @@ def readings_frame(spark: SparkSession, rows) -> DataFrame:
     return prepare_readings(frame(spark, rows, "readings"))
 
 
+def _collected(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _collected(rows).columns), strict=True))
 
 
 def run_duckdb(statement: str, folder: str) -> pa.Table:
@@ -85,9 +101,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str) -> None:
     """Same column names, types and rows as the statement gives in DuckDB."""
-    actual, expected = result.toArrow(), run_duckdb(statement, folder)
+    actual, expected = _collected(result), run_duckdb(statement, folder)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
