@@ -83,8 +83,13 @@ def midnight(day: date) -> Column:
 
 def whole_second(timestamp: ColumnOrName) -> Column:
     """The timestamp with fractions of a second cut off."""
-    fraction = F.extract(F.lit("SECOND"), timestamp) % 1
-    return as_column(timestamp) - F.make_dt_interval(secs=fraction)
+    seconds = F.minute(timestamp) * 60 + F.second(timestamp)
+    return hour_start(clock_hour(timestamp)) + F.expr("INTERVAL 1 SECOND") * seconds
+
+
+def is_on_the_hour(timestamp: ColumnOrName) -> Column:
+    """Whether the time is the very start of an hour."""
+    return as_column(timestamp) == hour_start(clock_hour(timestamp))
 
 
 def clock_hour(timestamp: ColumnOrName) -> Column:

@@ -7,13 +7,15 @@ day. That baseline uses no labels, so it exists for meters that were never label
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock
+from loadledger.operators.skew import lookup_join
 from loadledger.operators.validation import has_required_values
 from loadledger.schemas import FEED_TYPES
+from loadledger.workspace import materialize
 
 SCORED_COLUMNS = ("timestamp", "device_id", "wattage", "is_anomaly")
 
@@ -33,14 +35,15 @@ _PRIOR_EXAMPLES = ((0.0, _USUAL_SPREAD, 0), (3.0, _USUAL_SPREAD, 1), (-3.0, _USU
 
 
 def with_departure(feed: DataFrame) -> DataFrame:
-    """Add ``departure``, the log ratio of a reading to its baseline, and its meter's ``spread``.
+    """The measured rows with ``departure``, their log ratio to the baseline, and its ``spread``.
 
     The reading itself is left out of its baseline, so that it can't hide in a short history. The
     departure compares magnitudes; ``swing`` also counts power that flows the unusual way round.
     """
     slot = ["device_id", "slot"]
     weekend = clock.is_weekend(clock.day_of_week("timestamp")).cast("int")
-    rows = feed.withColumns(
+    measured = {name: kind for name, kind in FEED_TYPES.items() if name != "is_anomaly"}
+    rows = feed.where(has_required_values(measured)).withColumns(
         {
             "slot": clock.hour_of_day("timestamp") + clock.HOURS_PER_DAY * weekend,
             "level": F.rint(F.asinh(F.abs("wattage") / _QUIET_W) * _STEPS),
@@ -52,7 +55,7 @@ def with_departure(feed: DataFrame) -> DataFrame:
     variance = (scatter + _USUAL_SPREAD_WEIGHT * _USUAL_SPREAD**2) / (
         F.sum(count - 1).over(meter) + _USUAL_SPREAD_WEIGHT
     )
-    baselines = (
+    baselines = materialize(
         rows.groupBy(*slot)
         .agg(
             F.count("*").alias("count"),
@@ -64,15 +67,16 @@ def with_departure(feed: DataFrame) -> DataFrame:
             {
                 "overall": F.sum(total).over(meter) / F.sum(count).over(meter),
                 "spread": F.sqrt(variance),
-                "direction": F.sum("direction").over(meter),
+                "direction": F.signum(F.sum("direction").over(meter)),
             }
         )
+        .drop("squares")
     )
     usual = (total - level + _OVERALL_LEVEL_WEIGHT * F.col("overall")) / (
         count - 1 + _OVERALL_LEVEL_WEIGHT
     )
     along_usual_flow = F.when(F.col("wattage") * F.col("direction") < 0, -level).otherwise(level)
-    return rows.join(baselines, slot, "left").select(
+    return lookup_join(rows, baselines, slot).select(
         *feed.columns,
         ((level - usual) / _STEPS).alias("departure"),
         (F.abs(along_usual_flow - usual) / _STEPS).alias("swing"),
@@ -82,30 +86,29 @@ def with_departure(feed: DataFrame) -> DataFrame:
 
 def unlabelled_scores(feed: DataFrame) -> DataFrame:
     """Score every measured row by its swing, up or down, in units of its meter's spread."""
-    measured = {name: kind for name, kind in FEED_TYPES.items() if name != "is_anomaly"}
-    return with_departure(feed.where(has_required_values(measured))).select(
+    return with_departure(feed).select(
         *SCORED_COLUMNS, (F.col("swing") / F.col("spread")).alias("score")
     )
 
 
-def split_history(readings: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The readings labelled 0 or 1, with their departure: those before ``cutoff``, and the rest."""
-    labelled = with_departure(readings).where(F.col("is_anomaly").isin(0, 1))
+def split_history(feed: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The rows labelled 0 or 1, with their departure: those before ``cutoff``, and the rest."""
+    labelled = with_departure(feed).where(F.col("is_anomaly").isin(0, 1))
     earlier = F.col("timestamp") < clock.midnight(cutoff)
     return labelled.where(earlier), labelled.where(~earlier)
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     departure, spread = F.col("departure"), F.col("spread")
     rise, fall = F.greatest(departure, F.lit(0.0)), F.greatest(-departure, F.lit(0.0))
-    return array_to_vector(F.array(rise, fall, rise / spread, fall / spread, F.log(spread)))
+    return [rise, fall, rise / spread, fall / spread, F.log(spread)]
 
 
 def train_classifier(history: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to labelled rows :func:`with_departure`, and save it.
+    """Fit a logistic regression to labelled rows :func:`with_departure`, saved at a new path.
 
     Rows are counted on a fine grid first, so the optimiser's passes run over a few thousand
-    weighted examples however long the history is.
+    weighted examples, in a fixed order, however long the history is.
     """
     prior = F.array(
         *(
@@ -117,7 +120,7 @@ def train_classifier(history: DataFrame, model_path: str) -> None:
             for departure, spread, label in _PRIOR_EXAMPLES
         )
     )
-    examples = (
+    examples = materialize(
         history.select("departure", "spread", "is_anomaly")
         .unionByName(history.sparkSession.tvf.inline(prior))
         .groupBy(
@@ -126,17 +129,20 @@ def train_classifier(history: DataFrame, model_path: str) -> None:
             "is_anomaly",
         )
         .count()
-        .withColumn("features", _features())
-    )
+        .orderBy("departure", "spread", "is_anomaly")
+    ).withColumn("features", array_to_vector(F.array(*_features())))
     learner = LogisticRegression(labelCol="is_anomaly", weightCol="count", regParam=1e-5, tol=1e-4)
-    learner.fit(examples).write().overwrite().save(model_path)
+    learner.fit(examples).save(model_path)
 
 
 def classify(rows: DataFrame, model_path: str) -> DataFrame:
     """Give rows :func:`with_departure` the saved model's ``score`` and its ``predicted`` label."""
     model = LogisticRegressionModel.load(model_path)
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows.withColumn("features", _features())).select(
+    # As a plain expression, the model runs many times faster than through its own transform.
+    terms = zip(model.coefficients.toArray().tolist(), _features(), strict=True)
+    log_odds = model.intercept + sum(weight * feature for weight, feature in terms)
+    score = 1 / (1 + F.exp(-log_odds))
+    return rows.select(
         *SCORED_COLUMNS, score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
     )
 

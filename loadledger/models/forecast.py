@@ -17,6 +17,8 @@ from loadledger.operators.demand import fleet_loads
 from loadledger.operators.prepare import clean_readings
 
 PROFILE_DAYS = 28
+# Where there is no profile for an hour yet, cruder means over this many days stand in.
+FALLBACK_DAYS = 7
 # One meter is noisy, so its level is taken over more days than the fleet's.
 METER_LEVEL_DAYS = 7
 FLEET_LEVEL_DAYS = 2
@@ -50,8 +52,8 @@ def _profile(load: str, *keys: str) -> Column:
     """The mean at this hour and kind of day; failing that at this hour; failing that at all."""
     return F.coalesce(
         F.avg(load).over(_days_before(PROFILE_DAYS, *keys, "hour_of_day", "weekend")),
-        F.avg(load).over(_days_before(PROFILE_DAYS, *keys, "hour_of_day")),
-        F.avg(load).over(_days_before(PROFILE_DAYS, *keys)),
+        F.avg(load).over(_days_before(FALLBACK_DAYS, *keys, "hour_of_day")),
+        F.avg(load).over(_days_before(FALLBACK_DAYS, *keys)),
     )
 
 
@@ -80,7 +82,7 @@ def meter_load_forecast(readings: DataFrame, start: date) -> DataFrame:
         .agg(exact_mean("wattage").alias("mean_w"))
     ).select(
         "clock_hour",
-        F.avg("mean_w").over(_days_before(METER_LEVEL_DAYS, "hour_of_day")).alias("typical_w"),
+        F.avg("mean_w").over(_days_before(FALLBACK_DAYS, "hour_of_day")).alias("typical_w"),
     )
     own_forecast = F.col("profile") * _level("load_w", METER_LEVEL_DAYS, "device_id")
     return (

@@ -1,33 +1,35 @@
 """Each meter's nearest neighbours by load shape, without comparing all pairs.
 
-Meters are arranged so that similar ones tend to be adjacent, and cut into blocks of bounded size
-that are searched exactly. A neighbour across a block's border is missed, so the search is repeated
-with other arrangements until a sample of meters, whose true neighbours are known, shows that
-nearly all have been found.
+Meters are sorted by which of some random pivots lie nearest to them, so that similar meters tend to
+be adjacent, and cut into blocks of bounded size that are searched exactly. A neighbour across a
+block's border is missed. So the search is repeated with other pivots until a sample of meters,
+whose true neighbours are known, shows that nearly all have been found.
 """
 
 import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadledger.models.shapes import shape_distance
 from loadledger.operators.ordering import with_row_number
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 _PAIRS = "device_id string, neighbour_id string, distance double"
-_MAX_PIVOTS = 64
 _AUDITED_METERS = 1000
+_MOST_PIVOTS = 2048
+_PIVOTS_PER_METER = 4
+# Distances are computed for so many meters at a time, which bounds a task's memory.
+_METERS_PER_STEP = 256
 
 
 def nearest_neighbours(
     shapes: DataFrame,
     count: int = 5,
-    block_size: int = 2048,
+    block_size: int = 8192,
     recall: float = 0.95,
     seed: int = 42,
 ) -> DataFrame:
@@ -38,38 +40,59 @@ def nearest_neighbours(
     """
     if block_size < 2 * (count + 1):
         raise ValueError("half a block must hold a meter and all its neighbours")
-    shapes = cut_lineage(shapes)
+    shapes = materialize(shapes)
     meters = shapes.count()
     blocks = math.ceil(meters / block_size)
     if blocks <= 1:
         return _ranked(_search_blocks(shapes.withColumn("block", F.lit(0)), count), count)
 
-    truth = cut_lineage(_true_reach(shapes, count, seed))
+    truth = materialize(_true_reach(shapes, count, seed))
     best = None
-    for attempt in itertools.count(seed):
-        found = _search_blocks(_arrange(shapes, meters, blocks, attempt), count)
+    for pivot_seed in itertools.count(seed + 1):
+        found = _search_blocks(_arrange(shapes, meters, blocks, pivot_seed), count)
         if best is not None:
             found = found.unionByName(best.drop("position"))
-        best = cut_lineage(_ranked(found, count))
+        best = materialize(_ranked(found, count))
         within_reach = (F.col("distance") <= F.col("reach")).cast("int")
         if best.join(truth, "device_id").agg(F.avg(within_reach)).first()[0] >= recall:
             return best
 
 
+def _random_meters(shapes: DataFrame, count: int, seed: int) -> pd.DataFrame:
+    """A sample of fixed size, small enough to send to every task."""
+    return shapes.orderBy(F.xxhash64(F.lit(seed), "device_id")).limit(count).toArrow().to_pandas()
+
+
+def _closest(count: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives, for each point, the indexes of its nearest candidates in order."""
+
+    def closest(points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        take, found = min(count, len(candidates)), []
+        points, candidates = points - candidates[0], candidates - candidates[0]
+        lengths = (candidates**2).sum(axis=1)
+        for start in range(0, len(points), _METERS_PER_STEP):
+            # Squared distances, less each point's own squared length, which can't change the order.
+            distances = lengths - 2 * points[start : start + _METERS_PER_STEP] @ candidates.T
+            nearest = np.argpartition(distances, take - 1)[:, :take]
+            order = np.take_along_axis(distances, nearest, axis=1).argsort()
+            found.append(np.take_along_axis(nearest, order, axis=1))
+        return np.concatenate(found)
+
+    return closest
+
+
 def _exact_search(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """A function that pairs some meters with their ``count`` nearest among some candidates."""
+    # One more than asked for, because a meter may find itself.
+    closest = _closest(count + 1)
 
     def search(meters: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         candidates = candidates.sort_values("device_id")
         own, others = np.stack(meters["shape"]), np.stack(candidates["shape"])
-        # One more than asked for, because a meter may find itself.
-        take = min(count + 1, len(others))
-        centred = others - others[0]
-        rough = (centred**2).sum(axis=1) - 2 * (own - others[0]) @ centred.T
-        nearest = np.argpartition(rough, take - 1, axis=1)[:, :take]
+        nearest = closest(own, others)
         pairs = pd.DataFrame(
             {
-                "device_id": meters["device_id"].to_numpy().repeat(take),
+                "device_id": meters["device_id"].to_numpy().repeat(nearest.shape[1]),
                 "neighbour_id": candidates["device_id"].to_numpy()[nearest].ravel(),
                 "distance": np.linalg.norm(own[:, None] - others[nearest], axis=2).ravel(),
             }
@@ -85,6 +108,7 @@ def _search_blocks(blocked: DataFrame, count: int) -> DataFrame:
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    """Each meter's ``count`` nearest among the pairs found, which may repeat."""
     by_distance = Window.partitionBy("device_id").orderBy("distance", "neighbour_id")
     return (
         pairs.withColumn("position", F.dense_rank().over(by_distance))
@@ -95,42 +119,25 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _true_reach(shapes: DataFrame, count: int, seed: int) -> DataFrame:
-    """For a sample of fixed size, the distance to the farthest of the truly nearest meters."""
-    audited = shapes.orderBy(F.xxhash64(F.lit(seed), "device_id")).limit(_AUDITED_METERS)
-    sample, search = audited.toArrow().to_pandas(), _exact_search(count)
+    """For a sample of meters, the distance to the farthest of their truly nearest neighbours."""
+    sample, search = _random_meters(shapes, _AUDITED_METERS, seed), _exact_search(count)
     pairs = shapes.mapInPandas(lambda batches: (search(sample, each) for each in batches), _PAIRS)
     return _ranked(pairs, count).groupBy("device_id").agg(F.max("distance").alias("reach"))
 
 
 def _arrange(shapes: DataFrame, meters: int, blocks: int, seed: int) -> DataFrame:
-    """Give each meter a ``block``: split by nearest random pivot, level by level, then cut evenly.
-
-    Cutting by position keeps every block the same size, even if many meters have the same shape.
-    """
-    levels = math.ceil(math.log(blocks, _MAX_PIVOTS))
-    fanout = math.ceil(blocks ** (1 / levels))
-    cells = shapes.withColumn("cell", F.lit(0).cast("bigint"))
-    for level in range(levels):
-        ticket = F.xxhash64("device_id", F.lit(seed), F.lit(level))
-        pivots = (
-            cells.groupBy("cell", F.pmod(ticket, F.lit(fanout)))
-            .agg(F.min_by("shape", ticket).alias("pivot"))
-            .groupBy("cell")
-            .agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
-        )
-        distances = F.transform("pivots", lambda pivot: shape_distance("shape", pivot))
-        nearest = F.array_position("distances", F.array_min("distances")) - 1
-        cells = cut_lineage(
-            cells.join(pivots, "cell")
-            .withColumn("distances", distances)
-            .select(
-                "device_id",
-                "shape",
-                (F.col("cell") * fanout + nearest).alias("cell"),
-                # Where a block ends inside a cell, this makes the border a smooth one.
-                (F.element_at("distances", 1) - F.element_at("distances", -1)).alias("side"),
-            )
-        )
-    numbered = with_row_number(cells, "number", ["cell", "side", "device_id"])
-    block = F.floor((F.col("number") - 1) * blocks / meters)
-    return numbered.select("device_id", "shape", block.alias("block"))
+    """Give each meter a ``block``. Blocks are cut by position, so equal shapes can't crowd one."""
+    pivots = np.stack(_random_meters(shapes, min(blocks, _MOST_PIVOTS), seed)["shape"])
+    closest = _closest(_PIVOTS_PER_METER)
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(pivots=list(closest(np.stack(batch["shape"]), pivots)))
+
+    located = shapes.mapInPandas(locate, f"{shapes.schema.toDDL()}, pivots array<bigint>")
+    # Where a block ends among meters with the same pivots, the load at one hour draws the border.
+    border = F.get("shape", F.pmod(F.lit(seed), F.size("shape")))
+    numbered = with_row_number(located.orderBy("pivots", border, "device_id"), "number")
+    block = F.floor((F.col("number") - 1) * blocks / meters).alias("block")
+    # A block is little data but much work, so there are as many tasks as blocks.
+    return numbered.select(*shapes.columns, block).repartitionByRange(blocks, "block")

@@ -12,7 +12,7 @@ from loadledger.functions import clock
 from loadledger.functions.exact import exact_mean
 from loadledger.functions.labels import known_type
 from loadledger.operators.prepare import clean_readings
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 # The type is free text. Beyond this many, the rarest entries are stray spellings and not classes.
 MODELLED_TYPES = 100
@@ -46,7 +46,7 @@ def usage_features(readings: DataFrame) -> DataFrame:
 
 def classify_property_types(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Each reporting meter's ``known_type``, and the ``predicted_type`` that the others suggest."""
-    meters = cut_lineage(
+    meters = materialize(
         usage_features(readings)
         .join(devices, "device_id")
         .select("device_id", known_type("property_type").alias("known_type"), "features")

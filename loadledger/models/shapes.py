@@ -1,6 +1,7 @@
 """The shape of each meter's day, and segments of meters with similar shapes."""
 
 import itertools
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,10 +12,11 @@ from loadledger.functions.clock import HOURS_PER_DAY
 from loadledger.functions.columns import ColumnOrName
 from loadledger.functions.exact import exact_mean
 from loadledger.operators.prepare import clean_readings
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 # Shapes that agree to this many decimals differ only by floating-point noise.
 _SHAPE_DECIMALS = 10
+_POINTS_PER_TASK = 100_000
 
 
 def load_shapes(readings: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def cluster_shapes(
     Members have their ``cluster`` and the ``distance`` to its centre; centres have their ``size``.
     Clusters are numbered from 0 in order of their least meter id, and none is empty.
     """
-    points = cut_lineage(
+    points = materialize(
         shapes.withColumn("point", F.transform("shape", lambda x: F.round(x, _SHAPE_DECIMALS)))
     )
     members = _with_segment(points, clusters, seed)
@@ -61,7 +63,7 @@ def cluster_shapes(
     summary = F.struct(
         F.min("device_id"), "segment", F.count("*").alias("size"), mean_shape.alias("centre")
     )
-    centres = cut_lineage(
+    centres = materialize(
         members.groupBy("segment")
         .agg(summary.alias("summary"))
         .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
@@ -78,12 +80,19 @@ def cluster_shapes(
 def _with_segment(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add ``segment``, a label that the members of one cluster share."""
     distinct = points.groupBy("point").count()
-    if distinct.limit(clusters + 1).count() <= clusters:
+    size = distinct.count()
+    if size <= clusters:
         return points.withColumn("segment", F.col("point"))
+    # The starting points are sampled by position, so a fixed layout makes the result repeatable.
     features = array_to_vector(F.col("point"))
+    examples = (
+        distinct.repartition(math.ceil(size / _POINTS_PER_TASK), "point")
+        .sortWithinPartitions("point")
+        .withColumn("features", features)
+    )
     learner = KMeans(k=clusters, weightCol="count", predictionCol="segment", maxIter=300, tol=1e-9)
-    # Now and then k-means ends with an empty cluster; it is then started from other points.
-    for attempt in itertools.count(seed):
-        model = learner.setSeed(attempt).fit(distinct.withColumn("features", features))
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+    # Now and then k-means ends with an empty cluster; it then starts again from a wider search.
+    for attempt in itertools.count():
+        model = learner.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(examples)
+        if sum(members > 0 for members in model.summary.clusterSizes) == clusters:
             return model.transform(points.withColumn("features", features))

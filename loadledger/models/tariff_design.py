@@ -18,7 +18,7 @@ from loadledger.functions.clock import HOURS_PER_DAY
 from loadledger.functions.exact import exact_sum
 from loadledger.operators.billing import RATE, only_registered, tariff_hours
 from loadledger.operators.prepare import clean_readings
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 # The candidates: tier sizes in hours, and tier prices relative to the shoulder's.
 PEAK_HOURS = (2, 3, 4, 5, 6)
@@ -67,7 +67,7 @@ def design_tariff(
     keep there are no rows.
     """
     hourly = [F.when(F.col("hour_of_day") == hour, F.col("kwh")) for hour in range(HOURS_PER_DAY)]
-    usage = cut_lineage(
+    usage = materialize(
         only_registered(
             clean_readings(readings)
             .groupBy("device_id", "hour_of_day")
@@ -133,7 +133,8 @@ def _bill_impacts(usage: DataFrame, candidates: list[_Candidate], limit_pct: flo
     increase_pct = 100 * (F.col("bill") / F.col("bill_today") - 1)
     return (
         usage.select(bills.alias("bills"))
-        .select(F.get("bills", 0).alias("bill_today"), F.posexplode("bills").alias("number", "bill"))
+        .withColumn("bill_today", F.get("bills", 0))
+        .select("bill_today", F.posexplode("bills").alias("number", "bill"))
         .where(F.col("bill_today") > 0)
         .groupBy("number")
         .agg(
@@ -146,6 +147,7 @@ def _bill_impacts(usage: DataFrame, candidates: list[_Candidate], limit_pct: flo
 
 def _bands(chosen: _Candidate, today: _Candidate) -> list[dict]:
     """One record for each stretch of hours with the same tier and price."""
+    peak_ratio = chosen.energy.max() / today.energy.max()
     revenue_ratio = (chosen.prices @ chosen.energy) / (today.prices @ today.energy)
     bands, start = [], 0
     for (tier, price), hours in itertools.groupby(zip(chosen.tiers, chosen.prices, strict=True)):
@@ -158,8 +160,8 @@ def _bands(chosen: _Candidate, today: _Candidate) -> list[dict]:
                 RATE: price,
                 "current_kwh": round(today.energy[start:end].sum(), 3),
                 "expected_kwh": round(chosen.energy[start:end].sum(), 3),
-                "peak_reduction_pct": round(100 * (1 - chosen.energy.max() / today.energy.max()), 2),
-                "revenue_change_pct": round(100 * (revenue_ratio - 1), 2),
+                "peak_reduction_pct": round(100 * (1 - peak_ratio), 2),
+                "revenue_change_pct": round(100 * (revenue_ratio - 1), 4),
             }
         )
         start = end

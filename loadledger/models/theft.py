@@ -15,7 +15,7 @@ from loadledger.operators.anomalies import is_labelled_anomaly
 from loadledger.operators.health import consumption_step_change, is_power_mismatch
 from loadledger.operators.ordering import with_row_number
 from loadledger.operators.peers import peer_medians, with_peer_group
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 SIGNAL_WEIGHTS = {
     "lasting_drop": 0.35,
@@ -46,14 +46,14 @@ def theft_signals(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """
     wattage = F.col("wattage")
     normal_w = F.when(F.col("is_anomaly") == 0, wattage)
-    meters = cut_lineage(
+    meters = materialize(
         readings.groupBy("device_id").agg(
             F.count("*").alias("reading_count"),
             F.avg((is_power_mismatch() | (wattage < 0)).cast("int")).alias("mismatch_share"),
             round_report(exact_mean(normal_w), 1).alias("avg_wattage_w"),
         )
     )
-    spikes = cut_lineage(
+    spikes = materialize(
         readings.where(is_labelled_anomaly())
         .join(meters, "device_id")
         .groupBy("device_id")
@@ -66,6 +66,7 @@ def theft_signals(readings: DataFrame, devices: DataFrame) -> DataFrame:
     expected = F.col("expected_spikes")
     spike_z = (F.col("spikes") - expected) / F.sqrt(expected + 1)
     drop = _clamped(1 - ratio_if_positive("mean_after_w", "mean_before_w"))
+    shortfall = _clamped(1 - ratio_if_positive("avg_wattage_w", "peer_median_w"))
     return (
         meters.withColumn("expected_spikes", F.col("reading_count") * spike_rate)
         .join(spikes, "device_id", "left")
@@ -75,7 +76,7 @@ def theft_signals(readings: DataFrame, devices: DataFrame) -> DataFrame:
             "device_id",
             drop.alias("lasting_drop"),
             _clamped(F.col("mismatch_share") / _TELLING_MISMATCH_SHARE).alias("sensor_mismatch"),
-            _clamped(1 - ratio_if_positive("avg_wattage_w", "peer_median_w")).alias("peer_shortfall"),
+            shortfall.alias("peer_shortfall"),
             _clamped(spike_z / _TELLING_SPIKE_Z).alias("excess_spikes"),
             F.when(drop >= _NOTABLE, F.col("change_date")).alias("drop_date"),
         )
@@ -87,4 +88,4 @@ def rank_suspects(signals: DataFrame, weights: Mapping[str, float] = SIGNAL_WEIG
     score = sum(F.col(name) * weight for name, weight in weights.items())
     reasons = F.concat_ws(", ", *(F.when(F.col(name) >= _NOTABLE, name) for name in weights))
     scored = signals.withColumns({"score": round_report(score, 6), "reasons": reasons})
-    return with_row_number(scored, "position", [F.desc("score"), "device_id"])
+    return with_row_number(scored.orderBy(F.desc("score"), "device_id"), "position")

@@ -15,6 +15,8 @@ from loadledger.functions.exact import percent_of
 from loadledger.functions.labels import meter_type
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.quantiles import exact_quantiles
+from loadledger.operators.skew import lookup_join
+from loadledger.workspace import materialize
 
 ALL_WEEKS = range(1, 54)
 
@@ -84,17 +86,16 @@ def anomaly_kinds(readings: DataFrame) -> DataFrame:
     """Call each anomaly a ``spike`` or ``dropout``, against the meter's median at that hour."""
     slot = ["device_id", "hour_of_day", "weekend"]
     slotted = readings.withColumn("weekend", clock.is_weekend("day_of_week"))
-    usual = exact_quantiles(clean_readings(slotted), slot, "wattage", {"usual_w": 0.5})
+    normal = clean_readings(slotted)
+    # Most slots have one value per day, so only coarse bins make their histograms small.
+    usual = exact_quantiles(normal, slot, "wattage", {"usual_w": 0.5}, bin_width=0.2)
     kind = (
         F.when(F.col("wattage") > F.col("usual_w"), "spike")
         .when(F.col("wattage") < F.col("usual_w"), "dropout")
         .otherwise("unknown")
     )
-    return (
-        slotted.where(is_labelled_anomaly())
-        .join(usual, slot, "left")
-        .select("timestamp", "device_id", "wattage", "usual_w", kind.alias("kind"))
-    )
+    judged = lookup_join(slotted.where(is_labelled_anomaly()), materialize(usual), slot, "left")
+    return judged.select("timestamp", "device_id", "wattage", "usual_w", kind.alias("kind"))
 
 
 def anomaly_prone_meters(readings: DataFrame, z_limit: float = 3.0) -> DataFrame:

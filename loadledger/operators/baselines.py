@@ -2,38 +2,43 @@
 
 A pass drops the values that lie more than a few standard deviations from the mean of those still
 kept, and passes repeat until one drops nothing. An ordinary meter has one value per day in each
-hour's slot, which is clipped as an array inside one task. The slots of an id that many units share
-can be of any size, so they are clipped by distributed aggregations, one per pass.
+hour's slot, and such a slot is clipped as an array inside a task. The slots of an id that many
+units share can be of any size. They are first reduced to their distinct values, and if even these
+are too many for an array, every pass is a distributed aggregation.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import computed_once
 from loadledger.functions.exact import MILLION, millionths
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 SLOT = ["device_id", "hour_of_day"]
 
-# A value exactly on the limit stays, even if floating point puts it a hair outside.
-_LEEWAY = 1 + 1e-12
+_CLIPPED = (
+    "device_id string, hour_of_day int, size bigint, kept_count bigint, mean double, stddev double"
+)
+# A value exactly on the limit stays, even if floating point puts it this much outside.
+_LEEWAY = 1e-12
 
 
 def clipped_baselines(
-    readings: DataFrame, deviations: float = 3.0, largest_array: int = 100_000
+    readings: DataFrame, deviations: float = 3.0, largest_array: int = 250_000
 ) -> DataFrame:
     """Per meter and hour of day, the mean and standard deviation of the power that is kept."""
-    values = readings.select(*SLOT, millionths("wattage").alias("value"))
-    large_slots = cut_lineage(
-        values.groupBy(*SLOT)
-        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"))
-        .where(F.col("size") > largest_array)
-    )
-    if large_slots.isEmpty():
-        clipped = _clip_as_arrays(values, deviations)
-    else:
-        clipped = _clip_as_arrays(values.join(large_slots, SLOT, "left_anti"), deviations)
-        clipped = clipped.unionByName(_clip_in_passes(values, large_slots, deviations))
+    values = readings.select(*SLOT, millionths("wattage").alias("value"), F.lit(1).alias("count"))
+    small, large = _split_by_size(values, largest_array)
+    if large is not None:
+        distinct_values = materialize(large.groupBy(*SLOT, "value").count())
+        shrunk, large = _split_by_size(distinct_values, largest_array)
+        small = small.unionByName(shrunk)
+    clipped = _clip_as_arrays(small, deviations)
+    if large is not None:
+        clipped = clipped.unionByName(_clip_in_passes(large, deviations))
     return clipped.select(
         *SLOT,
         "kept_count",
@@ -43,96 +48,79 @@ def clipped_baselines(
     )
 
 
-def _moments(count: Column, origin: Column, total: Column, squares: Column) -> Column:
-    """``mean`` and ``stddev`` from sums around a central ``origin``, which keeps them accurate."""
-    offset = total / count
-    variance = F.greatest(squares / count - offset * offset, F.lit(0.0))
-    return F.struct((origin + offset).alias("mean"), F.sqrt(variance).alias("stddev"))
-
-
-def _limits(moments: Column, deviations: float) -> tuple[Column, Column]:
-    reach = moments["stddev"] * (deviations * _LEEWAY) + F.abs(moments["mean"]) * (_LEEWAY - 1)
-    return moments["mean"] - reach, moments["mean"] + reach
-
-
-def _array_moments(values: Column) -> Column:
-    """The :func:`_moments` of a sorted array."""
-    count = F.size(values)
-    median = values[F.shiftright(count, 1)]
-
-    def sums(total: Column, squares: Column) -> Column:
-        return F.struct(total.alias("total"), squares.alias("squares"))
-
-    def add(so_far: Column, value: Column) -> Column:
-        offset = value - median
-        return sums(so_far["total"] + offset, so_far["squares"] + offset * offset)
+def _split_by_size(rows: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the slots with at ``most`` that many, and those of any other slots."""
+    large = materialize(rows.groupBy(*SLOT).count().where(F.col("count") > most).drop("count"))
+    if large.isEmpty():
+        return rows, None
+    return rows.join(large, SLOT, "left_anti"), rows.join(large, SLOT, "left_semi")
+
+
+def _clip_as_arrays(rows: DataFrame, deviations: float) -> DataFrame:
+    def clip(slots: pd.DataFrame) -> pd.DataFrame:
+        """All slots of a batch advance together, and a settled slot's values leave the loop."""
+        owner = np.repeat(np.arange(len(slots)), slots["values"].map(len))
+        values = np.concatenate(slots.pop("values").to_list())
+        counts = np.concatenate(slots.pop("counts").to_list())
+        kept, mean, stddev = np.zeros((3, len(slots)))
+        while len(values):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            active = owner[starts]
+            kept[active] = sizes = np.add.reduceat(counts, starts)
+            # Measured from one of the values, the mean of equal values is exactly that value.
+            mean[active] = values[starts]
+            mean[active] += np.add.reduceat(counts * (values - mean[owner]), starts) / sizes
+            distance = np.abs(values - mean[owner])
+            stddev[active] = np.sqrt(np.add.reduceat(counts * distance**2, starts) / sizes)
+            inside = distance <= (deviations * stddev + _LEEWAY * (stddev + abs(mean)))[owner]
+            stays = inside & np.isin(owner, owner[~inside])
+            owner, values, counts = owner[stays], values[stays], counts[stays]
+        return slots.assign(kept_count=kept.astype("int64"), mean=mean, stddev=stddev)
 
-    return F.aggregate(
-        values,
-        sums(F.lit(0.0), F.lit(0.0)),
-        add,
-        lambda final: _moments(count, median, final["total"], final["squares"]),
-    )
-
-
-def _clip_as_arrays(values: DataFrame, deviations: float) -> DataFrame:
-    def state(kept: Column, size_before: Column) -> Column:
-        return F.struct(kept.alias("kept"), size_before.alias("size_before"))
-
-    def one_pass(before: Column, _: Column) -> Column:
-        kept = before["kept"]
-        # Passing the moments through a lambda computes them once, not once per value.
-        narrowed = F.transform(
-            F.array(_array_moments(kept)),
-            lambda moments: F.filter(kept, lambda x: x.between(*_limits(moments, deviations))),
-        )[0]
-        settled = F.size(kept) == before["size_before"]
-        return F.when(settled, before).otherwise(state(narrowed, F.size(kept)))
-
-    # Every pass but the last drops a value, so one turn per value is always enough.
-    survivors = F.aggregate("values", state(F.col("values"), F.lit(0)), one_pass)["kept"]
     return (
-        values.groupBy(*SLOT)
-        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list("value")).alias("values"))
-        .withColumn("kept", computed_once(survivors))
-        .withColumn("moments", computed_once(_array_moments(F.col("kept"))))
-        .select(*SLOT, "size", F.size("kept").cast("bigint").alias("kept_count"), "moments.*")
+        # Lists don't shrink by being combined early, so the rows are shuffled as they are.
+        rows.repartition(*SLOT)
+        .groupBy(*SLOT)
+        .agg(
+            F.sum("count").alias("size"),
+            F.collect_list("value").alias("values"),
+            F.collect_list("count").alias("counts"),
+        )
+        .mapInPandas(lambda batches: map(clip, batches), _CLIPPED)
     )
 
 
-def _clip_in_passes(values: DataFrame, slots: DataFrame, deviations: float) -> DataFrame:
+def _clip_in_passes(rows: DataFrame, deviations: float) -> DataFrame:
     """What is kept is always an interval, so the values stay put and only its ends move."""
-    distinct_values = cut_lineage(
-        values.join(slots, SLOT, "left_semi").groupBy(*SLOT, "value").count()
-    )
-    ranges = slots.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
-    copies, offset = F.col("count"), F.col("value") - F.col("origin")
-    moments = _moments(
-        F.sum(copies), F.col("origin"), F.sum(copies * offset), F.sum(copies * offset * offset)
+    count, value = F.col("count"), F.col("value")
+    ranges = materialize(
+        rows.groupBy(*SLOT)
+        .agg(F.sum(count).alias("size"), F.avg(value).alias("mean"))
+        .withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
     )
-    low, high = _limits(F.col("moments"), deviations)
-    least, greatest = F.col("least"), F.col("greatest")
+    # Sums are taken around the mean of the pass before, which keeps the variance accurate.
+    offset = value - F.col("origin")
+    shift = F.sum(count * offset) / F.sum(count)
+    variance = F.greatest(F.sum(count * offset**2) / F.sum(count) - shift**2, F.lit(0.0))
+    deviation = F.when(F.min(value) < F.max(value), F.sqrt(variance)).otherwise(0.0)
+    mean, stddev, least, greatest = map(F.col, ("mean", "stddev", "least", "greatest"))
+    reach = deviations * stddev + _LEEWAY * (stddev + F.abs(mean))
     while True:
-        ranges = cut_lineage(
-            distinct_values.join(ranges.withColumn("origin", F.rint("mean")), SLOT)
-            .where(F.col("value").between(F.col("low"), F.col("high")))
+        ranges = materialize(
+            rows.join(ranges.select(*SLOT, "size", "low", "high", mean.alias("origin")), SLOT)
+            .where(value.between(F.col("low"), F.col("high")))
             .groupBy(*SLOT, "size", "origin")
             .agg(
-                F.sum(copies).alias("kept_count"),
-                moments.alias("moments"),
-                F.min("value").alias("least"),
-                F.max("value").alias("greatest"),
+                F.sum(count).alias("kept_count"),
+                (F.col("origin") + shift).alias("mean"),
+                deviation.alias("stddev"),
+                F.min(value).alias("least"),
+                F.max(value).alias("greatest"),
             )
-            .select(
-                *SLOT,
-                "size",
-                "kept_count",
-                "moments.mean",
-                F.when(least < greatest, F.col("moments.stddev")).otherwise(0.0).alias("stddev"),
-                F.greatest(least, low).alias("low"),
-                F.least(greatest, high).alias("high"),
-                ((least < low) | (greatest > high)).alias("drops_values"),
+            .withColumns(
+                {"low": F.greatest(least, mean - reach), "high": F.least(greatest, mean + reach)}
             )
         )
-        if ranges.where("drops_values").isEmpty():
-            return ranges.drop("low", "high", "drops_values")
+        narrowed = (least < greatest) & ((least < F.col("low")) | (F.col("high") < greatest))
+        if ranges.where(narrowed).isEmpty():
+            return ranges.select(*SLOT, "size", "kept_count", "mean", "stddev")

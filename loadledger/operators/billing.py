@@ -19,6 +19,7 @@ from loadledger.functions.exact import MILLION, exact_sum, millionths, round_rep
 from loadledger.functions.labels import UNKNOWN, device_label
 from loadledger.operators.prepare import clean_readings, enrich_readings
 from loadledger.operators.register import meter_types
+from loadledger.operators.skew import lookup_join
 from loadledger.operators.validation import has_required_values
 from loadledger.schemas import FEED_TYPES
 
@@ -40,7 +41,7 @@ def attach_tariff(rows: DataFrame, tariffs: DataFrame, keep_uncovered: bool = Fa
 
 
 def attach_device(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the register's columns to each row; rows of unregistered meters drop out."""
+    """Add the register's columns to totals per meter; unregistered meters drop out."""
     return rows.join(devices, "device_id")
 
 
@@ -67,7 +68,9 @@ def monthly_energy_by_rate(readings: DataFrame, tariffs: DataFrame) -> DataFrame
 
 def priced_readings(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """The itemised bill: every billable reading with its band and unrounded cost."""
-    return attach_tariff(attach_device(clean_readings(readings), devices), tariffs).select(
+    types = devices.select("device_id", "property_type")
+    registered = lookup_join(clean_readings(readings), types, ["device_id"])
+    return attach_tariff(registered, tariffs).select(
         "timestamp",
         "device_id",
         "property_type",

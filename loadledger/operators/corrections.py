@@ -13,6 +13,8 @@ from loadledger.operators.billing import RATE, attach_tariff, only_registered
 from loadledger.operators.consumption import daily_energy
 from loadledger.operators.ordering import latest_per_key
 from loadledger.operators.prepare import clean_readings, complete_readings, enrich_readings
+from loadledger.operators.skew import lookup_join
+from loadledger.workspace import materialize
 
 READING_KEY = ["device_id", "timestamp"]
 DELIVERY_ORDER = ["delivered_at", "delivery_id"]
@@ -22,7 +24,7 @@ METER_DAY = ["device_id", "date"]
 def winning_corrections(late_feed: DataFrame) -> DataFrame:
     """The last delivered complete row for each meter and time, enriched like any reading."""
     winners = latest_per_key(complete_readings(late_feed), READING_KEY, DELIVERY_ORDER)
-    return enrich_readings(winners)
+    return enrich_readings(materialize(winners))
 
 
 def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -31,13 +33,14 @@ def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     Corrected rows keep their delivery columns, and give way only to a later delivery. So
     corrections can be applied again, or in any order, with the same result.
     """
+    originals, winners = readings, corrections
     if "delivery_id" in readings.columns:
         corrected = F.col("delivery_id").isNotNull()
         rivals = readings.where(corrected).unionByName(corrections, allowMissingColumns=True)
-        corrections = latest_per_key(rivals, READING_KEY, DELIVERY_ORDER)
-        readings = readings.where(~corrected)
-    untouched = readings.join(corrections, READING_KEY, "left_anti")
-    return untouched.unionByName(corrections, allowMissingColumns=True)
+        originals = readings.where(~corrected)
+        winners = latest_per_key(rivals, READING_KEY, DELIVERY_ORDER)
+    untouched = lookup_join(originals, corrections.select(*READING_KEY), READING_KEY, "left_anti")
+    return untouched.unionByName(winners, allowMissingColumns=True)
 
 
 def rebill_corrections(
@@ -46,10 +49,8 @@ def rebill_corrections(
     """For each corrected meter and month, its cost before and after, and the adjustment due."""
     kwh = F.col("kwh")
     replaced = corrections.select(*READING_KEY, F.lit(True).alias("replaced"))
-    original = (
-        clean_readings(readings)
-        .join(replaced, READING_KEY, "left")
-        .withColumns({"before": kwh, "after": F.when(F.col("replaced").isNull(), kwh)})
+    original = lookup_join(clean_readings(readings), replaced, READING_KEY, "left").withColumns(
+        {"before": kwh, "after": F.when(F.col("replaced").isNull(), kwh)}
     )
     late = corrections.withColumns(
         {"after": F.when(F.col("is_anomaly") == 0, kwh), "is_late": F.lit(True)}
@@ -81,19 +82,25 @@ def rebill_corrections(
 
 def corrected_days(corrections: DataFrame) -> DataFrame:
     """The meters and dates that have a correction."""
-    return corrections.select("device_id", clock.reading_date("timestamp").alias("date")).distinct()
+    days = corrections.select("device_id", clock.reading_date("timestamp").alias("date"))
+    return materialize(days.distinct())
+
+
+def on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The readings of some meters and dates."""
+    dated = readings.withColumn("date", clock.reading_date("timestamp"))
+    return lookup_join(dated, days, METER_DAY, "left_semi").drop("date")
 
 
 def revise_daily_energy(stored: DataFrame, readings: DataFrame, days: DataFrame) -> DataFrame:
-    """Recompute ``days`` from the corrected ``readings``, and shift the running totals after them.
+    """Recompute ``days`` from their corrected ``readings``, and the running totals after them.
 
     ``stored`` must hold all rows from each meter's first corrected day on, and the row before that
     day if there is one. A day left without normal readings disappears.
     """
-    dated = readings.withColumn("date", clock.reading_date("timestamp"))
-    recomputed = days.join(
-        daily_energy(dated.join(days, METER_DAY, "left_semi")), METER_DAY, "left"
-    ).withColumns({"corrected": F.lit(True), "revised": F.lit(True)})
+    recomputed = days.join(daily_energy(readings), METER_DAY, "left").withColumns(
+        {"corrected": F.lit(True), "revised": F.lit(True)}
+    )
 
     so_far = Window.partitionBy("device_id").orderBy("date")
     stale = F.col("stale")

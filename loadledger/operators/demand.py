@@ -11,7 +11,7 @@ from loadledger.functions.exact import MILLION, exact_mean, exact_sum, millionth
 from loadledger.operators.consumption import hourly_loads
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.register import meter_areas, meter_types
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 
 def _month_of_hour() -> Column:
@@ -145,7 +145,7 @@ def fleet_power_cap(readings: DataFrame, reductions: Sequence[int] = (5, 10, 20)
     One pass over the loads yields each meter's peak and a histogram of whole watts for each hour.
     The histogram doesn't grow with the fleet, and the limits follow from it without any search.
     """
-    summary = cut_lineage(
+    summary = materialize(
         hourly_loads(readings)
         .withColumn("level", F.greatest(F.ceil("load_w"), F.lit(0)))
         .groupingSets([["clock_hour", "level"], ["device_id"]], "clock_hour", "level", "device_id")
@@ -156,7 +156,7 @@ def fleet_power_cap(readings: DataFrame, reductions: Sequence[int] = (5, 10, 20)
         )
     )
     histogram = summary.where(F.col("device_id").isNull())
-    limits = cut_lineage(_power_limits(histogram, reductions))
+    limits = materialize(_power_limits(histogram, reductions))
 
     cap = F.col("cap_w")
     capped = F.when(F.col("level") <= cap, F.col("microwatts")).when(

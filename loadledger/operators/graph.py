@@ -8,7 +8,7 @@ node's neighbours into a list.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,13 +17,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     The roots themselves, and so all unlinked nodes, have no row.
     """
     one, other = links.columns
-    edges = cut_lineage(
+    edges = materialize(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = cut_lineage(_small_star(_large_star(edges)).distinct())
+        edges = materialize(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "root")
 
 

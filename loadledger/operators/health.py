@@ -1,5 +1,7 @@
 """Signs of a faulty meter or a faulty supply."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from loadledger.operators.graph import connected_components
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.register import meter_areas
 from loadledger.operators.spans import consecutive_hours
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 # The supply is meant to stay within 230 V plus or minus 10 percent.
 LOWEST_VOLTAGE = 207.0
@@ -25,6 +27,8 @@ def stuck_meters(readings: DataFrame, min_length: int = 6) -> DataFrame:
     A time whose rows disagree ends a spell; missing hours don't. Spells are found within each day
     first. Only the pieces that touch a day's edge then meet in one window per meter.
     """
+    if min_length < 2:
+        raise ValueError("a spell has at least two times")
     pieces = _constant_pieces(readings).where(
         F.col("at_edge") | (F.col("timestamp_count") >= min_length)
     )
@@ -49,18 +53,23 @@ def stuck_meters(readings: DataFrame, min_length: int = 6) -> DataFrame:
 
 
 def _constant_pieces(readings: DataFrame) -> DataFrame:
-    """Stretches of equal power within one meter and day; null power where the rows disagree."""
+    """Stretches of equal power within one meter and day; null power where the rows disagree.
+
+    A time that differs from both its neighbours, as nearly all do, is dropped on the way.
+    """
     day = ["device_id", "date"]
     in_time_order = Window.partitionBy(*day).orderBy("timestamp")
-    agreed = F.when(F.min("wattage") == F.max("wattage"), F.min("wattage"))
-    continues = F.lag("wattage").over(in_time_order) == F.col("wattage")
-    is_first = F.lag("timestamp").over(in_time_order).isNull()
-    is_last = F.lead("timestamp").over(in_time_order).isNull()
+    wattage = F.col("wattage")
+    # NaN, which no reading has, marks the edges of the day.
+    before, after = (shift(wattage, 1, math.nan).over(in_time_order) for shift in (F.lag, F.lead))
     return (
         readings.groupBy("device_id", "timestamp")
-        .agg(agreed.alias("wattage"))
+        .agg(F.when(F.min(wattage) == F.max(wattage), F.min(wattage)).alias("wattage"))
         .withColumn("date", clock.reading_date("timestamp"))
-        .withColumns({"opens": ~F.coalesce(continues, F.lit(False)), "at_edge": is_first | is_last})
+        .withColumns({"before": before, "after": after})
+        .withColumn("at_edge", F.isnan("before") | F.isnan("after"))
+        .withColumn("opens", F.coalesce(F.col("before") != wattage, F.lit(True)))
+        .where(F.col("at_edge") | ~F.col("opens") | (F.col("after") == wattage))
         .withColumn("piece", F.count_if("opens").over(in_time_order))
         .groupBy(*day, "piece", "wattage")
         .agg(
@@ -78,13 +87,18 @@ def voltage_excursions(
     """Episodes of adjacent hours in which a meter saw an ``outage``, a ``sag`` or a ``swell``."""
     voltage = F.col("voltage")
     kind = F.when(voltage <= 0, "outage").when(voltage < lowest, "sag").otherwise("swell")
-    extremes = [F.min("min_voltage").alias("min_voltage"), F.max("max_voltage").alias("max_voltage")]
     hourly = (
         readings.where((voltage < lowest) | (voltage > highest))
         .groupBy("device_id", kind.alias("kind"), clock.clock_hour("timestamp").alias("clock_hour"))
         .agg(F.min(voltage).alias("min_voltage"), F.max(voltage).alias("max_voltage"))
     )
-    return consecutive_hours(hourly, ["device_id", "kind"], *extremes).select(
+    episodes = consecutive_hours(
+        hourly,
+        ["device_id", "kind"],
+        F.min("min_voltage").alias("min_voltage"),
+        F.max("max_voltage").alias("max_voltage"),
+    )
+    return episodes.select(
         "device_id",
         "kind",
         clock.hour_start("first_hour").alias("episode_start"),
@@ -179,7 +193,7 @@ def outage_groups(readings: DataFrame, devices: DataFrame) -> DataFrame:
     Such a group probably shares a supply. Each meter in a power cut is linked only to that cut's
     first meter, which connects the same groups as linking all pairs would.
     """
-    cuts = cut_lineage(
+    cuts = materialize(
         readings.where(F.col("wattage") == 0)
         .select("device_id", clock.clock_hour("timestamp").alias("clock_hour"))
         .distinct()

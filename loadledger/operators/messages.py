@@ -7,13 +7,15 @@ from loadledger.functions import clock
 from loadledger.functions.exact import MILLION, millionths
 from loadledger.operators.ordering import with_earlier_max
 from loadledger.operators.quantiles import exact_quantiles
+from loadledger.operators.skew import lookup_join
+from loadledger.workspace import materialize
 
 LATE_AFTER_HOURS = 2
 
 
 def message_delays(messages: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per meter, how long its messages took, and how many were late or overtaken by a newer one."""
-    timed = (
+    timed = materialize(
         messages.select("message_id", "device_id", "sent_at", "received_at")
         .dropna()
         .distinct()
@@ -31,7 +33,7 @@ def message_delays(messages: DataFrame, late_after_hours: int = LATE_AFTER_HOURS
     )
     medians = exact_quantiles(timed, ["device_id"], "delay", {"median_delay_s": 0.5})
     return (
-        timed.join(arrivals, ["device_id", "received_at"])
+        lookup_join(timed, arrivals, ["device_id", "received_at"])
         .groupBy("device_id")
         .agg(
             F.count_if(F.col("sent_at") < F.col("newest_before")).alias("out_of_order_count"),
@@ -67,6 +69,7 @@ def reconcile_messages(
     concurrent = readings.join(
         live_dates, clock.reading_date("timestamp") == F.col("date"), "left_semi"
     )
+    fed = _hourly_totals(concurrent, "timestamp", "reading")
     message, reading = F.col("message"), F.col("reading")
     # Both means are multiplied by both counts, so that no division blurs the comparison.
     expected = reading["total"] * message["count"]
@@ -78,7 +81,7 @@ def reconcile_messages(
     )
     return (
         _hourly_totals(live, "sent_at", "message")
-        .join(_hourly_totals(concurrent, "timestamp", "reading"), ["device_id", "clock_hour"], "left")
+        .join(fed, ["device_id", "clock_hour"], "left")
         .select(
             "device_id",
             clock.hour_start("clock_hour").alias("hour_start"),

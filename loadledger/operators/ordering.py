@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import ColumnOrName
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 # monotonically_increasing_id() keeps the position within the partition in its low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -41,23 +41,20 @@ def with_running_total(
     keys: Sequence[str],
     segment: str,
     order: Sequence[ColumnOrName],
-    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and including each row.
 
     The ``segment`` column must never decrease along ``order``, and neither it nor a key may be
-    null. If ``rows`` is itself an aggregate, pass its input as ``totals_from``: the segments'
-    totals then come straight from there, which saves a shuffle.
+    null. The rows are read twice, so materialize them first if they are costly.
     """
     so_far = (
         Window.partitionBy(*keys, segment)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    source = rows if totals_from is None else totals_from
     return (
         rows.withColumn(name, F.sum(value).over(so_far))
-        .join(_carried_over(source, keys, segment, value, F.sum), [*keys, segment], "left")
+        .join(_carried_over(rows, keys, segment, value, F.sum), [*keys, segment], "left")
         .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
         .drop("_carried")
     )
@@ -90,28 +87,15 @@ def with_earlier_max(
     )
 
 
-def balanced_sort(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort ``rows``, spreading a large group of ties over several tasks.
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Put ``name`` first: each row's position among the sorted ``rows``, from 1 and without gaps.
 
-    Ties are broken by the input partition, which unlike a random salt is the same on a retry.
-    """
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*order, "_origin").drop("_origin")
-
-
-def with_row_number(rows: DataFrame, name: str, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Put ``name`` first: each row's position in ``order``, from 1 and without gaps.
-
-    The sort picks its ranges by sampling, so its result is checkpointed before the ranges are
+    A sort picks its ranges by sampling, so its result is written out before the ranges are
     counted; otherwise the counts and the rows could come from different sorts.
     """
-    placed = cut_lineage(
-        balanced_sort(rows, order).withColumns(
-            {
-                "_range": F.spark_partition_id(),
-                "_position": F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
-            }
-        )
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    placed = materialize(
+        rows.withColumns({"_range": F.spark_partition_id(), "_position": position})
     )
     # One row per partition of the sort, however large the data is.
     offsets = F.broadcast(_carried_over(placed, [], "_range", F.lit(1), F.sum))

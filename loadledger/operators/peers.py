@@ -10,7 +10,7 @@ from loadledger.operators.ordering import with_running_total
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.quantiles import exact_quantiles, value_bin
 from loadledger.operators.register import meter_types
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 # A property type can hold most of the fleet, so its values are cut into finer bins than a meter's.
 _PEER_BIN_WIDTH = 0.0002
@@ -58,7 +58,7 @@ def peer_benchmark(readings: DataFrame, devices: DataFrame) -> DataFrame:
         .groupBy("device_id")
         .agg(round_report(exact_mean("wattage"), 1).alias("avg_wattage_w"))
     )
-    meters = cut_lineage(with_peer_group(means, devices))
+    meters = materialize(with_peer_group(means, devices))
     levels = with_running_total(
         meters.groupBy("peers", "avg_wattage_w")
         .count()
@@ -87,7 +87,7 @@ def weekend_uplift(readings: DataFrame, devices: DataFrame) -> DataFrame:
         exact_mean(F.when(weekend, F.col("wattage"))),
         exact_mean(F.when(~weekend, F.col("wattage"))),
     )
-    ratios = cut_lineage(
+    ratios = materialize(
         clean_readings(readings)
         .groupBy("device_id")
         .agg(ratio.alias("ratio"))

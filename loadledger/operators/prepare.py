@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from loadledger.functions import clock
 from loadledger.functions.columns import is_finite
 from loadledger.functions.electrical import derive_current, energy_kwh
-from loadledger.operators.ordering import balanced_sort, with_row_number
+from loadledger.operators.ordering import with_row_number
+from loadledger.operators.skew import balanced_sort
 from loadledger.operators.validation import has_required_values
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES
 
@@ -74,12 +75,12 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
 
 def sort_readings(feed: DataFrame) -> DataFrame:
     """Order by time, then meter, with missing values last."""
-    return balanced_sort(feed, [F.asc_nulls_last("timestamp"), F.asc_nulls_last("device_id")])
+    return balanced_sort(feed, ["timestamp", "device_id"])
 
 
 def assign_row_ids(rows: DataFrame, order_by: Sequence[str] = FEED_COLUMNS) -> DataFrame:
     """Add a gapless ``id`` from 1 in load order: by time, then meter, then the values."""
-    return with_row_number(rows, "id", order_by)
+    return with_row_number(balanced_sort(rows, order_by), "id")
 
 
 def fill_current(feed: DataFrame) -> DataFrame:

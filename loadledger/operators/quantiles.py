@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.columns import ColumnOrName
 from loadledger.functions.exact import MILLION, millionths
+from loadledger.operators.skew import lookup_join
+from loadledger.workspace import materialize
 
 
 def value_bin(value: ColumnOrName, width: float = 0.05) -> Column:
@@ -49,13 +51,13 @@ def exact_quantiles(
     )
     first, last = F.col("_before"), F.col("_before") + F.col("_bin_size") - 1
     holds_a_rank = [(F.ceil(at) >= first) & (F.floor(at) <= last) for at in positions.values()]
-    wanted_bins = histogram.where(reduce(or_, holds_a_rank))
+    wanted_bins = materialize(histogram.where(reduce(or_, holds_a_rank)).drop("_bin_size"))
 
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
+    in_bin = Window.partitionBy(*keys, "_before").orderBy(value)
     ranked = (
-        binned.groupBy(*keys, "_bin", value)
+        lookup_join(binned, wanted_bins, [*keys, "_bin"])
+        .groupBy(*keys, "value_count", "_before", value)
         .agg(F.count("*").alias("_copies"))
-        .join(wanted_bins, [*keys, "_bin"])
         .withColumn("_last_rank", first + F.sum("_copies").over(in_bin) - 1)
     )
     return ranked.groupBy(*keys, "value_count").agg(

@@ -12,9 +12,10 @@ from loadledger.functions.exact import exact_sum
 from loadledger.functions.labels import area_of, canonical_id, meter_type
 from loadledger.operators.ordering import latest_per_key, with_earlier_max, with_running_total
 from loadledger.operators.prepare import clean_readings
+from loadledger.operators.skew import lookup_join
 from loadledger.operators.validation import duplicate_device_keys
 from loadledger.schemas import DEVICE_ATTRIBUTES
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 
 def meter_types(devices: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def device_history(devices: DataFrame, updates: DataFrame) -> DataFrame:
         "changed_at",
         F.struct("present", *DEVICE_ATTRIBUTES).alias("state"),
     )
-    changes = cut_lineage(
+    changes = materialize(
         with_earlier_max(records, "previous", F.struct("changed_at", "state"), **in_time_order)
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
         .select(*records.columns, F.col("previous.state.present").alias("was_present"))
@@ -123,10 +124,9 @@ def energy_by_property_history(
     moment = F.when(F.col("changed"), F.col("timestamp")).otherwise(
         F.col("date").cast("timestamp_ntz")
     )
+    dated = clean_readings(readings).withColumn("date", clock.reading_date("timestamp"))
     usage = (
-        clean_readings(readings)
-        .withColumn("date", clock.reading_date("timestamp"))
-        .join(change_days, ["device_id", "date"], "left")
+        lookup_join(dated, change_days, ["device_id", "date"], "left")
         .groupBy("device_id", moment.alias("moment"))
         .agg(F.count("*").alias("reading_count"), exact_sum("kwh").alias("kwh"))
     )
@@ -135,12 +135,15 @@ def energy_by_property_history(
         F.col("changed_at").alias("moment"),
         F.struct("changed_at", "present", "property_type").alias("record"),
     )
-    timeline = cut_lineage(
-        usage.unionByName(records, allowMissingColumns=True).withColumn("day", _day_number("moment"))
-    )
+    timeline = materialize(usage.unionByName(records, allowMissingColumns=True))
     is_usage = F.col("record").isNull()
     attributed = with_earlier_max(
-        timeline, "in_force", "record", keys=["device_id"], segment="day", order=["moment", is_usage]
+        timeline.withColumn("day", _day_number("moment")),
+        "in_force",
+        "record",
+        keys=["device_id"],
+        segment="day",
+        order=["moment", is_usage],
     )
     return (
         attributed.where(is_usage)

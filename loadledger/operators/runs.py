@@ -4,14 +4,14 @@ A *run* is a meter's readings above a threshold with no lower reading between th
 missing hours and anomalies, and counts readings. A *strict run* counts adjacent clock hours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock
 from loadledger.functions.exact import MILLION, exact_mean, millionths, round_report
 from loadledger.operators.consumption import hourly_loads
-from loadledger.operators.ordering import with_running_total
 from loadledger.operators.prepare import clean_readings
+from loadledger.operators.skew import lookup_join
 from loadledger.operators.spans import consecutive_hours
 
 # The standard report: the 20 longest runs of at least 3 readings above 800 W.
@@ -30,29 +30,45 @@ def flag_over_threshold(readings: DataFrame, watts: float = THRESHOLD_W) -> Data
     )
 
 
-def _labelled_instants(flagged: DataFrame) -> DataFrame:
-    """One row per meter and time, with its ``run_grp`` and the totals of its high readings."""
-    rows = flagged.select(
-        "device_id",
-        clock.reading_date("timestamp").alias("date"),
-        "timestamp",
-        (1 - F.col("over_thresh")).alias("low_count"),
-        F.when(F.col("over_thresh") == 1, F.col("wattage")).alias("high_w"),
+def _with_run_group(flagged: DataFrame, wanted: Column, *measures: Column) -> DataFrame:
+    """One row per meter and time with a ``wanted`` reading: its ``run_grp``, and ``measures``.
+
+    The group is a running count of low readings, taken day by day. Most low readings are on the
+    hour, and those are tallied per day instead of being shuffled and sorted one by one.
+    """
+    day = ["device_id", "date"]
+    is_low, hour = F.col("over_thresh") == 0, clock.hour_of_day("timestamp")
+    is_tallied = F.col("tallied_hour").isNotNull()
+    rows = flagged.withColumns(
+        {
+            "date": clock.reading_date("timestamp"),
+            "tallied_hour": F.when(is_low & clock.is_on_the_hour("timestamp"), hour),
+        }
     )
-    instants = rows.groupBy("device_id", "date", "timestamp").agg(
-        F.sum("low_count").alias("low_count"),
-        F.count("high_w").alias("high_count"),
-        F.sum(millionths("high_w")).alias("high_microwatts"),
-        F.max("high_w").alias("max_w"),
+
+    tallies = ", ".join(f"count_if(tallied_hour <= {last})" for last in range(clock.HOURS_PER_DAY))
+    lows_so_far = F.sum("lows").over(Window.partitionBy("device_id").orderBy("date"))
+    days = (
+        rows.groupBy(*day)
+        .agg(F.count_if(is_low).alias("lows"), F.expr(f"array({tallies})").alias("tallied_by_hour"))
+        .select(*day, "tallied_by_hour", (lows_so_far - F.col("lows")).alias("on_earlier_days"))
     )
-    return with_running_total(
-        instants,
-        "run_grp",
-        "low_count",
-        keys=["device_id"],
-        segment="date",
-        order=["timestamp"],
-        totals_from=rows,
+    other_lows = F.sum("other_lows").over(Window.partitionBy(*day).orderBy("timestamp"))
+    return (
+        rows.where(wanted | ~is_tallied)
+        .groupBy(*day, "timestamp")
+        .agg(
+            F.count_if(is_low & ~is_tallied).alias("other_lows"),
+            F.bool_or(wanted).alias("wanted"),
+            *measures,
+        )
+        .withColumn("other_lows", other_lows)
+        .where("wanted")
+        .join(days, day, "left")
+        .withColumn(
+            "run_grp",
+            F.col("on_earlier_days") + F.get("tallied_by_hour", hour) + F.col("other_lows"),
+        )
     )
 
 
@@ -61,22 +77,28 @@ def label_runs(flagged: DataFrame) -> DataFrame:
 
     The number stands still during a run, so it names the run that a high reading belongs to.
     """
-    labels = _labelled_instants(flagged).select("device_id", "timestamp", "run_grp")
-    return flagged.join(labels, ["device_id", "timestamp"])
+    labels = _with_run_group(flagged, F.lit(True)).select("device_id", "timestamp", "run_grp")
+    return lookup_join(flagged, labels, ["device_id", "timestamp"])
 
 
 def summarize_runs(flagged: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     """One row per run of at least ``min_hours`` readings; ``window_end`` is its last reading."""
-    length = F.sum("high_count")
+    is_high = F.col("over_thresh") == 1
+    high_w, length = F.when(is_high, F.col("wattage")), F.sum("readings")
+    high_times = _with_run_group(
+        flagged,
+        is_high,
+        F.count(high_w).alias("readings"),
+        F.sum(millionths(high_w)).alias("microwatts"),
+        F.max(high_w).alias("max_w"),
+    )
     return (
-        _labelled_instants(flagged)
-        .where(F.col("high_count") > 0)
-        .groupBy("device_id", "run_grp")
+        high_times.groupBy("device_id", "run_grp")
         .agg(
             F.min("timestamp").alias("window_start"),
             F.max("timestamp").alias("window_end"),
             length.alias("consecutive_hours"),
-            round_report(F.sum("high_microwatts") / (length * MILLION), 1).alias("avg_wattage_w"),
+            round_report(F.sum("microwatts") / (length * MILLION), 1).alias("avg_wattage_w"),
             round_report(F.max("max_w"), 1).alias("max_wattage_w"),
         )
         .where(F.col("consecutive_hours") >= min_hours)

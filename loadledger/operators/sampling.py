@@ -12,7 +12,7 @@ from loadledger.functions.exact import exact_sum
 from loadledger.operators.ordering import with_running_total
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.register import meter_types
-from loadledger.workspace import cut_lineage
+from loadledger.workspace import materialize
 
 SPOT_CHECK_COLUMNS = ("timestamp", "device_id", "wattage", "is_anomaly")
 
@@ -66,7 +66,7 @@ def load_research_sample(
 
     A type's sum of ``weight`` times ``total_kwh`` is an unbiased estimate of its total energy.
     """
-    meters = cut_lineage(
+    meters = materialize(
         clean_readings(readings)
         .groupBy("device_id")
         .agg(exact_sum("kwh").alias("total_kwh"))

@@ -8,6 +8,7 @@ from loadledger.functions.electrical import total_cost
 from loadledger.functions.exact import exact_sum, round_report
 from loadledger.operators.billing import RATE, attach_tariff, only_registered
 from loadledger.operators.prepare import clean_readings
+from loadledger.workspace import materialize
 
 
 def audit_plans(plans: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def cost_with_rate_changes(
     timestamp, start, end = F.col("timestamp"), F.col("valid_from"), F.col("valid_to")
     in_force = (start.isNull() | (start <= timestamp)) & (end.isNull() | (timestamp < end))
     energy = (
-        attach_tariff(clean_readings(readings), price_periods(tariffs, changes))
+        attach_tariff(clean_readings(readings), materialize(price_periods(tariffs, changes)))
         .where(in_force)
         .groupBy("device_id", clock.month_start("timestamp").alias("month"), RATE, "price")
         .agg(exact_sum("kwh").alias("kwh"))

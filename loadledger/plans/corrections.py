@@ -7,6 +7,7 @@ from loadledger.operators.consumption import cumulative_energy
 from loadledger.operators.corrections import (
     apply_corrections,
     corrected_days,
+    on_days,
     revise_daily_energy,
     winning_corrections,
 )
@@ -15,7 +16,7 @@ from loadledger.operators.prepare import incomplete_readings
 from loadledger.schemas import INPUT_TABLES
 from loadledger.sources.store import MONTH, MeterStore, in_months, with_month
 from loadledger.sources.stored_table import StoredTable
-from loadledger.workspace import cached
+from loadledger.workspace import materialize
 
 
 def merge_late_readings(store: MeterStore, late_feed: DataFrame) -> None:
@@ -24,11 +25,12 @@ def merge_late_readings(store: MeterStore, late_feed: DataFrame) -> None:
     Incomplete rows are set aside in ``rejected_late_readings``, each delivery once.
     """
     rejected = store.table("rejected_late_readings", INPUT_TABLES["late_readings"])
-    rejected.append(incomplete_readings(late_feed).join(rejected.read(), "delivery_id", "left_anti"))
-    with cached(with_month(winning_corrections(late_feed))) as corrections:
-        months = store.readings.partitions_of(corrections)
-        merged = apply_corrections(store.readings.read_for_update(months), corrections)
-        store.readings.rewrite(merged, months)
+    incomplete = incomplete_readings(late_feed)
+    rejected.append(incomplete.join(rejected.read(), "delivery_id", "left_anti"))
+    corrections = with_month(winning_corrections(late_feed))
+    months = store.readings.partitions_of(corrections)
+    merged = apply_corrections(store.readings.read_for_update(months), corrections)
+    store.readings.rewrite(merged, months)
 
 
 def daily_energy_table(store: MeterStore) -> StoredTable:
@@ -50,20 +52,21 @@ def refresh_daily_energy(store: MeterStore, readings: DataFrame, late_feed: Data
     meter-days are computed from readings, and the months before the first stay untouched.
     """
     table = daily_energy_table(store)
-    with cached(with_month(winning_corrections(late_feed))) as corrections:
-        corrected_months = table.partitions_of(corrections)
-        if not corrected_months:
-            return
-        days = corrected_days(corrections)
-        in_reach = F.col(MONTH) >= corrected_months[0]
-        stored = table.read_for_update()
-        opening_totals = latest_per_key(
-            stored.where(~in_reach).join(days, "device_id", "left_semi"), ["device_id"], ["date"]
-        )
-        revised = revise_daily_energy(
-            stored.where(in_reach).unionByName(opening_totals),
-            apply_corrections(in_months(readings, corrected_months), corrections),
-            days,
-        )
-        months = [month for month in table.partitions() if month >= corrected_months[0]]
-        table.rewrite(with_month(revised, "date").where(in_reach), months)
+    corrections = with_month(winning_corrections(late_feed))
+    corrected_months = table.partitions_of(corrections)
+    if not corrected_months:
+        return
+    days = corrected_days(corrections)
+    in_reach = F.col(MONTH) >= corrected_months[0]
+    stored = table.read_for_update()
+    opening_totals = latest_per_key(
+        stored.where(~in_reach).join(days, "device_id", "left_semi"), ["device_id"], ["date"]
+    )
+    affected = materialize(on_days(in_months(readings, corrected_months), days))
+    revised = revise_daily_energy(
+        stored.where(in_reach).unionByName(opening_totals),
+        apply_corrections(affected, corrections),
+        days,
+    )
+    months = [month for month in table.partitions() if month >= corrected_months[0]]
+    table.rewrite(with_month(revised, "date").where(in_reach), months)

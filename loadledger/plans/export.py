@@ -1,24 +1,22 @@
 """Hand readings to other systems."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from loadledger.operators.prepare import merge_feeds, sort_readings
 from loadledger.operators.profiling import profile_readings
 from loadledger.sources.csv_feed import as_exported, read_export, write_readings_csv
-
-log = logging.getLogger(__name__)
+from loadledger.sources.store import MeterStore
 
 
-def export_feeds(folder: str, *feeds: DataFrame) -> DataFrame:
+def export_readings_csv(store: MeterStore, *feeds: DataFrame) -> DataFrame:
     """Merge the feeds into CSV files that, taken in name order, are sorted by time and meter.
 
-    The export replaces an earlier one. Its profile is logged, and its rows are returned as read
-    back from the files.
+    The files go to the store's ``export`` folder, in place of an earlier export, and a summary of
+    them to ``export_profile``. Returns the rows as read back from the files.
     """
+    folder = f"{store.root}/export"
     # Values are brought into their exported form first, so that the order holds for what is read.
     merged = as_exported(merge_feeds(*feeds))
-    write_readings_csv(sort_readings(merged), folder)
-    log.info("exported to %s: %s", folder, profile_readings(merged).first().asDict())
-    return read_export(merged.sparkSession, folder)
+    write_readings_csv(sort_readings(merged), folder, mode="overwrite")
+    store.report("export_profile", profile_readings(merged))
+    return read_export(store.spark, folder)

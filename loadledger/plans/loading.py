@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadledger.operators.prepare import incomplete_readings, prepare_readings, with_default_label
 from loadledger.operators.profiling import table_counts
 from loadledger.operators.sampling import sample_readings
+from loadledger.operators.skew import lookup_join
 from loadledger.operators.validation import enforce_device_key, enforce_required
 from loadledger.plans.concurrency import run_together
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES, TARIFF_TYPES
@@ -76,7 +77,7 @@ def ingest_deliveries(
                 F.sort_array(F.collect_set("reason")).alias("reasons"),
             ),
         )
-        accepted = good_lines(lines).join(refused, "file_id", "left_anti")
+        accepted = lookup_join(good_lines(lines), refused, ["file_id"], "left_anti")
         rebuild_tables(store, accepted, tariffs, devices)
     return refused
 
@@ -93,7 +94,7 @@ def load_summary(store: MeterStore) -> DataFrame:
     return table_counts(tables._asdict())
 
 
-def append_feed(store: MeterStore, feed: DataFrame) -> None:
+def append_readings(store: MeterStore, feed: DataFrame) -> None:
     """Add a feed's complete rows to the readings, repeats included, and quarantine the others."""
     writes = {
         "readings": partial(store.readings.append, storable_readings(feed)),

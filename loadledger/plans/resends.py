@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from loadledger.functions.exact import exact_sum
 from loadledger.operators.ordering import latest_per_key
 from loadledger.operators.prepare import enrich_readings
+from loadledger.operators.skew import lookup_join
 from loadledger.sources.deliveries import good_lines, parse_deliveries
 from loadledger.sources.store import MONTH, MeterStore, with_month
 from loadledger.sources.stored_table import StoredTable
-from loadledger.workspace import cached, cut_lineage
+from loadledger.workspace import cached, materialize
 
+_FILE = ["file_id"]
 _DELIVERY_ORDER = ["delivered_at", "file_id"]
 
 
@@ -27,20 +29,20 @@ def load_newest_deliveries(store: MeterStore, files: DataFrame) -> None:
     are in place, so a load that stops is simply run again.
     """
     record = loaded_files(store)
-    new_files = files.join(record.read(), "file_id", "left_anti")
+    new_files = files.join(record.read(), _FILE, "left_anti")
     with cached(with_month(enrich_readings(good_lines(parse_deliveries(new_files))))) as new_rows:
-        months_of_file = new_rows.groupBy("file_id").agg(F.collect_set(MONTH).alias("months"))
-        entries = cut_lineage(new_files.drop("content").join(months_of_file, "file_id", "left"))
+        months_of_file = new_rows.groupBy(_FILE).agg(F.collect_set(MONTH).alias("months"))
+        entries = materialize(new_files.drop("content").join(months_of_file, _FILE, "left"))
         if entries.isEmpty():
             return
         rivals = record.read().join(entries, "file_name", "left_semi").unionByName(entries)
-        newest = latest_per_key(rivals, ["file_name"], _DELIVERY_ORDER).select("file_id")
+        newest = materialize(latest_per_key(rivals, ["file_name"], _DELIVERY_ORDER).select(_FILE))
         # Rows of the new files themselves can be left over from a load that stopped.
-        outdated = rivals.select("file_id").subtract(newest).union(entries.select("file_id"))
+        outdated = rivals.select(_FILE).subtract(newest).union(entries.select(_FILE))
 
         months = store.readings.partitions_of(rivals.select(F.explode("months").alias(MONTH)))
-        kept = store.readings.read_for_update(months).join(outdated, "file_id", "left_anti")
-        added = new_rows.join(newest, "file_id", "left_semi")
+        kept = lookup_join(store.readings.read_for_update(months), outdated, _FILE, "left_anti")
+        added = lookup_join(new_rows, newest, _FILE, "left_semi")
         store.readings.rewrite(kept.unionByName(added, allowMissingColumns=True), months)
     record.append(entries)
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.operators import prepare, profiling, sampling
 from loadledger.operators.validation import audit_required_values
-from loadledger.plans.export import export_feeds
+from loadledger.plans.export import export_readings_csv
 from loadledger.plans.loading import quarantine_lines
 from loadledger.schemas import FEED_TYPES, TARIFF_TYPES
 from loadledger.sources.dataset import Dataset
 from loadledger.sources.deliveries import good_lines, parse_deliveries
 from loadledger.sources.store import new_store
-from loadledger.workspace import new_work_folder
 
 
 def read_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +67,5 @@ def sample_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_merged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the hourly and the late feed together as sorted CSV files, and read them back."""
-    data = Dataset(spark, data_dir)
-    folder = new_work_folder(spark, "export")
-    return export_feeds(folder, data.table("readings"), data.table("late_readings"))
+    data, store = Dataset(spark, data_dir), new_store(spark, "export")
+    return export_readings_csv(store, data.table("readings"), data.table("late_readings"))

@@ -26,11 +26,13 @@ def unlabelled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.unlabelled_scores(Dataset(spark, data_dir).table("readings"))
 
 
-def anomaly_classifier(spark: SparkSession, data_dir: str, start: date = CLASSIFY_FROM) -> DataFrame:
+def anomaly_classifier(
+    spark: SparkSession, data_dir: str, start: date = CLASSIFY_FROM
+) -> DataFrame:
     """Learn the anomaly label from the readings before ``start``, and predict it for the rest."""
     store = new_store(spark, "classifier")
     model_path = f"{store.root}/model"
-    history, recent = anomaly.split_history(Dataset(spark, data_dir).readings(), start)
+    history, recent = anomaly.split_history(Dataset(spark, data_dir).table("readings"), start)
     anomaly.train_classifier(history, model_path)
     scored = store.save("scores", anomaly.classify(recent, model_path))
     store.report("quality", anomaly.classifier_quality(scored))
@@ -45,12 +47,16 @@ def _judged(forecasts: DataFrame) -> DataFrame:
     return stored
 
 
-def meter_load_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
+def meter_load_forecast(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_FROM
+) -> DataFrame:
     """Day-ahead forecasts of each meter's hourly load from ``start`` on, beside what happened."""
     return _judged(forecast.meter_load_forecast(Dataset(spark, data_dir).readings(), start))
 
 
-def fleet_load_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
+def fleet_load_forecast(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_FROM
+) -> DataFrame:
     """Day-ahead forecasts of the fleet's hourly demand from ``start`` on, beside what happened."""
     return _judged(forecast.fleet_load_forecast(Dataset(spark, data_dir).readings(), start))
 
@@ -62,7 +68,8 @@ def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six segments of meters by the shape of their day. The centres are stored with their sizes."""
-    members, centres = shapes.cluster_shapes(shapes.load_shapes(Dataset(spark, data_dir).readings()))
+    readings = Dataset(spark, data_dir).readings()
+    members, centres = shapes.cluster_shapes(shapes.load_shapes(readings))
     new_store(spark, "clusters").save("centres", centres)
     return members
 

@@ -16,6 +16,8 @@ floats AS (
 SELECT table_name, column_name, row_count, row_count - filled AS null_count,
        count(number) FILTER (NOT isfinite(number)) AS non_finite_count,
        null_count + non_finite_count = 0 AS passed
-FROM (UNPIVOT sizes ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE filled)
+FROM (
+    UNPIVOT sizes ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE filled
+)
 LEFT JOIN floats USING (table_name, column_name)
 GROUP BY table_name, column_name, row_count, filled

@@ -76,7 +76,7 @@ line_fields AS (
 ),
 feed_lines AS (
     SELECT file_id, file_name, line,
-           if(strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = t,
+           if(strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = t AND t >= '0001',
               try_cast(t AS TIMESTAMP), NULL) AS "timestamp",
            nullif(d, '') AS device_id,
            if(regexp_full_match(v, '[-+.0-9eE]+'), try_cast(v AS DOUBLE), NULL) AS voltage,

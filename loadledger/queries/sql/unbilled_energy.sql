@@ -9,7 +9,8 @@ FROM (
                 WHEN is_anomaly <> 0 THEN 'anomaly'
                 WHEN device_id NOT IN (SELECT device_id FROM devices) THEN 'unknown_device'
                 WHEN NOT EXISTS (
-                    FROM bands WHERE start_hour <= hour("timestamp") AND hour("timestamp") < end_hour
+                    FROM bands
+                    WHERE start_hour <= hour("timestamp") AND hour("timestamp") < end_hour
                 ) THEN 'no_tariff'
                 ELSE 'billed' END AS outcome
     FROM readings

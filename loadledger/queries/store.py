@@ -54,7 +54,7 @@ def append_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     store.readings.overwrite(loading.storable_readings(data.table("readings")))
     counts = store.readings.read().groupBy(MONTH).agg(F.count("*").alias("rows_before"))
     before = store.save("rows_before_append", counts)
-    loading.append_feed(store, data.table("late_readings"))
+    loading.append_readings(store, data.table("late_readings"))
     after = (
         store.readings.read()
         .groupBy(MONTH)

@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark delete a checkpoint once no DataFrame refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

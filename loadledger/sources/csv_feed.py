@@ -22,10 +22,10 @@ _DIALECT = {
 _READ_OPTIONS = _DIALECT | {"nullValue": "\0"}
 
 
-def write_readings_csv(feed: DataFrame, folder: str) -> None:
-    """Write the feed columns unchanged and in row order, replacing what the folder held."""
+def write_readings_csv(feed: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write the feed columns unchanged and in row order, as files that each have a header."""
     rows = feed.select(*FEED_COLUMNS).withColumn("timestamp", F.col("timestamp").cast("string"))
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
+    rows.write.options(**_DIALECT).csv(folder, mode=mode)
 
 
 def as_exported(feed: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def read_readings_csv(spark: SparkSession, path: str, multiline: bool = False) -
     """
     files_by_layout = defaultdict(list)
     # One short row per file, like the listing that Spark keeps for any scan.
-    for file in _file_layouts(spark, path).toLocalIterator():
+    for file in _file_layouts(spark, path).collect():
         files_by_layout[file.layout].append(file.source_file)
     parts = [
         _read_layout(spark, path, layout, files, multiline)
@@ -69,16 +69,20 @@ def _file_layouts(spark: SparkSession, path: str) -> DataFrame:
     """Each file's header layout. Spark's reader would apply the first header to all files."""
     fields = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit('("[^"]*"|[^,]*),'))
     names = F.transform(fields, lambda field: F.btrim(field, F.lit('"')))
+    # Lines that can't be a header all count as one, which reduces a file to two or three rows.
+    possible_header = F.when(F.col("value").contains("device_id"), F.col("value")).otherwise("")
     return (
         spark.read.text(path)
         .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
         .select(
             F.col("_metadata.file_path").alias("source_file"),
             F.monotonically_increasing_id().alias("position"),
-            "value",
+            possible_header.alias("line"),
         )
+        .groupBy("source_file", "line")
+        .agg(F.min("position").alias("position"))
         .groupBy("source_file")
-        .agg(F.min_by("value", "position").alias("header"))
+        .agg(F.min_by("line", "position").alias("header"))
         .select("source_file", header_layout(names).alias("layout"))
     )
 

@@ -8,12 +8,13 @@ file. A file without ``is_anomaly`` has normal readings only.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import computed_once, is_finite
+from loadledger.functions.columns import computed_once
+from loadledger.operators.validation import has_required_values
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES
 
 # Spark's casts also accept padding, suffixes such as "1.5f" and partial dates; these don't.
 _FIELD_PATTERNS = {
-    "timestamp_ntz": r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z",
+    "timestamp_ntz": r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z",
     "double": r"\A[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
     "int": r"\A[+-]?\d++\z",
 }
@@ -57,14 +58,15 @@ def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     values = F.struct(*(_typed_field(name).alias(name) for name in FEED_COLUMNS))
     reason = F.coalesce(
         F.when(F.size("fields") != F.col("layout.width"), "field_count"),
-        *(F.when(F.col("values")[name].isNull(), name) for name in FEED_COLUMNS),
+        *(F.when(~has_required_values({name: kind}), name) for name, kind in FEED_TYPES.items()),
     )
     return (
         _data_lines(files.where(~is_large))
         .unionByName(spread)
         .withColumn("fields", F.split("line", ","))
         .withColumn("values", computed_once(values))
-        .select("file_id", "file_name", "line", "values.*", reason.alias("reason"))
+        .select("*", "values.*")
+        .select("file_id", "file_name", "line", *FEED_COLUMNS, reason.alias("reason"))
     )
 
 
@@ -76,23 +78,22 @@ def header_layout(names: Column) -> Column:
 
 def _data_lines(files: DataFrame) -> DataFrame:
     text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    numbered_lines = F.posexplode("lines").alias("line_number", "line")
     return (
         files.withColumn("lines", computed_once(F.array_remove(F.split(text, "\n"), "")))
         .withColumn("layout", computed_once(header_layout(F.split(F.get("lines", 0), ","))))
-        .select("file_id", "file_name", "layout", F.posexplode("lines").alias("line_number", "line"))
+        .select("file_id", "file_name", "layout", numbered_lines)
         .where(F.col("line_number") > 0)
     )
 
 
 def _typed_field(name: str) -> Column:
-    """The line's value for a column; null if it is missing or invalid."""
+    """The line's value for a column; null if it is missing or isn't of the column's type."""
     kind, position = FEED_TYPES[name], F.col("layout")[name]
     text = F.get("fields", position - 1)
     if kind == "string":
         return F.when(text != "", text)
     value = F.when(text.rlike(_FIELD_PATTERNS[kind]), text.try_cast(kind))
-    if kind == "double":
-        return F.when(is_finite(value), value)
     return F.when(position == 0, 0).otherwise(value) if name == "is_anomaly" else value
 
 

@@ -1,4 +1,4 @@
-"""The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers don't offer."""
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +41,6 @@ class StoragePath:
 
     def remove_folder(self) -> None:
         self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

@@ -72,7 +72,8 @@ class StoredTable:
         if not partitions:
             return
         nothing = rows.limit(0).drop(*self.partition_by)
-        for value in set(partitions).intersection(self.partitions()) - set(self.partitions_of(rows)):
+        stored = set(partitions).intersection(self.partitions())
+        for value in stored.difference(self.partitions_of(rows)):
             folder = f"{self.path}/{self.partition_by[0]}={value}"
             self._conform(nothing).write.parquet(folder, mode="overwrite")
 

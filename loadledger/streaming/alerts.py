@@ -52,7 +52,7 @@ class HighConsumptionAlerts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         high = clean_readings(complete_readings(stream)).where(F.col("wattage") > self.watts)
-        return high.select("device_id", "timestamp", "wattage")
+        return high.select("device_id", "timestamp", F.col("wattage").alias("max_wattage"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         one_hour = clock.hours(1)
@@ -64,11 +64,11 @@ class HighConsumptionAlerts(StreamJob):
         )
         stored = self.episodes.read_for_update()
         touched = self._partitions_covering(months)
+        peak = F.max("max_wattage").alias("max_wattage")
         spans = stored.where(F.col("months").isin(touched)).unionByName(
-            _hourly_spans(batch, "timestamp", F.max("wattage").alias("max_wattage")),
-            allowMissingColumns=True,
+            _hourly_spans(batch, "timestamp", peak), allowMissingColumns=True
         )
-        merged = merge_spans(spans, ["device_id"], one_hour, F.max("max_wattage").alias("max_wattage"))
+        merged = merge_spans(spans, ["device_id"], one_hour, peak)
         label = F.concat_ws("_", clock.month_label("span_start"), clock.month_label("span_end"))
         self.episodes.rewrite(merged.withColumn("months", label), touched)
 
@@ -137,10 +137,10 @@ class SilentMeters(StreamJob):
             .where(affected)
             .unionByName(_hourly_spans(batch, "received_at"), allowMissingColumns=True)
         )
-        next_start = F.lead("span_start").over(Window.partitionBy("device_id").orderBy("span_start"))
+        in_time_order = Window.partitionBy("device_id").orderBy("span_start")
         activity = (
             merge_spans(spans, ["device_id"], clock.hours(1))
-            .withColumn("next_start", next_start)
+            .withColumn("next_start", F.lead("span_start").over(in_time_order))
             .withColumn("resumed", F.coalesce(clock.date_label("next_start"), F.lit(self._OPEN)))
         )
         touched = [name for name in self.activity.partitions() if name >= first_date]

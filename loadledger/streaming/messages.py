@@ -12,6 +12,7 @@ from loadledger.functions.exact import MILLION, exact_mean, millionths
 from loadledger.operators.messages import LATE_AFTER_HOURS
 from loadledger.operators.ordering import latest_per_key
 from loadledger.operators.register import meter_areas
+from loadledger.operators.skew import lookup_join
 from loadledger.sources.payloads import OK, parse_messages, usable_samples
 from loadledger.sources.store import MeterStore
 from loadledger.sources.stored_table import StoredTable
@@ -139,19 +140,19 @@ class AreaLoad(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        quarter = clock.clock_hour("sent_at") * _QUARTERS_PER_HOUR + F.floor(F.minute("sent_at") / 15)
         return usable_samples(stream).select(
-            "message_id", "device_id", "sent_at", "wattage", quarter.alias("quarter")
+            "message_id", "device_id", "sent_at", "wattage", _quarter_of("sent_at").alias("quarter")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _append_unseen(self.samples, self.areas.join(batch, "device_id"), "sent_at")
+        _append_unseen(self.samples, lookup_join(batch, self.areas, ["device_id"]), "sent_at")
 
         # A window is named by its first quarter. There is one row for each, whatever the fleet.
         touched = batch.select("quarter").distinct().select(_windows_of("quarter")).distinct()
+        first, last = F.col("window"), F.col("window") + _QUARTERS_PER_HOUR - 1
         first_dates, last_dates = touched.agg(
-            F.collect_set(clock.date_label(_quarter_start(F.col("window")))),
-            F.collect_set(clock.date_label(_quarter_start(F.col("window") + _QUARTERS_PER_HOUR - 1))),
+            F.collect_set(clock.date_label(_quarter_start(first))),
+            F.collect_set(clock.date_label(_quarter_start(last))),
         ).first()
         windows = (
             self.samples.read([*first_dates, *last_dates])
@@ -163,7 +164,7 @@ class AreaLoad(StreamJob):
             )
             .select("*", _windows_of("quarter"))
             .join(F.broadcast(touched), "window", "left_semi")
-            .groupBy("area", _quarter_start(F.col("window")).alias("window_start"))
+            .groupBy("area", _quarter_start(first).alias("window_start"))
             .agg(
                 F.sum("samples").alias("sample_count"),
                 (F.sum("microwatts") / (F.sum("samples") * MILLION)).alias("avg_wattage"),
@@ -177,6 +178,11 @@ class AreaLoad(StreamJob):
         return self.windows.read().drop("date")
 
 
+def _quarter_of(time: str) -> Column:
+    """The number of a time's quarter of an hour, counted like a clock hour."""
+    return clock.clock_hour(time) * _QUARTERS_PER_HOUR + F.floor(F.minute(time) / 15)
+
+
 def _windows_of(quarter: str) -> Column:
     """One row for each of the four windows that hold a quarter of an hour."""
     last = F.col(quarter)

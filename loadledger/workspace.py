@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.sources.files import StoragePath
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -19,9 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="loadledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="loadledger-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -30,10 +31,17 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/loadledger/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from that copy."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, into the shared folder, and continue from that copy.
+
+    That cuts the lineage. It also tells Spark the true size, so a join broadcasts the copy if it is
+    small enough and shuffles otherwise. The copy is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark, "intermediate")
+    rows.write.parquet(folder, mode="errorifexists")
+    StoragePath(spark, folder).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

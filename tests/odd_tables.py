@@ -21,7 +21,12 @@ WATTAGES = [0, 0.0005, 0.0015, -0.5, -250, 100.05, 100.1, 799.99, 800, 800.01, 9
 VOLTAGES = [230, 230, 230, 230, 230, 230, 207, 206.999, 253, 253.001, 0, -1]
 
 # Around a year's end with an ISO week 53, a month's end, the start of summer time, a reset clock.
-BUSY_TIMES = [at("2020-12-31 18:00"), at("2021-01-31 20:00"), at("2021-03-27 21:00"), at("2000-01-01")]
+BUSY_TIMES = [
+    at("2020-12-31 18:00"),
+    at("2021-01-31 20:00"),
+    at("2021-03-27 21:00"),
+    at("2000-01-01 00:00"),
+]
 
 DEVICES = [
     (SHARED_ID, "Depot, North", "Unassigned", None),
@@ -84,6 +89,7 @@ BAD_LINES = [
     "2021-04-01 10:00:00,SM-1,230,1,230",
     "2021-04-01 10:00:00,SM-1,230,1,230,0,7",
     "2021-02-30 10:00:00,SM-1,230,1,230,0",
+    "0000-01-01 10:00:00,SM-1,230,1,230,0",
     "2021-04-01 24:00:00,SM-1,230,1,230,0",
     "2021-04-01T10:00:00,SM-1,230,1,230,0",
     "2021-04-01 10:00,SM-1,230,1,230,0",

@@ -10,15 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loadledger.operators import skew
 from loadledger.operators.baselines import clipped_baselines
 from loadledger.operators.coverage import active_meters, daily_meter_sketches
 from loadledger.operators.graph import connected_components
-from loadledger.operators.ordering import (
-    balanced_sort,
-    with_earlier_max,
-    with_row_number,
-    with_running_total,
-)
+from loadledger.operators.ordering import with_earlier_max, with_row_number, with_running_total
 from loadledger.operators.profiling import stack_named
 from loadledger.operators.quantiles import exact_quantiles
 from loadledger.operators.sampling import load_research_sample, sample_readings
@@ -36,27 +32,51 @@ from tests.support import (
 
 def test_scans_carry_over_from_segment_to_segment(spark):
     rng = random.Random(3)
-    series = {key: [rng.randrange(-50, 50) for _ in range(size)] for key, size in enumerate([300, 1])}
     rows, expected = [], []
-    for key, values in series.items():
-        for step, (value, total) in enumerate(zip(values, itertools.accumulate(values), strict=True)):
+    for key, size in enumerate([300, 1]):
+        values = [rng.randrange(-50, 50) for _ in range(size)]
+        for step, value in enumerate(values):
             rows.append((key, step // 17, step, value))
-            expected.append((key, step, total, max(values[:step], default=None)))
+            expected.append((key, step, sum(values[: step + 1]), max(values[:step], default=None)))
     steps = frame(spark, rows, "key int, segment int, step int, value int").repartition(5)
     scan = {"keys": ["key"], "segment": "segment", "order": ["step"]}
-    result = with_earlier_max(with_running_total(steps, "total", "value", **scan), "top", "value", **scan)
+    totals = with_running_total(steps, "total", "value", **scan)
+    result = with_earlier_max(totals, "top", "value", **scan)
     assert_same_rows(result.select("key", "step", "total", "top"), expected)
 
 
-def test_a_large_group_of_copies_is_sorted_by_several_tasks(spark):
-    values = spark.range(0, 9000, 1, 8).select((F.col("id") * (F.col("id") % 2)).alias("value"))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = balanced_sort(values, ["value"]).select(F.spark_partition_id())
-        assert max(Counter(tuples(tasks)).values()) < 2500
-        numbered = sorted(tuples(with_row_number(values, "number", ["value"])))
+@pytest.fixture
+def half_copies(spark, monkeypatch):
+    """9000 rows of which every other has the value 0, in a setting where that counts as hot."""
+    for name, value in {"SAMPLED_SHARE": 0.1, "HOT_ROWS": 1000, "TIES_PER_BLOCK": 128}.items():
+        monkeypatch.setattr(skew, name, value)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield spark.range(0, 9000, 1, 30).select((F.col("id") * (F.col("id") % 2)).alias("value"))
+
+
+def largest_task(rows):
+    return max(Counter(tuples(rows.select(F.spark_partition_id()))).values())
+
+
+def test_a_large_group_of_copies_is_sorted_by_several_tasks(half_copies):
+    ordered = skew.balanced_sort(half_copies.coalesce(1), ["value"])
+    assert largest_task(ordered) < 2500
+    numbered = sorted(tuples(with_row_number(ordered, "number")))
     assert numbered == list(enumerate([0] * 4500 + list(range(1, 9000, 2)), start=1))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_joined_by_several_tasks(spark, half_copies, how):
+    lookup = frame(spark, [(value, -value) for value in range(0, 9000, 3)], "value int, found int")
+    joined = skew.lookup_join(half_copies, lookup, ["value"], how)
+    assert largest_task(joined) < 2500
+    assert_same_rows(joined, half_copies.join(lookup, "value", how))
+
+
 def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     groups = [
@@ -83,7 +103,7 @@ def test_components_follow_long_chains_and_large_hubs(spark):
     random.Random(2).shuffle(nodes)
     chain, hub, pair = nodes[:400], nodes[400:698], nodes[698:]
     links = [*itertools.pairwise(chain), *((node, hub[0]) for node in hub), pair, pair[::-1]]
-    expected = [(node, min(part)) for part in (chain, hub, pair) for node in part if node != min(part)]
+    expected = [(node, min(part)) for part in (chain, hub, pair) for node in sorted(part)[1:]]
     assert_same_rows(connected_components(frame(spark, links, "a int, b int")), expected)
 
 
@@ -129,7 +149,8 @@ def test_sample_is_the_same_in_any_layout_and_takes_no_row_too_often(spark):
 
 def test_sample_gives_repeated_rows_the_same_chance(spark):
     rows = [reading("copy", "2021-01-01", 1)] * 1000
-    readings = readings_frame(spark, rows + [reading("other", "2021-01-01", w) for w in range(2000)])
+    rows += [reading("other", "2021-01-01", watts) for watts in range(2000)]
+    readings = readings_frame(spark, rows)
     samples = {str(seed): sample_readings(readings, 300, seed) for seed in range(3)}
     drawn = Counter(tuples(stack_named(samples, "seed").select("device_id")))
     assert drawn.total() == 900
@@ -180,9 +201,11 @@ def test_small_fleets_are_counted_exactly_from_their_sketches(spark, folders):
         F.count_distinct(F.when(F.col("is_anomaly") == 1, F.col("device_id"))),
     ]
     exact = {
-        grain: readings.groupBy(start.alias("start")).agg(*counts) for grain, start in periods.items()
+        grain: readings.groupBy(start.alias("start")).agg(*counts)
+        for grain, start in periods.items()
     }
-    assert_same_rows(health.approx_active_meters(spark, folders["odd"]), stack_named(exact, "grain"))
+    estimates = health.approx_active_meters(spark, folders["odd"])
+    assert_same_rows(estimates, stack_named(exact, "grain"))
 
 
 def test_large_fleets_are_estimated_from_sketches_of_bounded_size(spark):

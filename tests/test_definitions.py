@@ -23,12 +23,14 @@ ORDERED = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The results that the selected tests need. Small queries mostly wait, so several run at once."""
+    """The results that the selected tests need, from several queries at a time."""
 
     def run(name, tables):
         return QUERIES[name](spark, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -12,7 +12,7 @@ from loadledger.operators.corrections import apply_corrections, winning_correcti
 from loadledger.operators.profiling import table_counts
 from loadledger.operators.validation import ValidationError
 from loadledger.plans import billing, corrections, loading, register, resends
-from loadledger.plans.export import export_feeds
+from loadledger.plans.export import export_readings_csv
 from loadledger.plans.refresh import OUTPUTS, full_refresh, manifest
 from loadledger.plans.reporting import CONTROL_COLUMNS
 from loadledger.queries.definitions import sql_definition
@@ -88,7 +88,7 @@ def test_append_rewrites_nothing_and_sets_bad_rows_aside(data, store):
     store.readings.overwrite(loading.storable_readings(data.table("readings")))
     files, rows = files_in(store.readings), store.readings.read().count()
     late = data.table("late_readings")
-    loading.append_feed(store, late.select(*reversed(late.columns)))
+    loading.append_readings(store, late.select(*reversed(late.columns)))
     assert files < files_in(store.readings)
     rejected = store.rejected_readings.read().count()
     assert 0 < rejected == rows + late.count() - store.readings.read().count()
@@ -173,12 +173,12 @@ def test_billing_a_month_again_replaces_only_that_month(spark, data, store):
     assert_same_rows(bills.read(), others)
 
 
-def test_export_is_sorted_across_files_and_replaces_the_last_one(spark, data, tmp_path):
+def test_export_is_sorted_across_files_and_replaces_the_last_one(spark, data, store):
     feeds = data.table("readings"), data.table("late_readings")
-    export_feeds(str(tmp_path), feeds[0])
+    export_readings_csv(store, feeds[0])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        export_feeds(str(tmp_path), *feeds)
-    files, keys = sorted(tmp_path.glob("*.csv")), []
+        export_readings_csv(store, *feeds)
+    files, keys = sorted(Path(store.root, "export").glob("*.csv")), []
     for file in files:
         with file.open(encoding="utf-8", newline="") as text:
             header, *records = csv.reader(text)
@@ -186,6 +186,7 @@ def test_export_is_sorted_across_files_and_replaces_the_last_one(spark, data, tm
         keys += [(time == "", time, meter == "", meter) for time, meter, *_ in records]
     assert len(files) > 1
     assert len(keys) == sum(feed.count() for feed in feeds)
+    assert len(keys) == spark.read.parquet(f"{store.root}/export_profile").first().row_count
     assert keys == sorted(keys)
     assert {len(time) for _, time, _, _ in keys} == {0, 19}
 
@@ -201,4 +202,5 @@ def test_command_line(spark, data, tmp_path, capsys):
     feed.write_text(",".join(FEED_COLUMNS) + "\n2021-04-01 17:00:00,SM-1,230,8.7,2000,0\n")
     devices = f"{data.folder}/devices.parquet"
     cli.main(["refresh", "--feed", str(feed), "--devices", devices, "--output", output, "--strict"])
-    assert tuples(spark.read.parquet(f"{output}/cost_by_device")) == [("SM-1", "Flat", 2.0, 0.71, 35.5)]
+    costs = spark.read.parquet(f"{output}/cost_by_device")
+    assert tuples(costs) == [("SM-1", "Flat", 2.0, 0.71, 35.5)]

@@ -78,14 +78,19 @@ def test_classifier_is_accurate_on_later_readings(spark, data):
     assert quality.f1 > 0.8
 
 
-def test_later_labels_never_reach_the_training_rows(spark, folders):
-    readings = Dataset(spark, folders["odd"]).readings()
-    label = F.when(F.expr("timestamp >= '2021-03-01'"), 2).otherwise(F.col("is_anomaly"))
-    histories = (
-        anomaly.split_history(rows, MONDAY.date())[0]
-        for rows in (readings, readings.withColumn("is_anomaly", label))
+def test_later_labels_change_no_score(spark, folders, tmp_path):
+    feed = Dataset(spark, folders["odd"]).table("readings")
+    relabelled = F.expr(
+        "CASE WHEN timestamp < '2021-03-01' THEN is_anomaly "
+        "WHEN device_id = 'SM-0' THEN 1 - is_anomaly END"
     )
-    assert_same_rows(*histories)
+    scores = []
+    for name, rows in {"given": feed, "changed": feed.withColumn("is_anomaly", relabelled)}.items():
+        history, recent = anomaly.split_history(rows, MONDAY.date())
+        anomaly.train_classifier(history, str(tmp_path / name))
+        scored = anomaly.classify(recent, str(tmp_path / name))
+        scores.append(scored.where("device_id = 'SM-0'").drop("is_anomaly"))
+    assert_same_rows(*scores)
 
 
 FORECASTS = [forecast.meter_load_forecast, forecast.fleet_load_forecast]
@@ -125,7 +130,8 @@ def test_a_forecast_knows_nothing_of_its_own_day(spark, predict):
             for hour in range(48)
         ]
         result = predict(readings_frame(spark, history + today), day.date())
-        return result.where("hour_start < '2021-03-12'").select("hour_start", "forecast_w").distinct()
+        first_day = result.where("hour_start < '2021-03-12'")
+        return first_day.select("hour_start", "forecast_w").distinct()
 
     assert_same_rows(forecasts(100, ["new"]), forecasts(9000, ["new", "newer"]))
 
@@ -161,11 +167,13 @@ def test_a_shape_needs_every_hour_and_a_positive_mean(spark):
 
 
 @pytest.mark.parametrize(
-    ("meters", "block_size", "least_recall"), [(1, 64, 1), (4, 64, 1), (60, 64, 1), (900, 256, 0.95)]
+    ("meters", "block_size", "least_recall"),
+    [(1, 64, 1), (4, 64, 1), (60, 64, 1), (900, 256, 0.95)],
 )
 def test_neighbours_match_brute_force(spark, meters, block_size, least_recall):
     rng = np.random.default_rng(9)
-    points = rng.normal(1, 0.3, (8, 24))[rng.integers(0, 8, meters)] + rng.normal(0, 0.1, (meters, 24))
+    kinds = rng.normal(1, 0.3, (8, 24))
+    points = kinds[rng.integers(0, 8, meters)] + rng.normal(0, 0.1, (meters, 24))
     points[: meters // 3] = points[0]
     shapes = frame(spark, [(f"{n:04d}", point.tolist()) for n, point in enumerate(points)], SHAPES)
     found = to_pandas(nearest_neighbours(shapes, block_size=block_size))
@@ -236,7 +244,8 @@ def test_each_kind_of_tampering_ranks_above_the_honest_meters(spark):
     rows += hourly("bypassed", usual[:300] + [wattage / 2 for wattage in usual[300:]])
     rows += hourly("shunted", usual, current=9.0) + hourly("too low", [60] * 480)
     rows += hourly("spiking", usual) + hourly("spiking", [4000] * 40, is_anomaly=1)
-    devices = frame(spark, [(name, None, "Flat", 2) for name in {row[1] for row in rows}], "devices")
+    names = {row[1] for row in rows}
+    devices = frame(spark, [(name, None, "Flat", 2) for name in names], "devices")
     ranking = rank_suspects(theft_signals(readings_frame(spark, rows), devices))
     assert sorted(tuples(ranking.select("position", "device_id", "reasons", "drop_date")))[:5] == [
         (1, "shunted", "sensor_mismatch", None),

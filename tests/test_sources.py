@@ -48,10 +48,11 @@ def test_bad_csv_records_keep_their_text(spark, tmp_path):
 
 
 def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
-    lines = [f"{number},2021-04-01 12:00:00,230,1,231" for number in range(2000)]
-    (tmp_path / "feed.csv").write_text("\n".join(["device_id,timestamp,voltage,current,wattage", *lines]))
+    lines = [f"2021-04-01 12:00:00,{number},230,1,231,0" for number in range(2000)]
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *lines]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        rows = tuples(read_readings_csv(spark, str(tmp_path)).select("device_id", F.spark_partition_id()))
+        feed = read_readings_csv(spark, str(tmp_path))
+        rows = tuples(feed.select("device_id", F.spark_partition_id()))
     assert sorted(int(device_id) for device_id, _ in rows) == list(range(2000))
     assert len({task for _, task in rows}) > 5
 
@@ -59,8 +60,8 @@ def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
 def test_csv_round_trip_changes_no_value(spark, tmp_path):
     ids = ["a,b", '"', "two\r\nlines", " padded ", "", None, "電\\", "#1"]
     rows = [(at("2021-03-28 01:30:00.25"), name, nan, -inf, 0.1 + 0.2, None) for name in ids]
-    write_readings_csv(frame(spark, [*rows, (None,) * 6], "readings"), str(tmp_path))
-    feed = read_readings_csv(spark, str(tmp_path), multiline=True)
+    write_readings_csv(frame(spark, [*rows, (None,) * 6], "readings"), str(tmp_path / "feed"))
+    feed = read_readings_csv(spark, str(tmp_path / "feed"), multiline=True)
     assert_same_rows(feed.select(*FEED_COLUMNS), [*rows, (None,) * 6])
 
 

@@ -81,7 +81,8 @@ def test_weekly_anomalies(tables):
 
 
 def test_weeks_of_different_years_merge_unless_asked(spark):
-    readings = readings_frame(spark, [reading("A", "2024-01-01", 1), reading("A", "2024-12-30", 1, 1)])
+    rows = [reading("A", "2024-01-01", 1), reading("A", "2024-12-30", 1, is_anomaly=1)]
+    readings = readings_frame(spark, rows)
     assert tuples(anomalies.anomaly_by_week(readings)) == [(1, 2, 1, 50.0)]
     assert tuples(anomalies.anomaly_by_week(readings, by_year=True)) == [
         (2024, 1, 1, 0, 0.0),

@@ -45,7 +45,8 @@ def run_with_restarts(data, name, folder):
         job = kind(MeterStore(data.spark, str(folder / "store")), *map(data.table, static))
         return job.catch_up(Dataset(data.spark, str(folder)).stream(streamed))
 
-    rows, landing = pq.read_table(f"{data.folder}/{streamed}.parquet"), folder / f"{streamed}.parquet"
+    rows = pq.read_table(f"{data.folder}/{streamed}.parquet")
+    landing = folder / f"{streamed}.parquet"
     landing.mkdir()
     for part in range(3):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
