@@ -89,7 +89,7 @@ def whole_second(timestamp: ColumnOrName) -> Column:
 
 def is_on_the_hour(timestamp: ColumnOrName) -> Column:
     """Whether the time is the very start of an hour."""
-    return as_column(timestamp) == hour_start(clock_hour(timestamp))
+    return (F.minute(timestamp) == 0) & (F.extract(F.lit("SECOND"), timestamp) == 0)
 
 
 def clock_hour(timestamp: ColumnOrName) -> Column:

@@ -38,7 +38,7 @@ def with_departure(feed: DataFrame) -> DataFrame:
     """The measured rows with ``departure``, their log ratio to the baseline, and its ``spread``.
 
     The reading itself is left out of its baseline, so that it can't hide in a short history. The
-    departure compares magnitudes; ``swing`` also counts power that flows the unusual way round.
+    departure compares magnitudes; ``swing`` also counts power that flows in the unusual direction.
     """
     slot = ["device_id", "slot"]
     weekend = clock.is_weekend(clock.day_of_week("timestamp")).cast("int")

@@ -100,8 +100,8 @@ def anomaly_kinds(readings: DataFrame) -> DataFrame:
 
 def anomaly_prone_meters(readings: DataFrame, z_limit: float = 3.0) -> DataFrame:
     """Test each meter's anomaly count against the fleet's rate, as a binomial z-score."""
-    meters = _anomaly_counts(readings, "device_id")
-    fleet_rate = readings.agg(F.avg(is_labelled_anomaly().cast("int"))).scalar()
+    meters = materialize(_anomaly_counts(readings, "device_id"))
+    fleet_rate = meters.agg(F.sum("anomaly_count") / F.sum("total_readings")).scalar()
     expected = F.col("total_readings") * F.col("fleet_rate")
     z_score = ratio_if_positive(
         F.col("anomaly_count") - expected, F.sqrt(expected * (1 - F.col("fleet_rate")))

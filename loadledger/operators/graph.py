@@ -8,6 +8,7 @@ node's neighbours into a list.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.operators.skew import lookup_join
 from loadledger.workspace import materialize
 
 
@@ -34,13 +35,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    moved = F.coalesce("least", "low").alias("low")
+    return lookup_join(edges, onward, ["low"], "left").select("high", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and all its lower neighbours, to the least of these."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges), "high").select(
+    return lookup_join(edges, _least_neighbours(edges), ["high"]).select(
         moved.alias("high"), F.col("least").alias("low")
     )
 

@@ -10,6 +10,7 @@ from loadledger.functions.exact import exact_mean, exact_sum, millionths
 from loadledger.operators.graph import connected_components
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.register import meter_areas
+from loadledger.operators.skew import lookup_join
 from loadledger.operators.spans import consecutive_hours
 from loadledger.workspace import materialize
 
@@ -200,14 +201,15 @@ def outage_groups(readings: DataFrame, devices: DataFrame) -> DataFrame:
         .join(meter_areas(devices), "device_id")
     )
     first_meters = cuts.groupBy("area", "clock_hour").agg(F.min("device_id").alias("first_meter"))
-    links = cuts.join(first_meters, ["area", "clock_hour"]).select("device_id", "first_meter")
-    members = (
+    links = lookup_join(cuts, first_meters, ["area", "clock_hour"])
+    groups = connected_components(links.select("device_id", "first_meter"))
+    members = materialize(
         cuts.groupBy("device_id", "area")
         .agg(F.count("*").alias("cut_hours"))
-        .join(connected_components(links).toDF("device_id", "group_id"), "device_id", "left")
+        .join(groups.toDF("device_id", "group_id"), "device_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "device_id"))
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select(
+    return lookup_join(members, sizes, ["group_id"]).select(
         "device_id", "area", "group_id", "group_size", "cut_hours"
     )

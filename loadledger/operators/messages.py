@@ -63,9 +63,11 @@ def reconcile_messages(
     samples: DataFrame, readings: DataFrame, tolerance_pct: int = 25
 ) -> DataFrame:
     """Compare each meter's mean live power in an hour with what the hourly feed says."""
-    live = samples.select("message_id", "device_id", "sent_at", "wattage").distinct()
+    once_each = samples.select("message_id", "device_id", "sent_at", "wattage").distinct()
+    live = materialize(_hourly_totals(once_each, "sent_at", "message"))
+    start = clock.hour_start("clock_hour")
     # One row per date. The live log is short, so this spares most readings the shuffle.
-    live_dates = F.broadcast(live.select(clock.reading_date("sent_at").alias("date")).distinct())
+    live_dates = F.broadcast(live.select(clock.reading_date(start).alias("date")).distinct())
     concurrent = readings.join(
         live_dates, clock.reading_date("timestamp") == F.col("date"), "left_semi"
     )
@@ -79,14 +81,10 @@ def reconcile_messages(
         .when(100 * F.abs(deviation) <= tolerance_pct * F.abs(expected), "agree")
         .otherwise("differ")
     )
-    return (
-        _hourly_totals(live, "sent_at", "message")
-        .join(fed, ["device_id", "clock_hour"], "left")
-        .select(
-            "device_id",
-            clock.hour_start("clock_hour").alias("hour_start"),
-            (message["total"] / (message["count"] * MILLION)).alias("message_w"),
-            (reading["total"] / (reading["count"] * MILLION)).alias("reading_w"),
-            status.alias("status"),
-        )
+    return live.join(fed, ["device_id", "clock_hour"], "left").select(
+        "device_id",
+        start.alias("hour_start"),
+        (message["total"] / (message["count"] * MILLION)).alias("message_w"),
+        (reading["total"] / (reading["count"] * MILLION)).alias("reading_w"),
+        status.alias("status"),
     )

@@ -1,7 +1,5 @@
 """Fill the meter store. Every check runs before the first stored table is replaced."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from loadledger.schemas import FEED_COLUMNS, FEED_TYPES, TARIFF_TYPES
 from loadledger.sources.csv_feed import read_readings_csv
 from loadledger.sources.deliveries import good_lines, parse_deliveries, rejected_lines
 from loadledger.sources.store import MeterStore, with_month
-from loadledger.workspace import cached
+from loadledger.workspace import cached, materialize
 
 
 def storable_readings(feed: DataFrame) -> DataFrame:
@@ -28,21 +26,24 @@ def rebuild_tables(
 ) -> None:
     """Replace the readings, the tariff and the register, and quarantine incomplete readings.
 
-    A tariff with a missing value or a register with a repeated id fails the load and leaves the
-    old tables as they were. So does any incomplete reading, if the load is ``strict``.
+    An unreadable feed, a tariff with a missing value or a register with a repeated id fails the
+    load and leaves the three tables as they were. So does any incomplete reading, if the load is
+    ``strict``. The tariff and the register are copied first, so they may be the stored ones.
     """
     checks = {
-        "tariff_rates": partial(enforce_required, tariffs, TARIFF_TYPES),
-        "devices": partial(enforce_device_key, devices),
+        "tariff_rates": lambda: enforce_required(materialize(tariffs), TARIFF_TYPES),
+        "devices": lambda: enforce_device_key(materialize(devices)),
     }
     if strict:
-        checks["readings"] = partial(enforce_required, with_default_label(feed), FEED_TYPES)
-    run_together(store.spark, checks)
+        checks["readings"] = lambda: enforce_required(with_default_label(feed), FEED_TYPES)
+    checked = run_together(store.spark, checks)
+    # This reads the whole feed, before anything that reports depend on is replaced.
+    store.rejected_readings.overwrite(incomplete_readings(feed))
+    store.loaded_files.clear()
     writes = {
-        "readings": partial(store.readings.overwrite, storable_readings(feed)),
-        "rejected_readings": partial(store.rejected_readings.overwrite, incomplete_readings(feed)),
-        "tariff_rates": partial(store.tariff_rates.overwrite, tariffs),
-        "devices": partial(store.devices.overwrite, devices),
+        "readings": lambda: store.readings.overwrite(storable_readings(feed)),
+        "tariff_rates": lambda: store.tariff_rates.overwrite(checked["tariff_rates"]),
+        "devices": lambda: store.devices.overwrite(checked["devices"]),
     }
     run_together(store.spark, writes)
 
@@ -97,7 +98,7 @@ def load_summary(store: MeterStore) -> DataFrame:
 def append_readings(store: MeterStore, feed: DataFrame) -> None:
     """Add a feed's complete rows to the readings, repeats included, and quarantine the others."""
     writes = {
-        "readings": partial(store.readings.append, storable_readings(feed)),
-        "rejected_readings": partial(store.rejected_readings.append, incomplete_readings(feed)),
+        "readings": lambda: store.readings.append(storable_readings(feed)),
+        "rejected_readings": lambda: store.rejected_readings.append(incomplete_readings(feed)),
     }
     run_together(store.spark, writes)

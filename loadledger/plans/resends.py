@@ -4,31 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.exact import exact_sum
+from loadledger.operators.corrections import READING_KEY
 from loadledger.operators.ordering import latest_per_key
 from loadledger.operators.prepare import enrich_readings
 from loadledger.operators.skew import lookup_join
 from loadledger.sources.deliveries import good_lines, parse_deliveries
 from loadledger.sources.store import MONTH, MeterStore, with_month
-from loadledger.sources.stored_table import StoredTable
 from loadledger.workspace import cached, materialize
 
 _FILE = ["file_id"]
 _DELIVERY_ORDER = ["delivered_at", "file_id"]
 
 
-def loaded_files(store: MeterStore) -> StoredTable:
-    """The record of all files that were loaded, with the months that their readings fall in."""
-    schema = "file_id bigint, file_name string, delivered_at timestamp_ntz, months array<string>"
-    return store.table("loaded_files", schema)
-
-
 def load_newest_deliveries(store: MeterStore, files: DataFrame) -> None:
     """Store the good lines of new files, and remove the rows of the deliveries they supersede.
 
     Files can come in any order and any number of times. A file is recorded only after its rows
-    are in place, so a load that stops is simply run again.
+    are in place, so a load that stops is simply run again. Corrections that were merged earlier
+    keep their place.
     """
-    record = loaded_files(store)
+    record = store.loaded_files
     new_files = files.join(record.read(), _FILE, "left_anti")
     with cached(with_month(enrich_readings(good_lines(parse_deliveries(new_files))))) as new_rows:
         months_of_file = new_rows.groupBy(_FILE).agg(F.collect_set(MONTH).alias("months"))
@@ -41,8 +36,12 @@ def load_newest_deliveries(store: MeterStore, files: DataFrame) -> None:
         outdated = rivals.select(_FILE).subtract(newest).union(entries.select(_FILE))
 
         months = store.readings.partitions_of(rivals.select(F.explode("months").alias(MONTH)))
-        kept = lookup_join(store.readings.read_for_update(months), outdated, _FILE, "left_anti")
-        added = lookup_join(new_rows, newest, _FILE, "left_semi")
+        stored = store.readings.read_for_update(months)
+        corrected = stored.where(F.col("delivery_id").isNotNull()).select(READING_KEY)
+        added = lookup_join(
+            lookup_join(new_rows, newest, _FILE, "left_semi"), corrected, READING_KEY, "left_anti"
+        )
+        kept = lookup_join(stored, outdated, _FILE, "left_anti")
         store.readings.rewrite(kept.unionByName(added, allowMissingColumns=True), months)
     record.append(entries)
 
@@ -50,8 +49,7 @@ def load_newest_deliveries(store: MeterStore, files: DataFrame) -> None:
 def stored_files(store: MeterStore) -> DataFrame:
     """Per file name: the delivery that counts, how many there were, and what is stored of it."""
     names = (
-        loaded_files(store)
-        .read()
+        store.loaded_files.read()
         .groupBy("file_name")
         .agg(
             F.max_by("file_id", F.struct(*_DELIVERY_ORDER)).alias("file_id"),

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job has more stages than the default cache of generated code holds, and they repeat.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session makes every task that compiles code look up classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

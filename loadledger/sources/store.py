@@ -78,6 +78,14 @@ class MeterStore:
         schema = f"{schemas.FEED}, source_file string, bad_record string"
         return self.table("rejected_readings", schema)
 
+    @property
+    def loaded_files(self) -> StoredTable:
+        """The gateway files that were merged into the readings, with the months of their rows."""
+        return self.table(
+            "loaded_files",
+            "file_id bigint, file_name string, delivered_at timestamp_ntz, months array<string>",
+        )
+
     @property
     def tariff_rates(self) -> StoredTable:
         return self.table("tariff_rates", schemas.TARIFF_RATES)

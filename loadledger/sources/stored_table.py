@@ -50,7 +50,7 @@ class StoredTable:
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some partitions. A table that was never written is empty."""
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self._no_rows()
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         if partitions is not None:
             rows = rows.where(F.col(self.partition_by[0]).isin(list(partitions)))
@@ -66,16 +66,20 @@ class StoredTable:
         self._clear_pending()
         self._writer(rows, "static").parquet(self.path, mode="overwrite")
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if self.exists():
+            self.overwrite(self._no_rows())
+
     def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` belong to, and empty the rest of ``partitions``."""
         self._writer(rows, "dynamic").parquet(self.path, mode="overwrite")
         if not partitions:
             return
-        nothing = rows.limit(0).drop(*self.partition_by)
         stored = set(partitions).intersection(self.partitions())
         for value in stored.difference(self.partitions_of(rows)):
             folder = f"{self.path}/{self.partition_by[0]}={value}"
-            self._conform(nothing).write.parquet(folder, mode="overwrite")
+            self._no_rows().drop(*self.partition_by).write.parquet(folder, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
@@ -93,9 +97,10 @@ class StoredTable:
         if not at_risk:
             self.append(rows)
             return
-        staged = self._staged(uuid.uuid4().hex)
+        name = uuid.uuid4().hex
+        staged = self._staged(name)
         staged.append(rows)
-        note = {"staged": staged.path.rpartition("/")[2], "partitions": list(partitions)}
+        note = {"staged": name, "partitions": list(partitions)}
         self._pending_note().write_text(json.dumps(note))
         self._publish_pending()
         StoragePath(self.spark, staged.path).remove_folder()
@@ -111,6 +116,10 @@ class StoredTable:
             kept = self.read_for_update(partitions).join(rows, list(keys), "left_anti")
             self.rewrite(kept.unionByName(rows), partitions)
 
+    def _no_rows(self) -> DataFrame:
+        # The limit tells the optimiser that the frame is empty, so joins with it cost nothing.
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         declared = [field for field in StructType.fromDDL(self.schema) if field.name in present]

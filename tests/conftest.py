@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

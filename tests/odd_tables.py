@@ -239,5 +239,6 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 def write_tables(tables: dict[str, list[tuple]], folder: Path) -> str:
     for name, rows in tables.items():
-        pq.write_table(arrow_table(rows, INPUT_TABLES[name]), folder / f"{name}.parquet")
+        table = arrow_table(rows, INPUT_TABLES[name])
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=300)
     return str(folder)

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loadledger import cli
@@ -22,7 +23,15 @@ from loadledger.sources.dataset import Dataset
 from loadledger.sources.lookups import load_tariffs
 from loadledger.sources.store import MONTH
 from loadledger.sources.stored_table import StoredTable
-from tests.support import assert_matches_sql, assert_same_rows, session_settings, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    reading,
+    session_settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -75,6 +84,19 @@ def test_a_failed_check_keeps_the_old_tables(data, store):
     assert set(Path(store.root).rglob("*.parquet")) == before
 
 
+def test_a_rebuild_survives_an_unreadable_feed_and_may_reuse_the_stored_lookups(data, store):
+    feed = data.table("readings")
+    loading.rebuild_tables(store, feed, data.table("tariff_rates"), data.table("devices"))
+    files, (_, tariffs, devices) = files_in(store.readings), store.meter_tables()
+    unreadable = feed.withColumn("wattage", F.raise_error(F.col("device_id")).cast("double"))
+    with pytest.raises(SparkRuntimeException):
+        loading.rebuild_tables(store, unreadable, tariffs, devices)
+    assert files == files_in(store.readings)
+
+    loading.rebuild_tables(store, feed, tariffs, devices)
+    assert_same_rows(store.devices.read(), data.table("devices"))
+
+
 def test_loading_gateway_files_twice_doubles_nothing(data, store):
     tables = [data.table(name) for name in ("feed_files", "tariff_rates", "devices")]
     loading.ingest_deliveries(store, *tables)
@@ -128,7 +150,7 @@ def test_resent_files_load_in_any_order_and_after_a_stop(data, store, monkeypatc
     append = StoredTable.append
 
     def stop_before_recording(table, rows):
-        if table == resends.loaded_files(store):
+        if table == store.loaded_files:
             raise InterruptedError
         append(table, rows)
 
@@ -144,6 +166,24 @@ def test_resent_files_load_in_any_order_and_after_a_stop(data, store, monkeypatc
     assert files == files_in(store.readings)
 
 
+def test_a_resent_file_gives_way_to_corrections_and_loads_again_after_a_rebuild(spark, data, store):
+    def deliver(file_id):
+        lines = [f"2021-04-01 0{hour}:00:00,A,230,1,{file_id},0" for hour in (1, 2)]
+        content = "\n".join([",".join(FEED_COLUMNS), *lines])
+        files = frame(spark, [(file_id, "gw.csv", at("2021-04-02"), content)], "feed_files")
+        resends.load_newest_deliveries(store, files)
+        return store.readings.read().select("wattage")
+
+    deliver(100)
+    late = [(1, at("2021-04-03"), *reading("A", "2021-04-01 02:00", 7))]
+    corrections.merge_late_readings(store, frame(spark, late, "late_readings"))
+    assert_same_rows(deliver(200), [(200.0,), (7.0,)])
+
+    nothing = frame(spark, [], "readings")
+    loading.rebuild_tables(store, nothing, data.table("tariff_rates"), data.table("devices"))
+    assert_same_rows(deliver(200), [(200.0,), (200.0,)])
+
+
 def test_register_updates_merge_in_any_order(data, store):
     register.open_register(store, data.table("devices"))
     for batch in shuffled_batches(data.table("device_updates"), "update_id"):

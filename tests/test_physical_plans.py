@@ -9,6 +9,7 @@ from loadledger.plans.loading import storable_readings
 from loadledger.plans.reporting import CONTROL_COLUMNS
 from loadledger.queries.catalog import all_queries
 from loadledger.sources.dataset import Dataset
+from loadledger.sources.payloads import usable_samples
 from loadledger.sources.store import in_months
 from tests.support import session_settings
 
@@ -63,12 +64,10 @@ def test_a_large_register_is_not_broadcast(spark, data, plan_of, report):
         assert "Broadcast" not in plan_of(report(*data.meter_tables()))
 
 
-@pytest.mark.parametrize(
-    ("name", "parser"), [("read_readings_csv", "RLIKE"), ("reconcile_messages", "from_json")]
-)
-def test_no_filter_repeats_the_parsing(plan_of, name, parser):
-    steps = [step for step in plan_of(name).splitlines() if parser in step or "split(" in step]
-    assert steps and not any("- Filter" in step for step in steps)
+def test_no_filter_repeats_the_parsing(data, plan_of):
+    for parsed in ("read_readings_csv", usable_samples(data.table("meter_messages"))):
+        steps = re.findall(r".*(?:RLIKE|from_json|split\().*", plan_of(parsed))
+        assert steps and not any("- Filter" in step for step in steps)
 
 
 def test_a_month_of_stored_readings_is_read_alone(data, store, plan_of):
