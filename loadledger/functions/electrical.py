@@ -4,7 +4,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import ColumnOrName, as_column, is_finite
-from loadledger.functions.exact import MILLION, exact_ratio, round_report
+from loadledger.functions.exact import MILLION, exact_ratio, millionths, round_report
 
 PENCE_PER_POUND = 100
 
@@ -26,7 +26,7 @@ def derive_current(wattage: ColumnOrName, voltage: ColumnOrName) -> Column:
 
 def energy_cost(kwh: ColumnOrName, rate: ColumnOrName) -> Column:
     """Unrounded cost in pounds of one amount of energy at a rate in pence per kWh."""
-    return as_column(kwh) * as_column(rate) / PENCE_PER_POUND
+    return millionths(kwh) * millionths(rate) / (MILLION**2 * PENCE_PER_POUND)
 
 
 def total_cost(kwh: ColumnOrName, rate: ColumnOrName, over: WindowSpec | None = None) -> Column:

@@ -66,18 +66,18 @@ def anomalies_by_device_week(readings: DataFrame, by_year: bool = False) -> Data
     )
 
 
-def observed_weeks(readings: DataFrame) -> list[int]:
-    """The ISO week numbers that occur, at most 53; for a heat map without empty columns."""
-    return sorted(row.iso_week for row in readings.select("iso_week").distinct().collect())
-
-
 def week_column(week: int) -> str:
     """The name of a week's column in the heat map."""
     return f"w{week:02d}"
 
 
-def anomaly_matrix(readings: DataFrame, weeks: Sequence[int] = ALL_WEEKS) -> DataFrame:
-    """A heat map with one row per meter and columns ``w01``, ``w02``, ...; empty cells are 0."""
+def anomaly_matrix(readings: DataFrame, weeks: Sequence[int] | None = ALL_WEEKS) -> DataFrame:
+    """A heat map with one row per meter and columns ``w01``, ``w02``, ...; empty cells are 0.
+
+    With ``weeks=None``, only the weeks that have readings get a column.
+    """
+    if weeks is None:
+        weeks = sorted(readings.agg(F.collect_set("iso_week")).first()[0])
     cells = readings.groupBy("device_id").pivot("iso_week", list(weeks)).agg(F.sum("is_anomaly"))
     return cells.toDF("device_id", *map(week_column, weeks)).fillna(0)
 

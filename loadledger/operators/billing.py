@@ -40,13 +40,13 @@ def attach_tariff(rows: DataFrame, tariffs: DataFrame, keep_uncovered: bool = Fa
     return rows.join(tariff_hours(tariffs), "hour_of_day", "left" if keep_uncovered else "inner")
 
 
-def attach_device(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the register's columns to totals per meter; unregistered meters drop out."""
-    return rows.join(devices, "device_id")
+def attach_device(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add the register's columns to single readings; those of unregistered meters drop out."""
+    return lookup_join(readings, devices, ["device_id"])
 
 
 def only_registered(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """The rows of meters that are in the register."""
+    """Of totals per meter, those whose meter is in the register."""
     return rows.join(devices, "device_id", "left_semi")
 
 
@@ -69,7 +69,7 @@ def monthly_energy_by_rate(readings: DataFrame, tariffs: DataFrame) -> DataFrame
 def priced_readings(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """The itemised bill: every billable reading with its band and unrounded cost."""
     types = devices.select("device_id", "property_type")
-    registered = lookup_join(clean_readings(readings), types, ["device_id"])
+    registered = attach_device(clean_readings(readings), types)
     return attach_tariff(registered, tariffs).select(
         "timestamp",
         "device_id",
@@ -93,7 +93,7 @@ def _device_totals(readings: DataFrame, tariffs: DataFrame, devices: DataFrame)
             (F.sum(millionths(RATE) * weight) / (F.sum(weight) * MILLION)).alias("mean_rate"),
         )
     )
-    return attach_device(totals, devices)
+    return totals.join(devices, "device_id")
 
 
 def cost_by_device(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
@@ -144,7 +144,8 @@ def monthly_bills(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -
 def cost_cube(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """Meters, energy and revenue by month, property type and tier; null stands for "all"."""
     return (
-        attach_device(monthly_energy_by_rate(readings, tariffs), meter_types(devices))
+        monthly_energy_by_rate(readings, tariffs)
+        .join(meter_types(devices), "device_id")
         .cube("month", "property_type", "tier_name")
         .agg(
             F.count_distinct("device_id").alias("meters"),

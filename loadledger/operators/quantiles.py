@@ -70,5 +70,6 @@ def _interpolated(value: str, position: Column) -> Column:
     lower = F.min(F.when(F.col("_last_rank") >= F.floor(position), F.col(value)))
     upper = F.min(F.when(F.col("_last_rank") >= F.ceil(position), F.col(value)))
     start, end = millionths(lower), millionths(upper)
-    between = (start + (end - start) * (position - F.floor(position))) / MILLION
+    # Rounding takes the floating-point noise out of the rank's fraction.
+    between = (start + (end - start) * F.round(position % 1, 9)) / MILLION
     return F.when(lower == upper, lower).otherwise(between)

@@ -1,4 +1,5 @@
-SELECT *, count(*) OVER peers AS peer_count, median(avg_wattage_w) OVER peers AS peer_median_w,
+SELECT *, count(*) OVER peers AS peer_count,
+       median(round(avg_wattage_w * 10)) OVER peers / 10 AS peer_median_w,
        (rank() OVER (peers ORDER BY avg_wattage_w) - 1) / count(*) OVER peers AS share_below
 FROM (
     SELECT device_id, meter_type AS property_type, occupants,

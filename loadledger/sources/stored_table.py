@@ -7,7 +7,7 @@ at a time.
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -99,11 +99,11 @@ class StoredTable:
             return
         name = uuid.uuid4().hex
         staged = self._staged(name)
-        staged.append(rows)
+        self._conform(rows).write.parquet(staged, mode="errorifexists")
         note = {"staged": name, "partitions": list(partitions)}
         self._pending_note().write_text(json.dumps(note))
         self._publish_pending()
-        StoragePath(self.spark, staged.path).remove_folder()
+        StoragePath(self.spark, staged).remove_folder()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, or add them.
@@ -116,6 +116,11 @@ class StoredTable:
             kept = self.read_for_update(partitions).join(rows, list(keys), "left_anti")
             self.rewrite(kept.unionByName(rows), partitions)
 
+    def compact(self, partitions: Sequence[str]) -> None:
+        """Merge the small files that many appends have left in some partitions."""
+        rows = self.read_for_update(partitions).hint("rebalance", *self.partition_by)
+        self.rewrite(rows, partitions)
+
     def _no_rows(self) -> DataFrame:
         # The limit tells the optimiser that the frame is empty, so joins with it cost nothing.
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -132,11 +137,11 @@ class StoredTable:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
-    def _staged(self, name: str) -> "StoredTable":
-        return replace(self, path=f"{self.path}.staged/{name}", sort_by=())
+    def _staged(self, name: str) -> str:
+        return f"{self.path}.staged/{name}"
 
     def _pending_note(self) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}.staged/pending.json")
+        return StoragePath(self.spark, self._staged("pending.json"))
 
     def _clear_pending(self) -> None:
         note = self._pending_note()
@@ -148,8 +153,7 @@ class StoredTable:
         if not text:
             return
         note = json.loads(text)
-        # Read directly: if the staged rows were lost, that must fail rather than empty the table.
-        rows = self.spark.read.schema(self.schema).parquet(self._staged(note["staged"]).path)
+        rows = self.spark.read.schema(self.schema).parquet(self._staged(note["staged"]))
         if self.partition_by:
             self.overwrite_partitions(rows, note["partitions"])
         else:

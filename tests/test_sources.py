@@ -138,6 +138,14 @@ def test_rewrite_empties_partitions_without_rows_and_leaves_no_copy(table):
     assert not list(Path(f"{table.path}.staged").rglob("*.parquet"))
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
+    table.append(frame(spark, [(key, "more", "a") for key in range(8)], SCHEMA))
+    rows = tuples(table.read())
+    table.compact(["a"])
+    assert_same_rows(table.read(), rows)
+    assert len(list(Path(table.path, "part=a").glob("*.parquet"))) == 1
+
+
 def test_the_next_writer_finishes_a_rewrite_that_stopped(spark, table, monkeypatch):
     def lose_old_rows_and_stop(self, rows, partitions):
         for file in Path(self.path, "part=a").glob("*.parquet"):

@@ -75,7 +75,7 @@ def test_equally_long_runs_are_cut_off_by_start(spark):
 
 def test_weekly_anomalies(tables):
     assert tuples(anomalies.anomaly_by_week(tables.readings)) == [(1, 8, 1, 12.5), (2, 4, 0, 0.0)]
-    matrix = anomalies.anomaly_matrix(tables.readings, anomalies.observed_weeks(tables.readings))
+    matrix = anomalies.anomaly_matrix(tables.readings, weeks=None)
     assert matrix.columns == ["device_id", "w01", "w02"]
     assert_same_rows(matrix, [("A", 0, 0), ("B", 1, 0), ("unregistered", 0, 0)])
 
