@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from loadledger.operators.validation import ValidationError
 from loadledger.plans.refresh import full_refresh
 from loadledger.queries.catalog import all_queries
 from loadledger.session import build_session
@@ -64,4 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loadledger").setLevel(logging.INFO)
-    options.run(options)
+    try:
+        options.run(options)
+    except ValidationError as error:
+        raise SystemExit(f"loadledger: {error}") from error

@@ -81,7 +81,7 @@ def priced_readings(readings: DataFrame, tariffs: DataFrame, devices: DataFrame)
     )
 
 
-def _device_totals(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
+def device_totals(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """Unrounded energy, cost and mean rate of each registered meter."""
     weight = F.col("reading_count")
     totals = (
@@ -99,7 +99,7 @@ def _device_totals(readings: DataFrame, tariffs: DataFrame, devices: DataFrame)
 def cost_by_device(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """Energy and cost per meter, dearest first. The mean rate is per reading, not per kWh."""
     return (
-        _device_totals(readings, tariffs, devices)
+        device_totals(readings, tariffs, devices)
         .select(
             "device_id",
             "property_type",
@@ -114,7 +114,7 @@ def cost_by_device(readings: DataFrame, tariffs: DataFrame, devices: DataFrame)
 def device_comparison(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """Energy, cost and a chart label per meter, largest consumer first."""
     return (
-        _device_totals(readings, tariffs, devices)
+        device_totals(readings, tariffs, devices)
         .select(
             "device_id",
             "property_type",

@@ -46,12 +46,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` with one row per key: inner, left, semi or anti.
 
-    A small lookup is broadcast. Otherwise a hot key's rows are salted with their input partition,
-    which unlike a random salt is the same on a retry, and its lookup row is repeated for each salt.
+    Spark broadcasts a small lookup. Otherwise a hot key's rows are salted with their input
+    partition, which unlike a random salt is the same on a retry, and its lookup row is repeated for
+    each salt.
     """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    is_hot = _hot_key_test(rows, keys)
+    is_hot = None if _fits_broadcast(lookup) else _hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
     salts = F.when(is_hot, SALTS).otherwise(1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger.operators.billing import device_totals
 from loadledger.operators.profiling import stack_named
 from loadledger.plans.loading import ingest_csv
 from loadledger.plans.reporting import (
@@ -14,6 +15,7 @@ from loadledger.plans.reporting import (
 from loadledger.sources.dataset import MeterTables
 from loadledger.sources.files import StoragePath
 from loadledger.sources.store import MeterStore
+from loadledger.workspace import cached
 
 OUTPUTS = (*MeterTables._fields, "rejected_readings", *CONTROL_COLUMNS)
 
@@ -36,7 +38,9 @@ def full_refresh(
     store = MeterStore(spark, output_folder)
     ingest_csv(store, feed_path, tariffs, devices, strict, multiline)
     tables = store.meter_tables()
-    publish(store, analytics_reports(tables) | dashboard_datasets(tables))
+    # Two outputs are built on these totals, and Spark serves both from the cache.
+    with cached(device_totals(*tables)):
+        publish(store, analytics_reports(tables) | dashboard_datasets(tables))
     return manifest(store)
 
 

@@ -1,15 +1,15 @@
 """The CSV interchange format: files of any size with a header and the six feed columns."""
 
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.clock import whole_second
-from loadledger.operators.validation import has_required_values
+from loadledger.operators.validation import ValidationError, has_required_values
 from loadledger.schemas import FEED, FEED_COLUMNS, FEED_TYPES
 from loadledger.sources.deliveries import header_layout
+from loadledger.workspace import materialize
 
 # Standard quoting, and no trimming in either direction.
 _DIALECT = {
@@ -52,16 +52,20 @@ def read_readings_csv(spark: SparkSession, path: str, multiline: bool = False) -
     holds the record's text, and is null for complete rows. A missing ``is_anomaly`` column reads
     as 0. Large files are split among tasks, unless ``multiline`` allows line breaks in quotes.
     """
-    files_by_layout = defaultdict(list)
-    # One short row per file, like the listing that Spark keeps for any scan.
-    for file in _file_layouts(spark, path).collect():
-        files_by_layout[file.layout].append(file.source_file)
-    parts = [
-        _read_layout(spark, path, layout, files, multiline)
-        for layout, files in files_by_layout.items()
-    ]
-    if not parts:
-        return spark.createDataFrame([], f"{FEED}, source_file string, bad_record string")
+    files = materialize(_file_layouts(spark, path))
+    layouts = [row.layout for row in files.groupBy("layout").count().orderBy("count").collect()]
+    if not layouts:
+        raise ValidationError(f"no feed was delivered: {path} holds not even a header")
+
+    # Only the files that depart from the most common layout have to be listed by name.
+    *unusual, usual = layouts
+    parts, is_usual = [], F.lit(True)
+    for layout in unusual:
+        matching = files.where(F.array("layout.*") == F.lit(list(layout)))
+        has_layout = F.col("source_file").isin([file.source_file for file in matching.collect()])
+        parts.append(_read_layout(spark, path, layout, multiline).where(has_layout))
+        is_usual &= ~has_layout
+    parts.append(_read_layout(spark, path, usual, multiline).where(is_usual))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -87,26 +91,25 @@ def _file_layouts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_layout(
-    spark: SparkSession, path: str, layout: Row, files: list[str], multiline: bool
-) -> DataFrame:
-    fields = [f"field_{position}" for position in range(1, layout.width + 1)]
+def _read_layout(spark: SparkSession, path: str, layout: Row, multiline: bool) -> DataFrame:
+    """All files as if they had one layout. A filter on ``source_file`` skips files unopened."""
+    names = {layout[name]: name for name in FEED_COLUMNS}
+    fields = [names.get(position, f"extra_{position}") for position in range(1, layout.width + 1)]
     records = (
-        spark.read.schema(", ".join(f"{name} string" for name in [*fields, "malformed"]))
+        spark.read.schema(", ".join(f"`{name}` string" for name in [*fields, "malformed"]))
         # A parser that skips unused columns can't count the fields.
         .options(**_READ_OPTIONS, columnPruning=False)
         .csv(path, multiLine=multiline, columnNameOfCorruptRecord="malformed")
         .withColumn("source_file", F.col("_metadata.file_path"))
-        .where(F.col("source_file").isin(files))
     )
     values = {}
     for name, kind in FEED_TYPES.items():
         default = F.lit(0 if name == "is_anomaly" else None)
-        text = F.col(f"field_{layout[name]}") if layout[name] else default
+        text = F.col(name) if layout[name] else default
         values[name] = F.when(F.col("malformed").isNull(), text.try_cast(kind))
     record = F.coalesce("malformed", F.array_join(F.array(*fields), ",", ""))
-    return records.withColumns(values).select(
+    return records.withColumns(values | {"record": record}).select(
         *FEED_COLUMNS,
         "source_file",
-        F.when(~has_required_values(FEED_TYPES), record).alias("bad_record"),
+        F.when(~has_required_values(FEED_TYPES), F.col("record")).alias("bad_record"),
     )

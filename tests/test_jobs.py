@@ -241,6 +241,10 @@ def test_command_line(spark, data, tmp_path, capsys):
     feed, output = tmp_path / "feed.csv", str(tmp_path / "store")
     feed.write_text(",".join(FEED_COLUMNS) + "\n2021-04-01 17:00:00,SM-1,230,8.7,2000,0\n")
     devices = f"{data.folder}/devices.parquet"
-    cli.main(["refresh", "--feed", str(feed), "--devices", devices, "--output", output, "--strict"])
+    refresh = ["refresh", "--feed", str(feed), "--devices", devices, "--output", output]
+    cli.main([*refresh, "--strict"])
+    feed.write_text("")
+    with pytest.raises(SystemExit, match="no feed was delivered"):
+        cli.main(refresh)
     costs = spark.read.parquet(f"{output}/cost_by_device")
     assert tuples(costs) == [("SM-1", "Flat", 2.0, 0.71, 35.5)]
