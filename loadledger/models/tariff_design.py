@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.clock import HOURS_PER_DAY
 from loadledger.functions.exact import exact_sum
-from loadledger.operators.billing import RATE, only_registered, tariff_hours
-from loadledger.operators.prepare import clean_readings
+from loadledger.operators.billing import RATE, tariff_hours, usage_by_hour
 from loadledger.workspace import materialize
 
 # The candidates: tier sizes in hours, and tier prices relative to the shoulder's.
@@ -68,12 +67,7 @@ def design_tariff(
     """
     hourly = [F.when(F.col("hour_of_day") == hour, F.col("kwh")) for hour in range(HOURS_PER_DAY)]
     usage = materialize(
-        only_registered(
-            clean_readings(readings)
-            .groupBy("device_id", "hour_of_day")
-            .agg(exact_sum("kwh").alias("kwh")),
-            devices,
-        )
+        usage_by_hour(readings, devices)
         .groupBy("device_id")
         .agg(F.array(*(F.sum(kwh.otherwise(0.0)) for kwh in hourly)).alias("usage"))
     )

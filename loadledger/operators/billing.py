@@ -66,6 +66,19 @@ def monthly_energy_by_rate(readings: DataFrame, tariffs: DataFrame) -> DataFrame
     return energy.withColumn("month", clock.month_label("month"))
 
 
+def usage_by_hour(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Each registered meter's ``kwh`` per hour of day: all that pricing it under any tariff takes.
+
+    A meter's 24 rows end up in one partition, so further steps per meter need no shuffle.
+    """
+    usage = (
+        clean_readings(readings)
+        .groupBy("device_id", "hour_of_day")
+        .agg(exact_sum("kwh").alias("kwh"))
+    )
+    return only_registered(usage.repartition("device_id"), devices)
+
+
 def priced_readings(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """The itemised bill: every billable reading with its band and unrounded cost."""
     types = devices.select("device_id", "property_type")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadledger.functions import clock
 from loadledger.functions.electrical import total_cost
 from loadledger.functions.exact import exact_sum, round_report
-from loadledger.operators.billing import RATE, attach_tariff, only_registered
+from loadledger.operators.billing import RATE, attach_tariff, only_registered, usage_by_hour
 from loadledger.operators.prepare import clean_readings
 from loadledger.workspace import materialize
 
@@ -39,14 +39,10 @@ def cheapest_plan(
     sound_plans = plans.join(audit_plans(plans).where("sound"), "plan_name", "left_semi")
     # The tariff in use takes part as the plan without a name.
     offers = sound_plans.unionByName(tariffs, allowMissingColumns=True)
-    usage = only_registered(
-        clean_readings(readings)
-        .groupBy("device_id", "hour_of_day")
-        .agg(exact_sum("kwh").alias("kwh")),
-        devices,
-    )
     costs = (
-        attach_tariff(usage, offers, keep_uncovered=True)
+        attach_tariff(usage_by_hour(readings, devices), offers, keep_uncovered=True)
+        .groupBy("device_id", "plan_name", RATE)
+        .agg(exact_sum("kwh").alias("kwh"))
         .groupBy("device_id", "plan_name")
         .agg(round_report(total_cost("kwh", RATE), 2).alias("cost"))
     )

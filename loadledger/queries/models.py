@@ -81,10 +81,11 @@ def daily_cycle_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's property type as its use suggests it, beside the one in the register."""
-    data = Dataset(spark, data_dir)
+    data, store = Dataset(spark, data_dir), new_store(spark, "types")
     predictions = property_type.classify_property_types(data.readings(), data.table("devices"))
-    new_store(spark, "types").report("accuracy", property_type.accuracy_by_type(predictions))
-    return predictions
+    stored = store.save("predictions", predictions)
+    store.report("accuracy", property_type.accuracy_by_type(stored))
+    return stored
 
 
 def theft_suspect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
