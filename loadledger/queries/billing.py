@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.operators import billing, corrections, tariffs
 from loadledger.plans.billing import bill_months, bills_table
+from loadledger.schemas import FEED_COLUMNS
 from loadledger.sources.dataset import Dataset
 from loadledger.sources.store import new_store
 
@@ -18,6 +19,20 @@ def device_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.device_comparison(*Dataset(spark, data_dir).meter_tables())
 
 
+def attach_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete reading, billable or not, with each tariff band that covers its hour."""
+    data = Dataset(spark, data_dir)
+    banded = billing.attach_tariff(data.readings(), data.table("tariff_rates"))
+    return banded.select(*FEED_COLUMNS, "tier_name", billing.RATE)
+
+
+def attach_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete reading of a registered meter, with its property type and occupants."""
+    data = Dataset(spark, data_dir)
+    registered = billing.attach_device(data.readings(), data.table("devices").drop("location"))
+    return registered.select(*FEED_COLUMNS, "property_type", "occupants")
+
+
 def priced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every billable reading with its tariff band and cost."""
     return billing.priced_readings(*Dataset(spark, data_dir).meter_tables())

@@ -52,6 +52,11 @@ def high_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.high_consumption(Dataset(spark, data_dir).readings())
 
 
+def flag_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every normal reading, flagged if it is above 800 W."""
+    return runs.flag_over_threshold(Dataset(spark, data_dir).readings())
+
+
 def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every normal reading, flagged if it is above 800 W, with the number of its run."""
     return runs.label_runs(runs.flag_over_threshold(Dataset(spark, data_dir).readings()))

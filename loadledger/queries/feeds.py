@@ -39,11 +39,33 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_readings(Dataset(spark, data_dir).table("readings"))
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings, tariff bands and meters a load would store."""
+    return profiling.table_counts(Dataset(spark, data_dir).meter_tables()._asdict())
+
+
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete reading with its calendar fields and its energy."""
     return prepare.with_full_calendar(Dataset(spark, data_dir).readings())
 
 
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete readings that are labelled normal: the rows that count as consumption."""
+    feed = Dataset(spark, data_dir).table("readings")
+    return prepare.clean_readings(prepare.complete_readings(feed))
+
+
+def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly and the late feed as one, with nothing removed."""
+    data = Dataset(spark, data_dir)
+    return prepare.merge_feeds(data.table("readings"), data.table("late_readings"))
+
+
+def sort_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed in order of time and meter, with missing values last."""
+    return prepare.sort_readings(Dataset(spark, data_dir).table("readings"))
+
+
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete readings, numbered from 1 by time and meter."""
     feed = Dataset(spark, data_dir).table("readings")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger.sources.files import StoragePath
-from loadledger.workspace import cached
+from loadledger.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -111,10 +111,10 @@ class StoredTable:
         A key must always belong to the same partition; other partitions are neither read nor
         written.
         """
-        with cached(rows):
-            partitions = self.partitions_of(rows)
-            kept = self.read_for_update(partitions).join(rows, list(keys), "left_anti")
-            self.rewrite(kept.unionByName(rows), partitions)
+        rows = materialize(rows)
+        partitions = self.partitions_of(rows)
+        kept = self.read_for_update(partitions).join(rows, list(keys), "left_anti")
+        self.rewrite(kept.unionByName(rows), partitions)
 
     def compact(self, partitions: Sequence[str]) -> None:
         """Merge the small files that many appends have left in some partitions."""
