@@ -8,22 +8,21 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger.sources.files import StoragePath
-from loadledger.workspace import materialize
+from loadledger.workspace import temporary_copy
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. Its "partitions" are the text values of the first ``partition_by``.
+    """A table at ``path``. Its "partitions" are the values of the first ``partition_by``.
 
-    Rows are matched to the ``schema`` by name, and declared columns that they lack read back as
-    null. Within each file they are ordered by ``sort_by``, which lets Parquet skip row groups.
+    Those are labels such as dates, which need no escaping in a path. Rows are matched to the
+    ``schema`` by name, and declared columns that they lack read back as null. Within each file they
+    are ordered by ``sort_by``, which lets Parquet skip row groups.
     """
 
     spark: SparkSession
@@ -41,7 +40,7 @@ class StoredTable:
             return []
         prefix = f"{self.partition_by[0]}="
         names = StoragePath(self.spark, self.path).child_names()
-        return [unquote(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to. They are days or months, so there are few."""
@@ -49,16 +48,19 @@ class StoredTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some partitions. A table that was never written is empty."""
-        if not self.exists():
+        if partitions is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            # Naming the folders spares Spark from listing the files of all other partitions.
+            folders = [self._folder(value) for value in self.partitions() if value in partitions]
+        if not folders:
             return self._no_rows()
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition_by[0]).isin(list(partitions)))
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*StructType.fromDDL(self.schema).names)
 
     def read_for_update(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """Like :meth:`read`, for the table's writer: first finish a rewrite that was cut short."""
-        self._publish_pending()
+        """Like :meth:`read`, for the table's writer, which has to :meth:`recover` first."""
+        self.recover()
         return self.read(partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -78,12 +80,12 @@ class StoredTable:
             return
         stored = set(partitions).intersection(self.partitions())
         for value in stored.difference(self.partitions_of(rows)):
-            folder = f"{self.path}/{self.partition_by[0]}={value}"
-            self._no_rows().drop(*self.partition_by).write.parquet(folder, mode="overwrite")
+            nothing = self._no_rows().drop(*self.partition_by)
+            nothing.write.parquet(self._folder(value), mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        self._publish_pending()
+        self.recover()
         self._writer(rows, "static").parquet(self.path, mode="append")
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
@@ -102,25 +104,41 @@ class StoredTable:
         self._conform(rows).write.parquet(staged, mode="errorifexists")
         note = {"staged": name, "partitions": list(partitions)}
         self._pending_note().write_text(json.dumps(note))
-        self._publish_pending()
+        self.recover()
         StoragePath(self.spark, staged).remove_folder()
 
+    def recover(self) -> None:
+        """Put the rows of a pending rewrite in place, if there is one."""
+        text = self._pending_note().read_text()
+        if not text:
+            return
+        note = json.loads(text)
+        rows = self.spark.read.schema(self.schema).parquet(self._staged(note["staged"]))
+        if self.partition_by:
+            self.overwrite_partitions(rows, note["partitions"])
+        else:
+            self._writer(rows, "static").parquet(self.path, mode="overwrite")
+        self._clear_pending()
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, or add them.
 
         A key must always belong to the same partition; other partitions are neither read nor
         written.
         """
-        rows = materialize(rows)
-        partitions = self.partitions_of(rows)
-        kept = self.read_for_update(partitions).join(rows, list(keys), "left_anti")
-        self.rewrite(kept.unionByName(rows), partitions)
+        with temporary_copy(rows) as changes:
+            partitions = self.partitions_of(changes)
+            kept = self.read_for_update(partitions).join(changes, list(keys), "left_anti")
+            self.rewrite(kept.unionByName(changes), partitions)
 
     def compact(self, partitions: Sequence[str]) -> None:
         """Merge the small files that many appends have left in some partitions."""
         rows = self.read_for_update(partitions).hint("rebalance", *self.partition_by)
         self.rewrite(rows, partitions)
 
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition_by[0]}={partition}"
+
     def _no_rows(self) -> DataFrame:
         # The limit tells the optimiser that the frame is empty, so joins with it cost nothing.
         return self.spark.createDataFrame([], self.schema).limit(0)
@@ -147,15 +165,3 @@ class StoredTable:
         note = self._pending_note()
         if note.exists():
             note.write_text("")
-
-    def _publish_pending(self) -> None:
-        text = self._pending_note().read_text()
-        if not text:
-            return
-        note = json.loads(text)
-        rows = self.spark.read.schema(self.schema).parquet(self._staged(note["staged"]))
-        if self.partition_by:
-            self.overwrite_partitions(rows, note["partitions"])
-        else:
-            self._writer(rows, "static").parquet(self.path, mode="overwrite")
-        self._clear_pending()

@@ -62,10 +62,10 @@ class HighConsumptionAlerts(StreamJob):
                 clock.month_label("time").alias("months")
             )
         )
-        stored = self.episodes.read_for_update()
+        self.episodes.recover()
         touched = self._partitions_covering(months)
         peak = F.max("max_wattage").alias("max_wattage")
-        spans = stored.where(F.col("months").isin(touched)).unionByName(
+        spans = self.episodes.read(touched).unionByName(
             _hourly_spans(batch, "timestamp", peak), allowMissingColumns=True
         )
         merged = merge_spans(spans, ["device_id"], one_hour, peak)
@@ -131,11 +131,10 @@ class SilentMeters(StreamJob):
         first_date = batch.agg(clock.date_label(F.min("received_at"))).first()[0]
         if first_date is None:
             return
-        affected = F.col("resumed") >= first_date
-        spans = (
-            self.activity.read_for_update()
-            .where(affected)
-            .unionByName(_hourly_spans(batch, "received_at"), allowMissingColumns=True)
+        self.activity.recover()
+        touched = self._partitions_since(first_date)
+        spans = self.activity.read(touched).unionByName(
+            _hourly_spans(batch, "received_at"), allowMissingColumns=True
         )
         in_time_order = Window.partitionBy("device_id").orderBy("span_start")
         activity = (
@@ -143,13 +142,17 @@ class SilentMeters(StreamJob):
             .withColumn("next_start", F.lead("span_start").over(in_time_order))
             .withColumn("resumed", F.coalesce(clock.date_label("next_start"), F.lit(self._OPEN)))
         )
-        touched = [name for name in self.activity.partitions() if name >= first_date]
         self.activity.rewrite(activity, touched)
-        self.silences.overwrite_partitions(_silences(self.activity.read().where(affected)), touched)
+
+        touched = self._partitions_since(first_date)
+        self.silences.overwrite_partitions(_silences(self.activity.read(touched)), touched)
 
     def result(self) -> DataFrame:
         return self.silences.read().drop("resumed")
 
+    def _partitions_since(self, date: str) -> list[str]:
+        return [name for name in self.activity.partitions() if name >= date]
+
 
 def _silences(activity: DataFrame) -> DataFrame:
     """The silence after each span; after a meter's last span, only once an hour has passed."""

@@ -37,11 +37,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts the lineage. It also tells Spark the true size, so a join broadcasts the copy if it is
     small enough and shuffles otherwise. The copy is removed when the application ends.
     """
+    copy, folder = _write_copy(rows)
+    folder.remove_at_exit()
+    return copy
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but removed after use, as a stream that never ends needs it."""
+    copy, folder = _write_copy(rows)
+    try:
+        yield copy
+    finally:
+        folder.remove_folder()
+
+
+def _write_copy(rows: DataFrame) -> tuple[DataFrame, StoragePath]:
     spark = rows.sparkSession
     folder = new_work_folder(spark, "intermediate")
     rows.write.parquet(folder, mode="errorifexists")
-    StoragePath(spark, folder).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), StoragePath(spark, folder)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from loadledger import workspace
 from loadledger.operators.prepare import fill_current, merge_feeds
 from loadledger.operators.validation import ValidationError, enforce_required
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES
@@ -16,7 +17,6 @@ from loadledger.sources.deliveries import good_lines, parse_deliveries, read_del
 from loadledger.sources.lookups import load_devices
 from loadledger.sources.payloads import parse_messages
 from loadledger.sources.stored_table import StoredTable
-from loadledger.workspace import shared_folder
 from tests.support import assert_same_rows, at, frame, reading, session_settings, tuples
 
 HEADER = ",".join(FEED_COLUMNS)
@@ -118,7 +118,7 @@ def test_a_register_is_taken_from_any_frame_by_column_name(spark):
 def test_a_cluster_gets_no_local_temporary_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+        workspace.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
 
 
 SCHEMA = "key int, value string, part string"
@@ -138,6 +138,13 @@ def test_rewrite_empties_partitions_without_rows_and_leaves_no_copy(table):
     assert not list(Path(f"{table.path}.staged").rglob("*.parquet"))
 
 
+def test_an_upsert_leaves_nothing_in_the_shared_folder(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: str(tmp_path / "shared"))
+    table.upsert(frame(spark, [(1, "new", "a")], SCHEMA), ["key"])
+    assert_same_rows(table.read(["a", "never written"]), [(1, "new", "a")])
+    assert not list((tmp_path / "shared" / "loadledger").iterdir())
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     table.append(frame(spark, [(key, "more", "a") for key in range(8)], SCHEMA))
     rows = tuples(table.read())
