@@ -19,6 +19,8 @@ from loadledger.workspace import materialize
 
 SCORED_COLUMNS = ("timestamp", "device_id", "wattage", "is_anomaly")
 
+# A slot is an hour of the day on weekdays, or on weekends.
+_SLOT = ["device_id", "slot"]
 # Power is compared on a logarithmic scale that turns linear below about this many watts.
 _QUIET_W = 10.0
 # Levels are whole thousandths, so that their sums don't depend on the order of the rows.
@@ -40,7 +42,6 @@ def with_departure(feed: DataFrame) -> DataFrame:
     The reading itself is left out of its baseline, so that it can't hide in a short history. The
     departure compares magnitudes; ``swing`` also counts power that flows in the unusual direction.
     """
-    slot = ["device_id", "slot"]
     weekend = clock.is_weekend(clock.day_of_week("timestamp")).cast("int")
     measured = {name: kind for name, kind in FEED_TYPES.items() if name != "is_anomaly"}
     rows = feed.where(has_required_values(measured)).withColumns(
@@ -50,13 +51,28 @@ def with_departure(feed: DataFrame) -> DataFrame:
         }
     )
     level, count, total = F.col("level"), F.col("count"), F.col("total")
+    usual = (total - level + _OVERALL_LEVEL_WEIGHT * F.col("overall")) / (
+        count - 1 + _OVERALL_LEVEL_WEIGHT
+    )
+    along_usual_flow = F.when(F.col("wattage") * F.col("direction") < 0, -level).otherwise(level)
+    return lookup_join(rows, materialize(_baselines(rows)), _SLOT).select(
+        *feed.columns,
+        ((level - usual) / _STEPS).alias("departure"),
+        (F.abs(along_usual_flow - usual) / _STEPS).alias("swing"),
+        "spread",
+    )
+
+
+def _baselines(rows: DataFrame) -> DataFrame:
+    """Each slot's ``count`` and ``total`` level, with its meter's level, spread and direction."""
+    level, count, total = F.col("level"), F.col("count"), F.col("total")
     meter = Window.partitionBy("device_id")
     scatter = F.sum(F.rint(F.col("squares") - total * total / count)).over(meter) / _STEPS**2
     variance = (scatter + _USUAL_SPREAD_WEIGHT * _USUAL_SPREAD**2) / (
         F.sum(count - 1).over(meter) + _USUAL_SPREAD_WEIGHT
     )
-    baselines = materialize(
-        rows.groupBy(*slot)
+    return (
+        rows.groupBy(*_SLOT)
         .agg(
             F.count("*").alias("count"),
             F.sum(level).alias("total"),
@@ -72,16 +88,6 @@ def with_departure(feed: DataFrame) -> DataFrame:
         )
         .drop("squares")
     )
-    usual = (total - level + _OVERALL_LEVEL_WEIGHT * F.col("overall")) / (
-        count - 1 + _OVERALL_LEVEL_WEIGHT
-    )
-    along_usual_flow = F.when(F.col("wattage") * F.col("direction") < 0, -level).otherwise(level)
-    return lookup_join(rows, baselines, slot).select(
-        *feed.columns,
-        ((level - usual) / _STEPS).alias("departure"),
-        (F.abs(along_usual_flow - usual) / _STEPS).alias("swing"),
-        "spread",
-    )
 
 
 def unlabelled_scores(feed: DataFrame) -> DataFrame:

@@ -145,8 +145,26 @@ def consumption_step_change(readings: DataFrame, min_days: int = 7) -> DataFrame
     """The date that best splits each meter's daily means into two levels, the earliest on ties.
 
     Both stretches have at least ``min_days`` days. The split that leaves the least squared error
-    is the one that explains the most, and running sums give that for all splits at once.
+    is the one that explains the most.
     """
+    of_meter = Window.partitionBy("device_id")
+    daily_means = (
+        clean_readings(readings)
+        .groupBy("device_id", clock.reading_date("timestamp").alias("date"))
+        .agg(exact_mean("wattage").alias("mean_w"))
+    )
+    return (
+        _possible_splits(daily_means, min_days)
+        .withColumn("most", F.max("explained").over(of_meter))
+        .where(F.col("explained") >= F.col("most") * (1 - _FLOAT_NOISE))
+        .withColumn("turn", F.row_number().over(of_meter.orderBy("change_date")))
+        .where(F.col("turn") == 1)
+        .drop("explained", "most", "turn")
+    )
+
+
+def _possible_splits(daily_means: DataFrame, min_days: int) -> DataFrame:
+    """All splits at once from running sums; ``explained`` is proportional to the error removed."""
     in_date_order = Window.partitionBy("device_id").orderBy("date")
     before = in_date_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_date_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -154,11 +172,8 @@ def consumption_step_change(readings: DataFrame, min_days: int = 7) -> DataFrame
     # Measured from the first day, a flat series is exactly zero and all its splits tie.
     rise = millionths("mean_w") - F.first(millionths("mean_w")).over(whole)
     contrast = F.col("rise_before") * (days_before + days_after) - F.col("rise_total") * days_before
-    splits = (
-        clean_readings(readings)
-        .groupBy("device_id", clock.reading_date("timestamp").alias("date"))
-        .agg(exact_mean("wattage").alias("mean_w"))
-        .withColumn("rise", rise)
+    return (
+        daily_means.withColumn("rise", rise)
         .withColumns(
             {
                 "days_before": F.count("*").over(before),
@@ -170,13 +185,6 @@ def consumption_step_change(readings: DataFrame, min_days: int = 7) -> DataFrame
             }
         )
         .where((days_before >= min_days) & (days_after >= min_days))
-        .withColumn("explained", contrast * contrast / (days_before * days_after))
-    )
-    return (
-        splits.withColumn("most", F.max("explained").over(whole))
-        .where(F.col("explained") >= F.col("most") * (1 - _FLOAT_NOISE))
-        .withColumn("turn", F.row_number().over(in_date_order))
-        .where(F.col("turn") == 1)
         .select(
             "device_id",
             F.col("date").alias("change_date"),
@@ -184,6 +192,7 @@ def consumption_step_change(readings: DataFrame, min_days: int = 7) -> DataFrame
             days_after.cast("int"),
             (F.col("sum_before") / days_before).alias("mean_before_w"),
             ((F.col("sum_total") - F.col("sum_before")) / days_after).alias("mean_after_w"),
+            (contrast * contrast / (days_before * days_after)).alias("explained"),
         )
     )
 

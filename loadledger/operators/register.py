@@ -110,14 +110,8 @@ def device_history(devices: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def energy_by_property_history(
-    readings: DataFrame, devices: DataFrame, updates: DataFrame
-) -> DataFrame:
-    """Monthly energy by the property type that each meter had at the time of the reading.
-
-    Readings are summed per day, except on the days on which their meter's record changed. The sums
-    are then interleaved with the records, and each takes the latest record before it.
-    """
+def _usage_at_moments(readings: DataFrame, updates: DataFrame) -> DataFrame:
+    """Readings and energy per meter and day, or per exact time on days when its record changed."""
     change_days = updates.select(
         "device_id", clock.reading_date("changed_at").alias("date"), F.lit(True).alias("changed")
     ).distinct()
@@ -125,11 +119,21 @@ def energy_by_property_history(
         F.col("date").cast("timestamp_ntz")
     )
     dated = clean_readings(readings).withColumn("date", clock.reading_date("timestamp"))
-    usage = (
+    return (
         lookup_join(dated, change_days, ["device_id", "date"], "left")
         .groupBy("device_id", moment.alias("moment"))
         .agg(F.count("*").alias("reading_count"), exact_sum("kwh").alias("kwh"))
     )
+
+
+def energy_by_property_history(
+    readings: DataFrame, devices: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Monthly energy by the property type that each meter had at the time of the reading.
+
+    Sums of readings are interleaved with the records, and each takes the latest record before it.
+    """
+    usage = _usage_at_moments(readings, updates)
     records = _effective_records(devices, updates).select(
         "device_id",
         F.col("changed_at").alias("moment"),

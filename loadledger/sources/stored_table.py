@@ -91,6 +91,8 @@ class StoredTable:
     def rewrite(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
         """Replace ``partitions``, or an unpartitioned table, by rows that were derived from them.
 
+        The rows may also open new partitions, but must not fall into other stored ones.
+
         An overwrite that stops half-way would lose the old rows before the new ones exist. So the
         new rows are first written beside the table and noted as pending. From then on, the next
         writer finishes the rewrite if this one doesn't.
