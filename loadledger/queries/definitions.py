@@ -12,8 +12,8 @@ _SHARED_TERMS = "shared_terms"
 
 def defined_queries() -> list[str]:
     """The names of the queries that have a definition."""
-    names = (entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
-    return sorted(name for name in names if name != _SHARED_TERMS)
+    entries = (entry.name.rpartition(".") for entry in _FOLDER.iterdir())
+    return sorted(name for name, _, suffix in entries if suffix == "sql" and name != _SHARED_TERMS)
 
 
 def sql_definition(name: str) -> str:
