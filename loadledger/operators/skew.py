@@ -1,4 +1,4 @@
-"""Joins and sorts of whole feeds that stay balanced when one key holds many of the rows.
+"""Keep the tasks of a scan, join or sort balanced when one file or key holds many of the rows.
 
 Spark's adaptive execution spots skew by the bytes in a shuffle partition. Repeated rows compress to
 almost nothing, so it overlooks them; here, hot keys are found by counting a sample of the rows. The
@@ -17,6 +17,8 @@ MOST_HOT_KEYS = 100
 # A hot key is spread over at most this many tasks in a join, and in blocks of this size in a sort.
 SALTS = 4096
 TIES_PER_BLOCK = 65_536
+# The usual size of a Parquet row group, the smallest piece that a scan can give to a task.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -34,11 +36,25 @@ def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key.isin([row.key for row in hottest]) if hottest else None
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return plan.stats().sizeInBytes() <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a stream's batch, or an input too small to fill all cores, before costly parsing.
+
+    Well-compressed text may be a single row group, which one task would have to parse alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or _estimated_bytes(rows) < cores * ROW_GROUP_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def lookup_join(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import computed_once
+from loadledger.operators.skew import on_all_cores
 from loadledger.operators.validation import has_required_values
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES
 
@@ -48,8 +49,8 @@ def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     """One row per data line: its file, its text, its six typed values and a ``reason``.
 
     The reason is null for a good line. Otherwise it is ``field_count`` or the name of the first
-    column that is missing or invalid. Ordinary files are parsed where they are read; only the
-    lines of large files are shuffled, so that no file keeps one task busy alone.
+    column that is missing or invalid. An ordinary file is parsed by one task; the lines of a large
+    one are spread over several.
     """
     is_large = F.octet_length("content") > large_file_bytes
     spread = _data_lines(files.where(is_large)).repartition(
@@ -61,7 +62,7 @@ def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
         *(F.when(~has_required_values({name: kind}), name) for name, kind in FEED_TYPES.items()),
     )
     return (
-        _data_lines(files.where(~is_large))
+        _data_lines(on_all_cores(files.where(~is_large)))
         .unionByName(spread)
         .withColumn("fields", F.split("line", ","))
         .withColumn("values", computed_once(values))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import computed_once
+from loadledger.operators.skew import on_all_cores
 from loadledger.schemas import MEASUREMENTS
 
 OK = "ok"
@@ -41,7 +42,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        messages.withColumn("sample", computed_once(_sample(F.col("payload"))))
+        on_all_cores(messages)
+        .withColumn("sample", computed_once(_sample(F.col("payload"))))
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, sample[name]) for name in MEASUREMENTS})
         .drop("sample")
