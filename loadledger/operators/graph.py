@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.operators.skew import lookup_join
-from loadledger.workspace import materialize
+from loadledger.workspace import RollingCopy
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     The roots themselves, and so all unlinked nodes, have no row.
     """
     one, other = links.columns
-    edges = materialize(
+    state = RollingCopy()
+    edges = state.replace(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = state.replace(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "root")
 
 

@@ -5,42 +5,56 @@ almost nothing, so it overlooks them; here, hot keys are found by counting a sam
 sample decides only how the work is spread, never what the result is.
 """
 
+import json
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLED_SHARE = 0.001
-# A key is hot from about this many rows on, and the hottest so many keys are spread out.
+# A key is hot if it has more rows than a task should get, and at least this share of all rows. So
+# there are never more than 1 / HOT_SHARE hot keys, and every one of them is spread out.
 HOT_ROWS = 200_000
-MOST_HOT_KEYS = 100
-# A hot key is spread over at most this many tasks in a join, and in blocks of this size in a sort.
-SALTS = 4096
+HOT_SHARE = 1e-5
+# The sample holds about so many of the rows of a key that is just hot.
+SAMPLED_ROWS = 200
+# A sort spreads a hot key in blocks of this size.
 TIES_PER_BLOCK = 65_536
 # The usual size of a Parquet row group, the smallest piece that a scan can give to a task.
 ROW_GROUP_BYTES = 128 * 2**20
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression that is true for the hot values of ``keys``; None if there are none."""
-    key = F.xxhash64(*keys)
-    hottest = (
-        rows.select(key.alias("key"))
-        .sample(SAMPLED_SHARE, seed=0)
-        .groupBy("key")
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for, whichever executors are up just now."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> dict[int, int]:
+    """For the hash of each hot value of ``keys``, the number of tasks to spread it over."""
+    sampled = min(1.0, SAMPLED_ROWS / hot_rows)
+    largest = (
+        rows.sample(sampled, seed=0)
+        .select(F.xxhash64(*keys).alias("key"))
+        .rollup("key")
         .count()
-        .where(F.col("count") >= HOT_ROWS * SAMPLED_SHARE)
+        .where(F.col("count") >= hot_rows * sampled)
         .orderBy(F.desc("count"))
-        .take(MOST_HOT_KEYS)
+        .take(round(1 / HOT_SHARE) + 1)
     )
-    return key.isin([row.key for row in hottest]) if hottest else None
+    counts = dict(largest)
+    total = counts.pop(None, 0)
+    return {
+        key: math.ceil(2 * count / (hot_rows * sampled))
+        for key, count in counts.items()
+        if count >= HOT_SHARE * total
+    }
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
@@ -49,48 +63,65 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a stream's batch, or an input too small to fill all cores, before costly parsing.
 
-    Well-compressed text may be a single row group, which one task would have to parse alone.
+    Well-compressed text may be a single row group, which one task would have to parse alone. A
+    stream outlives the executors that it starts with, so it goes by the session's setting.
     """
+    if rows.isStreaming:
+        return rows.repartition(shuffle_partitions(rows.sparkSession))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) < cores * ROW_GROUP_BYTES:
-        return rows.repartition(cores)
-    return rows
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * ROW_GROUP_BYTES else rows
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_rows: int | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` with one row per key: inner, left, semi or anti.
 
     Spark broadcasts a small lookup. Otherwise a hot key's rows are salted with their input
     partition, which unlike a random salt is the same on a retry, and its lookup row is repeated for
-    each salt.
+    each salt. The number of salts follows the key's count.
+
+    Lower ``hot_rows`` for wide rows. ``census`` is a table with the same keys as ``rows``, as often
+    each, that is cheaper to sample.
     """
-    is_hot = None if _fits_broadcast(lookup) else _hot_key_test(rows, keys)
-    if is_hot is None:
+    counted = rows if census is None else census
+    hot = {} if fits_broadcast(lookup) else _hot_keys(counted, keys, hot_rows or HOT_ROWS)
+    if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = F.when(is_hot, SALTS).otherwise(1)
+    listed = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")
+    salts = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(listed).alias("_hot", "_salts")
+    )
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        is_listed = F.xxhash64(*keys) == F.col("_hot").cast("bigint")
+        return side.join(F.broadcast(salts), is_listed, "left").fillna({"_salts": 1}).drop("_hot")
+
     # Equal keys hash alike only if they have the same type.
-    repeated = lookup.withColumns(
-        {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    typed = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = with_salts(typed).withColumn("_salts", F.explode(F.sequence(F.lit(1), "_salts")))
+    salted = with_salts(rows).withColumn("_salts", F.spark_partition_id() % F.col("_salts") + 1)
+    return salted.join(repeated, [*keys, "_salts"], how).drop("_salts")
 
 
 def balanced_sort(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort by ``keys``, nulls last, without sending a large group of ties to one task."""
     order = [F.asc_nulls_last(key) for key in keys]
-    if _hot_key_test(rows, keys) is None:
+    if not _hot_keys(rows, keys, HOT_ROWS):
         return rows.orderBy(*order)
     # Sorting each partition first puts every row in the same block again if a task is retried.
     block = F.floor(F.monotonically_increasing_id() / TIES_PER_BLOCK)
     # With a stated number of tasks, Spark doesn't merge the well-compressed blocks again.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.sortWithinPartitions(*rows.columns)
         .withColumn("_block", block)
-        .repartitionByRange(tasks, *order, "_block")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_block")
         .sortWithinPartitions(*order)
         .drop("_block")
     )

@@ -39,6 +39,9 @@ class StoragePath:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def remove_folder(self) -> None:
         self._fs.delete(self._path, True)
 

@@ -31,6 +31,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/loadledger/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`new_work_folder`, but what is written there goes when the application ends."""
+    parent = new_work_folder(spark, purpose)
+    folder = StoragePath(spark, parent)
+    folder.make_folder()
+    folder.remove_at_exit()
+    return f"{parent}/{purpose}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, into the shared folder, and continue from that copy.
 
@@ -52,6 +61,22 @@ def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove_folder()
 
 
+class RollingCopy:
+    """Materializes the successive states of a loop, and keeps only the latest of them."""
+
+    def __init__(self) -> None:
+        self._folder: StoragePath | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The copy before, which ``rows`` may read, is then removed."""
+        copy, folder = _write_copy(rows)
+        folder.remove_at_exit()
+        if self._folder is not None:
+            self._folder.remove_folder()
+        self._folder = folder
+        return copy
+
+
 def _write_copy(rows: DataFrame) -> tuple[DataFrame, StoragePath]:
     spark = rows.sparkSession
     folder = new_work_folder(spark, "intermediate")

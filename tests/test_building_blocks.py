@@ -20,6 +20,8 @@ from loadledger.operators.quantiles import exact_quantiles
 from loadledger.operators.sampling import load_research_sample, sample_readings
 from loadledger.queries import consumption, health
 from loadledger.sources.dataset import Dataset
+from loadledger.sources.files import StoragePath
+from loadledger.workspace import RollingCopy
 from tests.support import (
     assert_same_rows,
     frame,
@@ -48,7 +50,7 @@ def test_scans_carry_over_from_segment_to_segment(spark):
 @pytest.fixture
 def half_copies(spark, monkeypatch):
     """9000 rows of which every other has the value 0, in a setting where that counts as hot."""
-    for name, value in {"SAMPLED_SHARE": 0.1, "HOT_ROWS": 1000, "TIES_PER_BLOCK": 128}.items():
+    for name, value in {"SAMPLED_ROWS": 100, "HOT_ROWS": 1000, "TIES_PER_BLOCK": 128}.items():
         monkeypatch.setattr(skew, name, value)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -77,6 +79,23 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, half_copies, how):
     assert_same_rows(joined, half_copies.join(lookup, "value", how))
 
 
+def test_each_of_many_hot_keys_is_joined_by_several_tasks(spark, half_copies):
+    rows = spark.range(0, 900_000, 1, 12).select((F.col("id") % 300).alias("value"))
+    lookup = spark.range(300).select(F.col("id").alias("value"))
+    joined = skew.lookup_join(rows, lookup, ["value"]).withColumn("task", F.spark_partition_id())
+    spread = tuples(joined.groupBy("value").agg(F.count("*"), F.count_distinct("task")))
+    assert len(spread) == 300
+    assert all(count == 3000 and tasks > 1 for _, count, tasks in spread)
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = RollingCopy()
+    first = state.replace(spark.range(5))
+    second = state.replace(first.where("id > 2"))
+    assert tuples(second.orderBy("id")) == [(3,), (4,)]
+    assert not any(StoragePath(spark, file).exists() for file in first.inputFiles())
+
+
 def test_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     groups = [

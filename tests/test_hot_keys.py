@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql, session_settings
         "export_merged_feed",
         "label_runs",
         "message_delays",
+        "meter_baseload",
         "outage_groups",
         "priced_readings",
         "rebill_corrections",
@@ -27,9 +28,8 @@ from tests.support import assert_matches_sql, session_settings
     ],
 )
 def test_spreading_hot_keys_changes_no_result(spark, folders, monkeypatch, name):
-    for setting in ("HOT_ROWS", "SALTS", "TIES_PER_BLOCK"):
+    for setting in ("HOT_ROWS", "TIES_PER_BLOCK"):
         monkeypatch.setattr(skew, setting, 3)
-    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.maxPartitionBytes": "8000",
