@@ -1,9 +1,9 @@
 """Reading WARC archives in parallel splits, without being fooled by what payloads contain.
 
-A task that starts in the middle of a file can only look for the magic ``WARC/1.``, and a payload
-may hold that too, even a whole valid archive. So every occurrence is just a *candidate*. Its header
-says where its successor would start, and the true records are the chain of successors that begins
-at the start of the file.
+A task that starts in the middle of a file can only look for a line that begins with the magic
+``WARC/1.``, and a payload may hold that too, even a whole valid archive. So every such line is just
+a *candidate*. Its header says where its successor would start, and the true records are the chain
+of successors that begins at the start of the file.
 
 Candidates that each lead to the very next one form a stretch that needs no search. The chain from
 stretch to stretch is followed by pointer jumping, which doubles its reach with every join. All that
@@ -19,6 +19,7 @@ from loadledger.operators.ordering import with_earlier_max, with_running_total
 from loadledger.workspace import RollingCopy, materialize
 
 _MAGIC = "WARC/1."
+_CUT = "\n" + _MAGIC
 _BLANK_LINE = "\r\n\r\n"
 
 
@@ -47,24 +48,26 @@ def read_warc(spark: SparkSession, path: str, *, strict: bool = True) -> DataFra
     if strict:
         _require_whole_files(candidates)
     parts = materialize(_partial_fragments(candidates))
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "value")))["value"]
+    is_first = F.col("offset") == F.col("owner.offset")
+    piece = F.when(is_first, _as_record("value")).otherwise(F.concat(F.lit(_MAGIC), "value"))
+    pieces = F.sort_array(F.collect_list(F.struct("offset", piece.alias("piece"))))["piece"]
     mended = (
         sparse_join(fragments, parts.dropna(), "fragment", "inner")
         .groupBy("owner")
-        .agg(F.array_join(pieces, "").alias("value"))
-        .where(F.octet_length("value") == F.col("owner.successor") - F.col("owner.offset"))
+        .agg(F.array_join(pieces, "\n").alias("record"), F.max("end").alias("end"))
+        .where(F.col("owner.successor") <= F.col("end"))
     )
-    whole = sparse_join(fragments, parts, "fragment", "left_anti")
-    return _parsed(whole.select("value").union(mended.select("value")))
+    whole = sparse_join(fragments, parts, "fragment", "left_anti").select(_as_record("value"))
+    return _parsed(mended.select("record").union(whole))
 
 
 def _fragments(spark: SparkSession, path: str) -> DataFrame:
-    """The files cut before every magic: ``value``, ``file``, ``split`` and a ``fragment`` number.
+    """The files cut at every candidate: ``value``, ``file``, ``split`` and a ``fragment`` number.
 
-    What precedes a file's first magic, normally nothing, gets one too and so a negative offset.
+    The line feed and the magic at a cut are in neither value.
     """
-    scan = spark.read.text(path, lineSep=_MAGIC).select(
-        F.concat(F.lit(_MAGIC), "value").cast("binary").alias("value"),
+    scan = spark.read.text(path, lineSep=_CUT).select(
+        F.col("value").cast("binary"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
     )
@@ -76,32 +79,44 @@ def _fragments(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _as_record(value: str) -> Column:
+    """A fragment that starts a record, with its magic. Only a file's first still has it."""
+    has_magic = F.col(value).startswith(_MAGIC)
+    return F.when(has_magic, F.col(value)).otherwise(F.concat(F.lit(_MAGIC), value))
+
+
 def _header(value: ColumnOrName) -> Column:
     return F.substring_index(value, _BLANK_LINE, 1)
 
 
+def _measured(fragments: DataFrame) -> DataFrame:
+    """Each fragment's ``size`` with the cut after it, and the size a valid header ``claims``."""
+    header, content_length = F.col("header"), header_field("header", "Content-Length")
+    is_valid = header.rlike(r"^WARC/1\.[01]\r\n") & content_length.rlike(r"^[0-9]{1,15}\z")
+    claimed = F.octet_length(header) + content_length.try_cast("long") + 2 * len(_BLANK_LINE)
+    text = F.concat(_as_record("value"), F.lit("\n"))
+    return fragments.withColumn("header", F.when(text.contains(_BLANK_LINE), _header(text))).select(
+        "file",
+        "split",
+        "fragment",
+        (F.octet_length("value") + len(_CUT)).alias("size"),
+        F.col("value").startswith(_MAGIC).alias("has_magic"),
+        F.when(is_valid, claimed).alias("claims"),
+    )
+
+
 def _candidates(fragments: DataFrame) -> DataFrame:
     """Each fragment's ``offset``, ``end`` and ``successor``, and the ``stretch`` that it's in.
 
-    The successor is null without a valid header. A stretch is named by its ``last`` candidate and
-    has that one's successor as its ``exit``.
+    A file's last fragment ends one byte after the file. The successor is null without a valid
+    header. A stretch is named by its ``last`` candidate and has that one's successor as ``exit``.
     """
-    header, content_length = F.col("header"), header_field("header", "Content-Length")
-    is_valid = (
-        header.rlike(r"^WARC/1\.[01]\r\n")
-        & content_length.rlike(r"^[0-9]{1,15}\z")
-        & (F.octet_length(header) < F.col("size"))
-    )
-    claimed = F.octet_length(header) + content_length.try_cast("long") + 2 * len(_BLANK_LINE)
-    measured = fragments.withColumns({"header": _header("value"), "size": F.octet_length("value")})
-    sizes = materialize(
-        measured.select("file", "split", "fragment", "size", F.when(is_valid, claimed).alias("n"))
-    )
+    sizes, start = materialize(_measured(fragments)), F.col("sum") - F.col("size")
+    claims = F.when(F.col("has_magic") == (start == 0), F.col("claims"))
     placed = (
-        with_running_total(sizes, "end", "size", keys=["file"], segment="split", order=["fragment"])
-        .withColumn("end", F.col("end") - len(_MAGIC))
-        .withColumn("offset", F.col("end") - F.col("size"))
-        .withColumn("successor", F.col("offset") + F.col("n"))
+        with_running_total(sizes, "sum", "size", keys=["file"], segment="split", order=["fragment"])
+        .withColumn("offset", F.greatest(start - len(_MAGIC), F.lit(0)))
+        .withColumns({"end": F.col("sum") - len(_MAGIC), "successor": F.col("offset") + claims})
     )
     backwards = Window.partitionBy("file", "split").orderBy(F.desc("offset"))
     is_last = (F.row_number().over(backwards) == 1) | ~F.col("successor").eqNullSafe(F.col("end"))
@@ -109,7 +124,7 @@ def _candidates(fragments: DataFrame) -> DataFrame:
     return materialize(
         placed.withColumn("stretch", F.when(is_last, closing))
         .withColumn("stretch", F.last("stretch", ignorenulls=True).over(backwards))
-        .drop("size", "n")
+        .drop("size", "sum", "has_magic", "claims")
     )
 
 
@@ -142,7 +157,7 @@ def _require_whole_files(candidates: DataFrame) -> None:
     chain_end = F.max(F.when(F.col("is_record"), F.col("successor")).otherwise(0))
     damaged = (
         candidates.groupBy("file")
-        .agg(chain_end.alias("chain_end"), F.max("end").alias("size"))
+        .agg(chain_end.alias("chain_end"), (F.max("end") - 1).alias("size"))
         .where("chain_end != size")
         .first()
     )
@@ -153,31 +168,34 @@ def _require_whole_files(candidates: DataFrame) -> None:
 
 
 def _partial_fragments(candidates: DataFrame) -> DataFrame:
-    """The fragments that aren't one whole record each, with the record that is their ``owner``."""
-    parts = candidates.where(~(F.col("is_record") & F.col("successor").eqNullSafe(F.col("end"))))
+    """The fragments that don't hold a whole record, with the record that is their ``owner``."""
+    holds_record = F.col("is_record") & (F.col("successor") <= F.col("end"))
+    parts = candidates.where(~holds_record.eqNullSafe(True))
     record = F.when(F.col("is_record"), F.struct("offset", "successor", "fragment"))
     in_file_order = {"keys": ["file"], "segment": "split", "order": ["offset"]}
     parts = with_earlier_max(parts, "open", record, **in_file_order)
     latest = F.coalesce(record, "open")
-    owner = F.when(F.col("end") <= latest["successor"], latest)
-    return parts.select("fragment", "offset", owner.alias("owner"))
+    owner = F.when(F.col("offset") < latest["successor"], latest)
+    return parts.select("fragment", "offset", "end", owner.alias("owner"))
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    def after_header(text: Column, cut_off: int = 0) -> Column:
+    def after_header(text: Column, length: Column) -> Column:
         skipped = F.octet_length(_header(text)) + len(_BLANK_LINE)
-        rest = F.octet_length(text) - skipped - cut_off
-        return F.substring(text.cast("binary"), skipped + 1, rest)
+        return F.substring(text.cast("binary"), skipped + 1, length)
 
-    value, block = F.col("value"), F.col("block")
+    block, length = F.col("block"), header_field("header", "Content-Length").cast("int")
     is_http = F.lower(header_field("header", "Content-Type")).startswith("application/http")
-    return records.select(
-        _header(value).alias("header"), after_header(value, len(_BLANK_LINE)).alias("block")
-    ).select(
-        header_field("header", "WARC-Type").alias("record_type"),
-        header_field("header", "WARC-Record-ID").alias("record_id"),
-        header_field("header", "WARC-Target-URI").alias("url"),
-        header_field("header", "WARC-Refers-To").alias("refers_to"),
-        F.make_valid_utf8("header").alias("header"),
-        F.when(is_http, after_header(block.cast("string"))).otherwise(block).alias("payload"),
+    payload = F.when(is_http, after_header(block.cast("string"), F.length(block))).otherwise(block)
+    return (
+        records.withColumn("header", F.make_valid_utf8(_header("record")))
+        .withColumn("block", after_header(F.col("record"), length))
+        .select(
+            header_field("header", "WARC-Type").alias("record_type"),
+            header_field("header", "WARC-Record-ID").alias("record_id"),
+            header_field("header", "WARC-Target-URI").alias("url"),
+            header_field("header", "WARC-Refers-To").alias("refers_to"),
+            "header",
+            payload.alias("payload"),
+        )
     )
