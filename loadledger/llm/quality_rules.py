@@ -105,11 +105,11 @@ def quality_verdicts(
 def _repeated_words(text: Column) -> Column:
     """How many words lie in a window that occurs twice. It sorts windows, not compares pairs."""
 
-    def window(_: Column, start: Column) -> Column:
-        return F.array_join(F.slice(text, start + 1, _WINDOW_WORDS), " ")
+    def window(start: Column) -> list[Column]:
+        return [text[start + shift] for shift in range(_WINDOW_WORDS)]
 
-    def placed(each: Column, start: Column) -> Column:
-        return F.struct(each.alias("words"), start.alias("start"))
+    def placed(_: Column, start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -124,10 +124,9 @@ def _repeated_words(text: Column) -> Column:
         )
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        starts = let(F.sort_array(F.transform(windows, placed)), repeated_starts)
-        return F.when(all_differ, 0).otherwise(let(starts, covered))
-
     firsts = F.slice(text, 1, F.greatest(F.size(text) - (_WINDOW_WORDS - 1), F.lit(0)))
-    return let(F.transform(firsts, window), count)
+    # Most texts repeat nothing, and distinct hashes prove that without building the windows.
+    hashes = F.transform(firsts, lambda _, start: F.xxhash64(*window(start)))
+    all_differ = F.size(F.array_distinct(hashes)) >= F.size(text) - (_WINDOW_WORDS - 1)
+    starts = let(F.sort_array(F.transform(firsts, placed)), repeated_starts)
+    return F.when(all_differ, 0).otherwise(let(starts, covered))
