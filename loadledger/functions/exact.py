@@ -1,21 +1,25 @@
 """Decimal-exact arithmetic at the speed of floating point.
 
 Meters report decimal numbers, and a bill must not depend on the order in which tasks add them up.
-Casting every row to ``decimal`` achieves that at several times the cost of the scan. Instead,
-values are counted in whole millionths. Doubles add whole numbers without error up to 2**53, and
-one final division gives the double nearest to the true result, which Spark's ``round`` treats as
-the decimal number that it prints as.
+Casting every row to ``decimal`` achieves that at several times the cost of the scan. Instead, a
+value is split into whole units and millionths, which are added up as integers. One final division
+gives the double nearest to the true result, which Spark's ``round`` treats as the decimal number
+that it prints as.
 
-Results are exact for values with up to six decimals and totals up to nine billion. Beyond either
-bound they have ordinary floating-point accuracy; nothing overflows.
+Sums are exact for any number of values that have up to six decimals and lie below a billion. Other
+values are added with ordinary floating-point accuracy.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from loadledger.functions.columns import ColumnOrName, as_column
 
 MILLION = 1e6
+# Below this, a double holds a number of millionths without error.
+_BILLION = 1e9
 
 
 def millionths(value: ColumnOrName) -> Column:
@@ -26,15 +30,51 @@ def millionths(value: ColumnOrName) -> Column:
     return F.when(whole / MILLION == value, whole).otherwise(scaled)
 
 
+class Tally(NamedTuple):
+    """A sum in parts that lose nothing, so that partial sums can be stored and added up later."""
+
+    units: Column
+    millionths: Column
+    inexact: Column
+
+    @classmethod
+    def of(cls, value: ColumnOrName, over: WindowSpec | None = None) -> "Tally":
+        """The tally of a group, or of the window frame ``over``."""
+        value = as_column(value)
+        units, scaled = F.rint(value), F.rint(value * MILLION)
+        is_exact = (scaled / MILLION == value) & (F.abs(value) < _BILLION)
+        sums = (
+            F.sum(F.when(is_exact, units.cast("bigint")).otherwise(0)),
+            F.sum(F.when(is_exact, (scaled - units * MILLION).cast("bigint")).otherwise(0)),
+            F.sum(F.when(is_exact, 0.0).otherwise(value)),
+        )
+        return cls(*(total if over is None else total.over(over) for total in sums))
+
+    @classmethod
+    def merged(cls, stored: str) -> "Tally":
+        """The tally of a group, from the column in which its rows hold :meth:`stored` ones."""
+        return cls(*(F.sum(f"{stored}.{part}") for part in cls._fields))
+
+    def stored(self, name: str) -> Column:
+        """The tally as one column."""
+        return F.struct(*(part.alias(field) for field, part in self._asdict().items())).alias(name)
+
+    def value(self, per: Column | int = 1) -> Column:
+        """The double nearest to the sum divided by the whole number ``per``; null for no values."""
+        scaled = self.units * MILLION + self.millionths
+        in_decimal = self.units + self.millionths * F.expr("0.000001BD")
+        exact = F.when(F.abs(scaled) < _BILLION * MILLION, scaled / (per * MILLION))
+        return exact.otherwise(in_decimal / per) + self.inexact / per
+
+
 def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Sum of a group, or of the window frame ``over``, whatever the order of the rows."""
-    total = F.sum(millionths(value))
-    return (total if over is None else total.over(over)) / MILLION
+    return Tally.of(value, over).value()
 
 
 def exact_mean(value: ColumnOrName) -> Column:
     """Mean of a group. Groups with the same true mean get the very same double."""
-    return F.sum(millionths(value)) / (F.count(value) * MILLION)
+    return Tally.of(value).value(per=F.nullif(F.count(value), F.lit(0)))
 
 
 def exact_ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:

@@ -65,6 +65,13 @@ def test_extreme_values_fall_back_on_floating_point(spark):
     assert tiny[1] == pytest.approx(3e-9, rel=1e-12)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_tie_stays_a_tie_in_a_huge_total(spark, partitions):
+    rows = spark.range(0, 3_000_001, 1, partitions).select(F.lit(987_654_321.05).alias("value"))
+    figures = rows.agg(exact_sum("value"), round_report(exact_mean("value"), 1))
+    assert tuples(figures) == [(float(Decimal("987654321.05") * 3_000_001), 987_654_321.1)]
+
+
 def test_percentages_round_halves_up_and_allow_an_empty_total(spark):
     rows = [(201, 20_000), (1, 3), (0, 0)]
     assert evaluate(spark, percent_of("a", "b"), rows, "a bigint, b bigint") == [1.01, 33.33, None]
