@@ -1,11 +1,12 @@
 """Day-ahead load forecasts, replayed over the past so that they can be judged.
 
-A forecast is a *profile*, the recent mean load at that hour on that kind of day, times a *level*,
-how the last days ran against their own profiles. Every window ends the day before, so a forecast
-knows nothing of its own date. The yardstick is the naive forecast: the load a week earlier.
+A forecast is a *profile*, the mean load at that hour on that kind of day, times a *level*, how the
+last days ran against their own profiles. The profile rests on the whole history, in which a day
+weighs less the older it is. Every window ends the day before, so a forecast knows nothing of its
+own date. The yardstick is the naive forecast: the load a week earlier.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from loadledger.operators.consumption import hourly_loads
 from loadledger.operators.demand import fleet_loads
 from loadledger.operators.prepare import clean_readings
 
-PROFILE_DAYS = 28
-# Where there is no profile for an hour yet, cruder means over this many days stand in.
-FALLBACK_DAYS = 7
+HALF_LIFE_DAYS = 10.0
+# Beyond so many half-lives from the start, weights stop changing, so that they fit a double.
+_MOST_HALF_LIVES = 500
 # One meter is noisy, so its level is taken over more days than the fleet's.
 METER_LEVEL_DAYS = 7
 FLEET_LEVEL_DAYS = 2
@@ -32,28 +33,35 @@ def _days_before(days: int, *keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("day").rangeBetween(-days, -1)
 
 
-def _recent(readings: DataFrame, start: date) -> DataFrame:
-    """The readings that can matter for forecasts from ``start`` on."""
-    first_day = start - timedelta(days=PROFILE_DAYS + METER_LEVEL_DAYS)
-    return readings.where(F.col("timestamp") >= clock.midnight(first_day))
+def _all_days_before(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
 
 
-def _with_calendar(hourly: DataFrame) -> DataFrame:
+def _with_calendar(hourly: DataFrame, start: date, half_life_days: float) -> DataFrame:
+    """Add each hour's calendar fields, and its ``weight`` relative to a day at the start."""
+    day = F.datediff(clock.reading_date("hour_start"), F.lit(start))
+    most = F.lit(_MOST_HALF_LIVES)
     return hourly.withColumn("hour_start", clock.hour_start("clock_hour")).withColumns(
         {
-            "day": F.unix_date(clock.reading_date("hour_start")),
+            "day": day,
             "hour_of_day": clock.hour_of_day("hour_start"),
             "weekend": clock.is_weekend(clock.day_of_week("hour_start")),
+            "weight": F.pow(2, F.least(F.greatest(day / half_life_days, -most), most)),
         }
     )
 
 
+def _fading_mean(load: str, *keys: str) -> Column:
+    history = _all_days_before(*keys)
+    return F.sum(F.col(load) * F.col("weight")).over(history) / F.sum("weight").over(history)
+
+
 def _profile(load: str, *keys: str) -> Column:
     """The mean at this hour and kind of day; failing that at this hour; failing that at all."""
     return F.coalesce(
-        F.avg(load).over(_days_before(PROFILE_DAYS, *keys, "hour_of_day", "weekend")),
-        F.avg(load).over(_days_before(FALLBACK_DAYS, *keys, "hour_of_day")),
-        F.avg(load).over(_days_before(FALLBACK_DAYS, *keys)),
+        _fading_mean(load, *keys, "hour_of_day", "weekend"),
+        _fading_mean(load, *keys, "hour_of_day"),
+        _fading_mean(load, *keys),
     )
 
 
@@ -70,24 +78,25 @@ def _week_earlier(load: str, *keys: str) -> Column:
     return F.max(load).over(same_hour.rangeBetween(-7, -7))
 
 
-def meter_load_forecast(readings: DataFrame, start: date) -> DataFrame:
+def meter_load_forecast(
+    readings: DataFrame, start: date, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Each meter's actual, naive and forecast load for every hour from ``start`` on that has one.
 
     A meter without any history is forecast to draw what the fleet's meters recently did.
     """
-    recent = _recent(readings, start)
-    typical_meter = _with_calendar(
-        clean_readings(recent)
+    fleet_means = (
+        clean_readings(readings)
         .groupBy(clock.clock_hour("timestamp").alias("clock_hour"))
         .agg(exact_mean("wattage").alias("mean_w"))
-    ).select(
-        "clock_hour",
-        F.avg("mean_w").over(_days_before(FALLBACK_DAYS, "hour_of_day")).alias("typical_w"),
+    )
+    typical_meter = _with_calendar(fleet_means, start, half_life_days).select(
+        "clock_hour", _fading_mean("mean_w", "hour_of_day").alias("typical_w")
     )
     own_forecast = F.col("profile") * _level("load_w", METER_LEVEL_DAYS, "device_id")
     return (
         # One row per meter and hour; a single shuffle then serves all windows.
-        _with_calendar(hourly_loads(recent).repartition("device_id"))
+        _with_calendar(hourly_loads(readings).repartition("device_id"), start, half_life_days)
         .withColumn("profile", _profile("load_w", "device_id"))
         .withColumns({"own_w": own_forecast, "naive_w": _week_earlier("load_w", "device_id")})
         .where(F.col("hour_start") >= clock.midnight(start))
@@ -103,17 +112,19 @@ def meter_load_forecast(readings: DataFrame, start: date) -> DataFrame:
     )
 
 
-def fleet_load_forecast(readings: DataFrame, start: date) -> DataFrame:
+def fleet_load_forecast(
+    readings: DataFrame, start: date, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """The fleet's actual, naive and forecast load for every hour from ``start`` on that has one.
 
     Meters come and go, so the load per meter is forecast and multiplied by the fleet's latest
     size. The windows have no key, but they see only one row per hour.
     """
     last_hours = Window.orderBy("clock_hour").rangeBetween(1 - FLEET_SIZE_HOURS, 0)
-    size = F.max_by("recent_meters", "clock_hour").over(_days_before(PROFILE_DAYS))
+    size = F.max_by("recent_meters", "clock_hour").over(_all_days_before())
     forecast = F.col("profile") * _level("per_meter_w", FLEET_LEVEL_DAYS) * size
     return (
-        _with_calendar(fleet_loads(_recent(readings, start)))
+        _with_calendar(fleet_loads(readings), start, half_life_days)
         .withColumn("per_meter_w", F.col("fleet_w") / F.col("meters"))
         .withColumns(
             {"profile": _profile("per_meter_w"), "recent_meters": F.avg("meters").over(last_hours)}

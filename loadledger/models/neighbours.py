@@ -6,7 +6,6 @@ block's border is missed. So the search is repeated with other pivots until a sa
 whose true neighbours are known, shows that nearly all have been found.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -16,12 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.operators.ordering import with_row_number
-from loadledger.workspace import materialize
+from loadledger.operators.skew import shuffle_partitions
+from loadledger.workspace import RollingCopy, materialize
 
 _PAIRS = "device_id string, neighbour_id string, distance double"
 _AUDITED_METERS = 1000
 _MOST_PIVOTS = 2048
 _PIVOTS_PER_METER = 4
+_ROOM_PER_NEIGHBOUR = 20
+_PATIENCE = 5
 # Distances are computed for so many meters at a time, which bounds a task's memory.
 _METERS_PER_STEP = 256
 
@@ -36,26 +38,30 @@ def nearest_neighbours(
     """For each meter, ``count`` others by ``position``, with their true ``distance``.
 
     In about ``recall`` of the rows or more, the neighbour is one of the ``count`` truly nearest.
-    A fleet that fits into one block is searched exactly.
+    The search fails, rather than return less, if several attempts in a row find nothing new.
     """
     if block_size < 2 * (count + 1):
         raise ValueError("half a block must hold a meter and all its neighbours")
     shapes = materialize(shapes)
     meters = shapes.count()
-    blocks = math.ceil(meters / block_size)
-    if blocks <= 1:
-        return _ranked(_search_blocks(shapes.withColumn("block", F.lit(0)), count), count)
+    if meters < 2:
+        return _ranked(shapes.sparkSession.createDataFrame([], _PAIRS), count)
+    # Every task gets a block, as long as blocks stay large enough to hold most neighbours.
+    tasks = min(shuffle_partitions(shapes.sparkSession), meters // (_ROOM_PER_NEIGHBOUR * count))
+    blocks = max(math.ceil(meters / block_size), tasks)
 
     truth = materialize(_true_reach(shapes, count, seed))
-    best = None
-    for pivot_seed in itertools.count(seed + 1):
-        found = _search_blocks(_arrange(shapes, meters, blocks, pivot_seed), count)
+    within_reach = (F.col("distance") <= F.col("reach")).cast("int")
+    state, best, recalls = RollingCopy(), None, []
+    while len(recalls) <= _PATIENCE or recalls[-1] > recalls[-1 - _PATIENCE]:
+        found = _search_blocks(_arrange(shapes, meters, blocks, seed + len(recalls) + 1), count)
         if best is not None:
             found = found.unionByName(best.drop("position"))
-        best = materialize(_ranked(found, count))
-        within_reach = (F.col("distance") <= F.col("reach")).cast("int")
-        if best.join(truth, "device_id").agg(F.avg(within_reach)).first()[0] >= recall:
+        best = state.replace(_ranked(found, count))
+        recalls.append(best.join(truth, "device_id").agg(F.avg(within_reach)).first()[0])
+        if recalls[-1] >= recall:
             return best
+    raise RuntimeError(f"the search is stuck at a recall of {recalls[-1]:.3f}; use larger blocks")
 
 
 def _random_meters(shapes: DataFrame, count: int, seed: int) -> pd.DataFrame:

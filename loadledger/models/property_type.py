@@ -14,9 +14,6 @@ from loadledger.functions.labels import known_type
 from loadledger.operators.prepare import clean_readings
 from loadledger.workspace import materialize
 
-# The type is free text. Beyond this many, the rarest entries are stray spellings and not classes.
-MODELLED_TYPES = 100
-
 _HOURS_PER_PART = 3
 # Features are whole thousandths, so that subtracting a meter from a sum leaves no trace of it.
 _STEPS = 1000
@@ -44,27 +41,31 @@ def usage_features(readings: DataFrame) -> DataFrame:
     return clean_readings(readings).groupBy("device_id").agg(features.alias("features"))
 
 
-def classify_property_types(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Each reporting meter's ``known_type``, and the ``predicted_type`` that the others suggest."""
+def classify_property_types(
+    readings: DataFrame, devices: DataFrame, examples: int = 10_000
+) -> DataFrame:
+    """Each reporting meter's ``known_type``, and the ``predicted_type`` that the others suggest.
+
+    A meter's model is fitted on at most ``examples`` other labelled meters, the first by a hash of
+    their id, and knows every type among them. That bounds its size.
+    """
     meters = materialize(
         usage_features(readings)
         .join(devices, "device_id")
         .select("device_id", known_type("property_type").alias("known_type"), "features")
     )
-    # One type to spare, because leaving a meter out can change which are the most common.
-    model = (
-        _type_sums(meters)
-        .orderBy(F.desc("meters"), F.desc("type"))
-        .limit(MODELLED_TYPES + 1)
-        .agg(F.collect_list(F.struct("type", "meters", "sums")))
-    )
-    verdicts = F.filter(F.transform("model", _verdict), lambda verdict: verdict["others"] > 0)
-    most_common = F.slice(F.sort_array(verdicts, asc=False), 1, MODELLED_TYPES)
-    best = F.array_max(
-        F.transform(most_common, lambda each: F.struct(each["score"], each["type"].alias("type")))
-    )
-    return meters.withColumn("model", model.scalar()).select(
-        "device_id", "known_type", best["type"].alias("predicted_type")
+    draw = F.struct(F.xxhash64("device_id"), "device_id")
+    example = F.struct(draw.alias("draw"), "known_type", "features")
+    # One example to spare. A meter among them leaves itself out, and any other meter the last one.
+    sample = materialize(meters.dropna(subset="known_type").orderBy(draw).limit(examples + 1))
+    spare = sample.agg(F.when(F.count("*") > examples, F.max(example)))
+    model = _type_sums(sample).agg(F.collect_list(F.struct("type", "meters", "sums")))
+    is_outside = F.isnull("known_type") | (draw > F.col("spare.draw"))
+    verdicts = F.filter(F.transform("model", _verdict), lambda each: each["score"].isNotNull())
+    return (
+        meters.withColumns({"model": model.scalar(), "spare": spare.scalar()})
+        .withColumn("left_out", F.when(is_outside, F.col("spare")).otherwise(example))
+        .select("device_id", "known_type", F.array_max(verdicts)["type"].alias("predicted_type"))
     )
 
 
@@ -86,13 +87,14 @@ def _type_sums(meters: DataFrame) -> DataFrame:
 
 
 def _verdict(candidate: Column) -> Column:
-    """A type's number of ``others``, and the ``score`` that they give the meter of this row."""
-    is_own = candidate["type"].eqNullSafe(F.col("known_type")).cast("int")
-    others = candidate["meters"] - is_own
+    """The ``score`` that a ``type`` gives this row's meter; null if it has no example left."""
+    is_lessened = candidate["type"].eqNullSafe(F.col("left_out.known_type"))
+    others = candidate["meters"] - is_lessened.cast("int")
 
     def log_likelihood(value: Column, sums: Column) -> Column:
-        total = sums["total"] - is_own * value
-        squares = sums["squares"] - is_own * value * value
+        left_out = F.when(is_lessened, F.col("left_out.features")[sums["index"]]).otherwise(0.0)
+        total = sums["total"] - left_out
+        squares = sums["squares"] - left_out * left_out
         mean = F.try_divide(total, others)
         variance = (squares - total * mean + _USUAL_VARIANCE_WEIGHT * _USUAL_VARIANCE) / (
             others + _USUAL_VARIANCE_WEIGHT
@@ -104,7 +106,7 @@ def _verdict(candidate: Column) -> Column:
         F.log(others),
         lambda so_far, term: so_far + term,
     )
-    return F.struct(others.alias("others"), candidate["type"].alias("type"), score.alias("score"))
+    return F.struct(score.alias("score"), candidate["type"].alias("type"))
 
 
 def accuracy_by_type(predictions: DataFrame) -> DataFrame:

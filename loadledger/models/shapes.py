@@ -1,6 +1,5 @@
 """The shape of each meter's day, and segments of meters with similar shapes."""
 
-import itertools
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -17,6 +16,7 @@ from loadledger.workspace import materialize
 # Shapes that agree to this many decimals differ only by floating-point noise.
 _SHAPE_DECIMALS = 10
 _POINTS_PER_TASK = 100_000
+_MOST_STARTS = 20
 
 
 def load_shapes(readings: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ def _with_segment(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     )
     learner = KMeans(k=clusters, weightCol="count", predictionCol="segment", maxIter=300, tol=1e-9)
     # Now and then k-means ends with an empty cluster; it then starts again from a wider search.
-    for attempt in itertools.count():
+    for attempt in range(_MOST_STARTS):
         model = learner.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(examples)
         if sum(members > 0 for members in model.summary.clusterSizes) == clusters:
             return model.transform(points.withColumn("features", features))
+    raise RuntimeError(f"k-means left a cluster empty from each of {_MOST_STARTS} starts")

@@ -15,6 +15,7 @@ from loadledger.operators.anomalies import is_labelled_anomaly
 from loadledger.operators.health import consumption_step_change, is_power_mismatch
 from loadledger.operators.ordering import with_row_number
 from loadledger.operators.peers import peer_medians, with_peer_group
+from loadledger.operators.skew import lookup_join
 from loadledger.workspace import materialize
 
 SIGNAL_WEIGHTS = {
@@ -54,8 +55,7 @@ def theft_signals(readings: DataFrame, devices: DataFrame) -> DataFrame:
         )
     )
     spikes = materialize(
-        readings.where(is_labelled_anomaly())
-        .join(meters, "device_id")
+        lookup_join(readings.where(is_labelled_anomaly()), meters, ["device_id"])
         .groupBy("device_id")
         .agg(F.count_if(wattage > F.col("avg_wattage_w")).alias("spikes"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.exact import MILLION, millionths
-from loadledger.workspace import materialize
+from loadledger.workspace import RollingCopy, materialize
 
 SLOT = ["device_id", "hour_of_day"]
 
@@ -105,8 +105,9 @@ def _clip_in_passes(rows: DataFrame, deviations: float) -> DataFrame:
     deviation = F.when(F.min(value) < F.max(value), F.sqrt(variance)).otherwise(0.0)
     mean, stddev, least, greatest = map(F.col, ("mean", "stddev", "least", "greatest"))
     reach = deviations * stddev + _LEEWAY * (stddev + F.abs(mean))
+    state = RollingCopy()
     while True:
-        ranges = materialize(
+        ranges = state.replace(
             rows.join(ranges.select(*SLOT, "size", "low", "high", mean.alias("origin")), SLOT)
             .where(value.between(F.col("low"), F.col("high")))
             .groupBy(*SLOT, "size", "origin")

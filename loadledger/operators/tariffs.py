@@ -77,15 +77,19 @@ def price_periods(tariffs: DataFrame, changes: DataFrame) -> DataFrame:
     return tariffs.join(periods, "tier_name").withColumn("price", F.coalesce("price", RATE))
 
 
+def with_price_in_force(rows: DataFrame, tariffs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Pair each row with every band that covers its hour, and that band's ``price`` at its time."""
+    timestamp, start, end = F.col("timestamp"), F.col("valid_from"), F.col("valid_to")
+    in_force = (start.isNull() | (start <= timestamp)) & (end.isNull() | (timestamp < end))
+    return attach_tariff(rows, materialize(price_periods(tariffs, changes))).where(in_force)
+
+
 def cost_with_rate_changes(
     readings: DataFrame, tariffs: DataFrame, changes: DataFrame, devices: DataFrame
 ) -> DataFrame:
     """Each meter's monthly cost at the prices in force at the time, beside that at base rates."""
-    timestamp, start, end = F.col("timestamp"), F.col("valid_from"), F.col("valid_to")
-    in_force = (start.isNull() | (start <= timestamp)) & (end.isNull() | (timestamp < end))
     energy = (
-        attach_tariff(clean_readings(readings), materialize(price_periods(tariffs, changes)))
-        .where(in_force)
+        with_price_in_force(clean_readings(readings), tariffs, changes)
         .groupBy("device_id", clock.month_start("timestamp").alias("month"), RATE, "price")
         .agg(exact_sum("kwh").alias("kwh"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger.models import (
     anomaly,
     daily_cycle,
+    elasticity,
     forecast,
     neighbours,
     property_type,
@@ -97,3 +98,11 @@ def theft_suspect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def tariff_band_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-of-use bands that lower the fleet's peak, keep revenue and spare nearly all bills."""
     return tariff_design.design_tariff(*Dataset(spark, data_dir).meter_tables())
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly use responded to the prices in the trial, for each meter and for all."""
+    data = Dataset(spark, data_dir)
+    return elasticity.price_elasticity(
+        data.table("trial_readings"), data.table("tariff_rates"), data.table("tariff_changes")
+    )

@@ -59,4 +59,5 @@ INPUT_TABLES = {
         "change_id bigint, tier_name string, effective_from timestamp_ntz, "
         "rate_pence_per_kwh double"
     ),
+    "trial_readings": "timestamp timestamp_ntz, device_id string, wattage double, is_anomaly int",
 }

@@ -234,6 +234,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "tariff_rates": TARIFF_RATES,
         "tariff_plans": TARIFF_PLANS,
         "tariff_changes": TARIFF_CHANGES,
+        "trial_readings": [(*row[:2], *row[4:]) for row in _readings(rng)],
     }
 
 

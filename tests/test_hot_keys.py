@@ -1,11 +1,25 @@
 """The paths that only large tables take, forced on small ones: no broadcasts, and salted keys."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from loadledger.operators import skew
 from loadledger.queries.catalog import all_queries
 from loadledger.queries.definitions import sql_definition
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, session_settings, tuples
+
+
+@contextmanager
+def every_repeated_key_hot(spark, monkeypatch):
+    for setting in ("HOT_ROWS", "TIES_PER_BLOCK"):
+        monkeypatch.setattr(skew, setting, 3)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "8000",
+    }
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -28,12 +42,15 @@ from tests.support import assert_matches_sql, session_settings
     ],
 )
 def test_spreading_hot_keys_changes_no_result(spark, folders, monkeypatch, name):
-    for setting in ("HOT_ROWS", "TIES_PER_BLOCK"):
-        monkeypatch.setattr(skew, setting, 3)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "8000",
-    }
-    with session_settings(spark, settings):
+    with every_repeated_key_hot(spark, monkeypatch):
         result = all_queries()[name](spark, folders["odd"])
         assert_matches_sql(result, sql_definition(name), folders["odd"])
+
+
+def test_the_theft_ranking_spreads_hot_meters(spark, folders, monkeypatch):
+    ranking = all_queries()["theft_suspect_ranking"]
+    plain, found, find = tuples(ranking(spark, folders["odd"])), [], skew._hot_keys
+    monkeypatch.setattr(skew, "_hot_keys", lambda *given: found.append(find(*given)) or found[-1])
+    with every_repeated_key_hot(spark, monkeypatch):
+        assert_same_rows(ranking(spark, folders["odd"]), plain)
+    assert any(found)

@@ -1,5 +1,6 @@
 """Models against brute force, held-out accuracy, and what they must not know."""
 
+import itertools
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadledger.models import anomaly, forecast
 from loadledger.models.daily_cycle import daily_cycle_fit
+from loadledger.models.elasticity import price_elasticity
 from loadledger.models.neighbours import nearest_neighbours
 from loadledger.models.property_type import accuracy_by_type, classify_property_types
 from loadledger.models.shapes import cluster_shapes, load_shapes
@@ -136,6 +138,43 @@ def test_a_forecast_knows_nothing_of_its_own_day(spark, predict):
     assert_same_rows(forecasts(100, ["new"]), forecasts(9000, ["new", "newer"]))
 
 
+@pytest.mark.parametrize("predict", FORECASTS)
+@pytest.mark.parametrize("silent_days", [38, 7000])
+def test_a_meter_is_forecast_from_its_history_however_old(spark, predict, silent_days):
+    back = MONDAY + timedelta(days=35 + silent_days)
+    rows = [*hourly("A", [5000] * 35 * 24), reading("A", back, 1)]
+    [forecast_w] = tuples(predict(readings_frame(spark, rows), back.date()).select("forecast_w"))
+    assert forecast_w == pytest.approx([5000])
+
+
+def test_elasticities_match_least_squares(spark):
+    rng = np.random.default_rng(9)
+    tariffs = load_tariffs(spark, [("low", 0, 3, 10.0), ("high", 2, 5, 20.0), ("free", 5, 6, 0.0)])
+    change = MONDAY + timedelta(days=3, hours=3, minutes=20)
+    rows, fitted = [(MONDAY, "once", 5.0, 0), (MONDAY, "A", -1.0, 0), (MONDAY, "A", 9.0, 1)], []
+    for name, elasticity in {"A": 0.3, "B": -0.1}.items():
+        for day, hour, minute in rng.integers(0, [7, 7, 60], (120, 3)).tolist():
+            time = MONDAY + timedelta(days=day, hours=hour, minutes=minute)
+            price = 10 * (hour < 3) + (35 if time >= change else 20) * (2 <= hour < 5)
+            rows.append((time, name, rng.lognormal(hour, 0.1) * max(price, 1) ** -elasticity, 0))
+            if price:
+                fitted.append((name, hour, day, np.log(price), np.log(rows[-1][2])))
+
+    def least_squares(names):
+        own = [row for row in fitted if row[0] in names]
+        levels = [(name, field, value) for name in names for field in (1, 2) for value in range(7)]
+        terms = [[-row[3], *(row[0] == n and row[f] == v for n, f, v in levels)] for row in own]
+        return len(own), np.linalg.lstsq(np.array(terms), [row[4] for row in own])[0][0].item()
+
+    changes = frame(spark, [(1, "high", change, 35.0)], "tariff_changes")
+    count, shared = least_squares("AB")
+    expected = [(name, *least_squares(name)) for name in "AB"]
+    assert_same_rows(
+        price_elasticity(frame(spark, rows, "trial_readings"), tariffs, changes),
+        [*expected, ("once", 1, None), (None, count + 1, shared)],
+    )
+
+
 def test_daily_cycle_matches_least_squares(spark):
     rng = np.random.default_rng(8)
     hours = np.concatenate([np.arange(168), rng.integers(0, 400, 300)])
@@ -238,6 +277,33 @@ def test_a_meter_is_classified_by_the_others_alone(spark, entered, predicted):
     assert result.where("device_id = 'A'").first().predicted_type == predicted
 
 
+def test_any_number_of_types_is_told_apart(spark):
+    rows, devices = [], []
+    for kind, number in itertools.product(range(1, 131), range(4)):
+        wattages = [(900 if kind >> hour // 3 & 1 else 100) + number for hour in range(24)]
+        rows += hourly(f"{kind}-{number}", wattages)
+        devices.append((f"{kind}-{number}", None, f"type {kind}", 1))
+    result = classify_property_types(readings_frame(spark, rows), frame(spark, devices, "devices"))
+    assert result.where("known_type = predicted_type").count() == 520
+
+
+@pytest.mark.parametrize("name", "ABC")
+def test_its_own_entry_does_not_change_which_examples_a_meter_gets(spark, name):
+    readings = readings_frame(spark, [reading(each, MONDAY, 100) for each in "ABC"])
+    predicted = set()
+    for entered in (None, "own"):
+        devices = [(each, None, entered if each == name else each, 1) for each in "ABC"]
+        result = classify_property_types(readings, frame(spark, devices, "devices"), examples=1)
+        predicted.add(result.where(F.col("device_id") == name).first().predicted_type)
+    assert len(predicted) == 1 and predicted < set("abc")
+
+
+def test_a_neighbour_search_that_gets_no_further_fails(spark):
+    shapes = frame(spark, [("A", [0.0]), ("B", [1.0])], SHAPES)
+    with pytest.raises(RuntimeError, match="stuck"):
+        nearest_neighbours(shapes, recall=1.1)
+
+
 def test_each_kind_of_tampering_ranks_above_the_honest_meters(spark):
     usual = [500 + 10 * (hour % 24) for hour in range(480)]
     rows = [row for number in range(6) for row in hourly(f"honest {number}", usual)]
