@@ -9,7 +9,7 @@ from loadledger.operators.validation import ValidationError
 from loadledger.plans.refresh import full_refresh
 from loadledger.queries.catalog import all_queries
 from loadledger.session import build_session
-from loadledger.sources.lookups import DEFAULT_TARIFF, load_devices, load_tariffs
+from loadledger.sources.lookups import DEFAULT_TARIFF
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -17,8 +17,17 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:<32}{inspect.getdoc(query)}")
 
 
+def _settings(options: argparse.Namespace) -> dict:
+    """The report options that were given, by the name of the parameter that takes each."""
+    given = {name: getattr(options, name, None) for name in ("watts", "min_hours", "statement")}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](build_session(options.name), options.data)
+    query, settings = all_queries()[options.name], _settings(options)
+    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+        raise ValidationError(f"{options.name} has no setting for {', '.join(sorted(unknown))}")
+    result = query(build_session(options.name), options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -32,9 +41,10 @@ def _refresh(options: argparse.Namespace) -> None:
         spark,
         options.feed,
         options.output,
-        load_tariffs(spark, bands),
-        load_devices(spark, spark.read.parquet(options.devices)),
+        bands,
+        spark.read.parquet(options.devices),
         strict=options.strict,
+        **_settings(options),
     )
     outputs.show(truncate=False)
 
@@ -49,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result; otherwise its top is shown")
+    query.add_argument("--sql", dest="statement", help="Spark SQL, for the queries that answer it")
     query.set_defaults(run=_query)
 
     refresh = commands.add_parser("refresh", help="rebuild all tables and reports from a CSV feed")
@@ -58,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--output", required=True, help="folder of the tables and reports")
     refresh.add_argument("--strict", action="store_true", help="fail on any incomplete reading")
     refresh.set_defaults(run=_refresh)
+
+    for command in (query, refresh):
+        command.add_argument("--watts", type=float, help="high consumption lies above this power")
+        command.add_argument("--min-hours", type=int, help="the shortest run that is reported")
     return parser
 
 

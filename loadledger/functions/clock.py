@@ -66,6 +66,11 @@ def date_label(timestamp: ColumnOrName) -> Column:
     return reading_date(timestamp).cast("string")
 
 
+def hour_label(timestamp: ColumnOrName) -> Column:
+    """The clock hour as ``yyyy-MM-ddTHH``."""
+    return F.format_string("%sT%02d", date_label(timestamp), hour_of_day(timestamp))
+
+
 def month_label(timestamp: ColumnOrName) -> Column:
     """The month as ``yyyy-MM``."""
     return F.substring(date_label(timestamp), 1, 7)

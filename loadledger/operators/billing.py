@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadledger.functions import clock
 from loadledger.functions.columns import ColumnOrName, is_finite
 from loadledger.functions.electrical import energy_cost, total_cost
-from loadledger.functions.exact import MILLION, exact_sum, millionths, round_report
+from loadledger.functions.exact import MILLION, Tally, exact_sum, millionths, round_report
 from loadledger.functions.labels import UNKNOWN, device_label
 from loadledger.operators.prepare import clean_readings, enrich_readings
 from loadledger.operators.register import meter_types
@@ -94,49 +94,62 @@ def priced_readings(readings: DataFrame, tariffs: DataFrame, devices: DataFrame)
     )
 
 
-def device_totals(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
-    """Unrounded energy, cost and mean rate of each registered meter."""
-    weight = F.col("reading_count")
-    totals = (
-        energy_by_rate(readings, tariffs)
-        .groupBy("device_id")
+def device_totals(hourly: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
+    """Unrounded energy, cost and mean rate of each registered meter.
+
+    ``hourly`` holds :func:`~loadledger.operators.consumption.hourly_totals` by meter.
+    """
+    by_rate = (
+        attach_tariff(hourly, tariffs)
+        .groupBy("device_id", RATE)
         .agg(
-            exact_sum("kwh").alias("kwh"),
-            total_cost("kwh", RATE).alias("cost"),
-            (F.sum(millionths(RATE) * weight) / (F.sum(weight) * MILLION)).alias("mean_rate"),
+            Tally.merged("kwh").value().alias("kwh"),
+            F.sum("reading_count").alias("reading_count"),
         )
     )
+    return _priced_meters(by_rate, devices)
+
+
+def _priced_meters(by_rate: DataFrame, devices: DataFrame) -> DataFrame:
+    weight = F.col("reading_count")
+    totals = by_rate.groupBy("device_id").agg(
+        exact_sum("kwh").alias("kwh"),
+        total_cost("kwh", RATE).alias("cost"),
+        (F.sum(millionths(RATE) * weight) / (F.sum(weight) * MILLION)).alias("mean_rate"),
+    )
     return totals.join(devices, "device_id")
 
 
 def cost_by_device(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """Energy and cost per meter, dearest first. The mean rate is per reading, not per kWh."""
-    return (
-        device_totals(readings, tariffs, devices)
-        .select(
-            "device_id",
-            "property_type",
-            round_report("kwh", 2).alias("total_kwh"),
-            round_report("cost", 2).alias("total_cost_gbp"),
-            round_report("mean_rate", 2).alias("avg_rate_p_per_kwh"),
-        )
-        .orderBy(F.desc("total_cost_gbp"), "device_id")
-    )
+    return costs_of(_priced_meters(energy_by_rate(readings, tariffs), devices))
+
+
+def costs_of(totals: DataFrame) -> DataFrame:
+    """:func:`cost_by_device` from :func:`device_totals`."""
+    return totals.select(
+        "device_id",
+        "property_type",
+        round_report("kwh", 2).alias("total_kwh"),
+        round_report("cost", 2).alias("total_cost_gbp"),
+        round_report("mean_rate", 2).alias("avg_rate_p_per_kwh"),
+    ).orderBy(F.desc("total_cost_gbp"), "device_id")
 
 
 def device_comparison(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """Energy, cost and a chart label per meter, largest consumer first."""
-    return (
-        device_totals(readings, tariffs, devices)
-        .select(
-            "device_id",
-            "property_type",
-            round_report("kwh", 1).alias("total_kwh"),
-            round_report("cost", 2).alias("total_cost_gbp"),
-            device_label("device_id", "property_type").alias("label"),
-        )
-        .orderBy(F.desc("total_kwh"), "device_id")
-    )
+    return comparison_of(_priced_meters(energy_by_rate(readings, tariffs), devices))
+
+
+def comparison_of(totals: DataFrame) -> DataFrame:
+    """:func:`device_comparison` from :func:`device_totals`."""
+    return totals.select(
+        "device_id",
+        "property_type",
+        round_report("kwh", 1).alias("total_kwh"),
+        round_report("cost", 2).alias("total_cost_gbp"),
+        device_label("device_id", "property_type").alias("label"),
+    ).orderBy(F.desc("total_kwh"), "device_id")
 
 
 def monthly_bills(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import clock
 from loadledger.functions.columns import ratio_if_positive
-from loadledger.functions.exact import exact_mean, exact_sum, millionths, round_report
+from loadledger.functions.exact import Tally, exact_mean, exact_sum, round_report
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.quantiles import exact_quantiles
 
@@ -13,35 +13,61 @@ LOAD_BANDS = {"p05_w": 0.05, "p50_w": 0.50, "p95_w": 0.95, "p99_w": 0.99}
 METER_LOAD_LEVELS = {"baseload_w": 0.10, "median_w": 0.50, "p95_w": 0.95}
 
 
+def _by_day_type(readings: DataFrame) -> DataFrame:
+    return clean_readings(readings).withColumn("day_type", clock.day_type("day_of_week"))
+
+
+def hourly_totals(readings: DataFrame, *keys: str) -> DataFrame:
+    """The normal readings summed by hour of day and ``keys``, which may include ``day_type``.
+
+    Several reports can be derived from one such table, and so from one scan.
+    """
+    return (
+        _by_day_type(readings)
+        .groupBy("hour_of_day", *keys)
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.max("wattage").alias("peak_w"),
+            Tally.of("wattage").stored("watts"),
+            Tally.of("kwh").stored("kwh"),
+        )
+    )
+
+
 def peak_by_hour(readings: DataFrame) -> DataFrame:
     """Mean and peak power for each hour of the day, over all meters, in hour order.
 
     ``avg_kwh`` is the mean energy of a reading times 1000: despite its name, it is in watt-hours.
     """
-    mean_watt_hours = F.sum(millionths("kwh")) / (F.count("*") * 1000.0)
+    return peaks_of(hourly_totals(readings))
+
+
+def peaks_of(totals: DataFrame) -> DataFrame:
+    """:func:`peak_by_hour` from :func:`hourly_totals`."""
+    count = F.sum("reading_count")
+    mean_kwh = round_report(Tally.merged("kwh").value(per=count), 7)
     return (
-        clean_readings(readings)
-        .groupBy(F.col("hour_of_day").alias("hour"))
+        totals.groupBy(F.col("hour_of_day").alias("hour"))
         .agg(
-            round_report(exact_mean("wattage"), 1).alias("avg_wattage_w"),
-            round_report(F.max("wattage"), 1).alias("peak_wattage_w"),
-            round_report(mean_watt_hours, 4).alias("avg_kwh"),
-            F.count("*").alias("reading_count"),
+            round_report(Tally.merged("watts").value(per=count), 1).alias("avg_wattage_w"),
+            round_report(F.max("peak_w"), 1).alias("peak_wattage_w"),
+            round_report(mean_kwh * 1000, 4).alias("avg_kwh"),
+            count.alias("reading_count"),
         )
         .orderBy("hour")
     )
 
 
-def _by_day_type(readings: DataFrame) -> DataFrame:
-    return clean_readings(readings).withColumn("day_type", clock.day_type("day_of_week"))
-
-
 def load_curve(readings: DataFrame) -> DataFrame:
     """Mean power by hour of day, as one series for weekdays and one for weekends."""
+    return curve_of(hourly_totals(readings, "day_type"))
+
+
+def curve_of(totals: DataFrame) -> DataFrame:
+    """:func:`load_curve` from :func:`hourly_totals` by day type."""
     return (
-        _by_day_type(readings)
-        .groupBy("hour_of_day", "day_type")
-        .agg(exact_mean("wattage").alias("avg_wattage"))
+        totals.groupBy("hour_of_day", "day_type")
+        .agg(Tally.merged("watts").value(per=F.sum("reading_count")).alias("avg_wattage"))
         .orderBy("hour_of_day", "day_type")
     )
 
@@ -99,8 +125,13 @@ def daily_energy(readings: DataFrame) -> DataFrame:
 
 def cumulative_energy(readings: DataFrame) -> DataFrame:
     """:func:`daily_energy` with each meter's running total, ``cum_kwh``."""
+    return with_running_energy(daily_energy(readings))
+
+
+def with_running_energy(days: DataFrame) -> DataFrame:
+    """Add ``cum_kwh`` to one row of ``daily_kwh`` per meter and date."""
     so_far = Window.partitionBy("device_id").orderBy("date")
-    return daily_energy(readings).withColumn("cum_kwh", exact_sum("daily_kwh", over=so_far))
+    return days.withColumn("cum_kwh", exact_sum("daily_kwh", over=so_far))
 
 
 def rolling_energy(readings: DataFrame) -> DataFrame:

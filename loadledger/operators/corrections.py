@@ -36,9 +36,10 @@ def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     originals, winners = readings, corrections
     if "delivery_id" in readings.columns:
         corrected = F.col("delivery_id").isNotNull()
-        rivals = readings.where(corrected).unionByName(corrections, allowMissingColumns=True)
+        stored = readings.where(corrected).withColumn("stored", F.lit(True))
+        rivals = stored.unionByName(corrections, allowMissingColumns=True)
         originals = readings.where(~corrected)
-        winners = latest_per_key(rivals, READING_KEY, DELIVERY_ORDER)
+        winners = latest_per_key(rivals, READING_KEY, [*DELIVERY_ORDER, "stored"]).drop("stored")
     untouched = lookup_join(originals, corrections.select(*READING_KEY), READING_KEY, "left_anti")
     return untouched.unionByName(winners, allowMissingColumns=True)
 

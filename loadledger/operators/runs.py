@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock
-from loadledger.functions.exact import MILLION, exact_mean, millionths, round_report
+from loadledger.functions.exact import Tally, exact_mean, round_report
 from loadledger.operators.consumption import hourly_loads
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.skew import lookup_join
@@ -81,30 +81,78 @@ def label_runs(flagged: DataFrame) -> DataFrame:
     return lookup_join(flagged, labels, ["device_id", "timestamp"])
 
 
-def summarize_runs(flagged: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
-    """One row per run of at least ``min_hours`` readings; ``window_end`` is its last reading."""
-    is_high = F.col("over_thresh") == 1
-    high_w, length = F.when(is_high, F.col("wattage")), F.sum("readings")
-    high_times = _with_run_group(
-        flagged,
-        is_high,
+def _high_measures() -> list[Column]:
+    """What a run needs to know about the high readings in a group."""
+    high_w = F.when(F.col("over_thresh") == 1, F.col("wattage"))
+    return [
         F.count(high_w).alias("readings"),
-        F.sum(millionths(high_w)).alias("microwatts"),
+        Tally.of(high_w).stored("watts"),
         F.max(high_w).alias("max_w"),
-    )
+    ]
+
+
+def _runs_of(pieces: DataFrame, first: str, last: str, min_hours: int) -> DataFrame:
+    length = F.sum("readings")
     return (
-        high_times.groupBy("device_id", "run_grp")
+        pieces.groupBy("device_id", "run_grp")
         .agg(
-            F.min("timestamp").alias("window_start"),
-            F.max("timestamp").alias("window_end"),
+            F.min(first).alias("window_start"),
+            F.max(last).alias("window_end"),
             length.alias("consecutive_hours"),
-            round_report(F.sum("microwatts") / (length * MILLION), 1).alias("avg_wattage_w"),
+            round_report(Tally.merged("watts").value(per=length), 1).alias("avg_wattage_w"),
             round_report(F.max("max_w"), 1).alias("max_wattage_w"),
         )
         .where(F.col("consecutive_hours") >= min_hours)
     )
 
 
+def summarize_runs(flagged: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
+    """One row per run of at least ``min_hours`` readings; ``window_end`` is its last reading."""
+    high_times = _with_run_group(flagged, F.col("over_thresh") == 1, *_high_measures())
+    return _runs_of(high_times, "timestamp", "timestamp", min_hours)
+
+
+def _unnumbered_runs(flagged: DataFrame, min_hours: int) -> DataFrame:
+    """:func:`summarize_runs` without ``run_grp``, which takes only one scan.
+
+    To tell runs apart it is enough to know at which times there was a low reading, not how many.
+    So a day's low readings on the hour shrink to one bit each before the first shuffle.
+    """
+    day = ["device_id", "date"]
+    is_low, hour_bit = F.col("over_thresh") == 0, F.expr("shiftleft(1, hour(timestamp))")
+    is_tallied = is_low & clock.is_on_the_hour("timestamp")
+    times = flagged.groupBy(
+        "device_id",
+        clock.reading_date("timestamp").alias("date"),
+        F.when(~is_tallied, F.col("timestamp")).alias("timestamp"),
+    ).agg(
+        F.bit_or(F.when(is_tallied, hour_bit).otherwise(0)).alias("low_hours"),
+        F.max((is_low & ~is_tallied).cast("int")).alias("other_low"),
+        *_high_measures(),
+    )
+    # The row of the tallied hours has no time, so it comes first.
+    so_far = Window.partitionBy(*day).orderBy("timestamp")
+    low_hours = F.max("low_hours").over(so_far).bitwiseAND(2 * hour_bit - 1)
+    high_time = F.when(F.col("readings") > 0, F.col("timestamp"))
+    pieces = (
+        times.withColumn("piece", F.bit_count(low_hours) + F.sum("other_low").over(so_far))
+        .groupBy(*day, "piece")
+        .agg(
+            F.sum(F.bit_count("low_hours") + F.col("other_low")).alias("lows"),
+            F.min(high_time).alias("first"),
+            F.max(high_time).alias("last"),
+            F.sum("readings").alias("readings"),
+            Tally.merged("watts").stored("watts"),
+            F.max("max_w").alias("max_w"),
+        )
+    )
+    by_date = Window.partitionBy("device_id").orderBy("date")
+    own_day = by_date.rangeBetween(Window.currentRow, Window.currentRow)
+    earlier_lows = F.sum("lows").over(by_date) - F.sum("lows").over(own_day)
+    numbered = pieces.withColumn("run_grp", earlier_lows + F.col("piece"))
+    return _runs_of(numbered.where("readings > 0"), "first", "last", min_hours).drop("run_grp")
+
+
 def strict_runs(
     readings: DataFrame, watts: float = THRESHOLD_W, min_hours: int = MIN_HOURS
 ) -> DataFrame:
@@ -136,5 +184,5 @@ def high_consumption(
     if strict:
         runs = strict_runs(readings, watts, min_hours)
     else:
-        runs = summarize_runs(flag_over_threshold(readings, watts), min_hours).drop("run_grp")
+        runs = _unnumbered_runs(flag_over_threshold(readings, watts), min_hours)
     return runs.orderBy(F.desc("consecutive_hours"), "device_id", "window_start").limit(limit)

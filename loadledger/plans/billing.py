@@ -23,4 +23,4 @@ def bill_months(
     """Bill the ``months`` (``yyyy-MM``), or all that have readings. Other months' bills stay."""
     readings = tables.readings if months is None else in_months(tables.readings, months)
     bills = monthly_bills(readings, tables.tariff_rates, tables.devices)
-    bills_table(store).overwrite_partitions(bills, months or ())
+    bills_table(store).rewrite(bills, months or ())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.clock import month_label
 from loadledger.operators.consumption import cumulative_energy
 from loadledger.operators.corrections import (
     apply_corrections,
@@ -14,10 +15,12 @@ from loadledger.operators.corrections import (
 from loadledger.operators.ordering import latest_per_key
 from loadledger.operators.prepare import incomplete_readings
 from loadledger.schemas import INPUT_TABLES
-from loadledger.sources.store import MONTH, MeterStore, in_months, with_month
+from loadledger.sources.store import MeterStore, in_months, with_month
 from loadledger.sources.stored_table import StoredTable
 from loadledger.workspace import materialize
 
+PART = "part"
+
 
 def merge_late_readings(store: MeterStore, late_feed: DataFrame) -> None:
     """Merge late rows into the stored readings, rewriting only the months that they fall in.
@@ -26,47 +29,68 @@ def merge_late_readings(store: MeterStore, late_feed: DataFrame) -> None:
     """
     rejected = store.table("rejected_late_readings", INPUT_TABLES["late_readings"])
     incomplete = incomplete_readings(late_feed)
-    rejected.append(incomplete.join(rejected.read(), "delivery_id", "left_anti"))
-    corrections = with_month(winning_corrections(late_feed))
-    months = store.readings.partitions_of(corrections)
-    merged = apply_corrections(store.readings.read_for_update(months), corrections)
-    store.readings.rewrite(merged, months)
+    rejected.append(incomplete.join(rejected.read_for_update(), "delivery_id", "left_anti"))
+    with store.with_new_ids(with_month(winning_corrections(late_feed))) as corrections:
+        months = store.readings.partitions_of(corrections)
+        merged = apply_corrections(store.readings.read_for_update(months), corrections)
+        store.readings.rewrite(merged, months)
 
 
 def daily_energy_table(store: MeterStore) -> StoredTable:
-    """Each meter's daily energy and running total, and whether a correction fell on the day."""
+    """Each meter's daily energy and running total, and whether a correction fell on the day.
+
+    It is laid out by a group of meters and a month, such as ``5_2021-01``. A correction changes its
+    meter's later months too, but no other group.
+    """
     schema = "device_id string, date date, daily_kwh double, cum_kwh double, corrected boolean"
-    return store.monthly_table("daily_energy", schema)
+    return store.table("daily_energy", f"{schema}, {PART} string", partition_by=(PART,))
 
 
-def build_daily_energy(store: MeterStore, readings: DataFrame) -> None:
-    """Build the daily energy table from scratch."""
+def _with_part(days: DataFrame, groups: int) -> DataFrame:
+    group = F.pmod(F.xxhash64("device_id"), groups)
+    return days.withColumn(PART, F.concat_ws("_", group, month_label("date")))
+
+
+def build_daily_energy(store: MeterStore, readings: DataFrame, groups: int = 8) -> None:
+    """Build the daily energy table from scratch, with the meters in so many ``groups``."""
+    table = daily_energy_table(store)
     days = cumulative_energy(readings).withColumn("corrected", F.lit(False))
-    daily_energy_table(store).overwrite(with_month(days, "date"))
+    table.overwrite(_with_part(days, groups).hint("rebalance", PART))
+    table.note("groups").write_text(str(groups))
 
 
 def refresh_daily_energy(store: MeterStore, readings: DataFrame, late_feed: DataFrame) -> None:
     """Update the daily energy table for ``late_feed``, with the result of a full rebuild.
 
     ``readings`` must include all earlier corrections, and may include these. Only the corrected
-    meter-days are computed from readings, and the months before the first stay untouched.
+    meter-days are computed from readings, and only the corrected meters' totals after them. Each
+    group of meters is rewritten from its first corrected month on; all other files stay.
     """
     table = daily_energy_table(store)
-    corrections = with_month(winning_corrections(late_feed))
-    corrected_months = table.partitions_of(corrections)
-    if not corrected_months:
-        return
+    groups = int(table.note("groups").read_text())
+    corrections = winning_corrections(late_feed)
     days = corrected_days(corrections)
-    in_reach = F.col(MONTH) >= corrected_months[0]
-    stored = table.read_for_update()
-    opening_totals = latest_per_key(
-        stored.where(~in_reach).join(days, "device_id", "left_semi"), ["device_id"], ["date"]
-    )
-    affected = materialize(on_days(in_months(readings, corrected_months), days))
+    corrected = [part.split("_") for part in table.partitions_of(_with_part(days, groups))]
+    first_month = dict(reversed(corrected))
+    if not first_month:
+        return
+    table.recover()
+    earlier, in_reach = [], []
+    for part in table.partitions():
+        group, month = part.split("_")
+        if group in first_month:
+            (earlier if month < first_month[group] else in_reach).append(part)
+
+    def of_corrected_meters(parts: list[str]) -> DataFrame:
+        return table.read(parts).join(days, "device_id", "left_semi")
+
+    affected = materialize(on_days(in_months(readings, {month for _, month in corrected}), days))
+    opening_totals = latest_per_key(of_corrected_meters(earlier), ["device_id"], ["date"])
     revised = revise_daily_energy(
-        stored.where(in_reach).unionByName(opening_totals),
+        of_corrected_meters(in_reach).unionByName(opening_totals),
         apply_corrections(affected, corrections),
         days,
     )
-    months = [month for month in table.partitions() if month >= corrected_months[0]]
-    table.rewrite(with_month(revised, "date").where(in_reach), months)
+    others = table.read(in_reach).join(days, "device_id", "left_anti")
+    rows = _with_part(revised, groups).where(~F.col(PART).isin(earlier)).unionByName(others)
+    table.rewrite(rows.hint("rebalance", PART), in_reach)

@@ -1,86 +1,144 @@
-"""Fill the meter store. Every check runs before the first stored table is replaced."""
+"""Fill the meter store. Every check runs before the first stored table is replaced.
 
-from pyspark.sql import DataFrame
+A feed is parsed once and written once: into a folder for each month and one for the rows that are
+rejected. Those folders are then moved into place.
+"""
+
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.operators.prepare import incomplete_readings, prepare_readings, with_default_label
+from loadledger.functions.clock import date_label, month_label
+from loadledger.operators.prepare import (
+    enrich_readings,
+    incomplete_readings,
+    prepare_readings,
+    with_default_label,
+)
 from loadledger.operators.profiling import table_counts
 from loadledger.operators.sampling import sample_readings
-from loadledger.operators.skew import lookup_join
-from loadledger.operators.validation import enforce_device_key, enforce_required
+from loadledger.operators.validation import (
+    enforce_device_key,
+    enforce_required,
+    has_required_values,
+)
 from loadledger.plans.concurrency import run_together
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES, TARIFF_TYPES
 from loadledger.sources.csv_feed import read_readings_csv
-from loadledger.sources.deliveries import good_lines, parse_deliveries, rejected_lines
-from loadledger.sources.store import MeterStore, with_month
-from loadledger.workspace import cached, materialize
+from loadledger.sources.deliveries import parse_deliveries, rejected_lines
+from loadledger.sources.files import StoragePath
+from loadledger.sources.lookups import LookupSource, load_devices, load_tariffs
+from loadledger.sources.store import LAST_ID, MONTH, MeterStore, with_ids, with_month
+from loadledger.sources.stored_table import StoredTable
+
+_REJECTED = "rejected"
 
 
 def storable_readings(feed: DataFrame) -> DataFrame:
-    """The complete rows of a feed, in the shape of the stored readings."""
-    return with_month(prepare_readings(with_default_label(feed).select(*FEED_COLUMNS)))
+    """The complete rows of a feed, in the shape of the stored readings and with ids from 1."""
+    return with_ids(with_month(prepare_readings(with_default_label(feed).select(*FEED_COLUMNS))))
 
 
 def rebuild_tables(
-    store: MeterStore, feed: DataFrame, tariffs: DataFrame, devices: DataFrame, strict: bool = False
+    store: MeterStore,
+    feed: DataFrame,
+    tariffs: LookupSource,
+    devices: LookupSource,
+    strict: bool = False,
 ) -> None:
     """Replace the readings, the tariff and the register, and quarantine incomplete readings.
 
     An unreadable feed, a tariff with a missing value or a register with a repeated id fails the
     load and leaves the three tables as they were. So does any incomplete reading, if the load is
-    ``strict``. The tariff and the register are copied first, so they may be the stored ones.
+    ``strict``. The tariff and the register may be the stored ones.
     """
-    checks = {
-        "tariff_rates": lambda: enforce_required(materialize(tariffs), TARIFF_TYPES),
-        "devices": lambda: enforce_device_key(materialize(devices)),
-    }
-    if strict:
-        checks["readings"] = lambda: enforce_required(with_default_label(feed), FEED_TYPES)
-    checked = run_together(store.spark, checks)
-    # This reads the whole feed, before anything that reports depend on is replaced.
-    store.rejected_readings.overwrite(incomplete_readings(feed))
-    store.loaded_files.clear()
-    writes = {
-        "readings": lambda: store.readings.overwrite(storable_readings(feed)),
-        "tariff_rates": lambda: store.tariff_rates.overwrite(checked["tariff_rates"]),
-        "devices": lambda: store.devices.overwrite(checked["devices"]),
-    }
-    run_together(store.spark, writes)
+    details = [name for name in ("source_file", "bad_record") if name in feed.columns]
+    rows = with_default_label(feed).select(*FEED_COLUMNS, *details)
+    with _loading(store, rows, has_required_values(FEED_TYPES), tariffs, devices) as rejected:
+        if strict:
+            enforce_required(rejected, FEED_TYPES)
+        store.rejected_readings.overwrite(rejected)
 
 
 def ingest_csv(
     store: MeterStore,
     feed_path: str,
-    tariffs: DataFrame,
-    devices: DataFrame,
+    tariffs: LookupSource,
+    devices: LookupSource,
     strict: bool = False,
-    multiline: bool = False,
 ) -> None:
-    """:func:`rebuild_tables` from a CSV file or a folder of them, which is parsed once."""
-    with cached(read_readings_csv(store.spark, feed_path, multiline)) as feed:
-        rebuild_tables(store, feed, tariffs, devices, strict)
+    """:func:`rebuild_tables` from a CSV file or a folder of them, then report what was loaded."""
+    rebuild_tables(store, read_readings_csv(store.spark, feed_path), tariffs, devices, strict)
+    load_summary(store)
 
 
 def ingest_deliveries(
-    store: MeterStore, files: DataFrame, tariffs: DataFrame, devices: DataFrame
+    store: MeterStore, files: DataFrame, tariffs: LookupSource, devices: LookupSource
 ) -> DataFrame:
     """:func:`rebuild_tables` from gateway files, each of which is taken whole or not at all.
 
     Returns the files that were refused for a bad line, as stored in ``refused_files``.
     """
-    with cached(parse_deliveries(files).drop("line")) as lines:
-        refused = store.save(
-            "refused_files",
-            lines.where(F.col("reason").isNotNull())
-            .groupBy("file_id", "file_name")
-            .agg(
-                F.count("*").alias("bad_lines"),
-                F.sort_array(F.collect_set("reason")).alias("reasons"),
-            ),
+    lines = (
+        parse_deliveries(files)
+        .where("faultless_file or reason is not null")
+        .select(*FEED_COLUMNS, F.struct("file_id", "file_name", "reason").alias("line"))
+    )
+    with _loading(store, lines, F.isnull("line.reason"), tariffs, devices) as bad_lines:
+        store.rejected_readings.clear()
+        refused = bad_lines.groupBy("line.file_id", "line.file_name").agg(
+            F.count("*").alias("bad_lines"),
+            F.sort_array(F.collect_set("line.reason")).alias("reasons"),
         )
-        accepted = lookup_join(good_lines(lines), refused, ["file_id"], "left_anti")
-        rebuild_tables(store, accepted, tariffs, devices)
-    return refused
+        return store.save("refused_files", refused)
+
+
+@contextmanager
+def _loading(
+    store: MeterStore,
+    feed: DataFrame,
+    is_good: Column,
+    tariffs: LookupSource,
+    devices: LookupSource,
+) -> Iterator[DataFrame]:
+    """Stage and check the three tables, and yield the feed's other rows with all their columns.
+
+    The tables are replaced when the block ends without an error.
+    """
+    spark, details = store.spark, feed.drop(*FEED_COLUMNS).schema
+    rows = with_ids(enrich_readings(feed)).withColumns(
+        {MONTH: F.when(is_good, month_label("timestamp")).otherwise(_REJECTED)}
+        | {name: F.when(~is_good, F.col(name)) for name in details.names}
+    )
+    with ExitStack() as stack:
+
+        def stage_readings() -> StoredTable:
+            table = replace(store.readings, schema=rows.schema.toNullable().toDDL())
+            return stack.enter_context(table.staged(rows))
+
+        def stage_tariffs() -> StoredTable:
+            copy = stack.enter_context(store.tariff_rates.staged(load_tariffs(spark, tariffs)))
+            enforce_required(copy.read(), TARIFF_TYPES)
+            return copy
+
+        def stage_devices() -> StoredTable:
+            copy = stack.enter_context(store.devices.staged(load_devices(spark, devices)))
+            enforce_device_key(copy.read())
+            return copy
+
+        lookups = {"tariff_rates": stage_tariffs, "devices": stage_devices}
+        staged = run_together(spark, {"readings": stage_readings} | lookups)
+        yield staged["readings"].read([_REJECTED])
+
+        StoragePath(spark, f"{staged['readings'].path}/{MONTH}={_REJECTED}").remove_folder()
+        store.loaded_files.clear()
+        store.device_records.clear()
+        store.readings.note(LAST_ID).write_text("")
+        for name, copy in staged.items():
+            getattr(store, name).replace_by(copy.path)
 
 
 def quarantine_lines(store: MeterStore, files: DataFrame) -> DataFrame:
@@ -89,16 +147,29 @@ def quarantine_lines(store: MeterStore, files: DataFrame) -> DataFrame:
 
 
 def load_summary(store: MeterStore) -> DataFrame:
-    """The row counts of the three tables. Also reports three random readings as a spot check."""
+    """Report the three tables' row counts, which it returns, and three random readings."""
     tables = store.meter_tables()
-    store.report("spot_check", sample_readings(tables.readings))
-    return table_counts(tables._asdict())
+    reports = {
+        "counts": lambda: store.report("row_counts", table_counts(tables._asdict())),
+        "sample": lambda: store.report("spot_check", sample_readings(tables.readings)),
+    }
+    return run_together(store.spark, reports)["counts"]
 
 
 def append_readings(store: MeterStore, feed: DataFrame) -> None:
     """Add a feed's complete rows to the readings, repeats included, and quarantine the others."""
-    writes = {
-        "readings": lambda: store.readings.append(storable_readings(feed)),
-        "rejected_readings": lambda: store.rejected_readings.append(incomplete_readings(feed)),
-    }
-    run_together(store.spark, writes)
+    with store.with_new_ids(storable_readings(feed)) as readings:
+        writes = {
+            "readings": lambda: store.readings.append(readings),
+            "rejected_readings": lambda: store.rejected_readings.append(incomplete_readings(feed)),
+        }
+        run_together(store.spark, writes)
+
+
+def append_deliveries_by_date(store: MeterStore, files: DataFrame) -> None:
+    """Add the good lines of gateway files to the readings, in one append per date of delivery."""
+    lines = parse_deliveries(files).where("reason is null").drop("line")
+    dated = with_month(enrich_readings(lines)).withColumn("day", date_label("delivered_at"))
+    with store.with_new_ids(dated.sortWithinPartitions("day")) as readings:
+        for (day,) in sorted(readings.select("day").distinct().collect()):
+            store.readings.append(readings.where(F.col("day") == day))

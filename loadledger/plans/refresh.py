@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.operators.billing import device_totals
 from loadledger.operators.profiling import stack_named
+from loadledger.operators.runs import MIN_HOURS, THRESHOLD_W
 from loadledger.plans.loading import ingest_csv
-from loadledger.plans.reporting import (
-    CONTROL_COLUMNS,
-    analytics_reports,
-    dashboard_datasets,
-    publish,
-)
+from loadledger.plans.reporting import CONTROL_COLUMNS, StandardOutputs, publish
 from loadledger.sources.dataset import MeterTables
 from loadledger.sources.files import StoragePath
+from loadledger.sources.lookups import LookupSource
 from loadledger.sources.store import MeterStore
-from loadledger.workspace import cached
 
 OUTPUTS = (*MeterTables._fields, "rejected_readings", *CONTROL_COLUMNS)
 
@@ -24,23 +19,23 @@ def full_refresh(
     spark: SparkSession,
     feed_path: str,
     output_folder: str,
-    tariffs: DataFrame,
-    devices: DataFrame,
+    tariffs: LookupSource,
+    devices: LookupSource,
     strict: bool = False,
-    multiline: bool = False,
+    watts: float = THRESHOLD_W,
+    min_hours: int = MIN_HOURS,
 ) -> DataFrame:
     """Rebuild everything in ``output_folder`` from the feed, and return its :func:`manifest`.
 
     Every stage replaces its outputs and reads only those of the stages before it, so after a stop
     the run is simply started again. A ``strict`` run fails on any incomplete reading and keeps the
-    old outputs; otherwise such readings go to ``rejected_readings``.
+    old outputs; otherwise such readings go to ``rejected_readings``. ``watts`` and ``min_hours``
+    say what counts as a run of high consumption.
     """
     store = MeterStore(spark, output_folder)
-    ingest_csv(store, feed_path, tariffs, devices, strict, multiline)
-    tables = store.meter_tables()
-    # Two outputs are built on these totals, and Spark serves both from the cache.
-    with cached(device_totals(*tables)):
-        publish(store, analytics_reports(tables) | dashboard_datasets(tables))
+    ingest_csv(store, feed_path, tariffs, devices, strict)
+    outputs = StandardOutputs(store.meter_tables())
+    publish(store, outputs.reports(watts, min_hours) | outputs.dashboard())
     return manifest(store)
 
 

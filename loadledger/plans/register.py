@@ -10,27 +10,27 @@ from loadledger.operators.register import (
     with_new_registrations,
 )
 from loadledger.operators.validation import enforce_device_key
-from loadledger.schemas import DEVICES
 from loadledger.sources.store import MeterStore
-from loadledger.sources.stored_table import StoredTable
-
-
-def device_records(store: MeterStore) -> StoredTable:
-    """Each meter's latest record with its version, removed meters included."""
-    schema = f"{DEVICES}, changed_at timestamp_ntz, update_id bigint, present boolean"
-    return store.table("device_records", schema)
 
 
 def open_register(store: MeterStore, devices: DataFrame) -> None:
     """Store a register as the state before any update."""
-    device_records(store).overwrite(opening_records(enforce_device_key(devices)))
+    enforce_device_key(devices)
+    store.device_records.clear()
+    store.devices.overwrite(devices)
 
 
 def merge_updates(store: MeterStore, updates: DataFrame) -> DataFrame:
-    """Merge log entries, in any order and any number of times; return the resulting register."""
-    table = device_records(store)
-    table.rewrite(latest_records(table.read_for_update(), updates))
-    return enforce_device_key(current_register(table.read()))
+    """Merge log entries into the register that the reports read, in any order and any number.
+
+    Returns that register, with each meter's last change.
+    """
+    table = store.device_records
+    records = table.read_for_update().unionByName(opening_records(store.devices.read_for_update()))
+    table.overwrite(latest_records(records, updates))
+    register = enforce_device_key(current_register(table.read()))
+    store.devices.overwrite(register)
+    return register
 
 
 def append_registrations(store: MeterStore, devices: DataFrame, updates: DataFrame) -> DataFrame:

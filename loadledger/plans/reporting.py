@@ -2,17 +2,19 @@
 
 import threading
 from collections.abc import Mapping
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions import clock
 from loadledger.functions.exact import exact_sum
 from loadledger.operators import anomalies, billing, consumption, runs
 from loadledger.operators.profiling import stack_named
 from loadledger.plans.concurrency import run_together
 from loadledger.sources.dataset import MeterTables
 from loadledger.sources.store import MeterStore
+from loadledger.workspace import materialize
 
 # The columns that a recipient adds up to check that an output arrived whole.
 CONTROL_COLUMNS = {
@@ -30,24 +32,51 @@ CONTROL_COLUMNS = {
 _VIEW_NAMES = threading.Lock()
 
 
-def analytics_reports(tables: MeterTables) -> dict[str, DataFrame]:
-    """The four standard reports by name. Nothing runs until one is used."""
-    return {
-        "peak_by_hour": consumption.peak_by_hour(tables.readings),
-        "high_consumption": runs.high_consumption(tables.readings),
-        "anomaly_by_week": anomalies.anomaly_by_week(tables.readings),
-        "cost_by_device": billing.cost_by_device(*tables),
-    }
-
-
-def dashboard_datasets(tables: MeterTables) -> dict[str, DataFrame]:
-    """The four chart-ready datasets by name. Nothing runs until one is used."""
-    return {
-        "load_curve": consumption.load_curve(tables.readings),
-        "anomaly_matrix": anomalies.anomaly_matrix(tables.readings),
-        "cumulative_energy": consumption.cumulative_energy(tables.readings),
-        "device_comparison": billing.device_comparison(*tables),
-    }
+class StandardOutputs:
+    """The reports and dashboard datasets of some tables, from as few scans as they allow.
+
+    One table of totals per meter and hour of day serves the peaks, the load curve and both cost
+    outputs. It is computed when the first of them is asked for.
+    """
+
+    def __init__(self, tables: MeterTables):
+        self._tables = tables
+
+    @cached_property
+    def _hours(self) -> DataFrame:
+        readings = self._tables.readings
+        return materialize(consumption.hourly_totals(readings, "device_id", "day_type"))
+
+    def _device_totals(self) -> DataFrame:
+        return billing.device_totals(self._hours, self._tables.tariff_rates, self._tables.devices)
+
+    def reports(
+        self, watts: float = runs.THRESHOLD_W, min_hours: int = runs.MIN_HOURS
+    ) -> dict[str, DataFrame]:
+        """The four standard reports by name."""
+        return {
+            "peak_by_hour": consumption.peaks_of(self._hours),
+            "high_consumption": runs.high_consumption(self._tables.readings, watts, min_hours),
+            "anomaly_by_week": anomalies.anomaly_by_week(self._tables.readings),
+            "cost_by_device": billing.costs_of(self._device_totals()),
+        }
+
+    def dashboard(self) -> dict[str, DataFrame]:
+        """The four chart-ready datasets by name."""
+        date = clock.reading_date("timestamp").alias("date")
+        days = materialize(
+            self._tables.readings.groupBy(date, "device_id").agg(
+                exact_sum(F.when(F.col("is_anomaly") == 0, F.col("kwh"))).alias("daily_kwh"),
+                F.sum("is_anomaly").alias("is_anomaly"),
+            )
+        )
+        weeks = days.withColumn("iso_week", clock.iso_week("date"))
+        return {
+            "load_curve": consumption.curve_of(self._hours),
+            "anomaly_matrix": anomalies.anomaly_matrix(weeks),
+            "cumulative_energy": consumption.with_running_energy(days.drop("is_anomaly").dropna()),
+            "device_comparison": billing.comparison_of(self._device_totals()),
+        }
 
 
 def publish(store: MeterStore, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ from loadledger.operators.prepare import enrich_readings
 from loadledger.operators.skew import lookup_join
 from loadledger.sources.deliveries import good_lines, parse_deliveries
 from loadledger.sources.store import MONTH, MeterStore, with_month
-from loadledger.workspace import cached, materialize
+from loadledger.workspace import materialize
 
 _FILE = ["file_id"]
 _DELIVERY_ORDER = ["delivered_at", "file_id"]
@@ -24,8 +24,9 @@ def load_newest_deliveries(store: MeterStore, files: DataFrame) -> None:
     keep their place.
     """
     record = store.loaded_files
-    new_files = files.join(record.read(), _FILE, "left_anti")
-    with cached(with_month(enrich_readings(good_lines(parse_deliveries(new_files))))) as new_rows:
+    new_files = files.join(record.read_for_update(), _FILE, "left_anti")
+    parsed = with_month(enrich_readings(good_lines(parse_deliveries(new_files))))
+    with store.with_new_ids(parsed) as new_rows:
         months_of_file = new_rows.groupBy(_FILE).agg(F.collect_set(MONTH).alias("months"))
         entries = materialize(new_files.drop("content").join(months_of_file, _FILE, "left"))
         if entries.isEmpty():

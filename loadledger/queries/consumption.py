@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.operators import consumption, peers, runs, sampling
+from loadledger.operators.runs import MIN_HOURS, THRESHOLD_W
 from loadledger.sources.dataset import Dataset
 
 
@@ -47,29 +48,37 @@ def meter_baseload(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.meter_baseload(Dataset(spark, data_dir).readings())
 
 
-def high_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_consumption(
+    spark: SparkSession, data_dir: str, watts: float = THRESHOLD_W, min_hours: int = MIN_HOURS
+) -> DataFrame:
     """The 20 longest runs of at least three readings above 800 W."""
-    return runs.high_consumption(Dataset(spark, data_dir).readings())
+    return runs.high_consumption(Dataset(spark, data_dir).readings(), watts, min_hours)
 
 
-def flag_over_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_over_threshold(
+    spark: SparkSession, data_dir: str, watts: float = THRESHOLD_W
+) -> DataFrame:
     """Every normal reading, flagged if it is above 800 W."""
-    return runs.flag_over_threshold(Dataset(spark, data_dir).readings())
+    return runs.flag_over_threshold(Dataset(spark, data_dir).readings(), watts)
 
 
-def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_runs(spark: SparkSession, data_dir: str, watts: float = THRESHOLD_W) -> DataFrame:
     """Every normal reading, flagged if it is above 800 W, with the number of its run."""
-    return runs.label_runs(runs.flag_over_threshold(Dataset(spark, data_dir).readings()))
+    return runs.label_runs(flag_over_threshold(spark, data_dir, watts))
 
 
-def summarize_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def summarize_runs(
+    spark: SparkSession, data_dir: str, watts: float = THRESHOLD_W, min_hours: int = MIN_HOURS
+) -> DataFrame:
     """All runs of at least three readings above 800 W."""
-    return runs.summarize_runs(runs.flag_over_threshold(Dataset(spark, data_dir).readings()))
+    return runs.summarize_runs(flag_over_threshold(spark, data_dir, watts), min_hours)
 
 
-def strict_high_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_high_consumption(
+    spark: SparkSession, data_dir: str, watts: float = THRESHOLD_W, min_hours: int = MIN_HOURS
+) -> DataFrame:
     """All stretches of at least three adjacent clock hours with a load above 800 W."""
-    return runs.strict_runs(Dataset(spark, data_dir).readings())
+    return runs.strict_runs(Dataset(spark, data_dir).readings(), watts, min_hours)
 
 
 def top_consumers(spark: SparkSession, data_dir: str) -> DataFrame:

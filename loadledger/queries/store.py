@@ -1,14 +1,21 @@
 """Loading the meter store, keeping it current, and publishing from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.exact import exact_sum
 from loadledger.operators.profiling import table_counts
-from loadledger.plans import corrections, loading, reporting, resends
+from loadledger.operators.runs import MIN_HOURS, THRESHOLD_W
+from loadledger.plans import corrections, live, loading, reporting, resends, retention
+from loadledger.plans.compaction import compact
 from loadledger.schemas import FEED_COLUMNS
 from loadledger.sources.dataset import Dataset
 from loadledger.sources.store import MONTH, new_store
+from loadledger.workspace import materialize
+
+KEEP_FROM = date(2021, 1, 15)
 
 ENERGY_BY_TYPE_AND_TIER = """
     WITH usage AS (
@@ -77,7 +84,7 @@ def refresh_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = data.readings()
     corrections.build_daily_energy(store, readings)
     corrections.refresh_daily_energy(store, readings, data.table("late_readings"))
-    return corrections.daily_energy_table(store).read().drop(MONTH)
+    return corrections.daily_energy_table(store).read().drop(corrections.PART)
 
 
 def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,16 +94,63 @@ def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return resends.stored_files(store)
 
 
-def analytics_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_reading_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the gateway files day by day, merge the small files, and show each month's state."""
+    store = new_store(spark, "compaction")
+    loading.append_deliveries_by_date(store, Dataset(spark, data_dir).table("feed_files"))
+    before = materialize(store.readings.file_counts().selectExpr(MONTH, "files AS files_before"))
+    compact(store.readings)
+    contents = (
+        store.readings.read()
+        .groupBy(MONTH)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("device_id").alias("meters"),
+            exact_sum("kwh").alias("total_kwh"),
+        )
+    )
+    after = store.readings.file_counts().toDF(MONTH, "files_after", "bytes_after")
+    return contents.join(before, MONTH).join(after, MONTH)
+
+
+def apply_retention(spark: SparkSession, data_dir: str, cutoff: date = KEEP_FROM) -> DataFrame:
+    """Shrink old readings to daily totals and anonymise removed meters; show what is kept how."""
+    data, store = Dataset(spark, data_dir), new_store(spark, "retention")
+    store.readings.overwrite(loading.storable_readings(data.table("readings")))
+    retention.apply_retention(store, cutoff, retention.removed_meters(data.table("device_updates")))
+    return retention.retained_energy(store)
+
+
+def live_store_reports(
+    spark: SparkSession,
+    data_dir: str,
+    watts: float = THRESHOLD_W,
+    min_hours: int = MIN_HOURS,
+    statement: str = ENERGY_BY_TYPE_AND_TIER,
+) -> DataFrame:
+    """Feed one store by batch, stream, corrections and register updates, and report from it."""
+    store = new_store(spark, "live")
+    live.bring_up_to_date(store, Dataset(spark, data_dir))
+    tables = store.meter_tables()
+    outputs = reporting.StandardOutputs(tables).reports(watts, min_hours)
+    published = reporting.publish(store, outputs | {"answer": reporting.run_sql(tables, statement)})
+    costs = published["cost_by_device"].join(live.rows_by_origin(store), "device_id")
+    return costs.orderBy(F.desc("total_cost_gbp"), "device_id")
+
+
+def analytics_reports(
+    spark: SparkSession, data_dir: str, watts: float = THRESHOLD_W, min_hours: int = MIN_HOURS
+) -> DataFrame:
     """Write the four standard reports, and list their row counts and control totals."""
-    reports = reporting.analytics_reports(Dataset(spark, data_dir).meter_tables())
+    tables = Dataset(spark, data_dir).meter_tables()
+    reports = reporting.StandardOutputs(tables).reports(watts, min_hours)
     published = reporting.publish(new_store(spark, "reports"), reports)
     return reporting.control_totals(published, "report")
 
 
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four chart-ready datasets, and list their row counts and control totals."""
-    datasets = reporting.dashboard_datasets(Dataset(spark, data_dir).meter_tables())
+    datasets = reporting.StandardOutputs(Dataset(spark, data_dir).meter_tables()).dashboard()
     published = reporting.publish(new_store(spark, "dashboard"), datasets)
     return reporting.control_totals(published, "dataset")
 

@@ -1,14 +1,14 @@
 """The CSV interchange format: files of any size with a header and the six feed columns."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.clock import whole_second
+from loadledger.functions.columns import ColumnOrName, computed_once
+from loadledger.operators.skew import lookup_join
 from loadledger.operators.validation import ValidationError, has_required_values
 from loadledger.schemas import FEED, FEED_COLUMNS, FEED_TYPES
-from loadledger.sources.deliveries import header_layout
+from loadledger.sources.fields import INTERCHANGE_FORMATS, header_layout, typed_value
 from loadledger.workspace import materialize
 
 # Standard quoting, and no trimming in either direction.
@@ -21,6 +21,10 @@ _DIALECT = {
 # With a null marker that never occurs, an empty field reads as null but "" stays empty text.
 _READ_OPTIONS = _DIALECT | {"nullValue": "\0"}
 
+_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,\n]*+),'
+_MOST_LINES_PER_RECORD = 100
+_FILE = ("source_file", "header", "layout")
+
 
 def write_readings_csv(feed: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write the feed columns unchanged and in row order, as files that each have a header."""
@@ -44,72 +48,118 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_readings_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of them, binding each file's columns by its own header.
 
-    Returns the six typed columns, ``source_file`` and ``bad_record``. A value that doesn't fit its
-    type is null, as are all values of a record with the wrong number of fields; ``bad_record`` then
-    holds the record's text, and is null for complete rows. A missing ``is_anomaly`` column reads
-    as 0. Large files are split among tasks, unless ``multiline`` allows line breaks in quotes.
+    Returns the six typed columns, ``source_file`` and ``bad_record``. A value that isn't strictly
+    of its type is null, as are all values of a record with the wrong number of fields or from a
+    file without a header; ``bad_record`` then holds the record's text, and is null for complete
+    rows. A missing ``is_anomaly`` column reads as 0. Empty lines and repeats of the header are
+    skipped.
+
+    A first pass, which parses nothing, finds each file's header and whether a quoted field runs
+    over a line end. Such a file's lines are put together by one task; other files are split among
+    tasks.
     """
-    files = materialize(_file_layouts(spark, path))
-    layouts = [row.layout for row in files.groupBy("layout").count().orderBy("count").collect()]
-    if not layouts:
+    lines = _lines(spark, path)
+    files = materialize(_file_formats(lines))
+    headers, multiline = files.agg(F.count("header"), F.bool_or("multiline")).first()
+    if not headers:
         raise ValidationError(f"no feed was delivered: {path} holds not even a header")
+    lines = lookup_join(lines, files, ["file"])
+    records = lines.where("not multiline").select(*_FILE, "line")
+    if multiline:
+        records = records.unionByName(_joined_lines(lines.where("multiline")))
+    return _parsed(records)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line``, with any carriage return, and its ``place`` in its ``source_file``."""
+    split = F.col("_metadata.file_block_start").alias("split")
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.struct(split, F.monotonically_increasing_id().alias("number")).alias("place"),
+        F.col("value").alias("line"),
+    )
+
 
-    # Only the files that depart from the most common layout have to be listed by name.
-    *unusual, usual = layouts
-    parts, is_usual = [], F.lit(True)
-    for layout in unusual:
-        matching = files.where(F.array("layout.*") == F.lit(list(layout)))
-        has_layout = F.col("source_file").isin([file.source_file for file in matching.collect()])
-        parts.append(_read_layout(spark, path, layout, multiline).where(has_layout))
-        is_usual &= ~has_layout
-    parts.append(_read_layout(spark, path, usual, multiline).where(is_usual))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _file_layouts(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's header layout. Spark's reader would apply the first header to all files."""
-    fields = F.regexp_extract_all(F.concat("header", F.lit(",")), F.lit('("[^"]*"|[^,]*),'))
-    names = F.transform(fields, lambda field: F.btrim(field, F.lit('"')))
+def _trimmed(line: ColumnOrName) -> Column:
+    return F.rtrim(line, F.lit("\r"))
+
+
+def _is_unbalanced(line: Column) -> Column:
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.contains('"') & (quotes % 2 == 1)
+
+
+def _file_formats(lines: DataFrame) -> DataFrame:
+    """Each file's ``header``, its first line that names the meter, and if it is ``multiline``."""
+    line = F.col("line")
     # Lines that can't be a header all count as one, which reduces a file to two or three rows.
-    possible_header = F.when(F.col("value").contains("device_id"), F.col("value")).otherwise("")
+    possible_header = F.when(line.contains("device_id") & (F.col("place.split") == 0), line)
+    header = F.min_by(_trimmed(line), F.when(line.isNotNull(), F.col("number")))
     return (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.monotonically_increasing_id().alias("position"),
-            possible_header.alias("line"),
-        )
-        .groupBy("source_file", "line")
-        .agg(F.min("position").alias("position"))
-        .groupBy("source_file")
-        .agg(F.min_by("line", "position").alias("header"))
-        .select("source_file", header_layout(names).alias("layout"))
+        lines.groupBy("file", possible_header.alias("line"))
+        .agg(F.min("place.number").alias("number"), F.bool_or(_is_unbalanced(line)).alias("odd"))
+        .groupBy("file")
+        .agg(header.alias("header"), F.bool_or("odd").alias("multiline"))
+        .withColumn("layout", header_layout(F.transform(_fields(F.col("header")), _unquoted)))
     )
 
 
-def _read_layout(spark: SparkSession, path: str, layout: Row, multiline: bool) -> DataFrame:
-    """All files as if they had one layout. A filter on ``source_file`` skips files unopened."""
-    names = {layout[name]: name for name in FEED_COLUMNS}
-    fields = [names.get(position, f"extra_{position}") for position in range(1, layout.width + 1)]
-    records = (
-        spark.read.schema(", ".join(f"`{name}` string" for name in [*fields, "malformed"]))
-        # A parser that skips unused columns can't count the fields.
-        .options(**_READ_OPTIONS, columnPruning=False)
-        .csv(path, multiLine=multiline, columnNameOfCorruptRecord="malformed")
-        .withColumn("source_file", F.col("_metadata.file_path"))
+def _fields(record: Column) -> Column:
+    """A record's fields, still quoted. They end early where the quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    """A field's text. An empty field is null, unless it is quoted."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines from one with an unbalanced quote to the next such line.
+
+    If they are too far apart or don't make a record, the quote was a stray one. They then stay
+    single lines, so that one damaged line takes no others with it.
+    """
+    in_order = Window.partitionBy("source_file").orderBy("place")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    number, odd, odd_before = F.col("number"), _is_unbalanced(F.col("line")), F.col("odd_before")
+    in_reach = (number - F.col("last_odd") < _MOST_LINES_PER_RECORD).eqNullSafe(True)
+    # The quotes are paired afresh wherever the last unbalanced one is out of reach.
+    paired_since = F.max(F.when(odd & ~in_reach, odd_before)).over(before)
+    continues = in_reach & ((odd_before - paired_since) % 2 == 1)
+    whole = F.array_join("lines", "\n")
+    is_record = F.size(_fields(_trimmed(whole))) == F.col("layout.width")
+    return (
+        lines.withColumn("number", F.row_number().over(in_order))
+        .withColumn("odd_before", F.count_if(odd).over(before))
+        .withColumn("last_odd", F.max(F.when(odd, number)).over(before))
+        .withColumn("first", F.when(continues, F.col("last_odd")).otherwise(number))
+        .groupBy(*_FILE, "first")
+        .agg(F.sort_array(F.collect_list(F.struct(number, "line")))["line"].alias("lines"))
+        .withColumn("line", F.explode(F.when(is_record, F.array(whole)).otherwise(F.col("lines"))))
+        .select(*_FILE, "line")
     )
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    record, layout = _trimmed("line"), F.col("layout")
     values = {}
     for name, kind in FEED_TYPES.items():
-        default = F.lit(0 if name == "is_anomaly" else None)
-        text = F.col(name) if layout[name] else default
-        values[name] = F.when(F.col("malformed").isNull(), text.try_cast(kind))
-    record = F.coalesce("malformed", F.array_join(F.array(*fields), ",", ""))
-    return records.withColumns(values | {"record": record}).select(
-        *FEED_COLUMNS,
-        "source_file",
-        F.when(~has_required_values(FEED_TYPES), F.col("record")).alias("bad_record"),
+        text = _unquoted(F.get("fields", layout[name] - 1))
+        values[name] = typed_value(text, kind, INTERCHANGE_FORMATS)
+    values["is_anomaly"] = F.when(layout["is_anomaly"] == 0, 0).otherwise(values["is_anomaly"])
+    typed = F.struct(*(value.alias(name) for name, value in values.items()))
+    bad_record = F.when(~has_required_values(FEED_TYPES), record).alias("bad_record")
+    return (
+        records.where((record != "") & ~record.eqNullSafe(F.col("header")))
+        .withColumn("fields", computed_once(_fields(record)))
+        .withColumn("values", computed_once(F.when(F.size("fields") == layout["width"], typed)))
+        .select("*", "values.*")
+        .select(*FEED_COLUMNS, "source_file", bad_record)
     )

@@ -8,20 +8,10 @@ file. A file without ``is_anomaly`` has normal readings only.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.functions.columns import computed_once
+from loadledger.functions.columns import computed_once, is_finite
 from loadledger.operators.skew import on_all_cores
-from loadledger.operators.validation import has_required_values
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES
-
-# Spark's casts also accept padding, suffixes such as "1.5f" and partial dates; these don't.
-_FIELD_PATTERNS = {
-    "timestamp_ntz": r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z",
-    "double": r"\A[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
-    "int": r"\A[+-]?\d++\z",
-}
-
-LARGE_FILE_BYTES = 2**20
-_LINES_PER_BLOCK = 2_000
+from loadledger.sources.fields import GATEWAY_FORMATS, header_layout, typed_value
 
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,57 +35,50 @@ def _as_deliveries(texts: DataFrame) -> DataFrame:
     )
 
 
-def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def parse_deliveries(files: DataFrame) -> DataFrame:
     """One row per data line: its file, its text, its six typed values and a ``reason``.
 
     The reason is null for a good line. Otherwise it is ``field_count`` or the name of the first
-    column that is missing or invalid. An ordinary file is parsed by one task; the lines of a large
-    one are spread over several.
+    column that is missing or invalid. ``faultless_file`` says whether all lines of the file are
+    good. A file is one row, so that takes neither a second scan nor a shuffle.
     """
-    is_large = F.octet_length("content") > large_file_bytes
-    spread = _data_lines(files.where(is_large)).repartition(
-        "file_id", F.floor(F.col("line_number") / _LINES_PER_BLOCK)
-    )
-    values = F.struct(*(_typed_field(name).alias(name) for name in FEED_COLUMNS))
-    reason = F.coalesce(
-        F.when(F.size("fields") != F.col("layout.width"), "field_count"),
-        *(F.when(~has_required_values({name: kind}), name) for name, kind in FEED_TYPES.items()),
+    text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    data_lines = F.slice("lines", 2, F.size("lines"))
+    split = F.transform(
+        data_lines, lambda line: F.struct(line.alias("line"), F.split(line, ",").alias("fields"))
     )
+    faultless = F.forall("parsed", lambda line: line["reason"].isNull())
     return (
-        _data_lines(on_all_cores(files.where(~is_large)))
-        .unionByName(spread)
-        .withColumn("fields", F.split("line", ","))
-        .withColumn("values", computed_once(values))
-        .select("*", "values.*")
-        .select("file_id", "file_name", "line", *FEED_COLUMNS, reason.alias("reason"))
+        on_all_cores(files)
+        .withColumn("lines", computed_once(F.array_remove(F.split(text, "\n"), "")))
+        .withColumn("layout", computed_once(header_layout(F.split(F.get("lines", 0), ","))))
+        .withColumn("parsed", computed_once(F.transform(F.transform(split, _typed), _judged)))
+        .withColumn("faultless_file", faultless)
+        .select("file_id", "file_name", "delivered_at", F.inline("parsed"), "faultless_file")
     )
 
 
-def header_layout(names: Column) -> Column:
-    """A header's ``width`` and each feed column's position in it, from 1; 0 if it is absent."""
-    positions = (F.array_position(names, name).cast("int").alias(name) for name in FEED_COLUMNS)
-    return F.struct(F.size(names).alias("width"), *positions)
+def _typed(line: Column) -> Column:
+    """A split line's value for each column; null if it is missing or isn't of the column's type."""
+    values = {}
+    for name, kind in FEED_TYPES.items():
+        text = F.get(line["fields"], F.col("layout")[name] - 1)
+        values[name] = typed_value(text, kind, GATEWAY_FORMATS)
+    unlabelled = F.col("layout.is_anomaly") == 0
+    values["is_anomaly"] = F.when(unlabelled, 0).otherwise(values["is_anomaly"])
+    values["device_id"] = F.when(values["device_id"] != "", values["device_id"])
+    miscounted = F.when(F.size(line["fields"]) != F.col("layout.width"), "field_count")
+    named = {"line": line["line"], **values, "reason": miscounted}
+    return F.struct(*(value.alias(name) for name, value in named.items()))
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
-    text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
-    numbered_lines = F.posexplode("lines").alias("line_number", "line")
-    return (
-        files.withColumn("lines", computed_once(F.array_remove(F.split(text, "\n"), "")))
-        .withColumn("layout", computed_once(header_layout(F.split(F.get("lines", 0), ","))))
-        .select("file_id", "file_name", "layout", numbered_lines)
-        .where(F.col("line_number") > 0)
-    )
-
+def _judged(line: Column) -> Column:
+    def is_bad(name: str) -> Column:
+        is_number = FEED_TYPES[name] == "double"
+        return ~is_finite(line[name]).eqNullSafe(True) if is_number else line[name].isNull()
 
-def _typed_field(name: str) -> Column:
-    """The line's value for a column; null if it is missing or isn't of the column's type."""
-    kind, position = FEED_TYPES[name], F.col("layout")[name]
-    text = F.get("fields", position - 1)
-    if kind == "string":
-        return F.when(text != "", text)
-    value = F.when(text.rlike(_FIELD_PATTERNS[kind]), text.try_cast(kind))
-    return F.when(position == 0, 0).otherwise(value) if name == "is_anomaly" else value
+    faults = (F.when(is_bad(name), name) for name in FEED_COLUMNS)
+    return line.withField("reason", F.coalesce(line["reason"], *faults))
 
 
 def good_lines(lines: DataFrame) -> DataFrame:

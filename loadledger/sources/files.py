@@ -7,7 +7,8 @@ class StoragePath:
     """A path on whatever file system the session is configured for."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._spark, self._location = spark, location
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -16,6 +17,9 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def child(self, name: str) -> "StoragePath":
+        return StoragePath(self._spark, f"{self._location}/{name}")
+
     def child_names(self) -> list[str]:
         """The names in this folder; none if it doesn't exist."""
         if not self.exists():
@@ -39,6 +43,22 @@ class StoragePath:
         finally:
             stream.close()
 
+    def move_to(self, target: "StoragePath") -> None:
+        """Rename this file or folder to a path that doesn't exist yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"can't move {self._location} to {target._location}")
+
+    def move_data_into(self, target: "StoragePath") -> None:
+        """Move this folder's data files and subfolders into ``target``, beside what is there."""
+        for name in self.child_names():
+            if not name.startswith(("_", ".")):
+                source, destination = self.child(name), target.child(name)
+                if not destination.exists():
+                    source.move_to(destination)
+                elif not source.is_file():
+                    source.move_data_into(destination)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

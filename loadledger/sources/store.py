@@ -1,20 +1,24 @@
 """The meter store: the stored readings, tariff and register under one root folder."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger import schemas
 from loadledger.functions.clock import month_label
 from loadledger.sources.dataset import MeterTables
 from loadledger.sources.stored_table import StoredTable
-from loadledger.workspace import new_work_folder
+from loadledger.workspace import new_work_folder, temporary_copy
 
 log = logging.getLogger(__name__)
 
 MONTH = "reading_month"
+# The note beside the readings that holds the greatest id given out since they were loaded.
+LAST_ID = "last_id"
 
 _ROWS_LOGGED = 20
 
@@ -32,7 +36,12 @@ def with_month(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     return rows.withColumn(MONTH, month_label(time))
 
 
-def in_months(readings: DataFrame, months: Sequence[str]) -> DataFrame:
+def with_ids(rows: DataFrame, after: int = 0) -> DataFrame:
+    """Add a distinct ``id`` above ``after``, without a shuffle. It is fixed only once written."""
+    return rows.withColumn("id", F.monotonically_increasing_id() + (after + 1))
+
+
+def in_months(readings: DataFrame, months: Iterable[str]) -> DataFrame:
     """The readings of some months (``yyyy-MM``). Of stored readings, only those files are read."""
     by_month = readings if MONTH in readings.columns else with_month(readings)
     return by_month.where(by_month[MONTH].isin(list(months)))
@@ -55,12 +64,13 @@ class MeterStore:
         table.overwrite(rows)
         return table.read()
 
-    def report(self, name: str, rows: DataFrame) -> None:
-        """Store a job's findings about its own run, and put the first of them in the log."""
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """:meth:`save` a job's findings about its own run, and put the first of them in the log."""
         stored = self.save(name, rows)
         if log.isEnabledFor(logging.INFO):
             for row in stored.take(_ROWS_LOGGED):
                 log.info("%s: %s", name, row.asDict())
+        return stored
 
     def monthly_table(self, name: str, schema: str, sort_by: tuple[str, ...] = ()) -> StoredTable:
         """A table in the store that is laid out by month."""
@@ -70,7 +80,7 @@ class MeterStore:
     @property
     def readings(self) -> StoredTable:
         provenance = ", ".join(f"{name} {kind}" for name, kind in _PROVENANCE.items())
-        schema = f"{schemas.ENRICHED_READINGS}, {provenance}"
+        schema = f"id bigint, {schemas.ENRICHED_READINGS}, {provenance}"
         return self.monthly_table("readings", schema, sort_by=("device_id", "timestamp"))
 
     @property
@@ -94,6 +104,21 @@ class MeterStore:
     def devices(self) -> StoredTable:
         return self.table("devices", schemas.DEVICES)
 
+    @property
+    def device_records(self) -> StoredTable:
+        """Each meter's latest record with its version, removed meters included."""
+        schema = f"{schemas.DEVICES}, changed_at timestamp_ntz, update_id bigint, present boolean"
+        return self.table("device_records", schema)
+
+    @contextmanager
+    def with_new_ids(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """A copy of ``rows``, each with an ``id`` that no stored reading has. Ids have gaps."""
+        note = self.readings.note(LAST_ID)
+        last = note.read_text() or self.readings.read_for_update().agg(F.max("id")).first()[0] or 0
+        with temporary_copy(with_ids(rows, after=int(last))) as numbered:
+            note.write_text(str(numbered.agg(F.max("id")).first()[0] or last))
+            yield numbered
+
     def meter_tables(self) -> MeterTables:
         """The three tables as they are stored now."""
         readings = self.readings.read().drop(*_PROVENANCE)

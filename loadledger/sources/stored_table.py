@@ -2,19 +2,31 @@
 
 The folder is plain Parquet in Spark's usual layout, so any tool can read it. A table has one writer
 at a time.
+
+Every change is first written in full beside the table, then noted as pending, and only then put in
+place. A stop before the note leaves the old rows. After it, reading fails until the next writer has
+finished the change, so nobody gets a part of the rows.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger.sources.files import StoragePath
 from loadledger.workspace import temporary_copy
 
+_EMPTIED = "_emptied"
+
+
+class IncompleteTableError(RuntimeError):
+    """A change to the table is under way, or was cut short."""
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -32,22 +44,24 @@ class StoredTable:
     sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return StoragePath(self.spark, self.path).exists()
+        return self._at(self.path).exists()
 
     def partitions(self) -> list[str]:
         """The partitions that are stored."""
         if not self.partition_by:
             return []
         prefix = f"{self.partition_by[0]}="
-        names = StoragePath(self.spark, self.path).child_names()
+        names = self._at(self.path).child_names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to. They are days or months, so there are few."""
+        """The partitions that ``rows`` belong to. They follow the calendar, so there are few."""
         return sorted(row[0] for row in rows.select(self.partition_by[0]).distinct().collect())
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some partitions. A table that was never written is empty."""
+        if self.note("pending").read_text():
+            raise IncompleteTableError(f"{self.path} is being changed; if no job runs, rerun it")
         if partitions is None:
             folders = [self.path] if self.exists() else []
         else:
@@ -63,64 +77,43 @@ class StoredTable:
         self.recover()
         return self.read(partitions)
 
+    def file_counts(self) -> DataFrame:
+        """Each partition with its number of data ``files`` and their ``bytes``."""
+        name, listing = self.partition_by[0], self.spark.read.format("binaryFile")
+        files = listing.load([self.path] if self.exists() else [], recursiveFileLookup=True)
+        return files.groupBy(F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).alias(name)).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._clear_pending()
-        self._writer(rows, "static").parquet(self.path, mode="overwrite")
+        """Make ``rows``, which may come from the table itself, the whole table."""
+        with self.staged(rows) as staged:
+            self.replace_by(staged.path)
 
     def clear(self) -> None:
         """Leave the table without rows."""
         if self.exists():
             self.overwrite(self._no_rows())
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
-        """Replace the partitions that ``rows`` belong to, and empty the rest of ``partitions``."""
-        self._writer(rows, "dynamic").parquet(self.path, mode="overwrite")
-        if not partitions:
-            return
-        stored = set(partitions).intersection(self.partitions())
-        for value in stored.difference(self.partitions_of(rows)):
-            nothing = self._no_rows().drop(*self.partition_by)
-            nothing.write.parquet(self._folder(value), mode="overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files."""
+    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
+        """Add ``rows``, unless ``batch``, a stream's name and a number, was its last one added."""
         self.recover()
-        self._writer(rows, "static").parquet(self.path, mode="append")
+        notes = {} if batch is None else {batch[0]: str(batch[1])}
+        if any(self.note(stream).read_text() == number for stream, number in notes.items()):
+            return
+        with self.staged(rows) as staged:
+            self._commit({"staged": staged.path, "notes": notes})
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
-        """Replace ``partitions``, or an unpartitioned table, by rows that were derived from them.
-
-        The rows may also open new partitions, but must not fall into other stored ones.
+        """Replace the partitions that ``rows`` belong to, and empty the rest of ``partitions``.
 
-        An overwrite that stops half-way would lose the old rows before the new ones exist. So the
-        new rows are first written beside the table and noted as pending. From then on, the next
-        writer finishes the rewrite if this one doesn't.
+        The rows may be derived from those partitions. An unpartitioned table is replaced whole.
         """
-        at_risk = set(partitions) & set(self.partitions()) if self.partition_by else self.exists()
-        if not at_risk:
-            self.append(rows)
-            return
-        name = uuid.uuid4().hex
-        staged = self._staged(name)
-        self._conform(rows).write.parquet(staged, mode="errorifexists")
-        note = {"staged": name, "partitions": list(partitions)}
-        self._pending_note().write_text(json.dumps(note))
-        self.recover()
-        StoragePath(self.spark, staged).remove_folder()
-
-    def recover(self) -> None:
-        """Put the rows of a pending rewrite in place, if there is one."""
-        text = self._pending_note().read_text()
-        if not text:
+        if not self.partition_by:
+            self.overwrite(rows)
             return
-        note = json.loads(text)
-        rows = self.spark.read.schema(self.schema).parquet(self._staged(note["staged"]))
-        if self.partition_by:
-            self.overwrite_partitions(rows, note["partitions"])
-        else:
-            self._writer(rows, "static").parquet(self.path, mode="overwrite")
-        self._clear_pending()
+        with self.staged(rows) as staged:
+            self.replace_partitions_by(staged.path, partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, or add them.
@@ -133,17 +126,104 @@ class StoredTable:
             kept = self.read_for_update(partitions).join(changes, list(keys), "left_anti")
             self.rewrite(kept.unionByName(changes), partitions)
 
-    def compact(self, partitions: Sequence[str]) -> None:
-        """Merge the small files that many appends have left in some partitions."""
-        rows = self.read_for_update(partitions).hint("rebalance", *self.partition_by)
-        self.rewrite(rows, partitions)
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator["StoredTable"]:
+        """``rows`` written beside the table and in its layout, to be checked and put in place."""
+        self.recover()
+        copy = replace(self, path=f"{self.path}.staged/{uuid.uuid4().hex}")
+        try:
+            self._writer(rows, "static").parquet(copy.path, mode="errorifexists")
+            yield copy
+        finally:
+            if not self._promise(copy.path).read_text():
+                self._at(copy.path).remove_folder()
+
+    def replace_by(self, staged: str) -> None:
+        """Make the files in a :meth:`staged` folder the whole table, by moving them."""
+        self._commit({"staged": staged, "whole": True})
+
+    def replace_partitions_by(
+        self,
+        staged: str,
+        partitions: Sequence[str],
+        *others: tuple["StoredTable", str, Sequence[str]],
+    ) -> None:
+        """Like :meth:`rewrite`, from a :meth:`staged` folder.
+
+        ``others`` are such changes to further tables. Either none of the changes happens, or this
+        table's next writer finishes them all.
+        """
+        more = [
+            {"table": [table.path, table.schema, table.partition_by], **table._change(*change)}
+            for table, *change in others
+        ]
+        self._commit(self._change(staged, partitions) | {"others": more})
+
+    def recover(self) -> None:
+        """Finish the pending change, if there is one."""
+        pending = self.note("pending")
+        if text := pending.read_text():
+            self._apply(json.loads(text))
+            pending.write_text("")
+
+    def note(self, name: str) -> StoragePath:
+        """A small file beside the table, in which its writer keeps something between runs."""
+        return self._at(f"{self.path}.staged/{name}.json")
+
+    def _change(self, staged: str, partitions: Sequence[str]) -> dict:
+        """Files can simply be moved in if they replace all stored partitions or none."""
+        stored = set(self.partitions())
+        replaced = stored.intersection([*partitions, *replace(self, path=staged).partitions()])
+        if replaced and replaced == stored:
+            return {"staged": staged, "whole": True}
+        return {"staged": staged, "partitions": sorted(replaced)}
+
+    def _commit(self, change: dict) -> None:
+        self.recover()
+        promises = [self._promise(each["staged"]) for each in (change, *change.get("others", []))]
+        for promise in promises:
+            promise.write_text(self.path)
+        self.note("pending").write_text(json.dumps(change))
+        self.recover()
+        for promise in promises:
+            promise.write_text("")
+
+    def _promise(self, staged: str) -> StoragePath:
+        """A mark that keeps a staged folder from being removed while a change still needs it."""
+        return self._at(f"{staged}/_promised")
+
+    def _apply(self, change: dict) -> None:
+        """Put a change in place. Each step can be repeated after a stop."""
+        for other in change.get("others", []):
+            StoredTable(self.spark, *other["table"])._apply(other)
+        staged = replace(self, path=change["staged"])
+        if change.get("partitions"):
+            self._writer(staged.read(), "dynamic").parquet(self.path, mode="overwrite")
+            for emptied in set(change["partitions"]).difference(staged.partitions()):
+                nothing = self._no_rows().drop(*self.partition_by)
+                nothing.write.parquet(self._folder(emptied), mode="overwrite")
+            return
+        emptied = self._at(f"{staged.path}/{_EMPTIED}")
+        if change.get("whole") and not emptied.exists():
+            if self.exists():
+                self._writer(self._no_rows(), "static").parquet(self.path, mode="overwrite")
+            emptied.write_text("")
+        self._at(staged.path).move_data_into(self._at(self.path))
+        self._at(f"{self.path}/_SUCCESS").write_text("")
+        for name, text in change.get("notes", {}).items():
+            self.note(name).write_text(text)
+
+    def _at(self, location: str) -> StoragePath:
+        return StoragePath(self.spark, location)
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by[0]}={partition}"
 
     def _no_rows(self) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
         # The limit tells the optimiser that the frame is empty, so joins with it cost nothing.
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.range(0).select(*nulls).limit(0)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -156,14 +236,3 @@ class StoredTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
-
-    def _staged(self, name: str) -> str:
-        return f"{self.path}.staged/{name}"
-
-    def _pending_note(self) -> StoragePath:
-        return StoragePath(self.spark, self._staged("pending.json"))
-
-    def _clear_pending(self) -> None:
-        note = self._pending_note()
-        if note.exists():
-            note.write_text("")

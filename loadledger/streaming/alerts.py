@@ -13,6 +13,7 @@ from loadledger.operators.runs import MIN_HOURS, THRESHOLD_W
 from loadledger.operators.spans import merge_spans
 from loadledger.sources.store import MeterStore
 from loadledger.streaming.job import StreamJob
+from loadledger.workspace import temporary_copy
 
 _SPAN = "device_id string, span_start timestamp_ntz, span_end timestamp_ntz"
 
@@ -28,8 +29,8 @@ def _hourly_spans(rows: DataFrame, time: str, *measures: Column) -> DataFrame:
 class HighConsumptionAlerts(StreamJob):
     """Raise an alert when a meter's high readings, at most an hour apart, cover enough hours.
 
-    Episodes are laid out by their first and last month, such as ``2021-01_2021-02``, so the names
-    of the partitions tell which of them a batch can affect.
+    Episodes are laid out by their first and last date, such as ``2021-01-31_2021-02-01``, so the
+    names of the partitions tell which of them a batch can affect.
     """
 
     name = "high_consumption_alerts"
@@ -40,14 +41,14 @@ class HighConsumptionAlerts(StreamJob):
         self.min_hours = min_hours
         self.episodes = store.table(
             "high_consumption_episodes",
-            f"{_SPAN}, max_wattage double, months string",
-            partition_by=("months",),
+            f"{_SPAN}, max_wattage double, dates string",
+            partition_by=("dates",),
         )
         self.alerts = store.table(
             self.name,
             "device_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
-            "hours bigint, max_wattage double, months string",
-            partition_by=("months",),
+            "hours bigint, max_wattage double, dates string",
+            partition_by=("dates",),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -56,34 +57,35 @@ class HighConsumptionAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         one_hour = clock.hours(1)
-        reach = F.array(F.col("timestamp") - one_hour, F.col("timestamp") + one_hour)
-        months = self.episodes.partitions_of(
-            batch.select(F.explode(reach).alias("time")).select(
-                clock.month_label("time").alias("months")
-            )
-        )
+        reach = (clock.date_label(F.col("timestamp") + side * one_hour) for side in (-1, 1))
+        dates = self.episodes.partitions_of(batch.select(F.explode(F.array(*reach)).alias("dates")))
         self.episodes.recover()
-        touched = self._partitions_covering(months)
+        touched = self._partitions_covering(dates)
+        stored, meters = self.episodes.read(touched), batch.select("device_id").distinct()
         peak = F.max("max_wattage").alias("max_wattage")
-        spans = self.episodes.read(touched).unionByName(
+        spans = stored.join(meters, "device_id", "left_semi").unionByName(
             _hourly_spans(batch, "timestamp", peak), allowMissingColumns=True
         )
-        merged = merge_spans(spans, ["device_id"], one_hour, peak)
-        label = F.concat_ws("_", clock.month_label("span_start"), clock.month_label("span_end"))
-        self.episodes.rewrite(merged.withColumn("months", label), touched)
-
-        touched = self._partitions_covering(months)
-        self.alerts.overwrite_partitions(self._alerts_among(self.episodes.read(touched)), touched)
+        label = F.concat_ws("_", clock.date_label("span_start"), clock.date_label("span_end"))
+        merged = merge_spans(spans, ["device_id"], one_hour, peak).withColumn("dates", label)
+        episodes = merged.unionByName(stored.join(meters, "device_id", "left_anti"))
+        with (
+            temporary_copy(episodes) as rows,
+            self.episodes.staged(rows.hint("rebalance", "dates")) as new_episodes,
+            self.alerts.staged(self._alerts_among(rows).hint("rebalance", "dates")) as new_alerts,
+        ):
+            alerts = (self.alerts, new_alerts.path, touched)
+            self.episodes.replace_partitions_by(new_episodes.path, touched, alerts)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("months")
+        return self.alerts.read().drop("dates")
 
-    def _partitions_covering(self, months: list[str]) -> list[str]:
+    def _partitions_covering(self, dates: list[str]) -> list[str]:
         ranges = {name: name.split("_") for name in self.episodes.partitions()}
         return [
             name
             for name, (first, last) in ranges.items()
-            if any(first <= month <= last for month in months)
+            if any(first <= date <= last for date in dates)
         ]
 
     def _alerts_among(self, episodes: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ class SilentMeters(StreamJob):
         self.activity.rewrite(activity, touched)
 
         touched = self._partitions_since(first_date)
-        self.silences.overwrite_partitions(_silences(self.activity.read(touched)), touched)
+        self.silences.rewrite(_silences(self.activity.read(touched)), touched)
 
     def result(self) -> DataFrame:
         return self.silences.read().drop("resumed")

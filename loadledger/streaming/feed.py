@@ -7,45 +7,43 @@ from loadledger.functions import clock
 from loadledger.functions.exact import exact_sum
 from loadledger.operators.anomalies import is_labelled_anomaly
 from loadledger.operators.prepare import enrich_readings
-from loadledger.schemas import ENRICHED_READINGS
+from loadledger.plans.compaction import compact
 from loadledger.sources.deliveries import good_lines, parse_deliveries, rejected_lines
-from loadledger.sources.store import MONTH, MeterStore, with_month
+from loadledger.sources.store import MeterStore, with_month
 from loadledger.streaming.job import StreamJob
 
 
 class FeedIngest(StreamJob):
-    """Store the good lines of arriving files exactly once, and quarantine the others.
+    """Add the good lines of arriving files to the store's readings, and quarantine the others.
 
-    Every batch writes to folders of its own, so a replayed batch replaces its earlier attempt.
+    Each table notes the last batch that it took, so a replayed batch adds nothing. After every
+    ``compact_every`` batches, the small files that they left are merged.
     """
 
     name = "feed_ingest"
 
-    def __init__(self, store: MeterStore):
+    def __init__(self, store: MeterStore, compact_every: int = 100):
         super().__init__(store)
-        self.readings = store.table(
-            "streamed_readings",
-            f"{ENRICHED_READINGS}, file_id bigint, {MONTH} string, batch_id bigint",
-            partition_by=(MONTH, "batch_id"),
-        )
+        self.compact_every = compact_every
         self.rejected = store.table(
-            "streamed_rejects",
-            "file_id bigint, file_name string, line string, reason string, batch_id bigint",
-            partition_by=("batch_id",),
+            "streamed_rejects", "file_id bigint, file_name string, line string, reason string"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_deliveries(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings = with_month(enrich_readings(good_lines(batch)))
-        for table, rows in ((self.readings, readings), (self.rejected, rejected_lines(batch))):
-            table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        with self.store.with_new_ids(with_month(enrich_readings(good_lines(batch)))) as readings:
+            self.store.readings.append(readings, batch=(self.name, batch_id))
+        self.rejected.append(rejected_lines(batch), batch=(self.name, batch_id))
+        if (batch_id + 1) % self.compact_every == 0:
+            compact(self.store.readings)
 
     def result(self) -> DataFrame:
-        """Readings, anomalies and energy stored so far, per meter and date."""
+        """Readings, anomalies and energy stored from files so far, per meter and date."""
         return (
-            self.readings.read()
+            self.store.readings.read()
+            .where(F.isnotnull("file_id"))
             .groupBy("device_id", clock.reading_date("timestamp").alias("date"))
             .agg(
                 F.count("*").alias("reading_count"),

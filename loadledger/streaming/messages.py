@@ -1,14 +1,14 @@
 """Jobs over the stream of live messages.
 
 A message can be handed over again at any time. Rather than remember every id in Spark's state, the
-jobs look a batch up among the stored messages: copies are equal, so they fall on the same date.
+jobs look a batch up among the stored messages: copies are equal, so they share a partition.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock
-from loadledger.functions.exact import MILLION, exact_mean, millionths
+from loadledger.functions.exact import Tally, exact_mean
 from loadledger.operators.messages import LATE_AFTER_HOURS
 from loadledger.operators.ordering import latest_per_key
 from loadledger.operators.register import meter_areas
@@ -28,17 +28,24 @@ def _daily_table(store: MeterStore, name: str, schema: str) -> StoredTable:
     return store.table(name, f"{schema}, date string", partition_by=("date",))
 
 
-def _append_unseen(table: StoredTable, messages: DataFrame, dated_by: str) -> list[str]:
-    """Append the messages that the table lacks, each once. Returns the dates of all of them."""
-    dated = messages.withColumn("date", clock.date_label(dated_by))
-    dates, first_id, last_id = dated.agg(
-        F.collect_set("date"), F.min("message_id"), F.max("message_id")
+def _hourly_table(store: MeterStore, name: str, schema: str) -> StoredTable:
+    return store.table(name, f"{schema}, hour string", partition_by=("hour",))
+
+
+def _append_unseen(table: StoredTable, messages: DataFrame, partition: Column) -> list[str]:
+    """Append the messages that the table lacks, each once. Returns the partitions of them all."""
+    [name] = table.partition_by
+    placed = messages.withColumn(name, partition)
+    partitions, first_id, last_id = placed.agg(
+        F.collect_set(name), F.min("message_id"), F.max("message_id")
     ).first()
-    if dates:
+    if partitions:
         # Ids rise with time, so their range lets Parquet skip the files of earlier batches.
-        stored = table.read_for_update(dates).where(F.col("message_id").between(first_id, last_id))
-        table.append(dated.distinct().join(stored, "message_id", "left_anti"))
-    return dates
+        in_range = F.col("message_id").between(first_id, last_id)
+        stored = table.read_for_update(partitions).where(in_range)
+        unseen = placed.distinct().join(stored, "message_id", "left_anti")
+        table.append(unseen.hint("rebalance", name))
+    return partitions
 
 
 class MessageIngest(StreamJob):
@@ -57,9 +64,9 @@ class MessageIngest(StreamJob):
         return parse_messages(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        usable = F.col("status") == OK
-        _append_unseen(self.samples, batch.where(usable).drop("payload"), "received_at")
-        _append_unseen(self.rejected, batch.where(~usable), "received_at")
+        usable, date = F.col("status") == OK, clock.date_label("received_at")
+        _append_unseen(self.samples, batch.where(usable).drop("payload"), date)
+        _append_unseen(self.rejected, batch.where(~usable), date)
 
     def result(self) -> DataFrame:
         """Every stored message with its status."""
@@ -75,6 +82,7 @@ class HourlyReadings(StreamJob):
     """Turn samples into hourly readings per meter, and set aside those that come too late.
 
     Lateness is judged per message, from its own two times, so batching can't change the outcome.
+    Samples and readings are laid out by hour, and a batch reads and writes only its own hours.
     """
 
     name = "hourly_readings"
@@ -82,9 +90,9 @@ class HourlyReadings(StreamJob):
     def __init__(self, store: MeterStore, late_after_hours: int = LATE_AFTER_HOURS):
         super().__init__(store)
         self.late_after_hours = late_after_hours
-        self.samples = _daily_table(store, "timely_samples", _SAMPLE)
+        self.samples = _hourly_table(store, "timely_samples", _SAMPLE)
         self.too_late = _daily_table(store, "late_samples", _SAMPLE)
-        self.hours = _daily_table(
+        self.hours = _hourly_table(
             store,
             self.name,
             "device_id string, hour_start timestamp_ntz, sample_count bigint, "
@@ -96,17 +104,12 @@ class HourlyReadings(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         in_time = F.col("received_at") <= F.col("sent_at") + clock.hours(self.late_after_hours)
-        _append_unseen(self.too_late, batch.where(~in_time), "received_at")
-        dates = _append_unseen(self.samples, batch.where(in_time), "sent_at")
-
-        hour = clock.hour_start(clock.clock_hour("sent_at")).alias("hour_start")
-        # One row per hour, whatever the size of the fleet.
-        touched = F.broadcast(batch.where(in_time).select(hour).distinct())
+        _append_unseen(self.too_late, batch.where(~in_time), clock.date_label("received_at"))
+        hours = _append_unseen(self.samples, batch.where(in_time), clock.hour_label("sent_at"))
+        start = clock.hour_start(clock.clock_hour("sent_at")).alias("hour_start")
         readings = (
-            self.samples.read(dates)
-            .select("*", hour)
-            .join(touched, "hour_start", "left_semi")
-            .groupBy("device_id", "hour_start", "date")
+            self.samples.read(hours)
+            .groupBy("device_id", start, "hour")
             .agg(
                 F.count("*").alias("sample_count"),
                 exact_mean("wattage").alias("avg_wattage"),
@@ -114,25 +117,28 @@ class HourlyReadings(StreamJob):
             )
             .withColumn("kwh", F.col("avg_wattage") / 1000)
         )
-        kept = self.hours.read_for_update(dates).join(touched, "hour_start", "left_anti")
-        self.hours.rewrite(kept.unionByName(readings), dates)
+        self.hours.rewrite(readings.hint("rebalance", "hour"))
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("date")
+        return self.hours.read().drop("hour")
 
 
 class AreaLoad(StreamJob):
-    """Keep each area's power over one-hour windows that start every quarter of an hour."""
+    """Keep each area's power over one-hour windows that start every quarter of an hour.
+
+    Samples and windows are laid out by hour. A batch recomputes the windows that start in its own
+    hours or reach into them.
+    """
 
     name = "area_load"
 
     def __init__(self, store: MeterStore, devices: DataFrame):
         super().__init__(store)
         self.areas = meter_areas(devices)
-        self.samples = _daily_table(
+        self.samples = _hourly_table(
             store, "area_samples", "message_id bigint, area string, quarter bigint, wattage double"
         )
-        self.windows = _daily_table(
+        self.windows = _hourly_table(
             store,
             self.name,
             "area string, window_start timestamp_ntz, sample_count bigint, "
@@ -145,37 +151,37 @@ class AreaLoad(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        _append_unseen(self.samples, lookup_join(batch, self.areas, ["device_id"]), "sent_at")
+        located = lookup_join(batch, self.areas, ["device_id"])
+        _append_unseen(self.samples, located, clock.hour_label("sent_at"))
 
         # A window is named by its first quarter. There is one row for each, whatever the fleet.
-        touched = batch.select("quarter").distinct().select(_windows_of("quarter")).distinct()
-        first, last = F.col("window"), F.col("window") + _QUARTERS_PER_HOUR - 1
-        first_dates, last_dates = touched.agg(
-            F.collect_set(clock.date_label(_quarter_start(first))),
-            F.collect_set(clock.date_label(_quarter_start(last))),
+        touched = batch.select("quarter").distinct().select(_windows_of("quarter"))
+        start = _quarter_start(F.col("window"))
+        hours, next_hours = touched.agg(
+            F.collect_set(clock.hour_label(start)),
+            F.collect_set(clock.hour_label(start + clock.hours(1))),
         ).first()
         windows = (
-            self.samples.read([*first_dates, *last_dates])
+            self.samples.read([*hours, *next_hours])
             .groupBy("area", "quarter")
             .agg(
                 F.count("*").alias("samples"),
-                F.sum(millionths("wattage")).alias("microwatts"),
+                Tally.of("wattage").stored("watts"),
                 F.max("wattage").alias("max_wattage"),
             )
             .select("*", _windows_of("quarter"))
-            .join(F.broadcast(touched), "window", "left_semi")
-            .groupBy("area", _quarter_start(first).alias("window_start"))
+            .groupBy("area", start.alias("window_start"))
             .agg(
                 F.sum("samples").alias("sample_count"),
-                (F.sum("microwatts") / (F.sum("samples") * MILLION)).alias("avg_wattage"),
+                Tally.merged("watts").value(per=F.sum("samples")).alias("avg_wattage"),
                 F.max("max_wattage").alias("max_wattage"),
             )
-            .withColumn("date", clock.date_label("window_start"))
+            .withColumn("hour", clock.hour_label("window_start"))
         )
-        self.windows.upsert(windows, ["area", "window_start"])
+        self.windows.rewrite(windows.where(F.col("hour").isin(hours)).hint("rebalance", "hour"))
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("date")
+        return self.windows.read().drop("hour")
 
 
 def _quarter_of(time: str) -> Column:

@@ -40,8 +40,9 @@ class WeeklyAnomalyRates(StreamJob):
 class RunningCost(StreamJob):
     """Keep each registered meter's month-to-date energy and cost current.
 
-    The state is one row per meter and month. A batch yields the new totals of the rows that it
-    changed, not increments, so replaying it charges nothing twice.
+    The state is the energy per meter, month and rate, which is priced only on output. A batch
+    yields the new totals of the rows that it changed, not increments, so replaying it charges
+    nothing twice.
     """
 
     name = "running_cost"
@@ -51,9 +52,9 @@ class RunningCost(StreamJob):
         super().__init__(store)
         self.tariffs = tariffs
         self.devices = devices
-        self.totals = store.table(
+        self.energy = store.table(
             self.name,
-            "device_id string, month string, total_kwh double, total_cost_gbp double, "
+            f"device_id string, month string, {RATE} double, kwh double, "
             "last_reading timestamp_ntz",
             partition_by=("month",),
         )
@@ -61,21 +62,24 @@ class RunningCost(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             attach_tariff(clean_readings(prepare_readings(stream)), self.tariffs)
-            .groupBy("device_id", clock.month_start("timestamp").alias("month"))
-            .agg(
-                exact_sum("kwh").alias("total_kwh"),
-                total_cost("kwh", RATE).alias("total_cost_gbp"),
-                F.max("timestamp").alias("last_reading"),
-            )
+            .groupBy("device_id", clock.month_start("timestamp").alias("month"), RATE)
+            .agg(exact_sum("kwh").alias("kwh"), F.max("timestamp").alias("last_reading"))
             .withColumn("month", clock.month_label("month"))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Spark commits the state only if the whole batch is read, which a join may not do.
         if batch.count():
-            self.totals.upsert(only_registered(batch, self.devices), ["device_id", "month"])
+            self.energy.upsert(only_registered(batch, self.devices), ["device_id", "month", RATE])
 
     def result(self) -> DataFrame:
-        """The totals, rounded; the stored ones aren't."""
-        amounts = ("total_kwh", "total_cost_gbp")
-        return self.totals.read().withColumns({name: round_report(name, 2) for name in amounts})
+        """Each meter's monthly energy and cost, rounded."""
+        return (
+            self.energy.read()
+            .groupBy("device_id", "month")
+            .agg(
+                round_report(exact_sum("kwh"), 2).alias("total_kwh"),
+                round_report(total_cost("kwh", RATE), 2).alias("total_cost_gbp"),
+                F.max("last_reading").alias("last_reading"),
+            )
+        )

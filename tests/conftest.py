@@ -31,12 +31,16 @@ def store(spark, tmp_path):
     return MeterStore(spark, str(tmp_path / "store"))
 
 
+class _Folders(dict):
+    def __missing__(self, name):
+        return sample_folder({"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
-    """Folders of input tables: the ``sample``, small ``odd`` ones, and ``empty`` ones."""
+    """Folders of input tables: small ``odd`` ones, ``empty`` ones, and on demand the ``sample``."""
     odd = odd_tables()
-    return {
-        "sample": sample_folder("sf0.01"),
-        "odd": write_tables(odd, tmp_path_factory.mktemp("odd")),
-        "empty": write_tables(dict.fromkeys(odd, []), tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        odd=write_tables(odd, tmp_path_factory.mktemp("odd")),
+        empty=write_tables(dict.fromkeys(odd, []), tmp_path_factory.mktemp("empty")),
+    )

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +18,9 @@ from loadledger.schemas import INPUT_TABLES
 
 
 def sample_folder(scale: str) -> str:
-    """The folder of sample tables at a scale such as ``sf0.01``."""
+    """The folder of sample tables at a scale such as ``sf0.01``; without one, skips the test."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -60,6 +63,11 @@ def readings_frame(spark: SparkSession, rows) -> DataFrame:
     return prepare_readings(frame(spark, rows, "readings"))
 
 
+def files_in(table, folders: str = "**") -> set[Path]:
+    """The data files of a stored table, or of its partitions whose folders match a pattern."""
+    return set(Path(table.path).glob(f"{folders}/*.parquet"))
+
+
 def _collected(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 

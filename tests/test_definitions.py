@@ -16,6 +16,7 @@ ORDERED = {
     "daily_energy",
     "device_comparison",
     "high_consumption",
+    "live_store_reports",
     "load_curve",
     "peak_by_hour",
 }
@@ -51,4 +52,5 @@ def test_query_matches_its_definition(results, folders, name, tables):
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(defined_queries())))
 def test_query_without_definition_copes_with_any_tables(results, name, tables):
-    assert (results[name, tables].result().num_rows == 0) == (tables == "empty")
+    overall_rows = int(name == "price_elasticity")
+    assert (results[name, tables].result().num_rows == overall_rows) == (tables == "empty")

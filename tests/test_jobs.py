@@ -1,6 +1,7 @@
 """Batch jobs: reruns, input in several batches, failed checks, and what they leave untouched."""
 
 import csv
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,15 +9,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loadledger import cli
+from loadledger.operators.billing import cost_by_device
 from loadledger.operators.consumption import cumulative_energy
 from loadledger.operators.corrections import apply_corrections, winning_corrections
 from loadledger.operators.profiling import table_counts
 from loadledger.operators.validation import ValidationError
-from loadledger.plans import billing, corrections, loading, register, resends
+from loadledger.plans import billing, corrections, live, loading, register, resends, retention
 from loadledger.plans.export import export_readings_csv
 from loadledger.plans.refresh import OUTPUTS, full_refresh, manifest
 from loadledger.plans.reporting import CONTROL_COLUMNS
 from loadledger.queries.definitions import sql_definition
+from loadledger.queries.store import compact_reading_store
 from loadledger.schemas import FEED_COLUMNS
 from loadledger.sources.csv_feed import write_readings_csv
 from loadledger.sources.dataset import Dataset
@@ -27,8 +30,10 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    files_in,
     frame,
     reading,
+    readings_frame,
     session_settings,
     tuples,
 )
@@ -43,10 +48,6 @@ def assert_as_defined(result, name, data):
     assert_matches_sql(result, sql_definition(name), data.folder)
 
 
-def files_in(table: StoredTable, folder: str = "") -> set[Path]:
-    return set(Path(table.path, folder).rglob("*.parquet"))
-
-
 def shuffled_batches(rows, key):
     """All rows in two batches that follow no order of time, then the first batch again."""
     return [rows.where(F.col(key) % 2 == remainder) for remainder in (1, 0, 1)]
@@ -58,13 +59,12 @@ def test_full_refresh_writes_every_output_and_can_be_repeated(spark, data, store
     assert_same_rows(manifest(store), [(name, False, 0) for name in OUTPUTS])
 
     lookups = data.table("tariff_rates"), data.table("devices")
-    first, second = (
-        tuples(full_refresh(spark, feed, store.root, *lookups, multiline=True)) for _ in range(2)
-    )
+    first, second = (tuples(full_refresh(spark, feed, store.root, *lookups)) for _ in range(2))
     assert_same_rows(first, second)
     counts = {name: count for name, present, count in second if present}
     assert set(counts) == set(OUTPUTS)
     assert counts["readings"] + counts["rejected_readings"] == data.table("readings").count()
+    assert spark.read.parquet(f"{store.root}/spot_check").count() == 3
     for name in CONTROL_COLUMNS:
         assert_as_defined(spark.read.parquet(f"{store.root}/{name}"), name, data)
 
@@ -131,18 +131,72 @@ def test_daily_energy_is_refreshed_step_by_step(data, store):
     readings, late = data.readings(), data.table("late_readings")
     table = corrections.daily_energy_table(store)
     corrections.build_daily_energy(store, readings)
-    january = files_in(table, f"{MONTH}=2021-01")
+    january = files_in(table, "*_2021-01")
 
     recent = late.where("timestamp >= '2021-02-01'")
     corrections.refresh_daily_energy(store, readings, recent)
-    assert january and january == files_in(table, f"{MONTH}=2021-01")
+    assert january and january == files_in(table, "*_2021-01")
     readings = apply_corrections(readings, winning_corrections(recent))
     rebuilt = cumulative_energy(readings)
     assert_same_rows(table.read().select(*rebuilt.columns), rebuilt)
 
     for _ in range(2):
         corrections.refresh_daily_energy(store, readings, late.where("timestamp < '2021-02-01'"))
-        assert_as_defined(table.read().drop(MONTH), "refresh_daily_energy", data)
+        assert_as_defined(table.read().drop(corrections.PART), "refresh_daily_energy", data)
+
+
+def test_one_correction_rewrites_only_its_meters_group_from_its_month_on(spark, store):
+    times = ["2021-01-05 00:00", "2021-02-05 00:00", "2021-03-05 00:00"]
+    readings = readings_frame(spark, [reading(f"M{n}", t, 1000) for n in range(40) for t in times])
+    table = corrections.daily_energy_table(store)
+    corrections.build_daily_energy(store, readings)
+    before = files_in(table)
+    late = [(1, at("2021-04-01"), *reading("M7", times[1], 3000))]
+    corrections.refresh_daily_energy(store, readings, frame(spark, late, "late_readings"))
+    assert len(before) == 24 and len(before - files_in(table)) == 2
+    totals = table.read().where("device_id = 'M7'").orderBy("date").select("cum_kwh")
+    assert tuples(totals) == [(1.0,), (4.0,), (5.0,)] and table.read().count() == 120
+
+
+def test_one_store_takes_all_feeds_and_a_rerun_keeps_every_id(data, store):
+    live.bring_up_to_date(store, data)
+    stored = tuples(store.readings.read())
+    assert len({row[0] for row in stored} - {None}) == len(stored)
+    live.bring_up_to_date(store, data)
+    assert_same_rows(store.readings.read(), stored)
+    costs = cost_by_device(*store.meter_tables()).join(live.rows_by_origin(store), "device_id")
+    assert_as_defined(costs, "live_store_reports", data)
+
+
+def test_retention_in_steps_and_after_a_stop_loses_and_doubles_nothing(data, store, monkeypatch):
+    store.readings.overwrite(loading.storable_readings(data.table("readings")))
+    removed = retention.removed_meters(data.table("device_updates"))
+    march = files_in(store.readings, f"{MONTH}=2021-03")
+    retention.apply_retention(store, date(2021, 1, 1), removed.limit(0))
+    assert march and march == files_in(store.readings, f"{MONTH}=2021-03")
+    apply = StoredTable._apply
+
+    def stop_after_the_archive(table, change):
+        apply(table, change)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_apply", stop_after_the_archive)
+        retention.apply_retention(store, date(2021, 1, 15), removed)
+    retention.apply_retention(store, date(2021, 1, 15), removed)
+    assert not removed.isEmpty()
+    assert_as_defined(retention.retained_energy(store), "apply_retention", data)
+
+
+def test_compaction_of_daily_appends_keeps_every_line(spark, folders):
+    months = compact_reading_store(spark, folders["sample"])
+    assert months.where("files_after = 1 and files_before > 1").count() == months.count()
+    totals = f"""
+        SELECT strftime("timestamp", '%Y-%m') AS reading_month, count(*) AS row_count,
+               count(DISTINCT device_id) AS meters, fsum(wattage) / 1000 AS total_kwh
+        FROM ({sql_definition("read_readings_csv")}) GROUP BY 1
+    """
+    assert_matches_sql(months.select(months.columns[:4]), totals, folders["sample"])
 
 
 def test_resent_files_load_in_any_order_and_after_a_stop(data, store, monkeypatch):
@@ -238,11 +292,17 @@ def test_command_line(spark, data, tmp_path, capsys):
     cli.main(["query", "peak_by_hour", "--data", data.folder, "--output", str(tmp_path / "peaks")])
     assert_as_defined(spark.read.parquet(str(tmp_path / "peaks")), "peak_by_hour", data)
 
+    cli.main(["query", "run_sql", "--data", data.folder, "--sql", "SELECT count(*) n FROM devices"])
+    assert "|10 |" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no setting for watts"):
+        cli.main(["query", "load_curve", "--data", data.folder, "--watts", "1"])
+
     feed, output = tmp_path / "feed.csv", str(tmp_path / "store")
     feed.write_text(",".join(FEED_COLUMNS) + "\n2021-04-01 17:00:00,SM-1,230,8.7,2000,0\n")
     devices = f"{data.folder}/devices.parquet"
     refresh = ["refresh", "--feed", str(feed), "--devices", devices, "--output", output]
-    cli.main([*refresh, "--strict"])
+    cli.main([*refresh, "--strict", "--watts", "1999", "--min-hours", "1"])
+    assert spark.read.parquet(f"{output}/high_consumption").count() == 1
     feed.write_text("")
     with pytest.raises(SystemExit, match="no feed was delivered"):
         cli.main(refresh)

@@ -6,7 +6,7 @@ import pytest
 
 from loadledger.operators import billing
 from loadledger.plans.loading import storable_readings
-from loadledger.plans.reporting import CONTROL_COLUMNS
+from loadledger.plans.reporting import CONTROL_COLUMNS, StandardOutputs
 from loadledger.queries.catalog import all_queries
 from loadledger.sources.dataset import Dataset
 from loadledger.sources.payloads import usable_samples
@@ -54,6 +54,18 @@ def test_runs_are_found_per_day_and_only_the_top_is_sorted(plan_of):
     assert "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("name", ["high_consumption", "read_readings_csv"])
+def test_the_input_is_scanned_once(plan_of, name):
+    assert plan_of(name).count("FileScan") == 1
+
+
+def test_most_outputs_come_from_shared_totals(data, plan_of):
+    outputs = StandardOutputs(data.meter_tables())
+    named = outputs.reports() | outputs.dashboard()
+    scanning = {name for name, rows in named.items() if "readings.parquet" in plan_of(rows)}
+    assert scanning == {"high_consumption", "anomaly_by_week"}
+
+
 def test_rankings_are_cut_short_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of("top_consumers"))
 

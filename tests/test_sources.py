@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from loadledger import workspace
 from loadledger.operators.prepare import fill_current, merge_feeds
 from loadledger.operators.validation import ValidationError, enforce_required
+from loadledger.plans.compaction import compact
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES
 from loadledger.sources.csv_feed import read_readings_csv, write_readings_csv
 from loadledger.sources.dataset import Dataset
 from loadledger.sources.deliveries import good_lines, parse_deliveries, read_delivered_files
+from loadledger.sources.files import StoragePath
 from loadledger.sources.lookups import load_devices
 from loadledger.sources.payloads import parse_messages
-from loadledger.sources.stored_table import StoredTable
+from loadledger.sources.stored_table import IncompleteTableError, StoredTable
 from tests.support import assert_same_rows, at, frame, reading, session_settings, tuples
 
 HEADER = ",".join(FEED_COLUMNS)
@@ -47,6 +49,27 @@ def test_bad_csv_records_keep_their_text(spark, tmp_path):
     assert feed.where(F.col("wattage").isNull()).count() == 2
 
 
+def test_csv_values_must_be_strictly_of_their_type(spark, tmp_path):
+    times = ["2021", "2021-04-01 1", "2021-04-01 12:00:00+09:00", "2021-02-30 12:00:00"]
+    records = [f"{time},A,230,1,5,0" for time in times]
+    records += [f"2021-04-01 12:00:00,A,230,1,{rest}" for rest in ("5f,0", " 5,0", "5,0.0")]
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *records]))
+    (tmp_path / "headless.csv").write_text("2021-04-01 12:00:00,A,230,1,5,0")
+    feed = read_readings_csv(spark, str(tmp_path))
+    assert feed.where("bad_record is not null").count() == feed.count() == len(records) + 1
+
+
+def test_a_stray_quote_takes_no_other_lines_with_it(spark, tmp_path):
+    good, cut = "2021-04-01 12:00:00,A,230,1,5,0", '2021-04-01 12:00:00,"A'
+    broken_id = '2021-04-01 12:00:00,"one\n\n""two""",230,1,5,0'
+    lines = [HEADER, cut, good, cut, broken_id, cut, *[good] * 150, broken_id, cut, good]
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    assert_same_rows(
+        read_readings_csv(spark, str(tmp_path)).groupBy("device_id", "bad_record").count(),
+        [("A", None, 152), ('one\n\n"two"', None, 2), (None, cut, 4)],
+    )
+
+
 def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
     lines = [f"2021-04-01 12:00:00,{number},230,1,231,0" for number in range(2000)]
     (tmp_path / "feed.csv").write_text("\n".join([HEADER, *lines]))
@@ -61,7 +84,7 @@ def test_csv_round_trip_changes_no_value(spark, tmp_path):
     ids = ["a,b", '"', "two\r\nlines", " padded ", "", None, "電\\", "#1"]
     rows = [(at("2021-03-28 01:30:00.25"), name, nan, -inf, 0.1 + 0.2, None) for name in ids]
     write_readings_csv(frame(spark, [*rows, (None,) * 6], "readings"), str(tmp_path / "feed"))
-    feed = read_readings_csv(spark, str(tmp_path / "feed"), multiline=True)
+    feed = read_readings_csv(spark, str(tmp_path / "feed"))
     assert_same_rows(feed.select(*FEED_COLUMNS), [*rows, (None,) * 6])
 
 
@@ -71,9 +94,13 @@ def test_gateway_files_are_read_from_a_folder(spark, tmp_path):
     assert tuples(lines.drop("file_id")) == [("gw1.csv", NOON, "A", 230.0, 1.0, 231.0, 0)]
 
 
-def test_large_gateway_files_parse_like_small_ones(spark, folders):
-    files = Dataset(spark, folders["odd"]).table("feed_files")
-    assert_same_rows(parse_deliveries(files, large_file_bytes=200), parse_deliveries(files))
+def test_one_bad_line_marks_a_large_gateway_file(spark):
+    content = "\n".join([HEADER, *["2021-04-01 12:00:00,A,230,1,231,0"] * 50_000])
+    files = frame(spark, [(1, "a", NOON, content), (2, "b", NOON, content + ",")], "feed_files")
+    assert_same_rows(
+        parse_deliveries(files).groupBy("file_id", "faultless_file", "reason").count(),
+        [(1, True, None, 50_000), (2, False, None, 49_999), (2, False, "field_count", 1)],
+    )
 
 
 def test_payloads_must_be_exactly_one_strict_json_object(spark):
@@ -145,24 +172,50 @@ def test_an_upsert_leaves_nothing_in_the_shared_folder(spark, table, tmp_path, m
     assert not list((tmp_path / "shared" / "loadledger").iterdir())
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
+def test_compaction_keeps_the_rows_in_fewer_files_and_spares_other_partitions(spark, table):
     table.append(frame(spark, [(key, "more", "a") for key in range(8)], SCHEMA))
-    rows = tuples(table.read())
-    table.compact(["a"])
+    rows, others = tuples(table.read()), set(Path(table.path).glob("part=[bc]/*.parquet"))
+    compact(table)
     assert_same_rows(table.read(), rows)
-    assert len(list(Path(table.path, "part=a").glob("*.parquet"))) == 1
+    files = set(Path(table.path).rglob("*.parquet"))
+    assert len(files) == 3 and others < files
+    compact(table)
+    assert set(Path(table.path).rglob("*.parquet")) == files
+
+
+def stop(*_):
+    raise InterruptedError
 
 
 def test_the_next_writer_finishes_a_rewrite_that_stopped(spark, table, monkeypatch):
-    def lose_old_rows_and_stop(self, rows, partitions):
+    def lose_old_rows_and_stop(self, change):
         for file in Path(self.path, "part=a").glob("*.parquet"):
             file.unlink()
-        raise InterruptedError
+        stop()
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "overwrite_partitions", lose_old_rows_and_stop)
+        patch.setattr(StoredTable, "_apply", lose_old_rows_and_stop)
         table.upsert(frame(spark, [(4, "new", "a")], SCHEMA), ["key"])
+    with pytest.raises(IncompleteTableError):
+        table.read()
 
     table.upsert(frame(spark, [(2, "new", "b")], SCHEMA), ["key"])
     expected = [(1, "old", "a"), (4, "new", "a"), (2, "new", "b"), (3, "old", "c")]
     assert_same_rows(table.read(), expected)
+
+
+@pytest.mark.parametrize("change", ["overwrite", "append"])
+def test_after_a_stop_a_reader_gets_all_rows_or_an_error(spark, table, monkeypatch, change):
+    old, new = tuples(table.read()), [(4, "new", "a"), (5, "new", "d")]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_commit", stop)
+        getattr(table, change)(frame(spark, new, SCHEMA))
+    assert_same_rows(table.read(), old)
+
+    move = StoragePath.move_to
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "move_to", lambda *paths: stop(move(*paths)))
+        getattr(table, change)(frame(spark, new, SCHEMA))
+    with pytest.raises(IncompleteTableError):
+        table.read()
+    assert_same_rows(table.read_for_update(), new + old * (change == "append"))

@@ -7,6 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadledger.operators.billing import cost_by_device
+from loadledger.plans.loading import rebuild_tables
+from loadledger.plans.register import merge_updates
 from loadledger.queries.definitions import sql_definition
 from loadledger.schemas import FEED_COLUMNS
 from loadledger.sources.dataset import Dataset
@@ -16,7 +19,7 @@ from loadledger.streaming.alerts import HighConsumptionAlerts, SilentMeters
 from loadledger.streaming.feed import FeedIngest
 from loadledger.streaming.messages import AreaLoad, HourlyReadings, LatestMeterState, MessageIngest
 from loadledger.streaming.totals import RunningCost, WeeklyAnomalyRates
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, reading, tuples
+from tests.support import assert_matches_sql, assert_same_rows, at, files_in, frame, reading, tuples
 
 # Each query's job, the table that it streams, and the tables that stand still.
 JOBS = {
@@ -121,6 +124,41 @@ def test_messages_more_than_two_hours_late_go_to_the_side_table(store):
     assert tuples(job.too_late.read().select("message_id")) == [(2,)]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "rewritten"),
+    [("stream_hourly_readings", "hours", 1), ("stream_area_load", "windows", 2)],
+)
+def test_one_message_rewrites_only_the_hours_that_it_concerns(spark, store, name, table, rewritten):
+    job_type, _, static = JOBS[name]
+    job = job_type(store, *(frame(spark, [("A", "1, Docks", "Flat", 1)], each) for each in static))
+    deliver(job, [message(n, "A", f"2021-03-28 0{n}:10") for n in range(6)], "meter_messages")
+    before = files_in(getattr(job, table))
+    deliver(job, [message(9, "A", "2021-03-28 03:20")], "meter_messages")
+    assert len(before) >= 6 and len(before - files_in(getattr(job, table))) == rewritten
+
+
+def test_one_reading_rewrites_only_the_episodes_of_its_day(store):
+    job = HighConsumptionAlerts(store)
+    times = [f"2021-01-0{day} 1{hour}:00" for day in range(1, 6) for hour in range(3)]
+    deliver(job, [reading("A", time, 900) for time in times], "readings")
+    before = files_in(job.episodes) | files_in(job.alerts)
+    alerts = deliver(job, [reading("A", "2021-01-03 13:00", 900)], "readings")
+    assert tuples(alerts.orderBy("window_start").select("hours")) == [(3,), (3,), (4,), (3,), (3,)]
+    assert len(before) == 10 and len(before - files_in(job.episodes) - files_in(job.alerts)) == 2
+
+
+def test_streamed_files_and_register_updates_reach_the_reports(spark, store):
+    batch = frame(spark, [reading("A", "2021-04-01 11:00", 1000)], "readings")
+    rebuild_tables(store, batch, [("flat", 0, 24, 10.0)], [("A", None, "Flat", 1)])
+    content = ",".join(FEED_COLUMNS) + "\n2021-04-01 12:00:00,A,230,1,2000,0"
+    files = [(1, "gw.csv", at("2021-04-02"), content)]
+    deliver(FeedIngest(store, compact_every=1), files, "feed_files")
+    update = (1, "A", at("2021-04-03"), "change", None, "Shop", 0)
+    merge_updates(store, frame(spark, [update], "device_updates"))
+    assert tuples(cost_by_device(*store.meter_tables())) == [("A", "Shop", 3.0, 0.3, 10.0)]
+    assert len(files_in(store.readings)) == 1
+
+
 def test_files_that_land_in_a_folder_are_loaded_once(spark, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
