@@ -9,6 +9,10 @@ Keys get longer as the collection grows, so most buckets hold one vector, which
 fetched. A crowded bucket is cut into blocks, and each pair of blocks is a *tile* of bounded size. A
 pair of vectors counts only in the first table that it shares, and a tile returns one row per
 vector, never the pairs.
+
+A large group of near copies shows in the sample. The vectors within half the allowed angle of its
+centre form a *clique*: by the triangle inequality they are all linked, so they are counted and not
+compared with each other.
 """
 
 import math
@@ -23,13 +27,16 @@ from pyspark.sql import functions as F
 from loadledger.functions.columns import is_finite
 from loadledger.llm.arrays import computed_in_batches, slices
 from loadledger.llm.components import least_reachable, spanning_links
-from loadledger.llm.quantisation import Quantiser, fit_quantiser, rescaled
+from loadledger.llm.quantisation import Quantiser, directions, fit_quantiser, rescaled
 from loadledger.llm.rows import bounded_sample, sparse_join
 from loadledger.operators.skew import lookup_join, shuffle_partitions
 from loadledger.workspace import materialize
 
 # A table has about 2**3 keys for every vector, and at least 2**16.
 _SPARE_BITS, _LEAST_BITS = 3, 16
+# Cliques are looked for around so many vectors of the sample, and need so many of its vectors.
+_CLIQUE_SEEDS, _LEAST_CLIQUE = 1000, 8
+_NO_CLIQUE = -1
 _BUCKET = ["space", "table", "substring"]
 
 
@@ -39,7 +46,7 @@ def embedding_duplicate_groups(
     *,
     recall: float = 0.99,
     sample_rows: int = 10_000,
-    block_size: int = 256,
+    block_size: int = 512,
     seed: int = 0,
 ) -> DataFrame:
     """One row per row of ``vec_id``, ``embedding`` and ``label``, saying what it is linked to.
@@ -53,8 +60,8 @@ def embedding_duplicate_groups(
     is null, or its vector is null, empty, zero or has a null or non-finite component. Repeated rows
     link with each other. A null id takes part in links but is never kept.
 
-    The work on a group of distinct vectors that are all near each other grows with its square,
-    since each link is counted. It is spread evenly over tiles of ``block_size`` squared.
+    Each link is counted, so the work on a group too loose to be a clique grows with its square. It
+    is spread evenly over tiles of ``block_size`` squared.
     """
     keyed = embeddings.select("vec_id", "label", "embedding", _vector_key().alias("key"))
     vectors = materialize(
@@ -67,9 +74,13 @@ def embedding_duplicate_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    quantiser = _fit(vectors, threshold, recall, sample_rows, seed)
-    tiles = _tiles(vectors, quantiser, block_size)
-    found = materialize(_rerank(tiles, threshold, quantiser.radius))
+    sample = _sample(vectors, sample_rows, seed)
+    bits = max(_LEAST_BITS, math.ceil(math.log2(vectors.count() + 1)) + _SPARE_BITS)
+    quantiser = fit_quantiser(sample, bits, threshold, recall, seed)
+    placed = vectors.withColumn("place", _place(quantiser, _centres(sample, threshold), threshold))
+    codes = materialize(placed.select("node", "space", "copies", "place.*"))
+    compared = _rerank(_tiles(vectors, codes, block_size), threshold, quantiser.radius)
+    found = materialize(compared.union(_clique_links(codes)))
 
     named = least_reachable(vectors.select("node", "least"), found.select("node", "root"))
     summary = (
@@ -98,16 +109,23 @@ def _vector_key() -> Column:
     return F.when(is_usable, F.struct(*halves))
 
 
-def _fit(
-    vectors: DataFrame, threshold: float, recall: float, sample_rows: int, seed: int
-) -> Quantiser:
-    """Learn the codes from a sample's vectors of the most common length."""
-    drawn = bounded_sample(vectors, sample_rows, F.xxhash64(F.lit(seed), "key"))
+def _sample(vectors: DataFrame, most: int, seed: int) -> np.ndarray:
+    """Of a random sample, the vectors of the most common length."""
+    drawn = bounded_sample(vectors, most, F.xxhash64(F.lit(seed), "key"))
     sample = list(drawn.select("embedding").toArrow().column(0).to_numpy()) or [np.ones(1)]
     [(dimensions, _)] = Counter(map(len, sample)).most_common(1)
-    bits = max(_LEAST_BITS, math.ceil(math.log2(vectors.count() + 1)) + _SPARE_BITS)
-    matrix = np.stack([vector for vector in sample if len(vector) == dimensions])
-    return fit_quantiser(matrix, bits, threshold, recall, seed)
+    return np.stack([vector for vector in sample if len(vector) == dimensions])
+
+
+def _centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of the sample's large groups of near copies."""
+    sample, centres = directions(sample), []
+    is_free = np.ones(len(sample), dtype=bool)
+    for row, seed in enumerate(sample[:_CLIQUE_SEEDS]):
+        if is_free[row] and (near := is_free & (sample @ seed >= threshold)).sum() >= _LEAST_CLIQUE:
+            centres.append(sample[near].mean(axis=0))
+            is_free &= ~near
+    return directions(np.reshape(centres, (-1, sample.shape[1])))
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:
@@ -115,45 +133,81 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _code(quantiser: Quantiser) -> Column:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+def _place(quantiser: Quantiser, centres: np.ndarray, threshold: float) -> Column:
+    """A vector's ``code``, as one substring for each table, and the number of its ``clique``."""
+    # The margin keeps rounding errors from putting a vector into a clique.
+    inside = math.cos(math.acos(threshold) / 2) + 1e-12
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         for batch in batches:
             lengths = batch["embedding"].value_lengths().to_numpy()
-            by_length = [
-                quantiser.substrings(_matrix(batch["embedding"].filter(lengths == length)))
-                for length in np.unique(lengths)
-            ]
-            places = np.argsort(np.argsort(lengths, kind="stable"))
-            yield pa.array(list(np.concatenate(by_length)[places]))
+            codes = np.empty((len(lengths), quantiser.tables), np.int64)
+            cliques = np.full(len(lengths), _NO_CLIQUE)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                vectors = _matrix(batch["embedding"].take(rows))
+                codes[rows] = quantiser.substrings(vectors)
+                if length == centres.shape[1]:
+                    members, clique = np.nonzero(directions(vectors) @ centres.T >= inside)
+                    cliques[rows[members[::-1]]] = clique[::-1]
+            yield pa.StructArray.from_arrays([list(codes), cliques], ["code", "clique"])
 
-    return computed_in_batches(encode, "array<long>", "embedding")
+    return computed_in_batches(place, "code array<long>, clique long", "embedding")
 
 
-def _tiles(vectors: DataFrame, quantiser: Quantiser, block_size: int) -> DataFrame:
-    """For each pair of blocks in a bucket: its ``table``, the two blocks and their ``members``."""
-    codes = materialize(vectors.select("node", "space", _code(quantiser).alias("code")))
-    entries = codes.select("node", "space", F.posexplode("code").alias("table", "substring"))
-    shared = materialize(
-        entries.groupBy(*_BUCKET)
+def _clique_links(codes: DataFrame) -> DataFrame:
+    """For each ``node`` in a clique: its ``links`` there, and a ``root`` that they lead to."""
+    members, clique = codes.where(F.col("clique") != _NO_CLIQUE), ["space", "clique"]
+    totals = members.groupBy(clique).agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
+    counted = lookup_join(members, materialize(totals), clique)
+    return counted.selectExpr("node", "n - copies AS links", "root")
+
+
+def _shared_buckets(entries: DataFrame, block_size: int) -> DataFrame:
+    """The buckets with something to compare, and their numbers of ``blocks``.
+
+    The first ``inner`` blocks hold the bucket's largest clique, which is its ``core``.
+    """
+    largest = F.max(F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique")))
+    in_core = F.coalesce(largest["count"], F.lit(0))
+    inner = F.ceil(in_core / block_size)
+    blocks = inner + F.ceil((F.sum("count") - in_core) / block_size)
+    return (
+        entries.groupBy(*_BUCKET, "clique")
         .count()
-        .where("count > 1")
-        .select(*_BUCKET, F.ceil(F.col("count") / block_size).alias("blocks"))
+        .groupBy(*_BUCKET)
+        .agg(
+            largest["clique"].alias("core"),
+            inner.alias("inner"),
+            F.when(F.sum("count") > 1, blocks).alias("blocks"),
+        )
+        .where(F.col("blocks") > F.col("inner"))
     )
+
+
+def _tiles(vectors: DataFrame, codes: DataFrame, block_size: int) -> DataFrame:
+    """For each pair of blocks in a bucket: its ``table``, the two blocks and their ``members``."""
+    entries = codes.select("*", F.posexplode("code").alias("table", "substring")).drop("code")
+    bucket = F.struct("table", "substring", "core", "inner", "blocks")
     wanted = materialize(
-        lookup_join(entries, shared, _BUCKET)
+        lookup_join(entries, materialize(_shared_buckets(entries, block_size)), _BUCKET)
         .groupBy("node")
-        .agg(F.collect_list(F.struct("table", "substring", "blocks")).alias("buckets"))
-        .join(codes.drop("space"), "node")
+        .agg(F.collect_list(bucket).alias("buckets"))
+        .join(codes.select("node", "code", "clique"), "node")
     )
-    block, partner = F.col("block"), F.col("partner")
+    block, partner, inner, blocks = map(F.col, ["block", "partner", "inner", "blocks"])
+    in_core = F.col("clique") == F.col("core")
+    outer_block = inner + F.pmod("key.low", blocks - inner)
+    partners = F.sequence(F.when(in_core, inner).otherwise(0), blocks - 1)
     tile = [*_BUCKET, "first", "second"]
+    member = F.struct("block", "node", "copies", "clique", "code", "embedding")
     return (
         sparse_join(vectors, wanted, "node", "inner")
         .select("*", F.inline("buckets"))
-        .withColumn("block", F.pmod(F.col("key.low"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", F.when(in_core, F.pmod("key.low", inner)).otherwise(outer_block))
+        .withColumn("partner", F.explode(partners))
         .withColumns({"first": F.least(block, partner), "second": F.greatest(block, partner)})
-        .select(*tile, F.struct("block", "node", "copies", "code", "embedding").alias("member"))
+        .select(*tile, member.alias("member"))
         .repartition(shuffle_partitions(vectors.sparkSession), *tile)
         .groupBy(*tile)
         .agg(F.collect_list("member").alias("members"))
@@ -180,10 +234,11 @@ def _tile_links(
     members: pa.StructArray, table: int, first: int, second: int, threshold: float, radius: int
 ) -> np.ndarray:
     blocks, nodes, copies = (members.field(name).to_numpy() for name in ("block", "node", "copies"))
-    codes = _matrix(members.field("code"))
+    codes, cliques = _matrix(members.field("code")), members.field("clique").to_numpy()
     rows, columns = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
     flipped = np.bitwise_count(codes[rows, None] ^ codes[columns])
     linked = flipped[:, :, :table].all(axis=2) & (flipped.sum(axis=2, dtype=np.int32) <= radius)
+    linked &= (cliques[rows, None] != cliques[columns]) | (cliques[columns] == _NO_CLIQUE)
     if first == second:
         linked = np.triu(linked, 1)
     if not linked.any():

@@ -34,11 +34,14 @@ class Quantiser:
     bits: int
     radius: int = 0
 
+    @property
+    def tables(self) -> int:
+        return self.planes.shape[1] // self.bits
+
     def substrings(self, vectors: np.ndarray) -> np.ndarray:
         """One row of integers for each vector."""
         signs = (directions(folded(vectors, len(self.centre))) - self.centre) @ self.planes > 0
-        tables = self.planes.shape[1] // self.bits
-        return signs.reshape(len(vectors), tables, self.bits) @ (1 << np.arange(self.bits))
+        return signs.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from loadledger.llm import embedding_duplicates
 from loadledger.llm.embedding_duplicates import embedding_duplicate_groups
 from loadledger.llm.quantisation import fit_quantiser, learn_rotation
 from tests.llm import brute_force
@@ -43,19 +45,30 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
     assert links.sum() >= 0.97 * true_links.sum()
 
 
-def test_a_crowded_group_is_counted_once_across_tables_and_tiles(spark, at_scale):
+@pytest.mark.parametrize("sample_rows", [5, 1000], ids=["all compared", "with a clique"])
+def test_a_crowded_group_is_counted_once_across_tables_and_tiles(spark, at_scale, sample_rows):
     rng = np.random.default_rng(14)
     crowd = rng.normal(size=32) + rng.normal(0, 0.02, (150, 32))
-    angles = np.arange(12)[:, None] * 0.12
-    chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
+    chain = crowd[0] + np.arange(1, 13)[:, None] * 0.7 * np.eye(32)[0]
     vectors = np.vstack([rng.normal(size=(250, 32)), crowd, crowd[:30], chain[::-1]])
     labels = np.arange(len(vectors)) == 300
     linked = brute_force.cosine_links(vectors, labels, 0.98)
-    links, components = groups_of(spark, vectors, labels, block_size=16)
+    options = {"block_size": 16, "sample_rows": sample_rows, "recall": 0.9999}
+    links, components = groups_of(spark, vectors, labels, **options)
     assert links.tolist() == linked.sum(axis=1).tolist()
     assert components.tolist() == brute_force.least_reachable(range(len(vectors)), linked)
 
 
+def test_a_large_group_of_near_copies_needs_no_comparisons(spark, monkeypatch):
+    rng, tiles, rerank = np.random.default_rng(15), [], embedding_duplicates._rerank
+    monkeypatch.setattr(
+        embedding_duplicates, "_rerank", lambda *given: tiles.append(given[0]) or rerank(*given)
+    )
+    vectors = rng.normal(size=32) + rng.normal(0, 0.02, (5000, 32))
+    links, components = groups_of(spark, vectors, np.zeros(5000), sample_rows=500)
+    assert (links == 4999).all() and not components.any() and tiles[0].isEmpty()
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     cases = [((n, vector, 0), (0, n, True)) for n, vector in enumerate(unusable)] + [
