@@ -23,8 +23,9 @@ from loadledger.workspace import RollingCopy
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
-    model = fit_quality_model(docs, Corpus(spark, sf_dir).training_labels("quality"))
+    """Drop the documents that a compression classifier, fitted on the labelled ones, rejects."""
+    tables = Corpus(spark, sf_dir)
+    model = fit_quality_model(tables.table("documents"), tables.training_labels("quality"))
     return keep_good_documents(docs, model, corpus.SCORE_THRESHOLD)
 
 
