@@ -9,6 +9,7 @@ one fold of the labelled documents, and the curve is fitted on what each pair ma
 it has not seen. Scoring averages over the pairs.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -31,8 +32,8 @@ _BLOCK_BYTES = 2048
 # Sizes come in whole bytes, so the difference is mostly noise for a text of a few words. Counting
 # every text as so many bytes longer pulls those towards no difference.
 _DAMPING_BYTES = 64
-# The curve before any example is seen: even odds, and more for each percent saved.
-_PRIOR = Calibration(bias=0.0, weights=(1.0,))
+# The curve before any example is seen: odds of three to one, and more for each percent saved.
+_PRIOR = Calibration(bias=math.log(3), weights=(1.0,))
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def fit_quality_model(
     """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks good (1) or bad (0).
 
     The fit sees a random sample of at most ``sample_rows`` whole documents and ``sample_bytes`` of
-    text. A class without examples gets an empty dictionary, so without labels all scores are 0.5.
+    text. A class without examples gets an empty dictionary, so without labels all scores are 0.75.
     """
     sample = labelled_sample(docs, labels, "quality", sample_rows, seed)
     folds = _collect_folds(sample, sample_bytes)

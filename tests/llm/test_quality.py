@@ -95,10 +95,10 @@ def test_compression_judges_whole_texts(spark):
     assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
-def test_without_labels_compression_has_no_opinion(spark):
+def test_without_labels_compression_rejects_nothing(spark):
     docs = documents(spark, ODD_TEXTS)
     scored = score_quality(docs, fit_quality_model(docs, frame(spark, [], LABELS)))
-    assert set(by_id(scored, "score", "predicted")) == {(0.5, 0)}
+    assert by_id(scored, "score", "predicted") == [(pytest.approx(0.75), 1)] * len(ODD_TEXTS)
 
 
 def test_held_out_documents_are_scored_well(spark):
