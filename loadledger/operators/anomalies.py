@@ -87,14 +87,15 @@ def anomaly_kinds(readings: DataFrame) -> DataFrame:
     slot = ["device_id", "hour_of_day", "weekend"]
     slotted = readings.withColumn("weekend", clock.is_weekend("day_of_week"))
     normal = clean_readings(slotted)
+    odd = materialize(slotted.where(is_labelled_anomaly()).select(*slot, "timestamp", "wattage"))
     # Most slots have one value per day, so only coarse bins make their histograms small.
-    usual = exact_quantiles(normal, slot, "wattage", {"usual_w": 0.5}, bin_width=0.2)
+    usual = exact_quantiles(normal, slot, "wattage", {"usual_w": 0.5}, bin_width=0.2, among=odd)
     kind = (
         F.when(F.col("wattage") > F.col("usual_w"), "spike")
         .when(F.col("wattage") < F.col("usual_w"), "dropout")
         .otherwise("unknown")
     )
-    judged = lookup_join(slotted.where(is_labelled_anomaly()), materialize(usual), slot, "left")
+    judged = lookup_join(odd, materialize(usual), slot, "left")
     return judged.select("timestamp", "device_id", "wattage", "usual_w", kind.alias("kind"))
 
 

@@ -1,11 +1,14 @@
 """How much is drawn and when: load curves, meter profiles and daily energy."""
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock
 from loadledger.functions.columns import ratio_if_positive
 from loadledger.functions.exact import Tally, exact_mean, exact_sum, round_report
+from loadledger.operators.ordering import sort_few
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.quantiles import exact_quantiles
 
@@ -17,20 +20,34 @@ def _by_day_type(readings: DataFrame) -> DataFrame:
     return clean_readings(readings).withColumn("day_type", clock.day_type("day_of_week"))
 
 
-def hourly_totals(readings: DataFrame, *keys: str) -> DataFrame:
-    """The normal readings summed by hour of day and ``keys``, which may include ``day_type``.
+class _Measures(NamedTuple):
+    """What the hourly reports need to know about a group of readings."""
+
+    count: Column
+    peak_w: Column
+    watts: Tally
+    kwh: Tally
+
+    @classmethod
+    def of_readings(cls) -> "_Measures":
+        return cls(F.count("*"), F.max("wattage"), Tally.of("wattage"), Tally.of("kwh"))
+
+    @classmethod
+    def of_totals(cls) -> "_Measures":
+        return cls(F.sum("reading_count"), F.max("peak_w"), *map(Tally.merged, ["watts", "kwh"]))
 
-    Several reports can be derived from one such table, and so from one scan.
+
+def hourly_totals(readings: DataFrame) -> DataFrame:
+    """The normal readings summed by meter, hour of day and day type.
+
+    Several reports can be derived from this table, and so from one scan.
     """
+    count, peak_w, watts, kwh = _Measures.of_readings()
+    plain = count.alias("reading_count"), peak_w.alias("peak_w")
     return (
         _by_day_type(readings)
-        .groupBy("hour_of_day", *keys)
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.max("wattage").alias("peak_w"),
-            Tally.of("wattage").stored("watts"),
-            Tally.of("kwh").stored("kwh"),
-        )
+        .groupBy("device_id", "hour_of_day", "day_type")
+        .agg(*plain, watts.stored("watts"), kwh.stored("kwh"))
     )
 
 
@@ -39,37 +56,38 @@ def peak_by_hour(readings: DataFrame) -> DataFrame:
 
     ``avg_kwh`` is the mean energy of a reading times 1000: despite its name, it is in watt-hours.
     """
-    return peaks_of(hourly_totals(readings))
+    return _peaks(clean_readings(readings), _Measures.of_readings())
 
 
 def peaks_of(totals: DataFrame) -> DataFrame:
     """:func:`peak_by_hour` from :func:`hourly_totals`."""
-    count = F.sum("reading_count")
-    mean_kwh = round_report(Tally.merged("kwh").value(per=count), 7)
-    return (
-        totals.groupBy(F.col("hour_of_day").alias("hour"))
-        .agg(
-            round_report(Tally.merged("watts").value(per=count), 1).alias("avg_wattage_w"),
-            round_report(F.max("peak_w"), 1).alias("peak_wattage_w"),
-            round_report(mean_kwh * 1000, 4).alias("avg_kwh"),
-            count.alias("reading_count"),
-        )
-        .orderBy("hour")
+    return _peaks(totals, _Measures.of_totals())
+
+
+def _peaks(rows: DataFrame, group: _Measures) -> DataFrame:
+    mean_kwh = round_report(group.kwh.value(per=group.count), 7)
+    hours = rows.groupBy(F.col("hour_of_day").alias("hour")).agg(
+        round_report(group.watts.value(per=group.count), 1).alias("avg_wattage_w"),
+        round_report(group.peak_w, 1).alias("peak_wattage_w"),
+        round_report(mean_kwh * 1000, 4).alias("avg_kwh"),
+        group.count.alias("reading_count"),
     )
+    return sort_few(hours, "hour")
 
 
 def load_curve(readings: DataFrame) -> DataFrame:
     """Mean power by hour of day, as one series for weekdays and one for weekends."""
-    return curve_of(hourly_totals(readings, "day_type"))
+    return _curve(_by_day_type(readings), _Measures.of_readings())
 
 
 def curve_of(totals: DataFrame) -> DataFrame:
-    """:func:`load_curve` from :func:`hourly_totals` by day type."""
-    return (
-        totals.groupBy("hour_of_day", "day_type")
-        .agg(Tally.merged("watts").value(per=F.sum("reading_count")).alias("avg_wattage"))
-        .orderBy("hour_of_day", "day_type")
-    )
+    """:func:`load_curve` from :func:`hourly_totals`."""
+    return _curve(totals, _Measures.of_totals())
+
+
+def _curve(rows: DataFrame, group: _Measures) -> DataFrame:
+    mean = group.watts.value(per=group.count).alias("avg_wattage")
+    return sort_few(rows.groupBy("hour_of_day", "day_type").agg(mean), "hour_of_day", "day_type")
 
 
 def load_curve_bands(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -12,6 +12,9 @@ from loadledger.functions.exact import MILLION, millionths
 from loadledger.operators.skew import lookup_join
 from loadledger.workspace import materialize
 
+# A bin is spread over several tasks if so many tasks of the scan found values for it.
+HOT_ARRAYS = 1000
+
 
 def value_bin(value: ColumnOrName, width: float = 0.05) -> Column:
     """A bin number that never decreases as ``value`` grows.
@@ -28,26 +31,31 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     bin_width: float = 0.05,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with ``value_count`` and the named quantiles, linearly interpolated.
 
     Spark's ``percentile`` gathers all distinct values of a group in one buffer. Here a histogram
     finds the few bins that hold the wanted ranks, and only their distinct values are sorted.
-    Keys must not be null, and values must be finite.
+    The rows are scanned once, into one array per bin and task. Keys must not be null, and values
+    must be finite. ``among`` limits the result to the groups that it lists.
     """
-    binned = rows.select(*keys, value, value_bin(value, bin_width).alias("_bin"))
+    binned = materialize(
+        rows.withColumns({"_bin": value_bin(value, bin_width), "_task": F.spark_partition_id()})
+        .groupBy(*keys, "_bin", "_task")
+        .agg(F.count("*").alias("_size"), F.collect_list(value).alias("_values"))
+    )
     positions = {name: share * (F.col("value_count") - 1) for name, share in quantiles.items()}
 
     group = Window.partitionBy(*keys)
-    histogram = (
-        binned.groupBy(*keys, "_bin")
-        .agg(F.count("*").alias("_bin_size"))
-        .withColumns(
-            {
-                "_before": F.sum("_bin_size").over(group.orderBy("_bin")) - F.col("_bin_size"),
-                "value_count": F.sum("_bin_size").over(group),
-            }
-        )
+    sizes = binned.groupBy(*keys, "_bin").agg(F.sum("_size").alias("_bin_size"))
+    if among is not None:
+        sizes = sizes.join(among.select(*keys).distinct(), list(keys), "left_semi")
+    histogram = sizes.withColumns(
+        {
+            "_before": F.sum("_bin_size").over(group.orderBy("_bin")) - F.col("_bin_size"),
+            "value_count": F.sum("_bin_size").over(group),
+        }
     )
     first, last = F.col("_before"), F.col("_before") + F.col("_bin_size") - 1
     holds_a_rank = [(F.ceil(at) >= first) & (F.floor(at) <= last) for at in positions.values()]
@@ -55,7 +63,8 @@ def exact_quantiles(
 
     in_bin = Window.partitionBy(*keys, "_before").orderBy(value)
     ranked = (
-        lookup_join(binned, wanted_bins, [*keys, "_bin"])
+        lookup_join(binned, wanted_bins, [*keys, "_bin"], hot_rows=HOT_ARRAYS)
+        .withColumn(value, F.explode("_values"))
         .groupBy(*keys, "value_count", "_before", value)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_last_rank", first + F.sum("_copies").over(in_bin) - 1)

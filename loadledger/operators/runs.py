@@ -120,15 +120,16 @@ def _unnumbered_runs(flagged: DataFrame, min_hours: int) -> DataFrame:
     """
     day = ["device_id", "date"]
     is_low, hour_bit = F.col("over_thresh") == 0, F.expr("shiftleft(1, hour(timestamp))")
-    is_tallied = is_low & clock.is_on_the_hour("timestamp")
-    times = flagged.groupBy(
-        "device_id",
-        clock.reading_date("timestamp").alias("date"),
-        F.when(~is_tallied, F.col("timestamp")).alias("timestamp"),
-    ).agg(
-        F.bit_or(F.when(is_tallied, hour_bit).otherwise(0)).alias("low_hours"),
-        F.max((is_low & ~is_tallied).cast("int")).alias("other_low"),
-        *_high_measures(),
+    tallied_bit = F.when(is_low & clock.is_on_the_hour("timestamp"), hour_bit).otherwise(0)
+    is_other = F.col("bit") == 0
+    times = (
+        flagged.withColumns({"date": clock.reading_date("timestamp"), "bit": tallied_bit})
+        .groupBy(*day, F.when(is_other, F.col("timestamp")).alias("timestamp"))
+        .agg(
+            F.bit_or("bit").alias("low_hours"),
+            F.max((is_low & is_other).cast("int")).alias("other_low"),
+            *_high_measures(),
+        )
     )
     # The row of the tallied hours has no time, so it comes first.
     so_far = Window.partitionBy(*day).orderBy("timestamp")

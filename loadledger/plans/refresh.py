@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from loadledger.operators.profiling import stack_named
 from loadledger.operators.runs import MIN_HOURS, THRESHOLD_W
-from loadledger.plans.loading import ingest_csv
-from loadledger.plans.reporting import CONTROL_COLUMNS, StandardOutputs, publish
+from loadledger.plans.concurrency import run_together
+from loadledger.plans.loading import load_summary, rebuild_tables
+from loadledger.plans.reporting import CONTROL_COLUMNS, publish, standard_outputs
+from loadledger.sources.csv_feed import read_readings_csv
 from loadledger.sources.dataset import MeterTables
 from loadledger.sources.files import StoragePath
 from loadledger.sources.lookups import LookupSource
@@ -33,9 +35,14 @@ def full_refresh(
     say what counts as a run of high consumption.
     """
     store = MeterStore(spark, output_folder)
-    ingest_csv(store, feed_path, tariffs, devices, strict)
-    outputs = StandardOutputs(store.meter_tables())
-    publish(store, outputs.reports(watts, min_hours) | outputs.dashboard())
+    rebuild_tables(store, read_readings_csv(spark, feed_path), tariffs, devices, strict)
+    with standard_outputs(store.meter_tables()) as outputs:
+        steps = {
+            "summary": lambda: load_summary(store),
+            "reports": lambda: publish(store, outputs.reports(watts, min_hours)),
+            "dashboard": lambda: publish(store, outputs.dashboard()),
+        }
+        run_together(spark, steps)
     return manifest(store)
 
 

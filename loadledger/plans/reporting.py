@@ -1,8 +1,10 @@
 """The standard reports, the dashboard's datasets, and ad-hoc SQL over the three tables."""
 
 import threading
-from collections.abc import Mapping
-from functools import cached_property, partial
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from loadledger.operators.profiling import stack_named
 from loadledger.plans.concurrency import run_together
 from loadledger.sources.dataset import MeterTables
 from loadledger.sources.store import MeterStore
-from loadledger.workspace import materialize
+from loadledger.workspace import cached
 
 # The columns that a recipient adds up to check that an output arrived whole.
 CONTROL_COLUMNS = {
@@ -32,52 +34,54 @@ CONTROL_COLUMNS = {
 _VIEW_NAMES = threading.Lock()
 
 
-class StandardOutputs:
+@contextmanager
+def standard_outputs(tables: MeterTables) -> Iterator["StandardOutputs"]:
     """The reports and dashboard datasets of some tables, from as few scans as they allow.
 
-    One table of totals per meter and hour of day serves the peaks, the load curve and both cost
-    outputs. It is computed when the first of them is asked for.
+    Inside the block, two small tables of totals are cached once an output needs them: one per meter
+    and hour of day, and one per meter and date.
     """
+    date = clock.reading_date("timestamp").alias("date")
+    days = tables.readings.groupBy(date, "device_id").agg(
+        exact_sum(F.when(F.col("is_anomaly") == 0, F.col("kwh"))).alias("daily_kwh"),
+        F.sum("is_anomaly").alias("is_anomaly"),
+    )
+    with cached(consumption.hourly_totals(tables.readings)) as hours, cached(days):
+        yield StandardOutputs(tables, hours, days)
 
-    def __init__(self, tables: MeterTables):
-        self._tables = tables
 
-    @cached_property
-    def _hours(self) -> DataFrame:
-        readings = self._tables.readings
-        return materialize(consumption.hourly_totals(readings, "device_id", "day_type"))
+class StandardOutputs(NamedTuple):
+    """What :func:`standard_outputs` offers. Nothing runs until an output is used."""
 
-    def _device_totals(self) -> DataFrame:
-        return billing.device_totals(self._hours, self._tables.tariff_rates, self._tables.devices)
+    tables: MeterTables
+    hours: DataFrame
+    days: DataFrame
 
     def reports(
         self, watts: float = runs.THRESHOLD_W, min_hours: int = runs.MIN_HOURS
     ) -> dict[str, DataFrame]:
         """The four standard reports by name."""
         return {
-            "peak_by_hour": consumption.peaks_of(self._hours),
-            "high_consumption": runs.high_consumption(self._tables.readings, watts, min_hours),
-            "anomaly_by_week": anomalies.anomaly_by_week(self._tables.readings),
+            "peak_by_hour": consumption.peaks_of(self.hours),
+            "high_consumption": runs.high_consumption(self.tables.readings, watts, min_hours),
+            "anomaly_by_week": anomalies.anomaly_by_week(self.tables.readings),
             "cost_by_device": billing.costs_of(self._device_totals()),
         }
 
     def dashboard(self) -> dict[str, DataFrame]:
         """The four chart-ready datasets by name."""
-        date = clock.reading_date("timestamp").alias("date")
-        days = materialize(
-            self._tables.readings.groupBy(date, "device_id").agg(
-                exact_sum(F.when(F.col("is_anomaly") == 0, F.col("kwh"))).alias("daily_kwh"),
-                F.sum("is_anomaly").alias("is_anomaly"),
-            )
-        )
-        weeks = days.withColumn("iso_week", clock.iso_week("date"))
+        weeks = self.days.withColumn("iso_week", clock.iso_week("date"))
+        energy = self.days.drop("is_anomaly").dropna()
         return {
-            "load_curve": consumption.curve_of(self._hours),
+            "load_curve": consumption.curve_of(self.hours),
             "anomaly_matrix": anomalies.anomaly_matrix(weeks),
-            "cumulative_energy": consumption.with_running_energy(days.drop("is_anomaly").dropna()),
+            "cumulative_energy": consumption.with_running_energy(energy),
             "device_comparison": billing.comparison_of(self._device_totals()),
         }
 
+    def _device_totals(self) -> DataFrame:
+        return billing.device_totals(self.hours, self.tables.tariff_rates, self.tables.devices)
+
 
 def publish(store: MeterStore, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store each output under its name and in its row order; return them as read back."""

@@ -132,8 +132,9 @@ def live_store_reports(
     store = new_store(spark, "live")
     live.bring_up_to_date(store, Dataset(spark, data_dir))
     tables = store.meter_tables()
-    outputs = reporting.StandardOutputs(tables).reports(watts, min_hours)
-    published = reporting.publish(store, outputs | {"answer": reporting.run_sql(tables, statement)})
+    answer = {"answer": reporting.run_sql(tables, statement)}
+    with reporting.standard_outputs(tables) as outputs:
+        published = reporting.publish(store, outputs.reports(watts, min_hours) | answer)
     costs = published["cost_by_device"].join(live.rows_by_origin(store), "device_id")
     return costs.orderBy(F.desc("total_cost_gbp"), "device_id")
 
@@ -142,16 +143,16 @@ def analytics_reports(
     spark: SparkSession, data_dir: str, watts: float = THRESHOLD_W, min_hours: int = MIN_HOURS
 ) -> DataFrame:
     """Write the four standard reports, and list their row counts and control totals."""
-    tables = Dataset(spark, data_dir).meter_tables()
-    reports = reporting.StandardOutputs(tables).reports(watts, min_hours)
-    published = reporting.publish(new_store(spark, "reports"), reports)
+    store = new_store(spark, "reports")
+    with reporting.standard_outputs(Dataset(spark, data_dir).meter_tables()) as outputs:
+        published = reporting.publish(store, outputs.reports(watts, min_hours))
     return reporting.control_totals(published, "report")
 
 
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four chart-ready datasets, and list their row counts and control totals."""
-    datasets = reporting.StandardOutputs(Dataset(spark, data_dir).meter_tables()).dashboard()
-    published = reporting.publish(new_store(spark, "dashboard"), datasets)
+    with reporting.standard_outputs(Dataset(spark, data_dir).meter_tables()) as outputs:
+        published = reporting.publish(new_store(spark, "dashboard"), outputs.dashboard())
     return reporting.control_totals(published, "dataset")
 
 

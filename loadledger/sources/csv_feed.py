@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.clock import whole_second
-from loadledger.functions.columns import ColumnOrName, computed_once
+from loadledger.functions.columns import computed_once
 from loadledger.operators.skew import lookup_join
 from loadledger.operators.validation import ValidationError, has_required_values
 from loadledger.schemas import FEED, FEED_COLUMNS, FEED_TYPES
@@ -84,8 +84,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _trimmed(line: ColumnOrName) -> Column:
-    return F.rtrim(line, F.lit("\r"))
+def _trimmed(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _is_unbalanced(line: Column) -> Column:
@@ -148,7 +148,7 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    record, layout = _trimmed("line"), F.col("layout")
+    record, layout = _trimmed(F.col("line")), F.col("layout")
     values = {}
     for name, kind in FEED_TYPES.items():
         text = _unquoted(F.get("fields", layout[name] - 1))

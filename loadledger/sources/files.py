@@ -1,15 +1,27 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+from collections.abc import Callable
+from functools import lru_cache
+from urllib.parse import urlsplit
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=32)
+def _file_system(spark: SparkSession, scheme: str, host: str) -> tuple[Callable, JavaObject]:
+    """Hadoop's path class and a file system. Finding one copies all of the session's settings."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root = path(f"{scheme}://{host}/" if scheme else "/")
+    return path, root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 class StoragePath:
     """A path on whatever file system the session is configured for."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark, self._location = spark, location
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        path, self._fs = _file_system(spark, *urlsplit(location)[:2])
+        self._spark, self._location, self._path = spark, location, path(location)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

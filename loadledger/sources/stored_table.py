@@ -70,7 +70,7 @@ class StoredTable:
         if not folders:
             return self._no_rows()
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*StructType.fromDDL(self.schema).names)
+        return rows.select(*StructType.fromDDL(self.schema).names) if self.partition_by else rows
 
     def read_for_update(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`read`, for the table's writer, which has to :meth:`recover` first."""
@@ -179,7 +179,11 @@ class StoredTable:
         return {"staged": staged, "partitions": sorted(replaced)}
 
     def _commit(self, change: dict) -> None:
+        """Note a change as pending and apply it. A new table takes just one step, so no note."""
         self.recover()
+        if not (self.exists() or change.get("others") or change.get("notes")):
+            self._at(change["staged"]).move_to(self._at(self.path))
+            return
         promises = [self._promise(each["staged"]) for each in (change, *change.get("others", []))]
         for promise in promises:
             promise.write_text(self.path)

@@ -153,7 +153,8 @@ class SilentMeters(StreamJob):
         return self.silences.read().drop("resumed")
 
     def _partitions_since(self, date: str) -> list[str]:
-        return [name for name in self.activity.partitions() if name >= date]
+        stored = {*self.activity.partitions(), *self.silences.partitions()}
+        return sorted(name for name in stored if name >= date)
 
 
 def _silences(activity: DataFrame) -> DataFrame:

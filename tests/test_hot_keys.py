@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from loadledger.operators import skew
+from loadledger.operators import quantiles, skew
 from loadledger.queries.catalog import all_queries
 from loadledger.queries.definitions import sql_definition
 from tests.support import assert_matches_sql, assert_same_rows, session_settings, tuples
@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, assert_same_rows, session_settings
 def every_repeated_key_hot(spark, monkeypatch):
     for setting in ("HOT_ROWS", "TIES_PER_BLOCK"):
         monkeypatch.setattr(skew, setting, 3)
+    monkeypatch.setattr(quantiles, "HOT_ARRAYS", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.maxPartitionBytes": "8000",

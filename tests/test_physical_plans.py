@@ -6,7 +6,7 @@ import pytest
 
 from loadledger.operators import billing
 from loadledger.plans.loading import storable_readings
-from loadledger.plans.reporting import CONTROL_COLUMNS, StandardOutputs
+from loadledger.plans.reporting import CONTROL_COLUMNS, standard_outputs
 from loadledger.queries.catalog import all_queries
 from loadledger.sources.dataset import Dataset
 from loadledger.sources.payloads import usable_samples
@@ -60,9 +60,9 @@ def test_the_input_is_scanned_once(plan_of, name):
 
 
 def test_most_outputs_come_from_shared_totals(data, plan_of):
-    outputs = StandardOutputs(data.meter_tables())
-    named = outputs.reports() | outputs.dashboard()
-    scanning = {name for name, rows in named.items() if "readings.parquet" in plan_of(rows)}
+    with standard_outputs(data.meter_tables()) as outputs:
+        named = outputs.reports() | outputs.dashboard()
+        scanning = {name for name in named if "InMemoryTableScan" not in plan_of(named[name])}
     assert scanning == {"high_consumption", "anomaly_by_week"}
 
 

@@ -13,7 +13,6 @@ from loadledger.operators.validation import ValidationError, enforce_required
 from loadledger.plans.compaction import compact
 from loadledger.schemas import FEED_COLUMNS, FEED_TYPES
 from loadledger.sources.csv_feed import read_readings_csv, write_readings_csv
-from loadledger.sources.dataset import Dataset
 from loadledger.sources.deliveries import good_lines, parse_deliveries, read_delivered_files
 from loadledger.sources.files import StoragePath
 from loadledger.sources.lookups import load_devices
