@@ -92,7 +92,7 @@ def quality_verdicts(
         {"point": F.when(~F.col("base_failed"), point), "distance": F.lit(None).cast("double")}
     )
     for scope in _SCOPES:
-        scoped = judged.withColumn("scope", F.expr(scope))
+        scoped = judged.withColumn("scope", F.when(F.isnull("distance"), F.expr(scope)))
         distance = F.coalesce("distance", F.sqrt(F.abs(squared_distance(dimensions))))
         judged = join_counted(scoped, estimates, count, ["scope"], "left").select(
             *columns, "point", distance.alias("distance")

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -62,7 +63,7 @@ def test_documents_are_judged_against_their_own_source(spark, at_scale, monkeypa
     texts, sources, kept = map(list, zip(*cases, strict=True))
     verdicts = quality_verdicts(documents(spark, texts, sources=sources), least_peers=30)
     assert by_id(verdicts, "kept") == kept
-    assert "Python" not in plan_of(verdicts)
+    assert not re.search("Python|Cartesian|NestedLoop", plan_of(verdicts))
 
 
 def test_calibration_recovers_a_logistic_curve():
