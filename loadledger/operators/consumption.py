@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loadledger.functions import clock
 from loadledger.functions.columns import ratio_if_positive
 from loadledger.functions.exact import Tally, exact_mean, exact_sum, round_report
-from loadledger.operators.ordering import sort_few
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.quantiles import exact_quantiles
 
@@ -72,7 +71,7 @@ def _peaks(rows: DataFrame, group: _Measures) -> DataFrame:
         round_report(mean_kwh * 1000, 4).alias("avg_kwh"),
         group.count.alias("reading_count"),
     )
-    return sort_few(hours, "hour")
+    return hours.orderBy("hour")
 
 
 def load_curve(readings: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def curve_of(totals: DataFrame) -> DataFrame:
 
 def _curve(rows: DataFrame, group: _Measures) -> DataFrame:
     mean = group.watts.value(per=group.count).alias("avg_wattage")
-    return sort_few(rows.groupBy("hour_of_day", "day_type").agg(mean), "hour_of_day", "day_type")
+    return rows.groupBy("hour_of_day", "day_type").agg(mean).orderBy("hour_of_day", "day_type")
 
 
 def load_curve_bands(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:

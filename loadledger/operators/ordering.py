@@ -103,11 +103,6 @@ def with_row_number(rows: DataFrame, name: str) -> DataFrame:
     return placed.join(offsets, "_range").select(number.alias(name), *rows.columns)
 
 
-def sort_few(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort rows that the calendar keeps few, without the job that samples them for ranges."""
-    return rows.repartition(1).sortWithinPartitions(*order)
-
-
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``version`` columns; a null version is the oldest.
 
