@@ -116,6 +116,7 @@ def _loading(
     with ExitStack() as stack:
 
         def stage_readings() -> StoredTable:
+            store.readings.recover()
             table = replace(store.readings, schema=rows.schema.toNullable().toDDL())
             return stack.enter_context(table.staged(rows))
 

@@ -10,7 +10,6 @@ from loadledger.plans.loading import load_summary, rebuild_tables
 from loadledger.plans.reporting import CONTROL_COLUMNS, publish, standard_outputs
 from loadledger.sources.csv_feed import read_readings_csv
 from loadledger.sources.dataset import MeterTables
-from loadledger.sources.files import StoragePath
 from loadledger.sources.lookups import LookupSource
 from loadledger.sources.store import MeterStore
 
@@ -50,9 +49,9 @@ def manifest(store: MeterStore) -> DataFrame:
     """Every output of a full refresh: whether it is ``present`` in full, and its row count."""
     entries = {}
     for name in OUTPUTS:
-        path = f"{store.root}/{name}"
-        present = StoragePath(store.spark, f"{path}/_SUCCESS").exists()
         # Counting needs no columns, and a stated schema also reads a table without files.
-        rows = store.spark.read.schema("unused int").parquet(*([path] if present else []))
+        table = store.table(name, "unused int")
+        present = table.is_complete()
+        rows = table.read() if present else store.spark.range(0)
         entries[name] = rows.agg(F.lit(present).alias("present"), F.count("*").alias("row_count"))
     return stack_named(entries, "output_name")

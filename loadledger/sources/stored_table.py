@@ -46,6 +46,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self._at(self.path).exists()
 
+    def is_complete(self) -> bool:
+        """Whether the table was written in full and no change to it is pending."""
+        return self._at(f"{self.path}/_SUCCESS").exists() and not self.note("pending").read_text()
+
     def partitions(self) -> list[str]:
         """The partitions that are stored."""
         if not self.partition_by:
