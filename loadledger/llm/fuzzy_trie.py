@@ -10,7 +10,7 @@ A word then costs one dictionary lookup per letter, however large the lexicon is
 from collections.abc import Iterable
 from typing import NamedTuple
 
-_MOST_STATES = 50_000
+_MOST_STATES = 150_000
 
 
 def allowed_edits(term: str) -> int:
@@ -26,7 +26,10 @@ class Match(NamedTuple):
 
 
 class _State(NamedTuple):
-    edits_at: dict[int, int]
+    """Trie nodes with the edits that reach them, and the states known to follow on a letter."""
+
+    nodes: tuple[int, ...]
+    edits: bytes
     match: Match | None
     after: dict[str, "_State"]
 
@@ -50,7 +53,7 @@ class FuzzyTrie:
         state = self._start
         for letter in word:
             state = state.after.get(letter) or self._advance(state, letter)
-            if not state.edits_at:
+            if not state.nodes:
                 return None
         return state.match
 
@@ -66,29 +69,34 @@ class FuzzyTrie:
         self._term_at[path[-1]] = term
 
     def _forget_states(self) -> None:
-        self._states: dict[frozenset, _State] = {}
+        self._states: dict[tuple, _State] = {}
         self._start = self._state([(0, 0)])
 
     def _advance(self, state: _State, letter: str) -> _State:
-        """Read a letter: it is one too many, or it matches or replaces the term's next letter."""
-        reached = [(node, edits + 1) for node, edits in state.edits_at.items()]
-        reached += [
-            (child, edits + (expected != letter))
-            for node, edits in state.edits_at.items()
-            for expected, child in self._children[node].items()
-        ]
+        """Read a letter: it matches a term's next letter, replaces it, or is one too many."""
+        reached = []
+        for node, edits in zip(state.nodes, state.edits, strict=True):
+            children = self._children[node]
+            if edits < self._budget[node]:
+                reached += [(each, edits + 1) for each in (node, *children.values())]
+            if letter in children:
+                reached.append((children[letter], edits))
         state.after[letter] = self._state(reached)
         return state.after[letter]
 
     def _state(self, reached: list[tuple[int, int]]) -> _State:
         """The state for these nodes and edits, and for all that leaving out letters leads to."""
-        edits_at: dict[int, int] = {}
+        edits_at, budget = {}, self._budget
         while reached:
             node, edits = reached.pop()
-            if edits < edits_at.get(node, self._budget[node] + 1):
+            if edits < edits_at.get(node, budget[node] + 1):
                 edits_at[node] = edits
-                reached += [(child, edits + 1) for child in self._children[node].values()]
-        terms = self._term_at
-        ends = (Match(edits, terms[node]) for node, edits in edits_at.items() if node in terms)
-        match = min((end for end in ends if end.edits <= allowed_edits(end.term)), default=None)
-        return self._states.setdefault(frozenset(edits_at.items()), _State(edits_at, match, {}))
+                if edits < budget[node]:
+                    reached += [(child, edits + 1) for child in self._children[node].values()]
+        nodes = tuple(sorted(edits_at))
+        key = nodes, bytes(map(edits_at.get, nodes))
+        if key not in self._states:
+            ends = (Match(edits_at[n], self._term_at[n]) for n in nodes if n in self._term_at)
+            match = min((end for end in ends if end.edits <= allowed_edits(end.term)), default=None)
+            self._states[key] = _State(*key, match, {})
+        return self._states[key]

@@ -6,11 +6,11 @@ decide how much of its weight counts as abuse and how much as quotation, and a l
 the two totals into a probability.
 """
 
-import bisect
 import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from loadledger.workspace import materialize
 # Here a word is a run of letters and digits, with any masking marks inside it, as in "id*ot".
 _WORD = re.compile(r"\w+(?:[*!@$]\w+)*")
 _QUOTED = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“”\n]*[“”]|«[^«»\n]*»|^[ \t]*>.*', re.MULTILINE)
+_OPENING_MARKS = '"“„«>'
 # Words that report what someone said, and words that address the reader, in four languages.
 _REPORTING = frozenset(
     "said says wrote writes quoted quotes called word term insult slur "
@@ -42,6 +43,8 @@ _QUOTED_SHARE, _REPORTED_SHARE, _ADDRESSED_FACTOR = 0.75, 0.5, 1.5
 _TOXIC_WORD_ODDS, _TOXIC_WORD_PRECISION = 1e-3, 0.9
 _LEAST_WEIGHT = 0.1
 _FOLDS = 4
+# Each task builds its own automaton, so the bounded sample is searched by only so many.
+_SAMPLE_TASKS = 4
 _MOST_REMEMBERED_WORDS = 300_000
 _EVIDENCE = "abuse double, quotation double, terms array<string>"
 
@@ -84,13 +87,14 @@ def fit_toxicity_model(
     """
     sample = labelled_sample(docs, labels, "toxic", sample_rows, seed)
     sample = sample.withColumn("unseen", F.pmod("draw", _FOLDS) == 0)
-    counts = _count_words(sample)
+    counts = _count_words(sample).coalesce(_SAMPLE_TASKS)
     known = {term.lower(): 1.0 for term in known_terms}
     trial, lexicon = (
         _learn_lexicon(counts.select("word", f"{part}.*"), known, most_terms)
         for part in ("seen", "whole")
     )
-    tried = sample.where("unseen").select(_evidence(trial).alias("found"), "label")
+    unseen = sample.where("unseen").coalesce(_SAMPLE_TASKS)
+    tried = unseen.select(_evidence(trial).alias("found"), "label")
     table = np.array(sorted(tried.select("found.abuse", "found.quotation", "label").collect()))
     evidence, outcomes = np.hsplit(table.reshape(-1, 3), [2])
     curve = ToxicityModel.calibration.refit(np.log1p(evidence), outcomes.ravel(), pull=0.05)
@@ -200,18 +204,16 @@ class _Scanner:
         self._harmless = set(lexicon.innocent)
 
     def evidence(self, text: str) -> tuple[float, float, list[str]]:
-        words = _WORD.findall(text)
-        hits = self._look_up(set(words))
+        unfamiliar = " ".join(set(text.split()) - self._harmless)
+        hits = self._look_up(set(_WORD.findall(unfamiliar)))
         abuse = quotation = 0.0
         if hits:
-            quote_ends = [end for quote in _QUOTED.finditer(text) for end in quote.span()]
-            for index, word in enumerate(_WORD.finditer(text)):
-                if words[index] in hits:
-                    _, weight = hits[words[index]]
-                    window = words[max(0, index - _WINDOW_WORDS) : index + _WINDOW_WORDS + 1]
-                    in_quotes = bisect.bisect(quote_ends, word.start()) % 2 == 1
-                    abusive, quoted = _context_scores(window, in_quotes)
-                    abuse, quotation = abuse + weight * abusive, quotation + weight * quoted
+            words, quoted_words = _WORD.findall(text), _quoted_words(text)
+            for index in compress(count(), map(hits.__contains__, words)):
+                _, weight = hits[words[index]]
+                window = words[max(0, index - _WINDOW_WORDS) : index + _WINDOW_WORDS + 1]
+                abusive, quoted = _context_scores(window, index in quoted_words)
+                abuse, quotation = abuse + weight * abusive, quotation + weight * quoted
         return abuse, quotation, sorted({term for term, _ in hits.values()})
 
     def _look_up(self, words: set[str]) -> dict[str, tuple[str, float]]:
@@ -228,6 +230,16 @@ class _Scanner:
         return hits
 
 
+def _quoted_words(text: str) -> set[int]:
+    """The positions, among a text's words, of those in quotation marks or on a quoted line."""
+    quoted, done, words = set(), 0, 0
+    for quote in _QUOTED.finditer(text) if any(mark in text for mark in _OPENING_MARKS) else ():
+        first = words + len(_WORD.findall(text, done, quote.start()))
+        done, words = quote.end(), first + len(_WORD.findall(quote[0]))
+        quoted.update(range(first, words))
+    return quoted
+
+
 def _context_scores(window: list[str], in_quotes: bool) -> tuple[float, float]:
     """How much a hit amid these words counts as abuse, and how much as quotation."""
     reported, addressed = not _REPORTING.isdisjoint(window), not _ADDRESSING.isdisjoint(window)
