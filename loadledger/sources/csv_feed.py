@@ -104,14 +104,15 @@ def _file_formats(lines: DataFrame) -> DataFrame:
         .agg(F.min("place.number").alias("number"), F.bool_or(_is_unbalanced(line)).alias("odd"))
         .groupBy("file")
         .agg(header.alias("header"), F.bool_or("odd").alias("multiline"))
-        .withColumn("layout", header_layout(F.transform(_fields(F.col("header")), _unquoted)))
+        .withColumn("layout", header_layout(_fields(F.col("header"))))
     )
 
 
 def _fields(record: Column) -> Column:
-    """A record's fields, still quoted. They end early where the quoting is broken."""
+    """The texts of a record's fields. They end early where the quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    plain = F.transform(F.split(record, ","), lambda field: F.when(field != "", field))
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(plain)
 
 
 def _unquoted(field: Column) -> Column:
@@ -148,17 +149,19 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    record, layout = _trimmed(F.col("line")), F.col("layout")
-    values = {}
-    for name, kind in FEED_TYPES.items():
-        text = _unquoted(F.get("fields", layout[name] - 1))
-        values[name] = typed_value(text, kind, INTERCHANGE_FORMATS)
+    """Split and type in two steps: as one, the generated code is too long for the JIT compiler."""
+    record, layout = F.col("line"), F.col("layout")
+    values = {
+        name: typed_value(F.get("fields", layout[name] - 1), kind, INTERCHANGE_FORMATS)
+        for name, kind in FEED_TYPES.items()
+    }
     values["is_anomaly"] = F.when(layout["is_anomaly"] == 0, 0).otherwise(values["is_anomaly"])
     typed = F.struct(*(value.alias(name) for name, value in values.items()))
     bad_record = F.when(~has_required_values(FEED_TYPES), record).alias("bad_record")
     return (
-        records.where((record != "") & ~record.eqNullSafe(F.col("header")))
-        .withColumn("fields", computed_once(_fields(record)))
+        records.withColumn("line", _trimmed(record))
+        .where((record != "") & ~record.eqNullSafe(F.col("header")))
+        .withColumn("fields", _fields(record))
         .withColumn("values", computed_once(F.when(F.size("fields") == layout["width"], typed)))
         .select("*", "values.*")
         .select(*FEED_COLUMNS, "source_file", bad_record)

@@ -8,12 +8,15 @@ from loadledger.operators import billing
 from loadledger.plans.loading import storable_readings
 from loadledger.plans.reporting import CONTROL_COLUMNS, standard_outputs
 from loadledger.queries.catalog import all_queries
+from loadledger.sources.csv_feed import read_readings_csv, write_readings_csv
 from loadledger.sources.dataset import Dataset
 from loadledger.sources.payloads import usable_samples
 from loadledger.sources.store import in_months
 from tests.support import session_settings
 
 QUERIES = all_queries()
+# The JVM only ever interprets a method with more bytes of code than this.
+LONGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
@@ -82,6 +85,14 @@ def test_no_filter_repeats_the_parsing(data, plan_of):
         assert steps and not any("- Filter" in step for step in steps)
 
 
+def test_the_csv_parser_is_short_enough_to_be_compiled(spark, data, tmp_path, capsys):
+    write_readings_csv(data.table("readings"), str(tmp_path / "feed"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        storable_readings(read_readings_csv(spark, str(tmp_path / "feed"))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
 def test_a_month_of_stored_readings_is_read_alone(data, store, plan_of):
     store.readings.overwrite(storable_readings(data.table("readings")))
     plan = plan_of(in_months(store.meter_tables().readings, ["2021-01"]))
