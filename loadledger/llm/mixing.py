@@ -3,16 +3,17 @@
 The sources share a budget of words in proportion to their weights, but none may be used for more
 than so many epochs. What a capped source can't supply is shared out again among the others, until
 all can. Every document of a source is then taken once for each whole epoch, and for the fraction of
-an epoch that remains, documents are taken in a seeded random order until the target is met.
+an epoch that remains, documents are taken in a seeded random order, passing over those that would
+exceed the target.
 
-That order is one of 4096 lots per source, so the decision comes down to a number of epochs and a
-last lot for each source. No source is sorted, and no text is shuffled.
+That order is one of 4096 lots per source, so the decision comes down to a number of epochs, a last
+lot and a few later ones for each source. No source is sorted, and no text is shuffled.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.llm.rows import join_counted, pack, unpack
@@ -43,9 +44,10 @@ def plan_mix(
 
     ``weights`` has one row of ``source`` and ``weight`` for each source to use; null is a source
     like any other. The mix has ``budget`` times the words of all documents, or fewer if even
-    ``max_epochs`` of every source aren't enough. A source misses its target by at most half a lot:
-    a 4096th of its words, or a document or two if it has few. Rows equal in id and text share a
-    lot. A null or empty text has size 0, and a source without words gets no copies.
+    ``max_epochs`` of every source aren't enough. A source misses its target by at most half the
+    smallest lot that didn't fit. A lot is a 4096th of its documents, or a single one if it has few.
+    Rows equal in id and text share a lot. A null or empty text has size 0, and a source without
+    words gets no copies.
     """
     # A struct is equal to another even if both hold a null.
     group = F.struct("source")
@@ -64,8 +66,11 @@ def plan_mix(
     share = F.when(F.col("weight") > 0, level * F.col("weight")).otherwise(0.0)
     targets = sources.withColumn("target", F.least(share, max_epochs * F.col("source_size")))
     quotas = materialize(_quotas(join_counted(lots, targets, count, ["group"])))
-    copies = F.col("epochs") + (F.col("lot") <= F.col("last_lot")).cast("int")
-    planned = join_counted(sized, quotas, count, ["group"])
+    once_more = (F.col("lot") <= F.col("last_lot")) | F.array_contains("later_lots", F.col("lot"))
+    copies = F.col("epochs") + once_more.cast("int")
+    # Towards the size of a broadcast, each lot that is listed counts as a row.
+    listed = quotas.agg(F.sum(F.size("later_lots"))).first()[0] or 0
+    planned = join_counted(sized, quotas, count + listed, ["group"])
     return unpack(planned, "size", "source_size", "target", copies=copies)
 
 
@@ -105,12 +110,45 @@ def _water_level(sources: DataFrame, words_wanted: float, max_epochs: int) -> fl
 
 
 def _quotas(lots: DataFrame) -> DataFrame:
-    """For each source, its whole ``epochs`` and the ``last_lot`` that is taken once more."""
+    """For each source, its whole ``epochs`` and the lots that are taken once more."""
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")
     remainder = F.col("target") - epochs * F.col("source_size")
-    midpoint = F.sum("size").over(Window.partitionBy("group").orderBy("lot")) - F.col("size") / 2
+    source = ["group", "source_size", "target"]
     return (
-        lots.withColumn("taken", F.when(midpoint < remainder, F.col("lot")).otherwise(-1))
-        .groupBy("group", "source_size", "target", epochs.alias("epochs"))
-        .agg(F.max("taken").alias("last_lot"))
+        lots.groupBy(source)
+        .agg(F.sort_array(F.collect_list(F.struct("lot", "size"))).alias("lots"))
+        .withColumns({"epochs": epochs, "taken": _first_fit(F.col("lots"), remainder)})
+        .select(*source, "epochs", "taken.last_lot", "taken.later_lots")
     )
+
+
+def _first_fit(lots: Column, wanted: Column) -> Column:
+    """The lots that make up ``wanted`` words: all up to ``last_lot``, and ``later_lots``.
+
+    Each is taken in turn if it fits. The smallest of the rest is added if that comes nearer.
+    """
+
+    def with_later(state: Column, entry: Column) -> Column:
+        return state.withField("later_lots", F.array_append(state["later_lots"], entry["lot"]))
+
+    def consider(state: Column, entry: Column) -> Column:
+        fits = (entry["size"] <= state["room"]) & (state["room"] > 0)
+        by_size = F.struct(entry["size"].alias("size"), entry["lot"].alias("lot"))
+        filled = state.withField("room", state["room"] - entry["size"])
+        return (
+            F.when(~fits, state.withField("spare", F.least(state["spare"], by_size)))
+            .when(state["spare"].isNull(), filled.withField("last_lot", entry["lot"]))
+            .otherwise(with_later(filled, entry))
+        )
+
+    def round_off(state: Column) -> Column:
+        is_nearer = state["spare"]["size"] < 2 * state["room"]
+        return F.when(is_nearer, with_later(state, state["spare"])).otherwise(state)
+
+    start = F.struct(
+        wanted.alias("room"),
+        F.lit(-1).cast("long").alias("last_lot"),
+        F.array().cast("array<long>").alias("later_lots"),
+        F.lit(None).cast("struct<size: long, lot: long>").alias("spare"),
+    )
+    return F.aggregate(lots, start, consider, round_off)

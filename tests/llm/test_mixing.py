@@ -45,6 +45,20 @@ def test_the_seed_decides_which_documents_fill_a_part_of_an_epoch(spark):
     assert one != other and abs(len(one) - 100) <= 1 and abs(len(other) - 100) <= 1
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_document_too_long_for_the_target_is_passed_over(spark, seed):
+    docs = documents(spark, ["w " * 1000] * 9 + ["w " * 10] * 100)
+    weights = frame(spark, [("web", 1.0)], WEIGHTS)
+    plan = tuples(plan_mix(docs, weights, budget=0.07, seed=seed).select("size", "copies"))
+    assert sum(size * copies for size, copies in plan) == 700
+
+
+def test_a_document_that_does_not_fit_is_taken_if_that_comes_nearer(spark):
+    docs = documents(spark, ["w " * 10] * 2, sources=["a", "b"])
+    weights = frame(spark, [("a", 6.0), ("b", 4.0)], WEIGHTS)
+    assert by_id(plan_mix(docs, weights, budget=0.5), "target", "copies") == [(6, 1), (4, 0)]
+
+
 def test_every_source_of_the_sample_comes_near_its_target(spark):
     docs = sample_table("documents")
     sizes, totals, taken = [len(brute_force.words(t)) for t in docs["text"]], Counter(), Counter()
@@ -57,4 +71,4 @@ def test_every_source_of_the_sample_comes_near_its_target(spark):
     targets = brute_force.mix_targets(totals, weights, 1.5, 2)
     assert [row[0] for row in mix] == sizes
     assert [row[1] for row in mix] == pytest.approx([targets[source] for source in docs["source"]])
-    assert taken == pytest.approx(targets, abs=max(sizes) / 2)
+    assert taken == pytest.approx(targets, rel=0.01)
