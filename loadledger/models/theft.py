@@ -1,7 +1,8 @@
 """Rank meters for a theft inspection.
 
-No confirmed cases exist to learn from, so the score is a plain weighted sum of four signals that an
-inspector can check one by one. It says where to look first; it is no evidence.
+The score needs no confirmed cases: it is a plain weighted sum of four signals that an inspector can
+check one by one. It says where to look first; it is no evidence. Where the outcomes of visits are
+known, :mod:`loadledger.models.theft_risk` learns the weights.
 """
 
 from collections.abc import Mapping

@@ -14,6 +14,7 @@ from loadledger.models import (
     shapes,
     tariff_design,
     theft,
+    theft_risk,
 )
 from loadledger.sources.dataset import Dataset
 from loadledger.sources.store import new_store
@@ -95,6 +96,15 @@ def theft_suspect_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return theft.rank_suspects(theft.theft_signals(data.readings(), data.table("devices")))
 
 
+def theft_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's chance that a visit finds theft, learned from past inspections."""
+    data = Dataset(spark, data_dir)
+    signals = theft.theft_signals(data.readings(), data.table("devices"))
+    meters = theft_risk.theft_probabilities(signals, data.table("inspections"))
+    new_store(spark, "theft").report("hit_rates", theft_risk.hit_rates(meters))
+    return meters
+
+
 def tariff_band_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-of-use bands that lower the fleet's peak, keep revenue and spare nearly all bills."""
     return tariff_design.design_tariff(*Dataset(spark, data_dir).meter_tables())

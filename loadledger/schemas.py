@@ -60,4 +60,7 @@ INPUT_TABLES = {
         "rate_pence_per_kwh double"
     ),
     "trial_readings": "timestamp timestamp_ntz, device_id string, wattage double, is_anomaly int",
+    "inspections": (
+        "inspection_id bigint, device_id string, inspected_at timestamp_ntz, outcome string"
+    ),
 }

@@ -221,6 +221,13 @@ def _device_updates(rng):
     return rows
 
 
+def _inspections(rng):
+    meters = [SHARED_ID] * 3 + ORDINARY_IDS + [None, "sm-1"]
+    outcomes = ["confirmed", "cleared", "cleared", "no_access", None]
+    rows = [(n, rng.choice(meters), at("2021-04-01"), rng.choice(outcomes)) for n in range(20)]
+    return rows + rows[:3]
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of all input tables."""
     rng = random.Random(seed)
@@ -235,6 +242,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "tariff_plans": TARIFF_PLANS,
         "tariff_changes": TARIFF_CHANGES,
         "trial_readings": [(*row[:2], *row[4:]) for row in _readings(rng)],
+        "inspections": _inspections(rng),
     }
 
 
