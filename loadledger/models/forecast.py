@@ -16,6 +16,7 @@ from loadledger.functions.exact import exact_mean, exact_sum
 from loadledger.operators.consumption import hourly_loads
 from loadledger.operators.demand import fleet_loads
 from loadledger.operators.prepare import clean_readings
+from loadledger.operators.skew import tasks_for
 
 HALF_LIFE_DAYS = 10.0
 # Beyond so many half-lives from the start, weights stop changing, so that they fit a double.
@@ -94,11 +95,14 @@ def meter_load_forecast(
         "clock_hour", _fading_mean("mean_w", "hour_of_day").alias("typical_w")
     )
     own_forecast = F.col("profile") * _level("load_w", METER_LEVEL_DAYS, "device_id")
+    naive_forecast = _week_earlier("load_w", "device_id")
+    # One row per meter and hour; a single shuffle then serves all windows.
+    loads = hourly_loads(readings).repartition(tasks_for(readings), "device_id")
     return (
-        # One row per meter and hour; a single shuffle then serves all windows.
-        _with_calendar(hourly_loads(readings).repartition("device_id"), start, half_life_days)
-        .withColumn("profile", _profile("load_w", "device_id"))
-        .withColumns({"own_w": own_forecast, "naive_w": _week_earlier("load_w", "device_id")})
+        _with_calendar(loads, start, half_life_days)
+        # Asked for together, these two share a sort.
+        .withColumns({"profile": _profile("load_w", "device_id"), "naive_w": naive_forecast})
+        .withColumn("own_w", own_forecast)
         .where(F.col("hour_start") >= clock.midnight(start))
         # One row per hour, whatever the size of the fleet.
         .join(F.broadcast(typical_meter), "clock_hour", "left")

@@ -10,6 +10,7 @@ from loadledger.functions.columns import ratio_if_positive
 from loadledger.functions.exact import Tally, exact_mean, exact_sum, round_report
 from loadledger.operators.prepare import clean_readings
 from loadledger.operators.quantiles import exact_quantiles
+from loadledger.operators.skew import tasks_for
 
 LOAD_BANDS = {"p05_w": 0.05, "p50_w": 0.50, "p95_w": 0.95, "p99_w": 0.99}
 METER_LOAD_LEVELS = {"baseload_w": 0.10, "median_w": 0.50, "p95_w": 0.95}
@@ -126,7 +127,10 @@ def hourly_loads(readings: DataFrame) -> DataFrame:
     """``load_w``, the mean power per meter and ``clock_hour``, so that repeats don't add up."""
     return (
         clean_readings(readings)
-        .groupBy("device_id", clock.clock_hour("timestamp").alias("clock_hour"))
+        .select("device_id", clock.clock_hour("timestamp").alias("clock_hour"), "wattage")
+        # Most hours have one reading, so summing before the shuffle would only fill the memory.
+        .repartition(tasks_for(readings), "device_id", "clock_hour")
+        .groupBy("device_id", "clock_hour")
         .agg(exact_mean("wattage").alias("load_w"))
     )
 

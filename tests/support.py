@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -63,6 +65,26 @@ def readings_frame(spark: SparkSession, rows) -> DataFrame:
     return prepare_readings(frame(spark, rows, "readings"))
 
 
+def stated_tasks(rows: DataFrame) -> dict[str, int]:
+    """For each shuffle whose tasks Spark may not merge, its keys and its number of tasks."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plan.getvalue())
+    return {re.sub(r"#\d+L?", "", keys): int(tasks) for keys, tasks in shuffles}
+
+
+def hourly_feed(spark: SparkSession, meters: int, hours: int = 48) -> DataFrame:
+    """A made-up feed with a reading per meter and hour from 2021-01-31 on."""
+    return spark.range(meters * hours).selectExpr(
+        f"TIMESTAMP_NTZ '2021-01-31 00:00:00' + INTERVAL 1 HOUR * (id div {meters}) AS timestamp",
+        f"concat('M', id % {meters}) AS device_id",
+        "230D AS voltage",
+        "1D AS current",
+        "double(1 + pmod(hash(id), 1000)) AS wattage",
+        "0 AS is_anomaly",
+    )
+
+
 def files_in(table, folders: str = "**") -> set[Path]:
     """The data files of a stored table, or of its partitions whose folders match a pattern."""
     return set(Path(table.path).glob(f"{folders}/*.parquet"))
