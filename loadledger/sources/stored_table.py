@@ -11,7 +11,7 @@ finished the change, so nobody gets a part of the rows.
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadledger.sources.files import StoragePath
+from loadledger.sources.splits import small_splits
 from loadledger.workspace import temporary_copy
 
 _EMPTIED = "_emptied"
+_OVERWRITTEN = "_overwritten"
 
 
 class IncompleteTableError(RuntimeError):
@@ -136,7 +138,8 @@ class StoredTable:
         self.recover()
         copy = replace(self, path=f"{self.path}.staged/{uuid.uuid4().hex}")
         try:
-            self._writer(rows, "static").parquet(copy.path, mode="errorifexists")
+            with small_splits(rows.sparkSession) if self.sort_by else nullcontext():
+                self._writer(rows, "static").parquet(copy.path, mode="errorifexists")
             yield copy
         finally:
             if not self._promise(copy.path).read_text():
@@ -206,7 +209,7 @@ class StoredTable:
             StoredTable(self.spark, *other["table"])._apply(other)
         staged = replace(self, path=change["staged"])
         if change.get("partitions"):
-            self._writer(staged.read(), "dynamic").parquet(self.path, mode="overwrite")
+            self._take_partitions_of(staged)
             for emptied in set(change["partitions"]).difference(staged.partitions()):
                 nothing = self._no_rows().drop(*self.partition_by)
                 nothing.write.parquet(self._folder(emptied), mode="overwrite")
@@ -221,6 +224,19 @@ class StoredTable:
         for name, text in change.get("notes", {}).items():
             self.note(name).write_text(text)
 
+    def _take_partitions_of(self, staged: "StoredTable") -> None:
+        """Overwrite each staged partition with one of its files, and move the others in beside it.
+
+        So only that file is written a second time. It stays staged, and a rerun picks it again.
+        """
+        folder = self._at(staged.path)
+        copied, overwritten = folder.last_data_files(), folder.child(_OVERWRITTEN)
+        if copied and not overwritten.exists():
+            reader = self.spark.read.schema(self.schema).option("basePath", staged.path)
+            self._writer(reader.parquet(*copied), "dynamic").parquet(self.path, mode="overwrite")
+            overwritten.write_text("")
+        folder.move_data_into(self._at(self.path), but=set(copied))
+
     def _at(self, location: str) -> StoragePath:
         return StoragePath(self.spark, location)
 
