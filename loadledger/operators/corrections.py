@@ -11,6 +11,7 @@ from loadledger.functions.electrical import total_cost
 from loadledger.functions.exact import MILLION, exact_sum, millionths, round_report
 from loadledger.operators.billing import RATE, attach_tariff, only_registered
 from loadledger.operators.consumption import daily_energy
+from loadledger.operators.exclusion import without_keys
 from loadledger.operators.ordering import latest_per_key
 from loadledger.operators.prepare import clean_readings, complete_readings, enrich_readings
 from loadledger.operators.skew import lookup_join
@@ -40,7 +41,7 @@ def apply_corrections(readings: DataFrame, corrections: DataFrame) -> DataFrame:
         rivals = stored.unionByName(corrections, allowMissingColumns=True)
         originals = readings.where(~corrected)
         winners = latest_per_key(rivals, READING_KEY, [*DELIVERY_ORDER, "stored"]).drop("stored")
-    untouched = lookup_join(originals, corrections.select(*READING_KEY), READING_KEY, "left_anti")
+    untouched = without_keys(originals, corrections, READING_KEY)
     return untouched.unionByName(winners, allowMissingColumns=True)
 
 
