@@ -11,7 +11,7 @@ from loadledger.functions import clock
 from loadledger.functions.exact import Tally, exact_mean, round_report
 from loadledger.operators.consumption import hourly_loads
 from loadledger.operators.prepare import clean_readings
-from loadledger.operators.skew import lookup_join
+from loadledger.operators.skew import lookup_join, tasks_for
 from loadledger.operators.spans import consecutive_hours
 
 # The standard report: the 20 longest runs of at least 3 readings above 800 W.
@@ -112,13 +112,16 @@ def summarize_runs(flagged: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
     return _runs_of(high_times, "timestamp", "timestamp", min_hours)
 
 
-def _unnumbered_runs(flagged: DataFrame, min_hours: int) -> DataFrame:
-    """:func:`summarize_runs` without ``run_grp``, which takes only one scan.
+def _leading_runs(flagged: DataFrame, min_hours: int, limit: int) -> DataFrame:
+    """The runs that can be among the ``limit`` longest, without ``run_grp`` and from one scan.
 
     To tell runs apart it is enough to know at which times there was a low reading, not how many.
     So a day's low readings on the hour shrink to one bit each before the first shuffle.
+
+    A run with low readings on both sides within its day is complete, and is out of the race if
+    ``limit`` such runs of that day beat it. So a meter's task gets one short row per day.
     """
-    day = ["device_id", "date"]
+    day, tasks = ["device_id", "date"], tasks_for(flagged)
     is_low, hour_bit = F.col("over_thresh") == 0, F.expr("shiftleft(1, hour(timestamp))")
     tallied_bit = F.when(is_low & clock.is_on_the_hour("timestamp"), hour_bit).otherwise(0)
     is_other = F.col("bit") == 0
@@ -135,11 +138,20 @@ def _unnumbered_runs(flagged: DataFrame, min_hours: int) -> DataFrame:
     so_far = Window.partitionBy(*day).orderBy("timestamp")
     low_hours = F.max("low_hours").over(so_far).bitwiseAND(2 * hour_bit - 1)
     high_time = F.when(F.col("readings") > 0, F.col("timestamp"))
+    whole_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pieces = (
-        times.withColumn("piece", F.bit_count(low_hours) + F.sum("other_low").over(so_far))
-        .groupBy(*day, "piece")
+        times.repartition(tasks, *day)
+        .withColumns(
+            {
+                "piece": F.bit_count(low_hours) + F.sum("other_low").over(so_far),
+                "lows": F.sum(F.bit_count("low_hours") + F.col("other_low")).over(whole_day),
+                "place": F.row_number().over(so_far),
+            }
+        )
+        # A day without high readings keeps one row, because its low ones end a run.
+        .where("readings > 0 or place = 1")
+        .groupBy(*day, "lows", "piece")
         .agg(
-            F.sum(F.bit_count("low_hours") + F.col("other_low")).alias("lows"),
             F.min(high_time).alias("first"),
             F.max(high_time).alias("last"),
             F.sum("readings").alias("readings"),
@@ -147,11 +159,27 @@ def _unnumbered_runs(flagged: DataFrame, min_hours: int) -> DataFrame:
             F.max("max_w").alias("max_w"),
         )
     )
-    by_date = Window.partitionBy("device_id").orderBy("date")
-    own_day = by_date.rangeBetween(Window.currentRow, Window.currentRow)
-    earlier_lows = F.sum("lows").over(by_date) - F.sum("lows").over(own_day)
-    numbered = pieces.withColumn("run_grp", earlier_lows + F.col("piece"))
-    return _runs_of(numbered.where("readings > 0"), "first", "last", min_hours).drop("run_grp")
+    lows_so_far = F.sum("lows").over(Window.partitionBy("device_id").orderBy("date"))
+    numbered = (
+        pieces.groupBy(*day, "lows")
+        .agg(_leading_pieces(min_hours, limit).alias("pieces"))
+        .repartition(tasks, "device_id")
+        .withColumn("earlier_lows", lows_so_far - F.col("lows"))
+        .select("device_id", "earlier_lows", F.inline("pieces"))
+        .withColumn("run_grp", F.col("earlier_lows") + F.col("piece"))
+    )
+    return _runs_of(numbered, "first", "last", min_hours).drop("run_grp")
+
+
+def _leading_pieces(min_hours: int, limit: int) -> Column:
+    """Of a day's pieces of runs, the two that may cross midnight and the longest of the others."""
+    length = F.col("readings")
+    is_complete = (F.col("piece") > 0) & (F.col("piece") < F.col("lows"))
+    order = is_complete.alias("is_complete"), (-length).alias("shortness"), "first"
+    piece = F.struct(*order, "last", "piece", "readings", "watts", "max_w")
+    may_count = (length > 0) & (~is_complete | (length >= min_hours))
+    ranked = F.sort_array(F.collect_list(F.when(may_count, piece)))
+    return F.filter(ranked, lambda _, place: place - 2 < limit)
 
 
 def strict_runs(
@@ -185,5 +213,5 @@ def high_consumption(
     if strict:
         runs = strict_runs(readings, watts, min_hours)
     else:
-        runs = _unnumbered_runs(flag_over_threshold(readings, watts), min_hours)
+        runs = _leading_runs(flag_over_threshold(readings, watts), min_hours, limit)
     return runs.orderBy(F.desc("consecutive_hours"), "device_id", "window_start").limit(limit)
