@@ -11,6 +11,8 @@ FILE_BYTES = 128 * 2**20
 def compact(table: StoredTable, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite the partitions whose files, but for one, average under a quarter of ``file_bytes``.
 
+    A task sorts a whole file, so the new ones get at most a third of ``file_bytes`` each.
+
     The new files replace a partition only if they hold the same rows. Merging may shrink the data
     so much that fewer files would do, so this goes on until no partition has too many.
     """
@@ -18,7 +20,7 @@ def compact(table: StoredTable, file_bytes: int = FILE_BYTES) -> None:
     crowded = F.col("files") > 1 + 4 * F.col("bytes") / file_bytes
     while partitions := table.file_counts().where(crowded).collect():
         for partition, _, size in partitions:
-            rows, files = table.read([partition]), max(1, size // file_bytes)
+            rows, files = table.read([partition]), 1 + 3 * size // file_bytes
             order = [*table.sort_by, F.hash(*rows.columns)]
             with table.staged(rows.repartitionByRange(files, *order)) as staged:
                 if _checksum(staged.read()) != _checksum(rows):
