@@ -18,12 +18,15 @@ from loadledger.functions import clock
 from loadledger.functions.columns import is_finite
 from loadledger.functions.exact import exact_sum
 from loadledger.operators.prepare import clean_readings
+from loadledger.operators.skew import tasks_for
 from loadledger.operators.tariffs import with_price_in_force
 from loadledger.workspace import materialize
 
 # Below these, a price varies too little to fit anything, and an elasticity is rounding noise.
 _LEAST_VARIATION = 1e-6
 _LEAST_ELASTICITY = 1e-6
+# A trial's rows are stored in half the bytes of other readings, and a task groups them three times.
+_TASK_WEIGHT = 4
 
 
 def price_elasticity(trial: DataFrame, tariffs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -33,8 +36,12 @@ def price_elasticity(trial: DataFrame, tariffs: DataFrame, changes: DataFrame) -
     add up. The elasticity is null if the levels alone explain the price.
     """
     usable = clean_readings(trial.dropna()).where(is_finite("wattage") & (F.col("wattage") > 0))
+    tasks = tasks_for(trial, _TASK_WEIGHT)
     moments = (
-        usable.groupBy("device_id", "timestamp")
+        usable.withColumn("clock_hour", clock.clock_hour("timestamp"))
+        # One shuffle serves all three groupings, and spreads a busy meter by the hour.
+        .repartition(tasks, "device_id", "clock_hour")
+        .groupBy("device_id", "clock_hour", "timestamp")
         .agg(F.count("*").alias("readings"), F.sum(F.log("wattage")).alias("log_watts"))
         .withColumn("hour_of_day", clock.hour_of_day("timestamp"))
     )
@@ -43,10 +50,10 @@ def price_elasticity(trial: DataFrame, tariffs: DataFrame, changes: DataFrame) -
         .groupBy(*moments.columns)
         .agg(exact_sum("price").alias("price"))
         .where(F.col("price") > 0)
-        .groupBy("device_id", clock.clock_hour("timestamp").alias("clock_hour"), "price")
+        .groupBy("device_id", "clock_hour", "price")
         .agg(F.sum("readings").alias("readings"), F.sum("log_watts").alias("log_watts"))
     )
-    meters = materialize(_partial_sums(cells))
+    meters = materialize(_partial_sums(cells.repartition(tasks, "device_id")))
     overall = meters.agg(*(F.sum(name).alias(name) for name in meters.columns[1:]))
     slope = F.when(F.col("variation") >= _LEAST_VARIATION, -F.col("response") / F.col("variation"))
     return meters.unionByName(overall, allowMissingColumns=True).select(
