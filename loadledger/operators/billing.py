@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadledger.functions import clock
 from loadledger.functions.columns import ColumnOrName, is_finite
 from loadledger.functions.electrical import energy_cost, total_cost
-from loadledger.functions.exact import MILLION, Tally, exact_sum, millionths, round_report
+from loadledger.functions.exact import MILLION, exact_sum, millionths, round_report
 from loadledger.functions.labels import UNKNOWN, device_label
 from loadledger.operators.prepare import clean_readings, enrich_readings
 from loadledger.operators.register import meter_types
@@ -94,23 +94,11 @@ def priced_readings(readings: DataFrame, tariffs: DataFrame, devices: DataFrame)
     )
 
 
-def device_totals(hourly: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
+def device_totals(by_rate: DataFrame, devices: DataFrame) -> DataFrame:
     """Unrounded energy, cost and mean rate of each registered meter.
 
-    ``hourly`` holds :func:`~loadledger.operators.consumption.hourly_totals` by meter.
+    ``by_rate`` holds :func:`energy_by_rate`.
     """
-    by_rate = (
-        attach_tariff(hourly, tariffs)
-        .groupBy("device_id", RATE)
-        .agg(
-            Tally.merged("kwh").value().alias("kwh"),
-            F.sum("reading_count").alias("reading_count"),
-        )
-    )
-    return _priced_meters(by_rate, devices)
-
-
-def _priced_meters(by_rate: DataFrame, devices: DataFrame) -> DataFrame:
     weight = F.col("reading_count")
     totals = by_rate.groupBy("device_id").agg(
         exact_sum("kwh").alias("kwh"),
@@ -122,7 +110,7 @@ def _priced_meters(by_rate: DataFrame, devices: DataFrame) -> DataFrame:
 
 def cost_by_device(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """Energy and cost per meter, dearest first. The mean rate is per reading, not per kWh."""
-    return costs_of(_priced_meters(energy_by_rate(readings, tariffs), devices))
+    return costs_of(device_totals(energy_by_rate(readings, tariffs), devices))
 
 
 def costs_of(totals: DataFrame) -> DataFrame:
@@ -138,7 +126,7 @@ def costs_of(totals: DataFrame) -> DataFrame:
 
 def device_comparison(readings: DataFrame, tariffs: DataFrame, devices: DataFrame) -> DataFrame:
     """Energy, cost and a chart label per meter, largest consumer first."""
-    return comparison_of(_priced_meters(energy_by_rate(readings, tariffs), devices))
+    return comparison_of(device_totals(energy_by_rate(readings, tariffs), devices))
 
 
 def comparison_of(totals: DataFrame) -> DataFrame:

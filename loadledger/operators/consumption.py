@@ -38,7 +38,7 @@ class _Measures(NamedTuple):
 
 
 def hourly_totals(readings: DataFrame) -> DataFrame:
-    """The normal readings summed by meter, hour of day and day type.
+    """The normal readings of all meters, summed by hour of day and day type.
 
     Several reports can be derived from this table, and so from one scan.
     """
@@ -46,7 +46,7 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
     plain = count.alias("reading_count"), peak_w.alias("peak_w")
     return (
         _by_day_type(readings)
-        .groupBy("device_id", "hour_of_day", "day_type")
+        .groupBy("hour_of_day", "day_type")
         .agg(*plain, watts.stored("watts"), kwh.stored("kwh"))
     )
 

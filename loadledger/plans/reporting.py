@@ -15,6 +15,7 @@ from loadledger.operators import anomalies, billing, consumption, runs
 from loadledger.operators.profiling import stack_named
 from loadledger.plans.concurrency import run_together
 from loadledger.sources.dataset import MeterTables
+from loadledger.sources.splits import small_splits
 from loadledger.sources.store import MeterStore
 from loadledger.workspace import cached
 
@@ -38,16 +39,22 @@ _VIEW_NAMES = threading.Lock()
 def standard_outputs(tables: MeterTables) -> Iterator["StandardOutputs"]:
     """The reports and dashboard datasets of some tables, from as few scans as they allow.
 
-    Inside the block, two small tables of totals are cached once an output needs them: one per meter
-    and hour of day, and one per meter and date.
+    Inside the block, three small tables of totals are cached once an output needs them: per hour of
+    day, per meter and rate, and per meter and date. One table per meter and hour would save a scan,
+    but a task sees so few days of a large fleet that it would hold a group for most readings.
+
+    The search for runs does hold a group per high reading, so inside the block files are read in
+    small splits: a larger fleet then takes more tasks instead of larger ones.
     """
     date = clock.reading_date("timestamp").alias("date")
     days = tables.readings.groupBy(date, "device_id").agg(
         exact_sum(F.when(F.col("is_anomaly") == 0, F.col("kwh"))).alias("daily_kwh"),
         F.sum("is_anomaly").alias("is_anomaly"),
     )
-    with cached(consumption.hourly_totals(tables.readings)) as hours, cached(days):
-        yield StandardOutputs(tables, hours, days)
+    hours = consumption.hourly_totals(tables.readings)
+    rates = billing.energy_by_rate(tables.readings, tables.tariff_rates)
+    with small_splits(tables.readings.sparkSession), cached(hours), cached(rates), cached(days):
+        yield StandardOutputs(tables, hours, rates, days)
 
 
 class StandardOutputs(NamedTuple):
@@ -55,6 +62,7 @@ class StandardOutputs(NamedTuple):
 
     tables: MeterTables
     hours: DataFrame
+    rates: DataFrame
     days: DataFrame
 
     def reports(
@@ -80,7 +88,7 @@ class StandardOutputs(NamedTuple):
         }
 
     def _device_totals(self) -> DataFrame:
-        return billing.device_totals(self.hours, self.tables.tariff_rates, self.tables.devices)
+        return billing.device_totals(self.rates, self.tables.devices)
 
 
 def publish(store: MeterStore, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
