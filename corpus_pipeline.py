@@ -36,7 +36,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur more than once, and drop documents that hold nothing else."""
-    return remove_repeats(docs, corpus.REPEAT_BYTES)
+    return remove_repeats(docs, corpus.REPEAT_BYTES, min_words=corpus.REPEAT_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

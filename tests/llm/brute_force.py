@@ -77,6 +77,31 @@ def repeated_spans(texts, length):
     return spans
 
 
+def repeated_word_spans(texts, count):
+    """For each text, the bytes of each longest run of words in windows that occur twice."""
+    found = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode())) for text in texts]
+    windows = [
+        [b" ".join(word[0] for word in own[i : i + count]) for i in range(len(own) - count + 1)]
+        for own in found
+    ]
+    counts, spans = Counter(window for own in windows for window in own), []
+    for places, own in zip(found, windows, strict=True):
+        runs = []
+        for first in (i for i, window in enumerate(own) if counts[window] > 1):
+            runs.append((runs.pop()[0] if runs and first <= runs[-1][1] else first, first + count))
+        spans.append([(places[first].start(), places[stop - 1].end()) for first, stop in runs])
+    return spans
+
+
+def merged(spans):
+    result = []
+    for start, stop in sorted(spans):
+        if result and start <= result[-1][1]:
+            start, stop = result[-1][0], max(stop, result.pop()[1])
+        result.append((start, stop))
+    return result
+
+
 def without_spans(text, spans):
     data = bytearray((text or "").encode())
     for start, stop in reversed(spans):
