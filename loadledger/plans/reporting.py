@@ -15,7 +15,7 @@ from loadledger.operators import anomalies, billing, consumption, runs
 from loadledger.operators.profiling import stack_named
 from loadledger.plans.concurrency import run_together
 from loadledger.sources.dataset import MeterTables
-from loadledger.sources.splits import small_splits
+from loadledger.sources.splits import small_shuffles, small_splits
 from loadledger.sources.store import MeterStore
 from loadledger.workspace import cached
 
@@ -43,8 +43,8 @@ def standard_outputs(tables: MeterTables) -> Iterator["StandardOutputs"]:
     day, per meter and rate, and per meter and date. One table per meter and hour would save a scan,
     but a task sees so few days of a large fleet that it would hold a group for most readings.
 
-    The search for runs does hold a group per high reading, so inside the block files are read in
-    small splits: a larger fleet then takes more tasks instead of larger ones.
+    The search for runs does hold a group per high reading, so inside the block both files and
+    shuffles are read in small pieces: a larger fleet then takes more tasks instead of larger ones.
     """
     date = clock.reading_date("timestamp").alias("date")
     days = tables.readings.groupBy(date, "device_id").agg(
@@ -53,7 +53,13 @@ def standard_outputs(tables: MeterTables) -> Iterator["StandardOutputs"]:
     )
     hours = consumption.hourly_totals(tables.readings)
     rates = billing.energy_by_rate(tables.readings, tables.tariff_rates)
-    with small_splits(tables.readings.sparkSession), cached(hours), cached(rates), cached(days):
+    with (
+        small_splits(tables.readings.sparkSession),
+        small_shuffles(tables.readings),
+        cached(hours),
+        cached(rates),
+        cached(days),
+    ):
         yield StandardOutputs(tables, hours, rates, days)
 
 
